@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapscope.jobs.common import Inputs, log, staged_active
-from gapscope.jobs.staging import STAGING_TABLE, write_staging
+from gapscope.jobs.staging import STAGED_ROWS_SQL, STAGING_TABLE, write_staging
 from gapscope.operators import scoring, warehouse
 from gapscope.sources.store import TableStore, publish_view
 
@@ -133,3 +133,56 @@ def warehouse_probe(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 def probe_view(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name).select(F.lit(1).cast("int").alias("ready")).limit(1)
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, built on the staged rows.
+def _market_sql(staged_sql: str, match_description: bool = False) -> str:
+    desc_match = " AND s.naics_description IS NOT DISTINCT FROM i.naics_description" if match_description else ""
+    return f"""
+WITH staged AS ({staged_sql}),
+ind AS (SELECT DISTINCT naics_code, naics_description, strategic_category FROM staged),
+fact AS (
+  SELECT s.city, s.zip_code, i.strategic_category
+  FROM staged s JOIN ind i
+    ON s.naics_code IS NOT DISTINCT FROM i.naics_code
+   AND s.strategic_category = i.strategic_category{desc_match}
+),
+loc AS (SELECT city, zip_code, AVG(latitude) AS lat, AVG(longitude) AS lon FROM staged GROUP BY city, zip_code),
+cells AS (SELECT city, zip_code, strategic_category, COUNT(*) AS n FROM fact GROUP BY city, zip_code, strategic_category),
+scored AS (
+  SELECT c.city, c.zip_code, c.strategic_category, c.n,
+         COALESCE(p.population, 0) AS pop, l.lat, l.lon,
+         AVG(c.n) OVER (PARTITION BY c.strategic_category) AS avg
+  FROM cells c JOIN loc l ON l.city = c.city AND l.zip_code = c.zip_code
+  LEFT JOIN city_profiles p ON p.city = c.city
+)
+SELECT city, zip_code, strategic_category,
+       n::BIGINT AS competitor_count,
+       pop::INTEGER AS estimated_population,
+       round(avg * 100.0) / 100.0 AS regional_avg_count,
+       round(n::DOUBLE / NULLIF(avg, 0) * 1000.0) / 1000.0 AS msi_score,
+       round(pop::DOUBLE / (n + 1)::DOUBLE * 10.0) / 10.0 AS opportunity_score,
+       round(n::DOUBLE / NULLIF(pop, 0)::DOUBLE * 10000.0 * 100.0) / 100.0 AS density_per_10k,
+       CASE WHEN n::DOUBLE / NULLIF(avg, 0) < 0.8 THEN 'High Opportunity'
+            WHEN n::DOUBLE / NULLIF(avg, 0) <= 1.2 THEN 'Balanced Market'
+            ELSE 'Highly Saturated' END AS market_gap_status,
+       lat AS latitude, lon AS longitude
+FROM scored
+ORDER BY city, zip_code, strategic_category
+"""
+
+
+MARKET_GAP_SQL = _market_sql(STAGED_ROWS_SQL)
+MARKET_GAP_MATCHED_DESCRIPTIONS_SQL = _market_sql(STAGED_ROWS_SQL, match_description=True)
+ACTIVE_MARKET_GAP_SQL = _market_sql(f"SELECT * FROM ({STAGED_ROWS_SQL}) a WHERE status = 'ACTIVE'")
+
+COMPETITOR_COUNTS_SQL = f"""
+SELECT city, zip_code, strategic_category, competitor_count, estimated_population, latitude, longitude
+FROM ({MARKET_GAP_SQL}) g
+"""
+
+REGIONAL_AVERAGES_SQL = f"""
+SELECT strategic_category, COUNT(*)::BIGINT AS cell_count, AVG(competitor_count) AS regional_avg_count
+FROM ({MARKET_GAP_SQL}) g
+GROUP BY strategic_category
+"""

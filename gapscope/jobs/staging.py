@@ -7,8 +7,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from gapscope.config import UNICODE_WHITESPACE
 from gapscope.jobs.common import Inputs, log
 from gapscope.operators import staging as stg
+from gapscope.sources.landed import Landed
 from gapscope.sources.store import TableStore
 
 STAGING_TABLE = "staging"
@@ -104,5 +106,79 @@ def category_breakdown(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 def capped_city_extract(spark: SparkSession, landed_dir: str) -> DataFrame:
     """The original source-side extract: allow-listed raw cities, first 50,000 ids."""
-    landed = Inputs.load(spark, landed_dir).landed
+    landed = Landed(spark, landed_dir)
     return stg.capped_city_extract(landed.licence_feed, landed.city_profiles)
+
+
+# Reference SQL (DuckDB dialect) over the landed tables registered as views under
+# their own names.  Tests run it next to the Spark jobs and compare the results.
+_WS = "'" + UNICODE_WHITESPACE + "'"
+
+STAGED_ROWS_SQL = f"""
+SELECT record_id, ubi, business_name, s.city, zip_code,
+       c.centroid_lat + ((('0x' || substr(h, 1, 8))::UBIGINT::DOUBLE / 4294967296.0) * 2.0 - 1.0) * 0.004 AS latitude,
+       c.centroid_lon + ((('0x' || substr(h, 9, 8))::UBIGINT::DOUBLE / 4294967296.0) * 2.0 - 1.0) * 0.004 AS longitude,
+       naics_code, naics_description,
+       COALESCE((SELECT r.category FROM naics_rules r
+                 WHERE (r.match_type = 'exact' AND s.naics_code = r.code_value)
+                    OR (r.match_type = 'prefix' AND starts_with(s.naics_code, r.code_value))
+                 ORDER BY r.priority LIMIT 1), 'Other Local Services') AS strategic_category,
+       open_date, status
+FROM (
+  SELECT record_id,
+         trim(ubi, {_WS}) AS ubi,
+         trim(trade_name, {_WS}) AS business_name,
+         upper(trim(city, {_WS})) AS city,
+         CASE WHEN length(substr(regexp_replace(zip, '[^0-9]', '', 'g'), 1, 5)) = 5
+              THEN substr(regexp_replace(zip, '[^0-9]', '', 'g'), 1, 5) END AS zip_code,
+         trim(naics_code, {_WS}) AS naics_code,
+         trim(naics_description, {_WS}) AS naics_description,
+         CAST(COALESCE(
+           CASE WHEN regexp_matches(license_start_date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(T[0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}([.][0-9]{{1,9}})?)?)?$')
+                THEN try_strptime(substr(license_start_date, 1, 10), '%Y-%m-%d') END,
+           CASE WHEN regexp_matches(license_start_date, '^[0-9]{{8}}$')
+                THEN try_strptime(license_start_date, '%Y%m%d') END,
+           CASE WHEN regexp_matches(license_start_date, '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}$')
+                THEN try_strptime(license_start_date, '%m/%d/%Y') END) AS TIMESTAMP) AS open_date,
+         upper(trim(license_status, {_WS})) AS status,
+         md5('42:' || CAST(record_id AS VARCHAR)) AS h
+  FROM licence_feed
+) s JOIN city_profiles c ON c.city = s.city AND c.in_scope
+WHERE s.zip_code IS NOT NULL
+"""
+
+STAGING_AUDIT_SQL = f"""
+WITH a AS (
+  SELECT CASE WHEN c.city IS NULL THEN 'unknown_city'
+              WHEN length(substr(regexp_replace(f.zip, '[^0-9]', '', 'g'), 1, 5)) < 5 OR f.zip IS NULL THEN 'bad_zip' END AS reason
+  FROM licence_feed f LEFT JOIN city_profiles c
+    ON c.city = upper(trim(f.city, {_WS})) AND c.in_scope
+)
+SELECT COUNT(*)::BIGINT AS received, COUNT(reason)::BIGINT AS dropped,
+       COUNT(*) FILTER (WHERE reason = 'unknown_city')::BIGINT AS dropped_unknown_city,
+       COUNT(*) FILTER (WHERE reason = 'bad_zip')::BIGINT AS dropped_bad_zip,
+       COUNT(*) FILTER (WHERE reason IS NULL)::BIGINT AS kept
+FROM a
+"""
+
+REJECTED_RECORDS_SQL = f"""
+SELECT f.record_id, f.license_number, f.city, f.zip,
+       CASE WHEN c.city IS NULL THEN 'unknown_city' ELSE 'bad_zip' END AS reason
+FROM licence_feed f LEFT JOIN city_profiles c
+  ON c.city = upper(trim(f.city, {_WS})) AND c.in_scope
+WHERE c.city IS NULL OR f.zip IS NULL
+   OR length(substr(regexp_replace(f.zip, '[^0-9]', '', 'g'), 1, 5)) < 5
+"""
+
+CATEGORY_BREAKDOWN_SQL = f"""
+SELECT strategic_category, COUNT(*)::BIGINT AS record_count
+FROM ({STAGED_ROWS_SQL}) staged
+GROUP BY strategic_category
+ORDER BY record_count DESC, strategic_category
+"""
+
+CAPPED_CITY_EXTRACT_SQL = """
+SELECT * FROM licence_feed
+WHERE city IN (SELECT city FROM city_profiles WHERE in_scope)
+ORDER BY record_id LIMIT 50000
+"""
