@@ -145,8 +145,8 @@ def regional_averages(cells: DataFrame) -> DataFrame:
     )
 
 
-def score_cells(cells: DataFrame, ordered: bool = True) -> DataFrame:
-    """The scored market-gap table from cells.
+def score_cells(cells: DataFrame, ordered: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The scored market-gap table from cells (plus any ``carry`` columns).
 
     The regional average is a window over the category on the (small) cell table,
     so the cells are read once.
@@ -170,6 +170,7 @@ def score_cells(cells: DataFrame, ordered: bool = True) -> DataFrame:
         gap_status(ratio).alias("market_gap_status"),
         "latitude",
         "longitude",
+        *carry,
     )
     if ordered:
         scored = scored.orderBy("city", "zip_code", "strategic_category")
