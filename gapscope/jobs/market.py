@@ -51,19 +51,19 @@ def dim_locations(spark: SparkSession, landed_dir: str, output_root: str | None
     """Location dimension, written as table dim_locations."""
     inputs = Inputs.load(spark, landed_dir)
     dim = warehouse.dim_locations(inputs.staged_feed(), inputs.city_profiles)
-    return TableStore(spark, output_root).replace("dim_locations", dim)
+    return TableStore(spark, output_root, landed_dir).replace("dim_locations", dim)
 
 
 def dim_industries(spark: SparkSession, landed_dir: str, output_root: str | None = None) -> DataFrame:
     """Industry dimension, written as table dim_industries."""
     inputs = Inputs.load(spark, landed_dir)
-    return TableStore(spark, output_root).replace("dim_industries", warehouse.dim_industries(inputs.staged_feed()))
+    return TableStore(spark, output_root, landed_dir).replace("dim_industries", warehouse.dim_industries(inputs.staged_feed()))
 
 
 def fact_market_activity(spark: SparkSession, landed_dir: str, output_root: str | None = None) -> DataFrame:
     """Keyed fact table (with industry fan-out), written as table fact_market_activity."""
     inputs = Inputs.load(spark, landed_dir)
-    store = TableStore(spark, output_root)
+    store = TableStore(spark, output_root, landed_dir)
     staged = inputs.staged_feed()
     locations = store.replace("dim_locations", warehouse.dim_locations(staged, inputs.city_profiles))
     industries = store.replace("dim_industries", warehouse.dim_industries(staged))
@@ -101,7 +101,7 @@ def build_warehouse(spark: SparkSession, landed_dir: str, output_root: str | Non
     """Stage the feed, rebuild the star schema and the market-gap view, and report
     each object's row count."""
     inputs = Inputs.load(spark, landed_dir)
-    store = TableStore(spark, output_root)
+    store = TableStore(spark, output_root, landed_dir)
     write_staging(spark, inputs, store)
     objects = build_warehouse_from_staging(spark, store, inputs.city_profiles)
     return _size_report(spark, objects, "table_name")
@@ -111,7 +111,7 @@ def full_refresh(spark: SparkSession, landed_dir: str, output_root: str | None =
     """Stage, then rebuild the warehouse once staging has finished; report sizes of
     staging and of every warehouse object."""
     inputs = Inputs.load(spark, landed_dir)
-    store = TableStore(spark, output_root)
+    store = TableStore(spark, output_root, landed_dir)
     staged, report = write_staging(spark, inputs, store)
     objects = {"staging": staged}
     objects.update(build_warehouse_from_staging(spark, store, inputs.city_profiles))

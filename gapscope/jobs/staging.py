@@ -83,7 +83,7 @@ def write_staging(
 def stage_licence_feed(spark: SparkSession, landed_dir: str, output_root: str | None = None) -> DataFrame:
     """Stage the primary feed: write the staging table (replacing any earlier one),
     report received/dropped/kept and rows per category, and return the table."""
-    written, _ = write_staging(spark, Inputs.load(spark, landed_dir), TableStore(spark, output_root))
+    written, _ = write_staging(spark, Inputs.load(spark, landed_dir), TableStore(spark, output_root, landed_dir))
     return written
 
 
@@ -96,7 +96,7 @@ def rejected_records(spark: SparkSession, landed_dir: str, output_root: str | No
     """Write the rows staging drops to a quarantine table and return it."""
     inputs = Inputs.load(spark, landed_dir)
     rejected = stg.rejected_records(inputs.landed.licence_feed, inputs.cities, inputs.classifier)
-    return TableStore(spark, output_root).replace(QUARANTINE_TABLE, rejected)
+    return TableStore(spark, output_root, landed_dir).replace(QUARANTINE_TABLE, rejected)
 
 
 def category_breakdown(spark: SparkSession, landed_dir: str) -> DataFrame:

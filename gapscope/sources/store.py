@@ -9,6 +9,7 @@ tables that only cut lineage go under the folder the session names in
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,12 +45,27 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def landed_namespace(landed_dir: str) -> str:
+    """Folder name that keeps outputs of different landed folders apart."""
+    name = landed_dir.rstrip("/").rsplit("/", 1)[-1] or "landed"
+    digest = hashlib.sha1(landed_dir.rstrip("/").encode()).hexdigest()[:10]
+    return f"{name}-{digest}"
+
+
 class TableStore:
-    """Named Parquet tables under one root folder, each replaced as a whole."""
+    """Named Parquet tables under one root folder, each replaced as a whole.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    Without an explicit root, tables go to the default output root, in a folder
+    per landed source, so stateful jobs over different inputs never mix.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, landed_dir: str | None = None):
         self.spark = spark
-        self.root = (root or default_output_root(spark)).rstrip("/")
+        if root is None:
+            root = default_output_root(spark)
+            if landed_dir is not None:
+                root = f"{root}/{landed_namespace(landed_dir)}"
+        self.root = root.rstrip("/")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -68,6 +84,11 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def replace_from_itself(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace table ``name`` with ``df`` even when ``df`` reads that table:
+        the new rows are written to a checkpoint folder first."""
+        return self.replace(name, materialize(df, name))
+
     def exists(self, name: str) -> bool:
         try:
             self.spark.read.parquet(self.path(name)).schema
