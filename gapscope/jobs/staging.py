@@ -114,8 +114,13 @@ def capped_city_extract(spark: SparkSession, landed_dir: str) -> DataFrame:
 # their own names.  Tests run it next to the Spark jobs and compare the results.
 _WS = "'" + UNICODE_WHITESPACE + "'"
 
-STAGED_ROWS_SQL = f"""
-SELECT record_id, ubi, business_name, s.city, zip_code,
+
+def staged_sql(source: str, ids: str, key: str) -> str:
+    """Staged rows over any ``source`` query exposing the raw role columns ubi,
+    trade_name, city, zip, naics_code, naics_description, license_start_date and
+    license_status; ``ids`` are kept in front and ``key`` seeds the coordinates."""
+    return f"""
+SELECT {ids}, ubi, business_name, s.city, zip_code,
        c.centroid_lat + ((('0x' || substr(h, 1, 8))::UBIGINT::DOUBLE / 4294967296.0) * 2.0 - 1.0) * 0.004 AS latitude,
        c.centroid_lon + ((('0x' || substr(h, 9, 8))::UBIGINT::DOUBLE / 4294967296.0) * 2.0 - 1.0) * 0.004 AS longitude,
        naics_code, naics_description,
@@ -125,7 +130,7 @@ SELECT record_id, ubi, business_name, s.city, zip_code,
                  ORDER BY r.priority LIMIT 1), 'Other Local Services') AS strategic_category,
        open_date, status
 FROM (
-  SELECT record_id,
+  SELECT {ids},
          trim(ubi, {_WS}) AS ubi,
          trim(trade_name, {_WS}) AS business_name,
          upper(trim(city, {_WS})) AS city,
@@ -141,12 +146,15 @@ FROM (
            CASE WHEN regexp_matches(license_start_date, '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}$')
                 THEN try_strptime(license_start_date, '%m/%d/%Y') END) AS TIMESTAMP) AS open_date,
          upper(trim(license_status, {_WS})) AS status,
-         md5('42:' || CAST(record_id AS VARCHAR)) AS h
-  FROM licence_feed
+         md5('42:' || {key}) AS h
+  FROM ({source}) raw
 ) s JOIN city_profiles c ON c.city = s.city AND c.in_scope
 WHERE s.zip_code IS NOT NULL
 """
 
+
+STAGED_ROWS_SQL = staged_sql("SELECT * FROM licence_feed", "record_id", "CAST(record_id AS VARCHAR)")
+
 STAGING_AUDIT_SQL = f"""
 WITH a AS (
   SELECT CASE WHEN c.city IS NULL THEN 'unknown_city'
