@@ -91,6 +91,23 @@ def read_landed(spark: SparkSession, landed_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
+def read_landed_stream(spark: SparkSession, landed_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landed table read as a stream of files, with its declared schema.
+
+    A table stored as a folder of files streams file by file; a table stored as
+    one file is picked out of the landing folder by name.
+    """
+    path = f"{landed_dir.rstrip('/')}/{table}.parquet"
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = spark.read.schema(SCHEMAS[table]).parquet(path).inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{table}.parquet")
+    if single_file:
+        return reader.option("pathGlobFilter", f"{table}.parquet").parquet(landed_dir)
+    return reader.parquet(path)
+
+
 @dataclass
 class Landed:
     """The landed tables of one folder, read lazily."""
