@@ -45,6 +45,14 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def landed_namespace(landed_dir: str) -> str:
     """Folder name that keeps outputs of different landed folders apart."""
     name = landed_dir.rstrip("/").rsplit("/", 1)[-1] or "landed"
@@ -90,11 +98,7 @@ class TableStore:
         return self.replace(name, materialize(df, name))
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-        except Exception:
-            return False
-        return True
+        return path_exists(self.spark, self.path(name))
 
 
 def publish_view(name: str, df: DataFrame) -> DataFrame:
