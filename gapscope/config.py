@@ -51,9 +51,8 @@ DAYS_PER_YEAR = 365.25
 # Source-side extract cap of the original single-request download.
 EXTRACT_ROW_CAP = 50_000
 
-# Lookup tables (city profiles, classification rules) are broadcast or compiled
-# into expressions only below these row counts; above them a shuffle join is used.
-MAX_BROADCAST_LOOKUP_ROWS = 200_000
+# Classification rules are compiled into one column expression only up to this
+# many rules; larger rule sets are applied with a join.
 MAX_COMPILED_RULES = 512
 
 # Keyword lists that bind drifting source field names to staging roles.  A role

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from gapscope.config import ALL, DAYS_PER_YEAR, DEFAULT_AS_OF
 from gapscope.functions.dates import days_between
 from gapscope.functions.scores import exact_mean, opportunity_rating
-from gapscope.operators.lookups import broadcast_if_small, population_lookup
+from gapscope.operators.lookups import population_lookup
 from gapscope.operators.scoring import CELL_KEY, score_cells, weighted_partials, with_location_centroids
 from gapscope.operators.warehouse import industry_rows
 
@@ -82,7 +82,7 @@ def listing_rows(staged: DataFrame, selection: Column | None = None, match_descr
     cond = F.col("naics_code").eqNullSafe(F.col("_i_code")) & (F.col("strategic_category") == F.col("_i_cat"))
     if match_description:
         cond = cond & F.col("naics_description").eqNullSafe(F.col("_i_desc"))
-    joined = records.join(broadcast_if_small(industries), cond, "inner")
+    joined = records.join(industries, cond, "inner")
     return joined.select(
         "business_name",
         "naics_description",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gapscope.functions.dates import parse_open_timestamp, utc_date
 from gapscope.functions.text import strip, upper_strip
-from gapscope.operators.lookups import Classifier, broadcast_if_small
+from gapscope.operators.lookups import Classifier
 
 CURRENT_COLUMNS = [
     "license_number",
@@ -126,9 +126,7 @@ def monthly_closures(history: DataFrame) -> DataFrame:
 
 
 def in_scope_current(current: DataFrame, city_profiles: DataFrame) -> DataFrame:
-    cities = broadcast_if_small(
-        city_profiles.where(F.col("in_scope")).select(F.col("city").alias("_scope_city"))
-    )
+    cities = city_profiles.where(F.col("in_scope")).select(F.col("city").alias("_scope_city"))
     return current.join(cities, F.col("city") == F.col("_scope_city"), "left_semi")
 
 

@@ -1,8 +1,15 @@
 """Small lookup tables: city profiles and industry classification rules.
 
-Both are tiny in practice (tens of rows), but nothing is broadcast or compiled on
-faith: their size is counted first, and above the limit the engine falls back to
-shuffle joins.
+Classification rules are collected once, after checking there are at most
+``MAX_COMPILED_RULES`` of them, and compiled into a column expression; larger
+rule sets are applied with a join instead.
+
+City lookups are joined without broadcast hints.  Spark's planner broadcasts a
+join side only when its estimated size is under
+``spark.sql.autoBroadcastJoinThreshold`` (file statistics for the landed
+lookups), and adaptive execution re-checks sizes measured at run time for
+computed sides; anything bigger is joined with a shuffle.  Hints are kept for
+tables whose size is bounded by construction.
 """
 
 from __future__ import annotations
@@ -12,16 +19,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapscope.config import DEFAULT_CATEGORY, MAX_BROADCAST_LOOKUP_ROWS, MAX_COMPILED_RULES
+from gapscope.config import DEFAULT_CATEGORY, MAX_COMPILED_RULES
 from gapscope.functions.classify import Rule, category_of, classify_by_join, matched_priority, rules_from_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_LOOKUP_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast only when it has at most ``max_rows`` rows."""
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
 @dataclass
 class Classifier:
     """Applies the classification rules, compiled when small, joined when large."""
@@ -61,23 +62,21 @@ class Classifier:
 
 
 def city_lookup(city_profiles: DataFrame, in_scope_only: bool = True) -> DataFrame:
-    """City name, centroid and population, broadcast when small enough."""
+    """City name, centroid and population (in-scope cities only by default)."""
     cities = city_profiles
     if in_scope_only:
         cities = cities.where(F.col("in_scope"))
-    cities = cities.select(
+    return cities.select(
         F.col("city").alias("_lookup_city"),
         F.col("centroid_lat").alias("_centroid_lat"),
         F.col("centroid_lon").alias("_centroid_lon"),
         F.col("population").alias("_population"),
     )
-    return broadcast_if_small(cities)
 
 
 def population_lookup(city_profiles: DataFrame) -> DataFrame:
     """(city, estimated_population) with unknown populations as 0."""
-    pops = city_profiles.select(
+    return city_profiles.select(
         F.col("city").alias("_pop_city"),
         F.coalesce(F.col("population"), F.lit(0)).cast("int").alias("_pop"),
     )
-    return broadcast_if_small(pops)

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from gapscope.functions.dates import parse_open_date
 from gapscope.functions.text import clean_zip, strip, upper_strip
-from gapscope.operators.lookups import Classifier, broadcast_if_small
+from gapscope.operators.lookups import Classifier
 
 
 def _value_counts(feed: DataFrame, column: str) -> DataFrame:
@@ -40,9 +40,7 @@ def parse_open_dates(feed: DataFrame) -> DataFrame:
 
 def city_resolution(feed: DataFrame, city_profiles: DataFrame) -> DataFrame:
     counts = _value_counts(feed, "city").withColumn("clean_city", upper_strip("city"))
-    profiles = broadcast_if_small(
-        city_profiles.select(F.col("city").alias("_known_city"), F.col("in_scope").alias("_in_scope"))
-    )
+    profiles = city_profiles.select(F.col("city").alias("_known_city"), F.col("in_scope").alias("_in_scope"))
     joined = counts.join(profiles, F.col("clean_city") == F.col("_known_city"), "left")
     return joined.select(
         "city",

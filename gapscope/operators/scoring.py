@@ -32,7 +32,7 @@ from gapscope.functions.scores import (
     rnd,
     saturation_ratio,
 )
-from gapscope.operators.lookups import broadcast_if_small, population_lookup
+from gapscope.operators.lookups import population_lookup
 
 CELL_KEY = ["city", "zip_code", "strategic_category"]
 CELL_COLUMNS = [
@@ -62,19 +62,17 @@ MARKET_GAP_COLUMNS = [
 
 def cells_from_warehouse(fact: DataFrame, locations: DataFrame, industries: DataFrame) -> DataFrame:
     pairs = fact.groupBy("location_key", "industry_key").agg(F.count(F.lit(1)).alias("_n"))
-    ind = broadcast_if_small(industries.select("industry_key", "strategic_category"))
+    ind = industries.select("industry_key", "strategic_category")
     per_location = pairs.join(ind, "industry_key").groupBy("location_key", "strategic_category").agg(
         F.sum("_n").alias("competitor_count")
     )
-    loc = broadcast_if_small(
-        locations.select(
-            "location_key",
-            "city",
-            "zip_code",
-            "estimated_population",
-            F.col("centroid_lat").alias("latitude"),
-            F.col("centroid_lon").alias("longitude"),
-        )
+    loc = locations.select(
+        "location_key",
+        "city",
+        "zip_code",
+        "estimated_population",
+        F.col("centroid_lat").alias("latitude"),
+        F.col("centroid_lon").alias("longitude"),
     )
     return per_location.join(loc, "location_key").select(*CELL_COLUMNS)
 

@@ -22,7 +22,7 @@ from gapscope.config import EXTRACT_ROW_CAP, JITTER_DEGREES, JITTER_SEED
 from gapscope.functions.dates import parse_open_timestamp
 from gapscope.functions.geo import jitter_offsets
 from gapscope.functions.text import clean_zip, strip, upper_strip
-from gapscope.operators.lookups import Classifier, broadcast_if_small
+from gapscope.operators.lookups import Classifier
 
 STAGING_COLUMNS = [
     "ubi",
@@ -167,5 +167,5 @@ def capped_city_extract(
     cap is a bounded top-k: each task keeps at most ``cap`` rows.
     """
     allowed = city_profiles.where(F.col("in_scope")).select(F.col("city").alias("_allowed"))
-    matched = feed.join(broadcast_if_small(allowed), feed["city"] == F.col("_allowed"), "left_semi")
+    matched = feed.join(allowed, feed["city"] == F.col("_allowed"), "left_semi")
     return matched.orderBy("record_id").limit(cap)

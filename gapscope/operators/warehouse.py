@@ -11,9 +11,9 @@
   fan-out.  ``match_description=True`` joins on the description too, giving one
   fact row per record.
 
-Both dimensions are small (bounded by distinct keys, not by records), so their
-joins into the fact are broadcast after a size check; the fact itself is never
-shuffled except to number it.
+Both dimensions are small (bounded by distinct keys, not by records), so Spark's
+size-based planning broadcasts them into the fact join; the fact itself is only
+shuffled to number it.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapscope.operators.keys import number_rows
-from gapscope.operators.lookups import broadcast_if_small, population_lookup
+from gapscope.operators.lookups import population_lookup
 
 DIM_LOCATION_COLUMNS = [
     "location_key",
@@ -96,18 +96,14 @@ def fact_rows(
     match_description: bool = False,
 ) -> DataFrame:
     """Unkeyed fact rows: staged records with their location and industry keys."""
-    loc = broadcast_if_small(
-        locations.select(
-            "location_key", F.col("city").alias("_loc_city"), F.col("zip_code").alias("_loc_zip")
-        )
+    loc = locations.select(
+        "location_key", F.col("city").alias("_loc_city"), F.col("zip_code").alias("_loc_zip")
     )
-    ind = broadcast_if_small(
-        industries.select(
-            "industry_key",
-            F.col("naics_code").alias("_ind_code"),
-            F.col("naics_description").alias("_ind_desc"),
-            F.col("strategic_category").alias("_ind_cat"),
-        )
+    ind = industries.select(
+        "industry_key",
+        F.col("naics_code").alias("_ind_code"),
+        F.col("naics_description").alias("_ind_desc"),
+        F.col("strategic_category").alias("_ind_cat"),
     )
     industry_match = F.col("naics_code").eqNullSafe(F.col("_ind_code")) & F.col(
         "strategic_category"
@@ -142,6 +138,6 @@ def fact_market_activity(
 
 def star_join(fact: DataFrame, locations: DataFrame, industries: DataFrame) -> DataFrame:
     """Fact rows with their location's city/ZIP and industry's category."""
-    loc = broadcast_if_small(locations.select("location_key", "city", "zip_code"))
-    ind = broadcast_if_small(industries.select("industry_key", "strategic_category"))
+    loc = locations.select("location_key", "city", "zip_code")
+    ind = industries.select("industry_key", "strategic_category")
     return fact.join(loc, "location_key").join(ind, "industry_key")

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gapscope.operators.lookups import broadcast_if_small
 from gapscope.operators.staging import assess, kept_rows, licence_feed_roles
 from gapscope.sources.landed import PRIMARY_FEED
 from gapscope.sources.store import TableStore
@@ -97,5 +96,5 @@ def committed_rows(spark: SparkSession, store: TableStore, table: str, columns:
     if not store.exists(table) or not store.exists(log):
         return None
     commits = store.read(log).select("batch_id").distinct()
-    rows = store.read(table).join(broadcast_if_small(commits), "batch_id", "left_semi")
+    rows = store.read(table).join(commits, "batch_id", "left_semi")
     return rows.select("batch_id", *[c for c in columns if c != "batch_id"])
