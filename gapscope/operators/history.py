@@ -62,7 +62,8 @@ def merge_current(*candidates: DataFrame) -> DataFrame:
 
     The winner is the row with the greatest (source_updated_at, fetched_at,
     record_id), nulls lowest.  Aggregation is partial per task, so a licence
-    delivered many times is reduced before the shuffle.
+    delivered many times is reduced before the shuffle; the id sets are
+    collected as sets, so re-delivered copies never pile up in one buffer.
     """
     rows = candidates[0]
     for more in candidates[1:]:
@@ -70,7 +71,7 @@ def merge_current(*candidates: DataFrame) -> DataFrame:
     payload = [c for c in CURRENT_COLUMNS if c != "license_number"]
     merged = rows.groupBy("license_number").agg(
         F.max_by(F.struct(*payload), _rank()).alias("_best"),
-        F.array_distinct(F.flatten(F.collect_list(VERSION_IDS))).alias(VERSION_IDS),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set(VERSION_IDS)))).alias(VERSION_IDS),
     )
     return merged.select("license_number", *[F.col(f"_best.{c}").alias(c) for c in payload], VERSION_IDS)
 
