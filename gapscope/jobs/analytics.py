@@ -66,12 +66,12 @@ def incremental_warehouse_refresh(
         max_batches,
     )
     if state is None:
-        return spark.createDataFrame([], incremental_schema(spark, landed_dir))
+        return spark.createDataFrame([], _market_gap_schema(spark, landed_dir))
     incremental.dimensions_from_state(state, inputs.city_profiles, store)
     return incremental.market_gap_from_state(state, inputs.city_profiles)
 
 
-def incremental_schema(spark: SparkSession, landed_dir: str):
+def _market_gap_schema(spark: SparkSession, landed_dir: str):
     from gapscope.jobs.market import market_gap
 
     return market_gap(spark, landed_dir).schema

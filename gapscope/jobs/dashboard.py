@@ -142,6 +142,11 @@ def industry_description_conflicts(spark: SparkSession, landed_dir: str) -> Data
     return explore.industry_description_conflicts(Inputs.load(spark, landed_dir).staged_feed())
 
 
+def city_category_mix(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Share of each business category among a city's staged records."""
+    return explore.city_category_mix(Inputs.load(spark, landed_dir).staged_feed())
+
+
 # Reference SQL (DuckDB dialect) over the landed tables.
 def _with_gap(body: str) -> str:
     return f"WITH gap AS ({MARKET_GAP_SQL})\n{body}"
@@ -272,3 +277,9 @@ FROM (
   FROM ({STAGED_ROWS_SQL}) s GROUP BY naics_code
 ) c WHERE description_count >= 2
 """
+
+CITY_CATEGORY_MIX_SQL = f"""
+SELECT city, strategic_category, COUNT(*)::BIGINT AS record_count,
+       COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY city) AS share
+FROM ({STAGED_ROWS_SQL}) s GROUP BY city, strategic_category
+"""

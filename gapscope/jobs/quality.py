@@ -58,6 +58,12 @@ def multi_licence_businesses(spark: SparkSession, landed_dir: str) -> DataFrame:
     return quality.multi_licence_businesses(Landed(spark, landed_dir).licence_feed)
 
 
+def rule_coverage(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Landed rows decided by each classification rule, and by the default."""
+    landed = Landed(spark, landed_dir)
+    return quality.rule_coverage(landed.licence_feed, landed.naics_rules, Classifier.from_table(landed.naics_rules))
+
+
 # Reference SQL (DuckDB dialect) over the landed tables.
 _WS = "'" + UNICODE_WHITESPACE + "'"
 
@@ -177,3 +183,21 @@ WHERE ubi IS NOT NULL
 GROUP BY ubi HAVING COUNT(DISTINCT license_number) >= 2
 ORDER BY licence_count DESC, ubi
 """
+
+RULE_COVERAGE_SQL = f"""
+WITH codes AS (
+  SELECT trim(naics_code, {_WS}) AS clean_code, COUNT(*) AS n FROM licence_feed GROUP BY naics_code
+),
+decided AS (
+  SELECT (SELECT r.priority FROM naics_rules r
+           WHERE (r.match_type = 'exact' AND clean_code = r.code_value)
+              OR (r.match_type = 'prefix' AND starts_with(clean_code, r.code_value))
+           ORDER BY r.priority LIMIT 1) AS p, n
+  FROM codes
+),
+per_rule AS (SELECT p, SUM(n) AS matched_rows, COUNT(*) AS distinct_codes FROM decided GROUP BY p)
+SELECT COALESCE(r.priority, x.p) AS priority, r.match_type, r.code_value,
+       COALESCE(r.category, 'Other Local Services') AS category,
+       COALESCE(x.matched_rows, 0)::BIGINT AS matched_rows, COALESCE(x.distinct_codes, 0)::BIGINT AS distinct_codes
+FROM naics_rules r FULL OUTER JOIN per_rule x ON r.priority IS NOT DISTINCT FROM x.p
+"""

@@ -355,3 +355,10 @@ def industry_description_conflicts(staged: DataFrame) -> DataFrame:
         "record_count",
         (F.col("record_count") * F.col("description_count")).cast("long").alias("fact_rows"),
     )
+
+
+def city_category_mix(staged: DataFrame) -> DataFrame:
+    """Each category's share of a city's staged records."""
+    counts = staged.groupBy("city", "strategic_category").agg(F.count(F.lit(1)).alias("record_count"))
+    total = F.sum("record_count").over(Window.partitionBy("city"))
+    return counts.select("city", "strategic_category", "record_count", (F.col("record_count") / total).alias("share"))

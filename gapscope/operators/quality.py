@@ -166,3 +166,24 @@ def multi_licence_businesses(feed: DataFrame) -> DataFrame:
         F.count_distinct("city").alias("city_count"),
     )
     return per_business.where(F.col("licence_count") >= 2).orderBy(F.desc("licence_count"), F.asc("ubi"))
+
+
+def rule_coverage(feed: DataFrame, rules: DataFrame, classifier: Classifier) -> DataFrame:
+    """How many landed rows each classification rule decides (0 for rules that
+    never fire), plus one row with a null priority for rows that fall through to
+    the default category.  Rows are classified per distinct code first."""
+    per_code = _value_counts(feed, "naics_code").withColumn("clean_code", strip("naics_code"))
+    decided = classifier.classify(per_code, "clean_code", "_category", "_priority")
+    per_rule = decided.groupBy("_priority").agg(
+        F.sum("row_count").cast("long").alias("matched_rows"),
+        F.count(F.lit(1)).alias("distinct_codes"),
+    )
+    listed = rules.join(per_rule, F.col("priority").eqNullSafe(F.col("_priority")), "full_outer")
+    return listed.select(
+        F.coalesce(F.col("priority"), F.col("_priority")).alias("priority"),
+        "match_type",
+        "code_value",
+        F.coalesce(F.col("category"), F.lit(classifier.default)).alias("category"),
+        F.coalesce(F.col("matched_rows"), F.lit(0)).cast("long").alias("matched_rows"),
+        F.coalesce(F.col("distinct_codes"), F.lit(0)).cast("long").alias("distinct_codes"),
+    )

@@ -58,3 +58,11 @@ def test_empty_selection_has_no_kpi_row(spark, small_dir):
     assert dash.selection_kpis(spark, small_dir, city="NOWHERE").count() == 0
     totals = dash.selection_totals(spark, small_dir, city="NOWHERE").collect()
     assert len(totals) == 1 and totals[0].total_competitors is None
+
+
+def test_city_category_mix(spark, medium_dir):
+    assert_same_rows(dash.city_category_mix(spark, medium_dir), dash.CITY_CATEGORY_MIX_SQL, medium_dir)
+    shares = {}
+    for r in dash.city_category_mix(spark, medium_dir).collect():
+        shares[r.city] = shares.get(r.city, 0.0) + r.share
+    assert all(abs(v - 1.0) < 1e-9 for v in shares.values())

@@ -56,3 +56,7 @@ def test_upsert_is_order_independent_and_idempotent(spark, small_dir, scratch):
     assert results[0] == results[1]
     direct = normalized(hist.current_licences(spark, small_dir).collect())
     assert results[0] == direct
+
+
+def test_rule_coverage_matches_reference(spark, medium_dir):
+    assert_same_rows(q.rule_coverage(spark, medium_dir), q.RULE_COVERAGE_SQL, medium_dir)
