@@ -34,16 +34,15 @@ def clean_zip(c: Column | str) -> Column:
 
 def name_key(c: Column | str) -> Column:
     """Comparison key of a trading name: stripped, lower-cased, inner white-space
-    runs collapsed to one space; null when nothing is left."""
-    collapsed = F.regexp_replace(strip(c), "[" + _regex_class_whitespace() + "]+", " ")
-    key = F.lower(collapsed)
-    return F.when(key != "", key)
+    runs collapsed to one space; null when nothing is left.
+
+    ``(?U)\\s`` is Java's Unicode White_Space class, the same set as
+    :data:`UNICODE_WHITESPACE`.
+    """
+    key = F.lower(F.regexp_replace(strip(c), r"(?U)\s+", " "))
+    return F.nullif(key, F.lit(""))
 
 
 def blank(c: Column | str) -> Column:
     """True when a non-null text value is empty after stripping."""
     return strip(c) == ""
-
-
-def _regex_class_whitespace() -> str:
-    return "".join(f"\\x{{{ord(ch):x}}}" for ch in UNICODE_WHITESPACE)

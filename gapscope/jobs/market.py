@@ -78,7 +78,9 @@ def build_warehouse_from_staging(spark: SparkSession, store: TableStore, city_pr
     staged = store.read(STAGING_TABLE)
     locations = store.replace("dim_locations", warehouse.dim_locations(staged, city_profiles))
     industries = store.replace("dim_industries", warehouse.dim_industries(staged))
-    fact = store.replace("fact_market_activity", warehouse.fact_market_activity(staged, locations, industries))
+    fact = store.replace(
+        "fact_market_activity", warehouse.fact_market_activity(staged, locations, industries, staged_is_scan=True)
+    )
     gap = publish_view(MARKET_GAP_VIEW, scoring.market_gap_from_warehouse(fact, locations, industries))
     return {
         "dim_locations": locations,

@@ -24,11 +24,18 @@ _PART = "_key_part"
 _POS = "_key_pos"
 
 
-def number_rows(df: DataFrame, key: str, order_by: list[Column] | None = None) -> DataFrame:
+def number_rows(
+    df: DataFrame, key: str, order_by: list[Column] | None = None, deterministic_input: bool = False
+) -> DataFrame:
     """``df`` with a first column ``key`` numbering its rows 1..N.
 
     Without ``order_by`` the numbering follows no particular order but every row
     gets exactly one key.
+
+    ``deterministic_input=True`` (only without ``order_by``) says that ``df`` is
+    a scan of written files followed by narrow steps only (filters, projections,
+    broadcast joins).  Its partitions and row order are then the same every time
+    it is computed, including task retries, so the tags are not written first.
     """
     columns = df.columns
     work = df.orderBy(*order_by) if order_by else df
@@ -37,7 +44,7 @@ def number_rows(df: DataFrame, key: str, order_by: list[Column] | None = None) -
         F.spark_partition_id().alias(_PART),
         F.monotonically_increasing_id().alias(_POS),
     )
-    stable = materialize(tagged, "keys")
+    stable = tagged if (deterministic_input and not order_by) else materialize(tagged, "keys")
     counts = stable.groupBy(_PART).agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(
         _PART,
