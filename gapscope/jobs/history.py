@@ -39,9 +39,12 @@ def current_licences(spark: SparkSession, landed_dir: str) -> DataFrame:
     return history.current_view(history.merge_current(versions))
 
 
-def licence_status_history(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Validity intervals of every licence's status, from its landed versions."""
-    return history.status_history(Landed(spark, landed_dir).licence_feed)
+def licence_status_history(spark: SparkSession, landed_dir: str, output_root: str | None = None) -> DataFrame:
+    """Merge the landed versions into the status-history table (rewriting only
+    licences with new versions) and return every licence's validity intervals."""
+    store = TableStore(spark, output_root, landed_dir)
+    stored = history.merge_status_history(store, HISTORY_TABLE, Landed(spark, landed_dir).licence_feed)
+    return history.history_view(stored)
 
 
 def monthly_closures(spark: SparkSession, landed_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gapscope.functions.dates import parse_open_timestamp, utc_date
 from gapscope.functions.text import strip, upper_strip
 from gapscope.operators.lookups import Classifier
+from gapscope.sources.store import materialize
 
 CURRENT_COLUMNS = [
     "license_number",
@@ -81,14 +82,12 @@ def current_view(current: DataFrame) -> DataFrame:
     return current.select(*CURRENT_COLUMNS, F.size(VERSION_IDS).cast("long").alias("version_count"))
 
 
-def status_history(feed: DataFrame) -> DataFrame:
-    """Validity intervals of every licence's status.
+HISTORY_COLUMNS = ["license_number", "version_no", "record_id", "status", "valid_from", "valid_to", "is_current"]
 
-    Versions are distinct record ids with a known change time, ordered per
-    licence by change time, landing time and record id.  Windows are partitioned
-    by licence, whose version count is small.
-    """
-    versions = (
+
+def history_versions(feed: DataFrame) -> DataFrame:
+    """Distinct versions with a known change time, ready to be ordered."""
+    return (
         feed.where(F.col("source_updated_at").isNotNull())
         .dropDuplicates(["record_id"])
         .select(
@@ -99,7 +98,17 @@ def status_history(feed: DataFrame) -> DataFrame:
             upper_strip("license_status").alias("status"),
         )
     )
+
+
+def version_intervals(versions: DataFrame, keep_fetched_at: bool = False) -> DataFrame:
+    """Number each licence's versions and give every status its validity interval.
+
+    Versions are ordered by change time, landing time and record id, whatever
+    order they landed in.  Windows are partitioned by licence, whose version
+    count is small.
+    """
     order = Window.partitionBy("license_number").orderBy("source_updated_at", "fetched_at", "record_id")
+    extra = ["fetched_at"] if keep_fetched_at else []
     return versions.select(
         "license_number",
         F.row_number().over(order).cast("int").alias("version_no"),
@@ -108,9 +117,66 @@ def status_history(feed: DataFrame) -> DataFrame:
         F.col("source_updated_at").alias("valid_from"),
         F.lead("source_updated_at").over(order).alias("valid_to"),
         F.lead("record_id").over(order).isNull().alias("is_current"),
+        *extra,
     )
 
 
+def status_history(feed: DataFrame) -> DataFrame:
+    """Validity intervals of every licence's status, from all landed versions."""
+    return version_intervals(history_versions(feed))
+
+
+HISTORY_BUCKET = "_bucket"
+HISTORY_BUCKETS = 64
+
+
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64("license_number"), F.lit(buckets)).cast("int")
+
+
+def merge_status_history(store, table: str, feed: DataFrame, buckets: int = HISTORY_BUCKETS) -> DataFrame:
+    """Merge newly landed rows into the stored history.
+
+    The table is partitioned by a hash bucket of the licence.  Only licences with
+    new versions are recomputed (from their stored versions plus the new ones),
+    and only the buckets holding them are rewritten; every other bucket's files
+    are left as they are.  Merging rows already merged changes nothing.
+    """
+    new = history_versions(feed).withColumn(HISTORY_BUCKET, _bucket(buckets))
+    if not store.exists(table):
+        built = version_intervals(new, keep_fetched_at=True).withColumn(HISTORY_BUCKET, _bucket(buckets))
+        built.write.mode("overwrite").partitionBy(HISTORY_BUCKET).parquet(store.path(table))
+        return store.read(table)
+    touched_buckets = [r[0] for r in new.select(HISTORY_BUCKET).distinct().collect()]
+    if not touched_buckets:
+        return store.read(table)
+    existing = store.read(table).where(F.col(HISTORY_BUCKET).isin(touched_buckets))
+    touched = new.select("license_number").distinct()
+    untouched_rows = existing.join(touched, "license_number", "left_anti")
+    stored_versions = existing.join(touched, "license_number", "left_semi").select(
+        "license_number",
+        "record_id",
+        "fetched_at",
+        F.col("valid_from").alias("source_updated_at"),
+        "status",
+        HISTORY_BUCKET,
+    )
+    versions = stored_versions.unionByName(new).dropDuplicates(["record_id"])
+    rebuilt = version_intervals(versions, keep_fetched_at=True).withColumn(HISTORY_BUCKET, _bucket(buckets))
+    merged = materialize(untouched_rows.unionByName(rebuilt), table)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(HISTORY_BUCKET)
+        .parquet(store.path(table))
+    )
+    return store.read(table)
+
+
+def history_view(stored: DataFrame) -> DataFrame:
+    return stored.select(*HISTORY_COLUMNS)
+
+
 def monthly_closures(history: DataFrame) -> DataFrame:
     """Versions that move a licence to CLOSED, counted per UTC month."""
     order = Window.partitionBy("license_number").orderBy("version_no")

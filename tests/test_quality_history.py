@@ -60,3 +60,22 @@ def test_upsert_is_order_independent_and_idempotent(spark, small_dir, scratch):
 
 def test_rule_coverage_matches_reference(spark, medium_dir):
     assert_same_rows(q.rule_coverage(spark, medium_dir), q.RULE_COVERAGE_SQL, medium_dir)
+
+
+def test_history_merge_rewrites_only_touched_buckets(spark, medium_dir, scratch):
+    import os
+
+    feed = Landed(spark, medium_dir).licence_feed
+    held = [r.license_number for r in feed.where("source_updated_at is not null").select("license_number").distinct().orderBy("license_number").limit(2).collect()]
+    store = TableStore(spark, f"{scratch}/history-merge")
+    later = feed.where(feed.license_number.isin(held) & (feed.batch_id == feed.agg({"batch_id": "max"}).first()[0]))
+    history_ops.merge_status_history(store, "h", feed.subtract(later))
+    root = store.path("h").replace("file:", "")
+    before = {d: sorted(os.listdir(os.path.join(root, d))) for d in os.listdir(root) if d.startswith("_bucket=")}
+    history_ops.merge_status_history(store, "h", later)  # a late delivery for two licences
+    after = {d: sorted(os.listdir(os.path.join(root, d))) for d in os.listdir(root) if d.startswith("_bucket=")}
+    changed = [d for d in before if after.get(d) != before[d]]
+    assert len(changed) <= 2 and len(before) > 2
+    history_ops.merge_status_history(store, "h", later)  # merging again changes nothing
+    merged = history_ops.history_view(store.read("h"))
+    assert_same_rows(merged, hist.LICENCE_STATUS_HISTORY_SQL, medium_dir)
