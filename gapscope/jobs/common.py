@@ -33,10 +33,10 @@ class Inputs:
 
     def assessed_feed(self, feed: DataFrame | None = None) -> DataFrame:
         feed = self.landed.licence_feed if feed is None else feed
-        return assess(licence_feed_roles(feed), self.cities, self.classifier)
+        return assess(licence_feed_roles(feed), self.cities)
 
     def staged_feed(self, feed: DataFrame | None = None) -> DataFrame:
-        return kept_rows(self.assessed_feed(feed))
+        return kept_rows(self.assessed_feed(feed), self.classifier)
 
 
 def staged_active(staged: DataFrame) -> DataFrame:

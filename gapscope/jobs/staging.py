@@ -45,7 +45,7 @@ def write_staging(
         F.count_if(reason == F.lit(stg.BAD_ZIP)).alias("dropped_bad_zip"),
         F.count_if(reason.isNull()).alias("kept"),
     )
-    staged = stg.kept_rows(assessed)
+    staged = stg.kept_rows(assessed, inputs.classifier)
     categories = None
     if inputs.classifier.compiled:
         categories = sorted({r.category for r in inputs.classifier.rules} | {inputs.classifier.default})
@@ -95,7 +95,7 @@ def staging_audit(spark: SparkSession, landed_dir: str) -> DataFrame:
 def rejected_records(spark: SparkSession, landed_dir: str, output_root: str | None = None) -> DataFrame:
     """Write the rows staging drops to a quarantine table and return it."""
     inputs = Inputs.load(spark, landed_dir)
-    rejected = stg.rejected_records(inputs.landed.licence_feed, inputs.cities, inputs.classifier)
+    rejected = stg.rejected_records(inputs.landed.licence_feed, inputs.cities)
     return TableStore(spark, output_root, landed_dir).replace(QUARANTINE_TABLE, rejected)
 
 

@@ -5,8 +5,10 @@ Every source is first reduced to the same raw roles (``raw_ubi``, ``raw_name``,
 ``raw_status`` and a stable ``raw_key``), then cleaned by one shared function,
 so the primary feed and the JSON portals stage identically.
 
-The whole step is narrow: one scan, column expressions, and a broadcast join with
-the (size-checked) city lookup.  It needs no shuffle at any scale.
+The whole step is narrow: one scan, column expressions, and a join with the
+small city lookup that Spark broadcasts.  It needs no shuffle at any scale.
+Only the city and ZIP, which decide whether a row is kept, are cleaned for every
+landed row; the other columns are cleaned after the drop, for kept rows only.
 
 A row is kept when its cleaned city is an in-scope city and its ZIP cleans to
 five digits; otherwise it is dropped as ``unknown_city`` or ``bad_zip`` (the city
@@ -62,30 +64,16 @@ def licence_feed_roles(feed: DataFrame) -> DataFrame:
     )
 
 
-def clean_roles(roles: DataFrame, classifier: Classifier) -> DataFrame:
-    """Add the cleaned staging values (everything except coordinates)."""
-    cleaned = roles.select(
-        "*",
-        strip("raw_ubi").alias("ubi"),
-        strip("raw_name").alias("business_name"),
-        upper_strip("raw_city").alias("city"),
-        clean_zip("raw_zip").alias("zip_code"),
-        strip("raw_code").alias("naics_code"),
-        strip("raw_desc").alias("naics_description"),
-        parse_open_timestamp("raw_date").alias("open_date"),
-        upper_strip("raw_status").alias("status"),
-    )
-    return classifier.classify(cleaned, "naics_code")
-
-
-def assess(roles: DataFrame, cities: DataFrame, classifier: Classifier) -> DataFrame:
-    """Cleaned rows with the in-scope city's centroid and a ``drop_reason``.
+def locate(roles: DataFrame, cities: DataFrame) -> DataFrame:
+    """Add the cleaned city and ZIP, the in-scope city's centroid and a
+    ``drop_reason`` (null for rows that stage).
 
-    ``cities`` is :func:`gapscope.operators.lookups.city_lookup` (in-scope cities).
-    ``drop_reason`` is null for rows that stage.
+    Only the two values that decide whether a row is kept are computed here, for
+    every landed row; everything else is cleaned after the drop, on kept rows.
+    ``cities`` is :func:`gapscope.operators.lookups.city_lookup`.
     """
-    cleaned = clean_roles(roles, classifier)
-    located = cleaned.join(cities, F.col("city") == F.col("_lookup_city"), "left")
+    keyed = roles.select("*", upper_strip("raw_city").alias("city"), clean_zip("raw_zip").alias("zip_code"))
+    located = keyed.join(cities, F.col("city") == F.col("_lookup_city"), "left")
     return located.withColumn(
         "drop_reason",
         F.when(F.col("_lookup_city").isNull(), F.lit(UNKNOWN_CITY)).when(
@@ -94,8 +82,14 @@ def assess(roles: DataFrame, cities: DataFrame, classifier: Classifier) -> DataF
     )
 
 
+def assess(roles: DataFrame, cities: DataFrame) -> DataFrame:
+    """Landed roles with the keep/drop decision (see :func:`locate`)."""
+    return locate(roles, cities)
+
+
 def kept_rows(
     assessed: DataFrame,
+    classifier: Classifier,
     keep: tuple[str, ...] = ("record_id",),
     seed: int = JITTER_SEED,
     degrees: float = JITTER_DEGREES,
@@ -103,30 +97,31 @@ def kept_rows(
     """The staged rows: ``keep`` columns followed by the staging columns."""
     kept = assessed.where(F.col("drop_reason").isNull())
     lat_offset, lon_offset = jitter_offsets(F.col("raw_key"), seed, degrees)
-    return kept.select(
+    cleaned = kept.select(
         *keep,
-        "ubi",
-        "business_name",
+        strip("raw_ubi").alias("ubi"),
+        strip("raw_name").alias("business_name"),
         "city",
         "zip_code",
         (F.col("_centroid_lat") + lat_offset).alias("latitude"),
         (F.col("_centroid_lon") + lon_offset).alias("longitude"),
-        "naics_code",
-        "naics_description",
-        "strategic_category",
-        "open_date",
-        "status",
+        strip("raw_code").alias("naics_code"),
+        strip("raw_desc").alias("naics_description"),
+        parse_open_timestamp("raw_date").alias("open_date"),
+        upper_strip("raw_status").alias("status"),
     )
+    classified = classifier.classify(cleaned, "naics_code")
+    return classified.select(*keep, *STAGING_COLUMNS)
 
 
 def stage_licence_feed(feed: DataFrame, cities: DataFrame, classifier: Classifier) -> DataFrame:
     """Staged rows of the primary feed (repeats and versions kept)."""
-    return kept_rows(assess(licence_feed_roles(feed), cities, classifier))
+    return kept_rows(assess(licence_feed_roles(feed), cities), classifier)
 
 
-def rejected_records(feed: DataFrame, cities: DataFrame, classifier: Classifier) -> DataFrame:
+def rejected_records(feed: DataFrame, cities: DataFrame) -> DataFrame:
     """Landed rows that staging drops, with raw values and the reason."""
-    assessed = assess(licence_feed_roles(feed), cities, classifier)
+    assessed = assess(licence_feed_roles(feed), cities)
     return assessed.where(F.col("drop_reason").isNotNull()).select(
         "record_id",
         "license_number",

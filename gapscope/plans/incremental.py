@@ -88,7 +88,7 @@ def refresh(
     if not pending:
         return state, []
     rows = feed.where(F.col("batch_id").isin(pending))
-    staged = kept_rows(assess(licence_feed_roles(rows), cities, classifier))
+    staged = kept_rows(assess(licence_feed_roles(rows), cities), classifier)
     new_state = fold(state, scoring.cell_partials(staged))
     path = store.path(f"market_state/v{version + 1}-{uuid.uuid4().hex[:8]}")
     new_state.write.mode("errorifexists").parquet(path)

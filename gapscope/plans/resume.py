@@ -78,7 +78,7 @@ def stage_batches(
             break
         chunk = pending[start : start + batches_per_commit]
         rows = feed.where(F.col("batch_id").isin(chunk))
-        staged = kept_rows(assess(licence_feed_roles(rows), cities, classifier), keep=("batch_id", "record_id"))
+        staged = kept_rows(assess(licence_feed_roles(rows), cities), classifier, keep=("batch_id", "record_id"))
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

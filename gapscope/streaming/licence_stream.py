@@ -67,7 +67,7 @@ def stream_staging(
     landed: DataFrame, cities: DataFrame, classifier: Classifier, sink: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Stage records as they land and append them to a Parquet sink."""
-    staged = kept_rows(assess(licence_feed_roles(landed), cities, classifier))
+    staged = kept_rows(assess(licence_feed_roles(landed), cities), classifier)
     return _start(staged.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, available_now)
 
 
@@ -89,7 +89,7 @@ def stream_cell_counts(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Running distinct-record counts per (city, ZIP, category), no fan-out."""
-    staged = kept_rows(assess(licence_feed_roles(landed.dropDuplicates(["record_id"])), cities, classifier))
+    staged = kept_rows(assess(licence_feed_roles(landed.dropDuplicates(["record_id"])), cities), classifier)
     counts = staged.groupBy("city", "zip_code", "strategic_category").agg(F.count(F.lit(1)).alias("record_count"))
     keys = ["city", "zip_code", "strategic_category"]
 
