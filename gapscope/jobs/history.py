@@ -8,7 +8,7 @@ from gapscope.config import UNICODE_WHITESPACE
 from gapscope.operators import history
 from gapscope.operators.lookups import Classifier
 from gapscope.sources.landed import Landed
-from gapscope.sources.store import TableStore
+from gapscope.sources.store import TableStore, scratch_scope
 
 CURRENT_TABLE = "licence_current"
 HISTORY_TABLE = "licence_status_history"
@@ -19,8 +19,9 @@ def merge_into_current(store: TableStore, versions: DataFrame) -> DataFrame:
     missing).  A newer stored version is never replaced by an older one, and
     merging the same rows again changes nothing."""
     if store.exists(CURRENT_TABLE):
-        merged = history.merge_current(store.read(CURRENT_TABLE), versions)
-        return store.replace_from_itself(CURRENT_TABLE, merged)
+        with scratch_scope(store.spark):
+            merged = history.merge_current(store.read(CURRENT_TABLE), versions)
+            return store.replace_from_itself(CURRENT_TABLE, merged)
     return store.replace(CURRENT_TABLE, history.merge_current(versions))
 
 
@@ -43,7 +44,8 @@ def licence_status_history(spark: SparkSession, landed_dir: str, output_root: st
     """Merge the landed versions into the status-history table (rewriting only
     licences with new versions) and return every licence's validity intervals."""
     store = TableStore(spark, output_root, landed_dir)
-    stored = history.merge_status_history(store, HISTORY_TABLE, Landed(spark, landed_dir).licence_feed)
+    with scratch_scope(spark):
+        stored = history.merge_status_history(store, HISTORY_TABLE, Landed(spark, landed_dir).licence_feed)
     return history.history_view(stored)
 
 

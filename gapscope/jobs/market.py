@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gapscope.jobs.common import Inputs, log, staged_active
 from gapscope.jobs.staging import STAGED_ROWS_SQL, STAGING_TABLE, write_staging
 from gapscope.operators import scoring, warehouse
-from gapscope.sources.store import TableStore, publish_view
+from gapscope.sources.store import TableStore, publish_view, scratch_scope
 
 MARKET_GAP_VIEW = "market_gap"
 WAREHOUSE_TABLES = ("dim_locations", "dim_industries", "fact_market_activity")
@@ -50,14 +50,17 @@ def regional_averages(spark: SparkSession, landed_dir: str) -> DataFrame:
 def dim_locations(spark: SparkSession, landed_dir: str, output_root: str | None = None) -> DataFrame:
     """Location dimension, written as table dim_locations."""
     inputs = Inputs.load(spark, landed_dir)
-    dim = warehouse.dim_locations(inputs.staged_feed(), inputs.city_profiles)
-    return TableStore(spark, output_root, landed_dir).replace("dim_locations", dim)
+    with scratch_scope(spark):
+        dim = warehouse.dim_locations(inputs.staged_feed(), inputs.city_profiles)
+        return TableStore(spark, output_root, landed_dir).replace("dim_locations", dim)
 
 
 def dim_industries(spark: SparkSession, landed_dir: str, output_root: str | None = None) -> DataFrame:
     """Industry dimension, written as table dim_industries."""
     inputs = Inputs.load(spark, landed_dir)
-    return TableStore(spark, output_root, landed_dir).replace("dim_industries", warehouse.dim_industries(inputs.staged_feed()))
+    with scratch_scope(spark):
+        dim = warehouse.dim_industries(inputs.staged_feed())
+        return TableStore(spark, output_root, landed_dir).replace("dim_industries", dim)
 
 
 def fact_market_activity(spark: SparkSession, landed_dir: str, output_root: str | None = None) -> DataFrame:
@@ -65,10 +68,11 @@ def fact_market_activity(spark: SparkSession, landed_dir: str, output_root: str
     inputs = Inputs.load(spark, landed_dir)
     store = TableStore(spark, output_root, landed_dir)
     staged = inputs.staged_feed()
-    locations = store.replace("dim_locations", warehouse.dim_locations(staged, inputs.city_profiles))
-    industries = store.replace("dim_industries", warehouse.dim_industries(staged))
-    fact = warehouse.fact_market_activity(staged, locations, industries)
-    return store.replace("fact_market_activity", fact)
+    with scratch_scope(spark):
+        locations = store.replace("dim_locations", warehouse.dim_locations(staged, inputs.city_profiles))
+        industries = store.replace("dim_industries", warehouse.dim_industries(staged))
+        fact = warehouse.fact_market_activity(staged, locations, industries)
+        return store.replace("fact_market_activity", fact)
 
 
 def build_warehouse_from_staging(spark: SparkSession, store: TableStore, city_profiles: DataFrame) -> dict[str, DataFrame]:
@@ -76,11 +80,12 @@ def build_warehouse_from_staging(spark: SparkSession, store: TableStore, city_pr
     publish the market-gap view over the written tables.  Every object is
     replaced, so a rerun never adds to an earlier build."""
     staged = store.read(STAGING_TABLE)
-    locations = store.replace("dim_locations", warehouse.dim_locations(staged, city_profiles))
-    industries = store.replace("dim_industries", warehouse.dim_industries(staged))
-    fact = store.replace(
-        "fact_market_activity", warehouse.fact_market_activity(staged, locations, industries, staged_is_scan=True)
-    )
+    with scratch_scope(spark):
+        locations = store.replace("dim_locations", warehouse.dim_locations(staged, city_profiles))
+        industries = store.replace("dim_industries", warehouse.dim_industries(staged))
+        fact = store.replace(
+            "fact_market_activity", warehouse.fact_market_activity(staged, locations, industries, staged_is_scan=True)
+        )
     gap = publish_view(MARKET_GAP_VIEW, scoring.market_gap_from_warehouse(fact, locations, industries))
     return {
         "dim_locations": locations,

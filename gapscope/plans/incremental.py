@@ -30,7 +30,7 @@ from gapscope.operators.keys import number_rows
 from gapscope.operators.lookups import population_lookup
 from gapscope.operators.staging import assess, kept_rows, licence_feed_roles
 from gapscope.plans.resume import landed_batches
-from gapscope.sources.store import TableStore
+from gapscope.sources.store import TableStore, scratch_scope
 
 STATE_KEY = ["city", "zip_code", "naics_code", "naics_description", "strategic_category"]
 COMMITS = "market_state_commits"
@@ -156,8 +156,9 @@ def dimensions_from_state(
     industries = state.select("naics_code", "naics_description", "strategic_category").distinct()
     prev_loc = store.read(INC_LOCATIONS) if store.exists(INC_LOCATIONS) else None
     prev_ind = store.read(INC_INDUSTRIES) if store.exists(INC_INDUSTRIES) else None
-    loc = _stable_keys(locations, prev_loc, "location_key", ["city", "zip_code"])
-    ind = _stable_keys(industries, prev_ind, "industry_key", ["naics_code", "naics_description", "strategic_category"])
-    loc = store.replace_from_itself(INC_LOCATIONS, loc.select("location_key", *locations.columns))
-    ind = store.replace_from_itself(INC_INDUSTRIES, ind.select("industry_key", *industries.columns))
+    with scratch_scope(store.spark):
+        loc = _stable_keys(locations, prev_loc, "location_key", ["city", "zip_code"])
+        ind = _stable_keys(industries, prev_ind, "industry_key", ["naics_code", "naics_description", "strategic_category"])
+        loc = store.replace_from_itself(INC_LOCATIONS, loc.select("location_key", *locations.columns))
+        ind = store.replace_from_itself(INC_INDUSTRIES, ind.select("industry_key", *industries.columns))
     return loc, ind

@@ -9,7 +9,9 @@ tables that only cut lineage go under the folder the session names in
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +34,28 @@ def default_output_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/gapscope"
 
 
+_scopes = threading.local()
+
+
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession):
+    """Delete, on exit, the scratch tables :func:`materialize` wrote inside the
+    block.  Use it only around work whose results are written elsewhere before
+    the block ends; DataFrames still reading a scratch table must not outlive it.
+    """
+    stack = getattr(_scopes, "stack", None)
+    if stack is None:
+        stack = _scopes.stack = []
+    made: list[str] = []
+    stack.append(made)
+    try:
+        yield
+    finally:
+        stack.pop()
+        for path in made:
+            delete_path(spark, path)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to a fresh folder under the checkpoint root and read it back.
 
@@ -42,9 +66,19 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/gapscope-{label}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
+    stack = getattr(_scopes, "stack", None)
+    if stack:
+        stack[-1].append(path)
     return spark.read.parquet(path)
 
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Remove a folder this process created (scratch tables only)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
     jvm = spark.sparkContext._jvm

@@ -24,7 +24,7 @@ from gapscope.functions.dates import utc_date
 from gapscope.operators import history
 from gapscope.operators.lookups import Classifier
 from gapscope.operators.staging import assess, kept_rows, licence_feed_roles
-from gapscope.sources.store import TableStore, materialize
+from gapscope.sources.store import TableStore, materialize, scratch_scope
 
 BUCKET = "_bucket"
 
@@ -44,19 +44,20 @@ def upsert(store: TableStore, name: str, updates: DataFrame, keys: list[str], bu
     micro-batch after a failure gives the same table.
     """
     updates = updates.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-    if store.exists(name):
-        touched = [r[BUCKET] for r in updates.select(BUCKET).distinct().collect()]
-        existing = store.read(name).where(F.col(BUCKET).isin(touched))
-        kept = existing.join(updates.select(*keys), keys, "left_anti")
-        merged = materialize(kept.unionByName(updates), name)
-    else:
-        merged = updates
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(store.path(name))
-    )
+    with scratch_scope(store.spark):
+        if store.exists(name):
+            touched = [r[BUCKET] for r in updates.select(BUCKET).distinct().collect()]
+            existing = store.read(name).where(F.col(BUCKET).isin(touched))
+            kept = existing.join(updates.select(*keys), keys, "left_anti")
+            merged = materialize(kept.unionByName(updates), name)
+        else:
+            merged = updates
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(store.path(name))
+        )
 
 
 def read_keyed(store: TableStore, name: str) -> DataFrame:
