@@ -54,6 +54,18 @@ def business_listing(
     return explore.newest_first(explore.listing_rows(staged, explore.selection_condition(city, zip_code, category)))
 
 
+def business_directory(
+    spark: SparkSession,
+    landed_dir: str,
+    city: str = "ALDERMOOR",
+    zip_code: str = ALL,
+    category: str = "Food & Drink",
+) -> DataFrame:
+    """The directory table of one selection: seven display columns, newest first."""
+    staged = Inputs.load(spark, landed_dir).staged_feed()
+    return explore.business_directory(explore.listing_rows(staged, explore.selection_condition(city, zip_code, category)))
+
+
 def map_points(
     spark: SparkSession,
     landed_dir: str,
@@ -283,3 +295,10 @@ SELECT city, strategic_category, COUNT(*)::BIGINT AS record_count,
        COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY city) AS share
 FROM ({STAGED_ROWS_SQL}) s GROUP BY city, strategic_category
 """
+
+BUSINESS_DIRECTORY_SQL = f"""
+SELECT business_name AS "Business Name", naics_description AS "NAICS Description",
+       strategic_category AS "Category", city AS "City", zip_code AS "ZIP",
+       open_date AS "License Date", status AS "Status"
+FROM ({BUSINESS_LISTING_SQL}) l
+"""

@@ -108,6 +108,22 @@ def newest_first(listing: DataFrame) -> DataFrame:
     )
 
 
+DIRECTORY_LABELS = {
+    "business_name": "Business Name",
+    "naics_description": "NAICS Description",
+    "strategic_category": "Category",
+    "city": "City",
+    "zip_code": "ZIP",
+    "open_date": "License Date",
+    "status": "Status",
+}
+
+
+def business_directory(listing: DataFrame) -> DataFrame:
+    """The listing as a directory table with display column names, newest first."""
+    return newest_first(listing).select(*[F.col(c).alias(label) for c, label in DIRECTORY_LABELS.items()])
+
+
 def map_points(listing: DataFrame) -> DataFrame:
     return listing.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         "business_name",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from gapscope.jobs import dashboard as dash
+from gapscope.jobs import market as _market
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -66,3 +67,22 @@ def test_city_category_mix(spark, medium_dir):
     for r in dash.city_category_mix(spark, medium_dir).collect():
         shares[r.city] = shares.get(r.city, 0.0) + r.share
     assert all(abs(v - 1.0) < 1e-9 for v in shares.values())
+
+
+def test_business_directory(spark, medium_dir):
+    directory = dash.business_directory(spark, medium_dir)
+    assert directory.columns == ["Business Name", "NAICS Description", "Category", "City", "ZIP", "License Date", "Status"]
+    assert_same_rows(directory, dash.BUSINESS_DIRECTORY_SQL, medium_dir)
+
+
+def test_parameterised_sql_over_published_view(spark, small_dir):
+    from gapscope.jobs.market import warehouse_probe
+
+    assert warehouse_probe(spark, small_dir).count() == 1  # publishes the market_gap view
+    by_sql = spark.sql(
+        "SELECT SUM(competitor_count) AS n, COUNT(*) AS cells FROM market_gap WHERE city = :city AND zip_code = :zip",
+        args={"city": "BRIMSTEAD", "zip": "93001"},
+    ).first()
+    cells = _market.market_gap(spark, small_dir).where("city = 'BRIMSTEAD' AND zip_code = '93001'")
+    assert by_sql.cells == cells.count()
+    assert by_sql.n == sum(r.competitor_count for r in cells.collect())
