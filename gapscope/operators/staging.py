@@ -153,14 +153,33 @@ def category_breakdown(staged: DataFrame) -> DataFrame:
 
 
 def capped_city_extract(
-    feed: DataFrame, city_profiles: DataFrame, cap: int = EXTRACT_ROW_CAP
+    feed: DataFrame, city_profiles: DataFrame, cap: int = EXTRACT_ROW_CAP, max_listed_cities: int = 10_000
 ) -> DataFrame:
-    """Source-side extract: rows whose raw city is an allowed city exactly as typed,
-    the ``cap`` smallest record ids.
-
-    The allow-list is a semi-join against the in-scope cities (no collect), and the
-    cap is a bounded top-k: each task keeps at most ``cap`` rows.
+    """Source-side extract: rows whose raw city is an allowed city exactly as
+    typed, the ``cap`` smallest record ids (all of them when fewer).
+
+    A plain ``orderBy().limit(cap)`` sends up to ``cap`` rows from every task to a
+    single task.  Instead, an approximate quantile of the record ids proposes a
+    cut, an exact count confirms that at least ``cap`` rows lie at or below it
+    (the cut is widened until one does), and the exact top ``cap`` is taken among
+    those few candidates only.  The allow-list, when short, is pushed into the
+    scan as an IN filter; otherwise it is applied with a semi-join.
     """
-    allowed = city_profiles.where(F.col("in_scope")).select(F.col("city").alias("_allowed"))
-    matched = feed.join(allowed, feed["city"] == F.col("_allowed"), "left_semi")
-    return matched.orderBy("record_id").limit(cap)
+    allowed = city_profiles.where(F.col("in_scope")).select("city")
+    listed = allowed.limit(max_listed_cities + 1).collect()
+    if len(listed) <= max_listed_cities:
+        matched = feed.where(F.col("city").isin([r.city for r in listed]))
+    else:
+        matched = feed.join(allowed, "city", "left_semi").select(*feed.columns)
+    total = matched.count()
+    if total <= cap:
+        return matched
+    share = cap / total
+    while True:
+        share = min(1.0, share * 1.05 + 1e-6)
+        cut = matched.approxQuantile("record_id", [share], 0.001)[0]
+        if share >= 1.0 or matched.where(F.col("record_id") <= F.lit(cut)).count() >= cap:
+            break
+        share *= 2
+    candidates = matched.where(F.col("record_id") <= F.lit(cut)) if share < 1.0 else matched
+    return candidates.orderBy("record_id").limit(cap)

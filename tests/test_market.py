@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from gapscope.jobs import market, staging
 from tests.helpers import assert_same_rows
 
@@ -75,3 +77,16 @@ def test_rebuild_gives_same_tables(spark, small_dir, out_root):
     second = sorted(map(tuple, market.build_warehouse(spark, small_dir, out_root).collect()))
     dims2 = sorted(map(tuple, spark.read.parquet(f"{out_root}/dim_industries").collect()))
     assert first == second and dims1 == dims2
+
+
+@pytest.mark.parametrize("cap", [1, 37, 1000, 5000])
+def test_capped_extract_cut_matches_brute_force(spark, medium_dir, cap):
+    from gapscope.operators.staging import capped_city_extract
+    from gapscope.sources.landed import Landed
+
+    landed = Landed(spark, medium_dir)
+    allowed = {r.city for r in landed.city_profiles.where("in_scope").collect()}
+    rows = [r for r in landed.licence_feed.collect() if r.city in allowed]
+    expected = sorted(rows, key=lambda r: r.record_id)[:cap]
+    got = sorted(capped_city_extract(landed.licence_feed, landed.city_profiles, cap).collect(), key=lambda r: r.record_id)
+    assert [tuple(r) for r in got] == [tuple(r) for r in expected]
