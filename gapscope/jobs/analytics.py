@@ -52,8 +52,8 @@ def predict_category_from_description(spark: SparkSession, landed_dir: str) -> D
 def incremental_warehouse_refresh(
     spark: SparkSession, landed_dir: str, output_root: str | None = None, max_batches: int | None = None
 ) -> DataFrame:
-    """Fold newly landed primary batches into the market state, refresh the
-    dimensions with stable keys, and return the rescored market-gap table."""
+    """Fold newly landed primary batches into the market state, the dimensions
+    (stable keys) and the fact table, and return the rescored market-gap table."""
     inputs = Inputs.load(spark, landed_dir)
     store = TableStore(spark, output_root, landed_dir)
     state, _ = incremental.refresh(
@@ -62,12 +62,12 @@ def incremental_warehouse_refresh(
         inputs.landed.feed_batches,
         inputs.cities,
         inputs.classifier,
+        inputs.city_profiles,
         store,
         max_batches,
     )
     if state is None:
         return spark.createDataFrame([], _market_gap_schema(spark, landed_dir))
-    incremental.dimensions_from_state(state, inputs.city_profiles, store)
     return incremental.market_gap_from_state(state, inputs.city_profiles)
 
 

@@ -13,7 +13,9 @@ so a batch is never folded twice or half-way.
 
 The location and industry dimensions follow from the state: existing members
 keep their keys and new members get keys after the current maximum, so keys
-stay stable across refreshes.
+stay stable across refreshes.  The fact table grows by the new records' rows,
+plus one more row per earlier record for every description its (code,
+category) gained, so it always equals a fact built from all batches.
 """
 
 from __future__ import annotations
@@ -25,17 +27,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gapscope.operators import scoring
+from gapscope.operators import scoring, warehouse
 from gapscope.operators.keys import number_rows
 from gapscope.operators.lookups import population_lookup
 from gapscope.operators.staging import assess, kept_rows, licence_feed_roles
 from gapscope.plans.resume import landed_batches
-from gapscope.sources.store import TableStore, scratch_scope
+from gapscope.sources.store import TableStore, materialize, scratch_scope
 
 STATE_KEY = ["city", "zip_code", "naics_code", "naics_description", "strategic_category"]
 COMMITS = "market_state_commits"
 INC_LOCATIONS = "refreshed_dim_locations"
 INC_INDUSTRIES = "refreshed_dim_industries"
+INC_FACT = "refreshed_fact"
+INC_STAGING = "refreshed_staging"
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
@@ -71,31 +75,104 @@ def fold(previous: DataFrame | None, partials: DataFrame) -> DataFrame:
     )
 
 
+def _committed(store: TableStore, table: str, version: int) -> DataFrame | None:
+    """Rows of a version-partitioned table up to the committed ``version``."""
+    if version == 0 or not store.exists(table):
+        return None
+    return store.read(table).where(F.col("version") <= F.lit(version))
+
+
+def _snapshot(store: TableStore, table: str, version: int) -> DataFrame | None:
+    """The full snapshot a version-partitioned dimension had at ``version``."""
+    if version == 0 or not store.exists(table):
+        return None
+    return store.read(table).where(F.col("version") == F.lit(version)).drop("version")
+
+
+def _write_version(df: DataFrame, store: TableStore, table: str, version: int) -> None:
+    (
+        df.withColumn("version", F.lit(version).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("version")
+        .parquet(store.path(table))
+    )
+
+
 def refresh(
     spark: SparkSession,
     feed: DataFrame,
     manifest: DataFrame,
     cities: DataFrame,
     classifier,
+    city_profiles: DataFrame,
     store: TableStore,
     max_batches: int | None = None,
 ) -> tuple[DataFrame | None, list[int]]:
-    """Fold pending landed batches; returns the current state and the batches folded now."""
+    """Fold pending landed batches into the market state, the dimensions and the
+    fact; returns the current state and the batches folded now.
+
+    Everything of the new version (state, dimension snapshots, fact rows, staged
+    rows) is written before the commit rows are appended, and every reader stops
+    at the last committed version, so a stopped refresh leaves no trace.
+    """
     version, state, folded = latest_state(spark, store)
     pending = [b for b in landed_batches(manifest) if b not in folded]
     if max_batches is not None:
         pending = pending[:max_batches]
     if not pending:
         return state, []
-    rows = feed.where(F.col("batch_id").isin(pending))
-    staged = kept_rows(assess(licence_feed_roles(rows), cities), classifier)
-    new_state = fold(state, scoring.cell_partials(staged))
-    path = store.path(f"market_state/v{version + 1}-{uuid.uuid4().hex[:8]}")
-    new_state.write.mode("errorifexists").parquet(path)
+    new_version = version + 1
+    with scratch_scope(spark):
+        rows = feed.where(F.col("batch_id").isin(pending))
+        staged = materialize(kept_rows(assess(licence_feed_roles(rows), cities), classifier), "refresh-staged")
+        path = store.path(f"market_state/v{new_version}-{uuid.uuid4().hex[:8]}")
+        fold(state, scoring.cell_partials(staged)).write.mode("errorifexists").parquet(path)
+        new_state = spark.read.parquet(path)
+        previous_industries = _snapshot(store, INC_INDUSTRIES, version)
+        locations, industries = dimensions_from_state(new_state, city_profiles, store, version, new_version)
+        fact = fact_delta(staged, _committed(store, INC_STAGING, version), locations, industries, previous_industries)
+        committed_fact = _committed(store, INC_FACT, version)
+        top = 0 if committed_fact is None else (committed_fact.agg(F.max("fact_key")).first()[0] or 0)
+        keyed = number_rows(fact, "_delta_key").select(
+            (F.col("_delta_key") + F.lit(int(top))).alias("fact_key"), *fact.columns
+        )
+        _write_version(keyed, store, INC_FACT, new_version)
+        _write_version(staged, store, INC_STAGING, new_version)
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    log = spark.createDataFrame([(version + 1, path, b, now) for b in pending], COMMIT_SCHEMA)
+    log = spark.createDataFrame([(new_version, path, b, now) for b in pending], COMMIT_SCHEMA)
     store.append(COMMITS, log.coalesce(1))
-    return spark.read.parquet(path), pending
+    return new_state, pending
+
+
+def fact_delta(
+    new_staged: DataFrame,
+    old_staged: DataFrame | None,
+    locations: DataFrame,
+    industries: DataFrame,
+    previous_industries: DataFrame | None,
+) -> DataFrame:
+    """Fact rows a refresh adds: every new record with all its industry rows, and
+    every earlier record once more for each description its (code, category)
+    gained in this refresh."""
+    new_rows = warehouse.fact_rows(new_staged, locations, industries)
+    if old_staged is None or previous_industries is None:
+        return new_rows
+    match = ["naics_code", "naics_description", "strategic_category"]
+    cond = None
+    for c in match:
+        term = industries[c].eqNullSafe(previous_industries[c])
+        cond = term if cond is None else cond & term
+    gained = industries.join(previous_industries.select(*match), cond, "left_anti")
+    earlier = old_staged.drop("version")
+    return new_rows.unionByName(warehouse.fact_rows(earlier, locations, gained))
+
+
+def refreshed_fact(spark: SparkSession, store: TableStore) -> DataFrame | None:
+    """The incrementally maintained fact table as of the last commit."""
+    version, _, _ = latest_state(spark, store)
+    fact = _committed(store, INC_FACT, version)
+    return None if fact is None else fact.select(*warehouse.FACT_COLUMNS)
 
 
 def market_gap_from_state(state: DataFrame, city_profiles: DataFrame, ordered: bool = True) -> DataFrame:
@@ -138,9 +215,10 @@ def _stable_keys(members: DataFrame, previous: DataFrame | None, key: str, match
 
 
 def dimensions_from_state(
-    state: DataFrame, city_profiles: DataFrame, store: TableStore
+    state: DataFrame, city_profiles: DataFrame, store: TableStore, version: int, new_version: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Refreshed location and industry dimensions with stable keys."""
+    """Dimension snapshots for ``new_version`` with stable keys, written next to
+    the earlier snapshots (one partition per version)."""
     loc_sums = state.groupBy("city", "zip_code").agg(
         (F.sum("_lat_sum") / F.sum("_n")).alias("centroid_lat"),
         (F.sum("_lon_sum") / F.sum("_n")).alias("centroid_lon"),
@@ -154,11 +232,18 @@ def dimensions_from_state(
         "centroid_lon",
     )
     industries = state.select("naics_code", "naics_description", "strategic_category").distinct()
-    prev_loc = store.read(INC_LOCATIONS) if store.exists(INC_LOCATIONS) else None
-    prev_ind = store.read(INC_INDUSTRIES) if store.exists(INC_INDUSTRIES) else None
-    with scratch_scope(store.spark):
-        loc = _stable_keys(locations, prev_loc, "location_key", ["city", "zip_code"])
-        ind = _stable_keys(industries, prev_ind, "industry_key", ["naics_code", "naics_description", "strategic_category"])
-        loc = store.replace_from_itself(INC_LOCATIONS, loc.select("location_key", *locations.columns))
-        ind = store.replace_from_itself(INC_INDUSTRIES, ind.select("industry_key", *industries.columns))
-    return loc, ind
+    loc = _stable_keys(locations, _snapshot(store, INC_LOCATIONS, version), "location_key", ["city", "zip_code"])
+    ind = _stable_keys(
+        industries,
+        _snapshot(store, INC_INDUSTRIES, version),
+        "industry_key",
+        ["naics_code", "naics_description", "strategic_category"],
+    )
+    _write_version(loc.select("location_key", *locations.columns), store, INC_LOCATIONS, new_version)
+    _write_version(ind.select("industry_key", *industries.columns), store, INC_INDUSTRIES, new_version)
+    return _snapshot(store, INC_LOCATIONS, new_version), _snapshot(store, INC_INDUSTRIES, new_version)
+
+
+def refreshed_dimensions(spark: SparkSession, store: TableStore) -> tuple[DataFrame | None, DataFrame | None]:
+    version, _, _ = latest_state(spark, store)
+    return _snapshot(store, INC_LOCATIONS, version), _snapshot(store, INC_INDUSTRIES, version)

@@ -181,3 +181,42 @@ def test_incremental_refresh_equals_full_rebuild(spark, medium_dir, scratch):
     rebuilt = market_gap_from_staged(inputs.staged_feed(feed.where(feed.batch_id.isin(landed_ids))), inputs.city_profiles)
     assert normalized(refreshed.collect()) == normalized(rebuilt.collect())
     assert normalized(again.collect()) == normalized(refreshed.collect())
+
+
+def test_incremental_fact_equals_fact_over_all_batches(spark, medium_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from gapscope.operators import warehouse
+    from gapscope.plans import incremental
+
+    root = f"{scratch}/incremental-fact"
+    analytics.incremental_warehouse_refresh(spark, medium_dir, root, max_batches=1)
+    analytics.incremental_warehouse_refresh(spark, medium_dir, root)
+    store = TableStore(spark, root)
+    fact = incremental.refreshed_fact(spark, store)
+    locations, industries = incremental.refreshed_dimensions(spark, store)
+    keys = sorted(r.fact_key for r in fact.select("fact_key").collect())
+    assert keys == list(range(1, len(keys) + 1))
+
+    def described(f, loc, ind):
+        return normalized(
+            f.join(loc, "location_key")
+            .join(ind.withColumnRenamed("naics_description", "industry_description"), "industry_key")
+            .select(
+                "ubi", "city", "zip_code", "naics_code", "industry_description", "strategic_category",
+                "business_name", "naics_description", "latitude", "longitude", "open_date", "status",
+            )
+            .collect()
+        )
+
+    inputs = Inputs.load(spark, medium_dir)
+    feed = inputs.landed.licence_feed
+    landed_ids = [r.batch_id for r in inputs.landed.feed_batches.where("source = 'primary_feed' and landed_at is not null").collect()]
+    staged = inputs.staged_feed(feed.where(F.col("batch_id").isin(landed_ids)))
+    full_loc = warehouse.dim_locations(staged, inputs.city_profiles)
+    full_ind = warehouse.dim_industries(staged)
+    full_fact = warehouse.fact_market_activity(staged, full_loc, full_ind)
+    assert described(fact, locations, industries) == described(full_fact, full_loc, full_ind)
+    # A refresh with nothing new leaves the fact unchanged.
+    analytics.incremental_warehouse_refresh(spark, medium_dir, root)
+    assert incremental.refreshed_fact(spark, store).count() == len(keys)
