@@ -33,7 +33,6 @@ BALANCED_UP_TO = 1.2
 HIGH_OPPORTUNITY = "High Opportunity"
 BALANCED = "Balanced Market"
 SATURATED = "Highly Saturated"
-GAP_STATUSES = (HIGH_OPPORTUNITY, BALANCED, SATURATED)
 
 # Dashboard opportunity rating: (minimum mean opportunity score, label), best first.
 OPPORTUNITY_RATINGS = ((5000.0, "Excellent"), (1000.0, "Good"), (200.0, "Fair"))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from gapscope.operators.lookups import Classifier, city_lookup
 from gapscope.operators.staging import assess, kept_rows, licence_feed_roles
 from gapscope.sources.landed import Landed
-from gapscope.sources.store import TableStore
 
 log = logging.getLogger("gapscope")
 
@@ -43,6 +42,3 @@ def staged_active(staged: DataFrame) -> DataFrame:
     """Staged rows whose licence status is ACTIVE."""
     return staged.where(F.col("status") == F.lit("ACTIVE"))
 
-
-def store_for(spark: SparkSession, output_root: str | None) -> TableStore:
-    return TableStore(spark, output_root)

@@ -11,7 +11,6 @@ from gapscope.operators import scoring, warehouse
 from gapscope.sources.store import TableStore, publish_view, scratch_scope
 
 MARKET_GAP_VIEW = "market_gap"
-WAREHOUSE_TABLES = ("dim_locations", "dim_industries", "fact_market_activity")
 
 
 def market_gap(spark: SparkSession, landed_dir: str) -> DataFrame:

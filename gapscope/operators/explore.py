@@ -18,12 +18,12 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapscope.config import ALL, DAYS_PER_YEAR, DEFAULT_AS_OF
+from gapscope.config import ALL, BALANCED, DAYS_PER_YEAR, DEFAULT_AS_OF, HIGH_OPPORTUNITY, SATURATED
 from gapscope.functions.dates import days_between
 from gapscope.functions.scores import exact_mean, opportunity_rating
 from gapscope.operators.lookups import population_lookup
 from gapscope.operators.scoring import CELL_KEY, score_cells, weighted_partials, with_location_centroids
-from gapscope.operators.warehouse import industry_rows
+from gapscope.operators.warehouse import industry_rows, star_join
 
 LISTING_COLUMNS = [
     "business_name",
@@ -96,6 +96,17 @@ def listing_rows(staged: DataFrame, selection: Column | None = None, match_descr
     )
 
 
+def listing_from_warehouse(
+    fact: DataFrame, locations: DataFrame, industries: DataFrame, selection: Column | None = None
+) -> DataFrame:
+    """Business listing rows read from the written star schema: the fact's own
+    fields, the category from the industry row, city and ZIP from the location."""
+    joined = star_join(fact, locations, industries)
+    if selection is not None:
+        joined = joined.where(selection)
+    return joined.select(*LISTING_COLUMNS)
+
+
 def newest_first(listing: DataFrame) -> DataFrame:
     """Newest licence first, undated last; remaining ties broken so output repeats."""
     return listing.orderBy(
@@ -323,9 +334,9 @@ def city_market_summary(gap: DataFrame) -> DataFrame:
         F.count_distinct("zip_code").alias("zip_count"),
         F.count(F.lit(1)).alias("cell_count"),
         F.sum("competitor_count").cast("long").alias("total_competitors"),
-        F.count_if(status == "High Opportunity").alias("high_opportunity_cells"),
-        F.count_if(status == "Balanced Market").alias("balanced_cells"),
-        F.count_if(status == "Highly Saturated").alias("saturated_cells"),
+        F.count_if(status == HIGH_OPPORTUNITY).alias("high_opportunity_cells"),
+        F.count_if(status == BALANCED).alias("balanced_cells"),
+        F.count_if(status == SATURATED).alias("saturated_cells"),
     )
 
 

@@ -43,8 +43,6 @@ STAGING_COLUMNS = [
 UNKNOWN_CITY = "unknown_city"
 BAD_ZIP = "bad_zip"
 
-RAW_ROLES = ("raw_ubi", "raw_name", "raw_city", "raw_zip", "raw_code", "raw_desc", "raw_date", "raw_status")
-
 LICENCE_FEED_IDS = ("record_id", "batch_id", "fetched_at", "source_updated_at", "license_number")
 
 

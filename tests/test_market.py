@@ -90,3 +90,19 @@ def test_capped_extract_cut_matches_brute_force(spark, medium_dir, cap):
     expected = sorted(rows, key=lambda r: r.record_id)[:cap]
     got = sorted(capped_city_extract(landed.licence_feed, landed.city_profiles, cap).collect(), key=lambda r: r.record_id)
     assert [tuple(r) for r in got] == [tuple(r) for r in expected]
+
+
+def test_listing_from_warehouse_equals_direct_listing(spark, medium_dir, out_root):
+    from gapscope.jobs.common import Inputs
+    from gapscope.operators import explore
+
+    market.build_warehouse(spark, medium_dir, out_root)
+    def read(name):
+        return spark.read.parquet(f"{out_root}/{name}")
+
+    selection = explore.selection_condition("ALDERMOOR", "All", "Food & Drink")
+    from_tables = explore.listing_from_warehouse(read("fact_market_activity"), read("dim_locations"), read("dim_industries"), selection)
+    direct = explore.listing_rows(Inputs.load(spark, medium_dir).staged_feed(), selection)
+    from tests.helpers import normalized
+
+    assert normalized(from_tables.collect()) == normalized(direct.collect())
