@@ -47,12 +47,10 @@ def scratch() -> str:
 
 @pytest.fixture(scope="session")
 def spark(scratch):
-    extra = {}
-    # Sessions built by tests get their own checkpoint folder only when none is set.
-    if not os.environ.get("SPARK_CONF_CHECKPOINT_UNSET"):
-        pass
-    session = local_session(4, "gapscope-tests", **extra)
+    # Tables that jobs write by default go to a fresh folder, never the working tree.
+    session = local_session(4, "gapscope-tests", **{"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
     session.sparkContext.setLogLevel("ERROR")
+    # Sessions built by tests get their own checkpoint folder only when none is set.
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
