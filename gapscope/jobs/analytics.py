@@ -77,7 +77,7 @@ def _market_gap_schema(spark: SparkSession, landed_dir: str):
     return market_gap(spark, landed_dir).schema
 
 
-# Reference SQL (DuckDB dialect) over the landed tables.
+# Expected results as SQL (DuckDB dialect) over the landed tables.
 APPROX_DISTINCT_BUSINESSES_EXACT_SQL = f"""
 SELECT city, zip_code, strategic_category, COUNT(*)::BIGINT AS record_count,
        COUNT(DISTINCT ubi)::BIGINT AS business_count

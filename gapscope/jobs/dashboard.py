@@ -159,7 +159,7 @@ def city_category_mix(spark: SparkSession, landed_dir: str) -> DataFrame:
     return explore.city_category_mix(Inputs.load(spark, landed_dir).staged_feed())
 
 
-# Reference SQL (DuckDB dialect) over the landed tables.
+# Expected results as SQL (DuckDB dialect) over the landed tables.
 def _with_gap(body: str) -> str:
     return f"WITH gap AS ({MARKET_GAP_SQL})\n{body}"
 

@@ -66,7 +66,7 @@ def status_mix_by_city(spark: SparkSession, landed_dir: str) -> DataFrame:
     return history.status_mix_by_city(current_licences(spark, landed_dir), landed.city_profiles)
 
 
-# Reference SQL (DuckDB dialect) over the landed tables.
+# Expected results as SQL (DuckDB dialect) over the landed tables.
 _WS = "'" + UNICODE_WHITESPACE + "'"
 
 LICENCE_CURRENT_SQL = f"""

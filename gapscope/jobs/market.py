@@ -141,7 +141,7 @@ def probe_view(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name).select(F.lit(1).cast("int").alias("ready")).limit(1)
 
 
-# Reference SQL (DuckDB dialect) over the landed tables, built on the staged rows.
+# Expected results as SQL (DuckDB dialect) over the landed tables, built on the staged rows.
 def _market_sql(staged_sql: str, match_description: bool = False) -> str:
     desc_match = " AND s.naics_description IS NOT DISTINCT FROM i.naics_description" if match_description else ""
     return f"""

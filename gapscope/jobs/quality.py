@@ -64,7 +64,7 @@ def rule_coverage(spark: SparkSession, landed_dir: str) -> DataFrame:
     return quality.rule_coverage(landed.licence_feed, landed.naics_rules, Classifier.from_table(landed.naics_rules))
 
 
-# Reference SQL (DuckDB dialect) over the landed tables.
+# Expected results as SQL (DuckDB dialect) over the landed tables.
 _WS = "'" + UNICODE_WHITESPACE + "'"
 
 CLEAN_ZIP_CODES_SQL = """

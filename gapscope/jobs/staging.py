@@ -110,8 +110,8 @@ def capped_city_extract(spark: SparkSession, landed_dir: str) -> DataFrame:
     return stg.capped_city_extract(landed.licence_feed, landed.city_profiles)
 
 
-# Reference SQL (DuckDB dialect) over the landed tables registered as views under
-# their own names.  Tests run it next to the Spark jobs and compare the results.
+# Expected results as SQL (DuckDB dialect) over the landed tables registered as
+# views under their own names.  Tests run it next to the Spark jobs and compare.
 _WS = "'" + UNICODE_WHITESPACE + "'"
 
 

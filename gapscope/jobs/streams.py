@@ -101,7 +101,7 @@ def resume_staging_after_stop(
     return rows
 
 
-# Reference SQL (DuckDB dialect) over the landed tables.
+# Expected results as SQL (DuckDB dialect) over the landed tables.
 STREAMING_STAGING_SQL = STAGED_ROWS_SQL
 STREAMING_DEDUPE_SQL = "SELECT DISTINCT * FROM licence_feed"
 STREAMING_CELL_COUNTS_SQL = f"""

@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL in DuckDB over the same landed tables."""
+"""Comparison helpers: run expected-result SQL in DuckDB over the same landed tables."""
 
 from __future__ import annotations
 

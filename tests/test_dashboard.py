@@ -1,4 +1,4 @@
-"""Dashboard jobs against reference SQL run in DuckDB."""
+"""Dashboard jobs against expected-result SQL run in DuckDB."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_dashboard_job_matches_reference(spark, medium_dir, name, job, sql, ordered):
+def test_dashboard_job_matches_sql(spark, medium_dir, name, job, sql, ordered):
     assert_same_rows(job(spark, medium_dir), sql, medium_dir, ordered=ordered)
 
 

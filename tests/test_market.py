@@ -1,4 +1,4 @@
-"""Staging and market-gap jobs against reference SQL run in DuckDB."""
+"""Staging and market-gap jobs against expected-result SQL run in DuckDB."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from gapscope.jobs import market, staging
 from tests.helpers import assert_same_rows
 
 
-def test_staged_rows_match_reference(spark, medium_dir, out_root):
+def test_staged_rows_match_sql(spark, medium_dir, out_root):
     staged = staging.stage_licence_feed(spark, medium_dir, out_root)
     assert_same_rows(staged, staging.STAGED_ROWS_SQL, medium_dir)
 
@@ -33,7 +33,7 @@ def test_capped_city_extract(spark, medium_dir):
     assert_same_rows(staging.capped_city_extract(spark, medium_dir), staging.CAPPED_CITY_EXTRACT_SQL, medium_dir)
 
 
-def test_market_gap_matches_reference(spark, medium_dir):
+def test_market_gap_matches_sql(spark, medium_dir):
     assert_same_rows(market.market_gap(spark, medium_dir), market.MARKET_GAP_SQL, medium_dir)
 
 

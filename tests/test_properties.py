@@ -50,11 +50,11 @@ def _python_name_key(s):
     return key or None
 
 
-def _compare(spark, values, expr, reference):
+def _compare(spark, values, expr, python_rule):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
     got = {r.i: r.out for r in df.select("i", expr(F.col("v")).alias("out")).collect()}
     for i, v in enumerate(values):
-        assert got[i] == reference(v), (v, got[i], reference(v))
+        assert got[i] == python_rule(v), (v, got[i], python_rule(v))
 
 
 texts = st.lists(st.one_of(st.none(), st.text(alphabet=ALPHABET, max_size=14)), min_size=40, max_size=120)

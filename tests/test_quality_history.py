@@ -1,4 +1,4 @@
-"""Quality and licence-history jobs against reference SQL run in DuckDB."""
+"""Quality and licence-history jobs against expected-result SQL run in DuckDB."""
 
 from __future__ import annotations
 
@@ -30,12 +30,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference(spark, medium_dir, name, job, sql, ordered):
+def test_job_matches_sql(spark, medium_dir, name, job, sql, ordered):
     assert_same_rows(job(spark, medium_dir), sql, medium_dir, ordered=ordered)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_current_upsert_matches_reference(spark, data_root, out_root, folder):
+def test_current_upsert_matches_sql(spark, data_root, out_root, folder):
     landed_dir = f"{data_root}/{folder}"
     current = hist.licence_current_upsert(spark, landed_dir, out_root)
     assert_same_rows(current, hist.LICENCE_CURRENT_SQL, landed_dir)
@@ -58,7 +58,7 @@ def test_upsert_is_order_independent_and_idempotent(spark, small_dir, scratch):
     assert results[0] == direct
 
 
-def test_rule_coverage_matches_reference(spark, medium_dir):
+def test_rule_coverage_matches_sql(spark, medium_dir):
     assert_same_rows(q.rule_coverage(spark, medium_dir), q.RULE_COVERAGE_SQL, medium_dir)
 
 

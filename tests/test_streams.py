@@ -24,7 +24,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_stream_job_matches_reference(spark, medium_dir, out_root, name, job, sql):
+def test_stream_job_matches_sql(spark, medium_dir, out_root, name, job, sql):
     assert_same_rows(job(spark, medium_dir, out_root), sql, medium_dir)
 
 
