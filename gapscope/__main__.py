@@ -44,7 +44,7 @@ def main() -> None:
 
     from gapscope.session import CLUSTER_SETTINGS
 
-    builder = SparkSession.builder.appName(f"gapscope-{args.job}")
+    builder = SparkSession.builder.appName(f"gapscope-{args.job}").config("spark.ui.showConsoleProgress", "false")
     for key, value in CLUSTER_SETTINGS.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
