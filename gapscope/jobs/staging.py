@@ -15,6 +15,8 @@ from gapscope.sources.store import TableStore
 
 STAGING_TABLE = "staging"
 QUARANTINE_TABLE = "rejected_records"
+STAGING_AUDIT_TABLE = "staging_audit"
+STAGING_CATEGORY_TABLE = "staging_category_counts"
 
 
 @dataclass
@@ -77,6 +79,20 @@ def write_staging(
     )
     for category, n in sorted(report.per_category.items(), key=lambda kv: (-kv[1], kv[0])):
         log.info("staging: %-40s %d", category, n)
+    # The same figures as small tables next to the staging table.
+    audit_row = [(report.received, report.dropped, report.dropped_unknown_city, report.dropped_bad_zip, report.kept)]
+    store.replace(
+        STAGING_AUDIT_TABLE,
+        spark.createDataFrame(
+            audit_row,
+            "received bigint, dropped bigint, dropped_unknown_city bigint, dropped_bad_zip bigint, kept bigint",
+        ).coalesce(1),
+    )
+    per_category = sorted(report.per_category.items(), key=lambda kv: (-kv[1], kv[0]))
+    store.replace(
+        STAGING_CATEGORY_TABLE,
+        spark.createDataFrame(per_category, "strategic_category string, record_count bigint").coalesce(1),
+    )
     return written, report
 
 

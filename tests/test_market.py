@@ -106,3 +106,11 @@ def test_listing_from_warehouse_equals_direct_listing(spark, medium_dir, out_roo
     from tests.helpers import normalized
 
     assert normalized(from_tables.collect()) == normalized(direct.collect())
+
+
+def test_staging_reports_are_written(spark, medium_dir, out_root):
+    staging.stage_licence_feed(spark, medium_dir, out_root)
+    audit = spark.read.parquet(f"{out_root}/{staging.STAGING_AUDIT_TABLE}")
+    assert_same_rows(audit, staging.STAGING_AUDIT_SQL, medium_dir)
+    categories = spark.read.parquet(f"{out_root}/{staging.STAGING_CATEGORY_TABLE}")
+    assert_same_rows(categories, staging.CATEGORY_BREAKDOWN_SQL, medium_dir)
