@@ -20,6 +20,8 @@ from gapscope.sources.store import TableStore
 from gapscope.streaming import licence_stream as ls
 
 BATCH_STAGING_TABLE = "staging_by_batch"
+# A backlog of landed files is worked off in micro-batches of at most this many files.
+FILES_PER_MICRO_BATCH = 1000
 
 
 def _stream_store(spark: SparkSession, landed_dir: str, output_root: str | None) -> TableStore:
@@ -30,7 +32,7 @@ def streaming_staging(spark: SparkSession, landed_dir: str, output_root: str | N
     """Stage landing records continuously into an append-only sink."""
     inputs = Inputs.load(spark, landed_dir)
     store = _stream_store(spark, landed_dir, output_root)
-    landed = read_landed_stream(spark, landed_dir, "licence_feed")
+    landed = read_landed_stream(spark, landed_dir, "licence_feed", FILES_PER_MICRO_BATCH)
     ls.stream_staging(
         landed, inputs.cities, inputs.classifier, store.path("stream_staging"), store.path("_checkpoints/stream_staging")
     ).awaitTermination()
@@ -40,7 +42,7 @@ def streaming_staging(spark: SparkSession, landed_dir: str, output_root: str | N
 def streaming_dedupe(spark: SparkSession, landed_dir: str, output_root: str | None = None) -> DataFrame:
     """Pass every landed record on once, dropping re-delivered copies."""
     store = _stream_store(spark, landed_dir, output_root)
-    landed = read_landed_stream(spark, landed_dir, "licence_feed")
+    landed = read_landed_stream(spark, landed_dir, "licence_feed", FILES_PER_MICRO_BATCH)
     ls.stream_dedupe(landed, store.path("stream_dedupe"), store.path("_checkpoints/stream_dedupe")).awaitTermination()
     return store.read("stream_dedupe").select(*landed.columns)
 
@@ -49,7 +51,7 @@ def streaming_cell_counts(spark: SparkSession, landed_dir: str, output_root: str
     """Running distinct-record counts per market cell as records stream in."""
     inputs = Inputs.load(spark, landed_dir)
     store = _stream_store(spark, landed_dir, output_root)
-    landed = read_landed_stream(spark, landed_dir, "licence_feed")
+    landed = read_landed_stream(spark, landed_dir, "licence_feed", FILES_PER_MICRO_BATCH)
     ls.stream_cell_counts(
         landed, inputs.cities, inputs.classifier, store, "stream_cell_counts", store.path("_checkpoints/stream_cell_counts")
     ).awaitTermination()
@@ -59,7 +61,7 @@ def streaming_cell_counts(spark: SparkSession, landed_dir: str, output_root: str
 def streaming_daily_updates(spark: SparkSession, landed_dir: str, output_root: str | None = None) -> DataFrame:
     """Licence changes per UTC day of source change time, late arrivals included."""
     store = _stream_store(spark, landed_dir, output_root)
-    landed = read_landed_stream(spark, landed_dir, "licence_feed")
+    landed = read_landed_stream(spark, landed_dir, "licence_feed", FILES_PER_MICRO_BATCH)
     ls.stream_daily_updates(landed, store, "stream_daily_pairs", store.path("_checkpoints/stream_daily")).awaitTermination()
     return ls.daily_updates(ls.read_keyed(store, "stream_daily_pairs"))
 
@@ -70,7 +72,7 @@ def streaming_current_licences(spark: SparkSession, landed_dir: str, output_root
 
     inputs = Inputs.load(spark, landed_dir)
     store = _stream_store(spark, landed_dir, output_root)
-    landed = read_landed_stream(spark, landed_dir, "licence_feed")
+    landed = read_landed_stream(spark, landed_dir, "licence_feed", FILES_PER_MICRO_BATCH)
     ls.stream_current_licences(
         landed, inputs.classifier, store, "stream_current", store.path("_checkpoints/stream_current")
     ).awaitTermination()
