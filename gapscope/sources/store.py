@@ -88,10 +88,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def landed_namespace(landed_dir: str) -> str:
-    """Folder name that keeps outputs of different landed folders apart."""
+    """Folder name that keeps outputs of different landed folders (and of
+    different library versions, whose stored state may differ) apart."""
+    from gapscope import __version__
+
     name = landed_dir.rstrip("/").rsplit("/", 1)[-1] or "landed"
     digest = hashlib.sha1(landed_dir.rstrip("/").encode()).hexdigest()[:10]
-    return f"{name}-{digest}"
+    return f"{name}-{digest}-v{__version__}"
 
 
 class TableStore:
