@@ -53,6 +53,7 @@ def test_restart_resumes_without_loss_or_repeats(spark, small_dir, scratch):
         ls.stream_dedupe(source, store.path("dedupe"), store.path("ck/dedupe")).awaitTermination()
         ls.stream_current_licences(source, inputs.classifier, store, "current", store.path("ck/current")).awaitTermination()
         ls.stream_cell_counts(source, inputs.cities, inputs.classifier, store, "cells", store.path("ck/cells")).awaitTermination()
+        ls.stream_daily_updates(source, store, "daily", store.path("ck/daily")).awaitTermination()
 
     _landing(spark, small_dir, landing, [(0, 1), (1, 2)])
     run()  # first run, then a stop
@@ -77,6 +78,8 @@ def test_restart_resumes_without_loss_or_repeats(spark, small_dir, scratch):
         for r in staged_expected.dropDuplicates(["record_id"]).groupBy("city", "zip_code", "strategic_category").count().collect()
     }
     assert cells == expected_cells
+    # Rows of one change day arrive spread over several deliveries and the restart.
+    assert_same_rows(ls.daily_updates(ls.read_keyed(store, "daily")), streams.STREAMING_DAILY_UPDATES_SQL, small_dir)
 
 
 def test_resume_after_stop_commits_each_batch_once(spark, medium_dir, scratch):
