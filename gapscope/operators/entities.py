@@ -6,8 +6,9 @@ graph is bipartite: licences on one side, identifier keys on the other.  Entitie
 are its connected components, labelled by their smallest licence number.
 
 Components are found by iterated minimum-label propagation over the edge table
-(licence -> key -> licence), with one pointer-jumping step per round (a licence
-adopts its label's label), which shortens long chains quickly.  Every round is
+(licence -> key -> licence).  After the first rounds each round also takes one
+pointer-jumping step (a licence adopts its label's label), which shortens long
+chains quickly.  Every round is
 a few joins and partially aggregated group-bys, and its result is written to the
 checkpoint folder so lineage never grows across rounds.  A key shared by a huge
 number of licences (one business holding a few percent of all records) is
@@ -24,6 +25,9 @@ from gapscope.functions.text import clean_zip, name_key, strip
 from gapscope.sources.store import materialize
 
 MAX_ROUNDS = 64
+# Rounds without pointer jumping first: most components are shallow and settle
+# in them, so the extra join of a jump is paid only by deeper graphs.
+PLAIN_ROUNDS = 2
 
 
 def licence_links(feed: DataFrame) -> DataFrame:
@@ -49,7 +53,7 @@ def connected_components(
     """
     links = materialize(links.select(F.col(node).alias("_node"), "link_key"), "components-links")
     labels = materialize(nodes.select(F.col(node).alias("_node"), F.col(node).alias("label")), "components-labels")
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         key_label = links.join(labels, "_node").groupBy("link_key").agg(F.min("label").alias("key_label"))
         offered = links.join(key_label, "link_key").groupBy("_node").agg(F.min("key_label").alias("offer"))
         step = labels.join(offered, "_node", "left").select(
@@ -57,13 +61,17 @@ def connected_components(
             F.col("label").alias("old"),
             F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
         )
-        # Pointer jumping: take the label's own current label.
-        parents = step.select(F.col("_node").alias("_parent"), F.col("label").alias("_parent_label"))
-        jumped = step.join(parents, F.col("label") == F.col("_parent"), "left").select(
-            "_node",
-            "old",
-            F.least(F.col("label"), F.coalesce(F.col("_parent_label"), F.col("label"))).alias("label"),
-        )
+        if round_no <= PLAIN_ROUNDS:
+            jumped = step
+        else:
+            # Pointer jumping: take the label's own current label, so long
+            # chains need a logarithmic number of rounds.
+            parents = step.select(F.col("_node").alias("_parent"), F.col("label").alias("_parent_label"))
+            jumped = step.join(parents, F.col("label") == F.col("_parent"), "left").select(
+                "_node",
+                "old",
+                F.least(F.col("label"), F.coalesce(F.col("_parent_label"), F.col("label"))).alias("label"),
+            )
         jumped = materialize(jumped, "components-labels")
         if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             return jumped.select(F.col("_node").alias(node), "label")

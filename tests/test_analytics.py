@@ -220,3 +220,22 @@ def test_incremental_fact_equals_fact_over_all_batches(spark, medium_dir, scratc
     # A refresh with nothing new leaves the fact unchanged.
     analytics.incremental_warehouse_refresh(spark, medium_dir, root)
     assert incremental.refreshed_fact(spark, store).count() == len(keys)
+
+
+import pytest
+
+
+@pytest.mark.parametrize("direction", [1, -1])
+def test_components_of_a_long_chain(spark, direction):
+    from gapscope.operators.entities import connected_components
+
+    n = 300
+    ids = [f"L{i:04d}" for i in range(n)][::direction]
+    nodes = spark.createDataFrame([(i,) for i in ids], "license_number string")
+    # Licence i and licence i+1 share key k{i}: one long chain.
+    links = spark.createDataFrame(
+        [(ids[i], f"k{i}") for i in range(n - 1)] + [(ids[i + 1], f"k{i}") for i in range(n - 1)],
+        "license_number string, link_key string",
+    )
+    labels = {r.license_number: r.label for r in connected_components(nodes, links).collect()}
+    assert set(labels.values()) == {min(ids)} and len(labels) == n
