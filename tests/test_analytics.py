@@ -6,6 +6,8 @@ from __future__ import annotations
 import collections
 import math
 
+import pytest
+
 from gapscope.config import UNICODE_WHITESPACE
 from gapscope.jobs import analytics
 from gapscope.jobs.common import Inputs
@@ -222,9 +224,6 @@ def test_incremental_fact_equals_fact_over_all_batches(spark, medium_dir, scratc
     assert incremental.refreshed_fact(spark, store).count() == len(keys)
 
 
-import pytest
-
-
 @pytest.mark.parametrize("direction", [1, -1])
 def test_components_of_a_long_chain(spark, direction):
     from gapscope.operators.entities import connected_components
