@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gapscope.config import DEFAULT_AS_OF
 from gapscope.jobs.common import Inputs
 from gapscope.jobs.staging import STAGED_ROWS_SQL
-from gapscope.operators import clusters, entities, predict, sketches
+from gapscope.operators import clusters, entities, predict, scoring, sketches
+from gapscope.operators.staging import kept_rows
 from gapscope.operators.lookups import Classifier
 from gapscope.plans import incremental
 from gapscope.sources.landed import Landed
@@ -37,6 +38,16 @@ def business_entity_resolution(spark: SparkSession, landed_dir: str) -> DataFram
     return entities.resolve_entities(Landed(spark, landed_dir).licence_feed)
 
 
+def entity_market_gap(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Market-gap scores counting business entities instead of licence records:
+    a cell's competitor count is the number of distinct entities (licences linked
+    through shared identifiers or name and ZIP) among its staged records."""
+    inputs = Inputs.load(spark, landed_dir)
+    staged = kept_rows(inputs.assessed_feed(), inputs.classifier, keep=("record_id", "license_number"))
+    resolved = entities.resolve_entities(inputs.landed.licence_feed).select("license_number", "entity_id")
+    return scoring.score_cells(scoring.entity_cells(staged, resolved, inputs.city_profiles))
+
+
 def hotspot_clusters(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Spatial concentrations of staged businesses within each city."""
     return clusters.hotspot_clusters(Inputs.load(spark, landed_dir).staged_feed())

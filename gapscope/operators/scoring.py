@@ -136,6 +136,36 @@ def cells_from_staged(
     )
 
 
+def entity_cells(staged: DataFrame, resolved: DataFrame, city_profiles: DataFrame) -> DataFrame:
+    """Cells whose competitor count is the number of distinct business entities.
+
+    ``staged`` carries ``license_number``; ``resolved`` maps it to ``entity_id``.
+    Location centroids are still the mean position of all the location's staged
+    records.  Distinct counting is two-phase, so a dominant entity is reduced
+    map-side.
+    """
+    located = staged.where(F.col("city").isNotNull() & F.col("zip_code").isNotNull())
+    with_entity = located.join(resolved, "license_number", "left").withColumn(
+        "_entity", F.coalesce(F.col("entity_id"), F.col("license_number"))
+    )
+    counts = with_entity.groupBy(*CELL_KEY).agg(F.count_distinct("_entity").alias("competitor_count"))
+    centroids = located.groupBy("city", "zip_code").agg(
+        F.avg("latitude").alias("latitude"), F.avg("longitude").alias("longitude")
+    )
+    pops = population_lookup(city_profiles)
+    return (
+        counts.join(centroids, ["city", "zip_code"])
+        .join(pops, F.col("city") == F.col("_pop_city"), "left")
+        .select(
+            *CELL_KEY,
+            "competitor_count",
+            F.coalesce(F.col("_pop"), F.lit(0)).cast("int").alias("estimated_population"),
+            "latitude",
+            "longitude",
+        )
+    )
+
+
 def regional_averages(cells: DataFrame) -> DataFrame:
     return cells.groupBy("strategic_category").agg(
         F.count(F.lit(1)).alias("cell_count"),

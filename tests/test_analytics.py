@@ -238,3 +238,22 @@ def test_components_of_a_long_chain(spark, direction):
     )
     labels = {r.license_number: r.label for r in connected_components(nodes, links).collect()}
     assert set(labels.values()) == {min(ids)} and len(labels) == n
+
+
+def test_entity_market_gap_counts_distinct_entities(spark, small_dir):
+    feed_rows = [
+        tuple(r)
+        for r in spark.read.parquet(f"{small_dir}/licence_feed.parquet")
+        .select("license_number", "ubi", "trade_name", "zip")
+        .collect()
+    ]
+    entity_of = {lic: label for lic, (label, _) in _brute_force_entities(feed_rows).items()}
+    inputs = Inputs.load(spark, small_dir)
+    from gapscope.operators.staging import kept_rows
+
+    staged = kept_rows(inputs.assessed_feed(), inputs.classifier, keep=("record_id", "license_number")).collect()
+    expected = collections.defaultdict(set)
+    for r in staged:
+        expected[(r.city, r.zip_code, r.strategic_category)].add(entity_of[r.license_number])
+    got = {(r.city, r.zip_code, r.strategic_category): r.competitor_count for r in analytics.entity_market_gap(spark, small_dir).collect()}
+    assert got == {k: len(v) for k, v in expected.items()}
