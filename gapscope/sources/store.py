@@ -56,8 +56,9 @@ def scratch_scope(spark: SparkSession):
             delete_path(spark, path)
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once to a fresh folder under the checkpoint root and read it back.
+def write_scratch(df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """Write ``df`` once to a fresh folder under the checkpoint root; return it read
+    back, and the folder.
 
     This cuts the lineage: later stages, including re-runs after a lost executor,
     read the written rows instead of recomputing them, so nondeterministic inputs
@@ -66,10 +67,17 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/gapscope-{label}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """:func:`write_scratch` for tables that live until the enclosing
+    :func:`scratch_scope`, if any, ends."""
+    written, path = write_scratch(df, label)
     stack = getattr(_scopes, "stack", None)
     if stack:
         stack[-1].append(path)
-    return spark.read.parquet(path)
+    return written
 
 
 def delete_path(spark: SparkSession, path: str) -> None:
