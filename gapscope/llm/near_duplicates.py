@@ -156,14 +156,19 @@ def _block_pairs(most_bits: int) -> Callable[[tuple, Iterator[pa.RecordBatch]],
     def pairs(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches))
         ids, labels, blocks = (table.column(n).to_numpy() for n in ("id", "label", "block"))
-        sketch = table.column("sketch").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        sketch, bands = (
+            table.column(n).combine_chunks().flatten().to_numpy().reshape(len(ids), -1) for n in ("sketch", "bands")
+        )
         one, two = key[1].as_py(), key[2].as_py()
+        earlier = bands[:, : int(np.flatnonzero(bands[0] == key[0].as_py())[0])]
         right = np.flatnonzero(blocks == two)
         for i in np.flatnonzero(blocks == one):
             differ = np.bitwise_count(sketch[right] ^ sketch[i]).sum(axis=1, dtype=np.int64)
             near = right[(differ <= most_bits) & (labels[right] != labels[i])]
             if one == two:
                 near = near[near > i]
+            # A pair that shares several buckets is proposed by the first of them alone.
+            near = near[~(earlier[near] == earlier[i]).any(axis=1)]
             if len(near):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(near), ids[i])), pa.array(ids[near])], names=["a", "b"]
@@ -213,7 +218,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similar_perce
             .mapInArrow(_confirmer(similar_percent), "a BIGINT, b BIGINT")
         )
 
-    sketches = classes.select("id", "sketch")
+    sketches, signatures = classes.select("id", "sketch"), classes.select("id", "sketch", "bands")
     stars = shared.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     differing = F.aggregate(
         F.zip_with("of_a", "of_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n
@@ -236,19 +241,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similar_perce
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     cells = (
         grouped.join(mixed.select("bucket"), "bucket", "left_semi")
-        .join(sketches, "id")
+        .join(signatures, "id")
         .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select(
             "bucket", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
-            "id", "label", "sketch", "block",
+            "id", "label", "sketch", "bands", "block",
         )
     )
     rest = (
         cells.groupBy("bucket", "one", "two")
         .applyInArrow(_block_pairs(most_bits), "a BIGINT, b BIGINT")
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
         .join(stars, ["a", "b"], "left_anti")
     )
     components = component_labels(links.unionByName(confirmed(rest)))
