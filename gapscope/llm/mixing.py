@@ -146,6 +146,15 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, evenness: float = 0.5) -
     )
 
 
+def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
+    """``docs`` with each row as often as ``mix`` (doc_id, copies) says; rows that it does
+    not name, those without an id included, once."""
+    copies = mix.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(copies, "doc_id", "left")
+    times = F.coalesce("copies", F.lit(1))
+    return rows.where(times > 0).withColumn("_n", F.explode(F.sequence(F.lit(1), times))).select("row.*")
+
+
 def labelled_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Domain of each labelled document: its language and whether it was rated good."""
     quality = F.when(F.col("quality") == 1, "good").otherwise("poor")

@@ -190,6 +190,21 @@ def fit_classifier(proposed: DataFrame) -> dict[tuple[str, object], float]:
     return {**dict(zip(names, weights[:-1].tolist(), strict=True)), ("", ""): float(weights[-1])}
 
 
+def decide_spans(proposed: DataFrame) -> DataFrame:
+    """Keep, in column ``spans`` of a written table, the base forms and what the
+    classifier takes for private."""
+    weights = fit_classifier(proposed)
+
+    def private(span: Column) -> Column:
+        total = F.lit(weights[("", "")])
+        for (column, value), weight in weights.items():
+            if column:
+                total += F.when(span[column] == F.lit(value), weight).otherwise(0.0)
+        return span["base"] | (total > 0)
+
+    return proposed.withColumn("spans", F.filter("spans", private))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """(doc_id, spans) for every row; a span has kind, start, end (code points, end
     exclusive) and ``base``, whether it has one of the base forms.
@@ -200,17 +215,20 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     empty.  Columns other than doc_id and text are ignored.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    proposed = materialize(propose_spans(texts).drop("text"), "spans")
-    weights = fit_classifier(proposed)
+    return decide_spans(materialize(propose_spans(texts).drop("text"), "spans"))
 
-    def private(span: Column) -> Column:
-        total = F.lit(weights[("", "")])
-        for (column, value), weight in weights.items():
-            if column:
-                total += F.when(span[column] == F.lit(value), weight).otherwise(0.0)
-        return span["base"] | (total > 0)
 
-    return proposed.select("doc_id", F.filter("spans", private).alias("spans"))
+def mask_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` with all personal data in ``text`` replaced by its kind in brackets.
+
+    Other columns stay as they are, except that ``n_chars``, if present, is counted
+    anew.  Null texts stay null.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    found = decide_spans(materialize(propose_spans(rows).drop("text"), "documents"))
+    masked = found.withColumn("text", F.col("row.text")).withColumn("text", masked_text("text", "spans"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
+    return masked.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def listed(spans: Column) -> Column:
