@@ -8,8 +8,8 @@ the targets.  They are found by projected gradient steps on the squared mismatch
 step needs only one total per domain, so rates stay distributed; scaling the mismatch by
 the inverse of the domains' overlap makes a few steps enough.
 
-The classifier looks at how often each letter or sign occurs, which tells languages and
-styles apart, so one pass of built-in functions over the texts is all it needs.
+The classifier looks at how often a few telling character sequences occur.  They tell
+languages and styles apart, and counting them takes one fast pass of built-in functions.
 """
 
 from __future__ import annotations
@@ -21,22 +21,23 @@ from pyspark.sql import functions as F
 from gapscope.llm.tables import read_table
 from gapscope.sources.store import materialize
 
-# Signs whose frequencies describe a text; each group counts as one sign.
-SIGNS = (
-    "a", "b", "c", "d", "e", "f", "g", "h", "i", "j", "k", "l", "m", "n", "o", "p", "q", "r", "s", "t", "u", "v", "w",
-    "x", "y", "z", "àâáã", "éèê", "íîï", "óôõ", "úùû", "ç", "ñ", "äöü", "ß", "0123456789", ".,;:!?", "|", "#$%&*", "\n",
-)
+# Character sequences whose frequencies describe a text.
+SIGNS = ("th", "ch", "qu", "ei", "ou", "ión", "é", "ü", "ñ", "%", "|", "!!", " de ")
 # Labelled documents the classifier is fitted on at most.
 TRAINING_DOCUMENTS = 20_000
 STEPS = 24
 STEPS_PER_WRITE = 6
 
 
+def occurrences(text: Column, sign: str) -> Column:
+    """How often ``sign`` occurs in ``text``, counted by what its removal takes away."""
+    gone = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(sign), F.lit("")))
+    return gone / len(sign.encode())
+
+
 def sign_counts(text: Column) -> Column:
-    """How often each sign occurs in the lower-cased text, and its length last."""
-    lower = F.lower(text)
-    size = F.length(lower)
-    return F.array(*((size - F.length(F.translate(lower, sign, ""))).cast("double") for sign in SIGNS), size.cast("double"))
+    """How often each sign occurs in the text, and the text's bytes last."""
+    return F.array(*(occurrences(text, sign) for sign in SIGNS), F.octet_length(text).cast("double"))
 
 
 def fit_domains(described: DataFrame, labelled: DataFrame, most_documents: int = TRAINING_DOCUMENTS) -> tuple[list[str], np.ndarray]:
@@ -122,10 +123,12 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, evenness: float = 0.5) -
     ones to the power of ``evenness``: 1 leaves the mix alone, 0 makes all domains
     equal.  ``domain`` is the likeliest one and ``membership`` its probability.
     ``copies`` rounds the rate up or down by a hash of the id, so that copies average
-    the rate.  Tokens are words; a null or wordless text has none and rate 1.
+    the rate.  Tokens are the parts between
+    spaces and line breaks; a null or wordless text has none and rate 1.
     """
     text = F.coalesce("text", F.lit(""))
-    words = F.length(F.regexp_replace(F.btrim(text, F.lit(" \t\n\x0b\x0c\r")), "[^ \\t-\\r]++[ \\t-\\r]*+", "w"))
+    trimmed = F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
+    words = F.when(F.length(trimmed) > 0, occurrences(trimmed, " ") + occurrences(trimmed, "\n") + 1).otherwise(0)
     described = materialize(
         docs.select("doc_id", sign_counts(text).alias("signs"), words.cast("double").alias("tokens")), "signs"
     )
