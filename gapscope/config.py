@@ -50,10 +50,6 @@ DAYS_PER_YEAR = 365.25
 # Source-side extract cap of the original single-request download.
 EXTRACT_ROW_CAP = 50_000
 
-# Classification rules are compiled into one column expression only up to this
-# many rules; larger rule sets are applied with a join.
-MAX_COMPILED_RULES = 512
-
 # Keyword lists that bind drifting source field names to staging roles.  A role
 # takes the leftmost source column whose lower-cased, stripped name contains any
 # of its words and none of its excluded words.

@@ -5,17 +5,14 @@ lowest priority wins.  ``exact`` rules need the whole code to be equal, ``prefix
 rules need the code to start with the value.  A code matching nothing, null
 included, falls into ``DEFAULT_CATEGORY``.
 
-Small rule sets (the normal case) compile into one ``CASE WHEN`` chain evaluated
-inside whole-stage code generation, with no join at all.  Rule sets too large to
-compile are applied with :func:`classify_by_join`, which matches only the
-distinct codes against the rules and joins the answer back.
+Rules compile into one ``CASE WHEN`` chain, with no join at all.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gapscope.config import DEFAULT_CATEGORY
@@ -62,56 +59,3 @@ def category_of(code: Column, rules: tuple[Rule, ...], default: str = DEFAULT_CA
 def matched_priority(code: Column, rules: tuple[Rule, ...]) -> Column:
     """Priority of the deciding rule, or null when no rule matches."""
     return _chain(code, rules, lambda r: r.priority, F.lit(None).cast("bigint")).cast("bigint")
-
-
-def classify_by_join(
-    df: DataFrame,
-    code_col: str,
-    rules: DataFrame,
-    out_col: str = "strategic_category",
-    priority_col: str | None = None,
-    default: str = DEFAULT_CATEGORY,
-) -> DataFrame:
-    """Classify ``df[code_col]`` against a rules table of any size.
-
-    Only distinct codes are matched: each code is expanded into itself (for exact
-    rules) and its prefixes up to the longest prefix rule, equi-joined with the
-    rules, and the lowest priority per code is kept.  The small code-to-category
-    table is then joined back on the code, null-safely, so null codes get the
-    default.
-    """
-    codes = df.select(F.col(code_col).alias("_code")).where(F.col("_code").isNotNull()).distinct()
-    longest = rules.where(F.col("match_type") == "prefix").agg(F.max(F.length("code_value"))).first()[0]
-    prefix_lengths = F.sequence(F.lit(1), F.lit(max(int(longest or 0), 1)))
-    candidates = codes.select(
-        "_code",
-        F.explode(
-            F.array_union(
-                F.array(F.struct(F.lit("exact").alias("match_type"), F.col("_code").alias("code_value"))),
-                F.transform(
-                    prefix_lengths,
-                    lambda n: F.struct(
-                        F.lit("prefix").alias("match_type"),
-                        F.substring(F.col("_code"), 1, n).alias("code_value"),
-                    ),
-                ),
-            )
-        ).alias("cand"),
-    ).select("_code", "cand.match_type", "cand.code_value")
-    # A prefix candidate only counts when the code really is that long.
-    candidates = candidates.where(
-        (F.col("match_type") == "exact") | (F.length("_code") >= F.length("code_value"))
-    )
-    matched = candidates.join(rules, ["match_type", "code_value"], "inner")
-    best = matched.groupBy("_code").agg(
-        F.min_by(F.struct("category", "priority"), "priority").alias("_best")
-    ).select(
-        "_code",
-        F.col("_best.category").alias("_category"),
-        F.col("_best.priority").alias("_priority"),
-    )
-    joined = df.join(best, F.col(code_col).eqNullSafe(F.col("_code")), "left")
-    out = joined.withColumn(out_col, F.coalesce(F.col("_category"), F.lit(default)))
-    if priority_col:
-        out = out.withColumn(priority_col, F.col("_priority").cast("bigint"))
-    return out.drop("_code", "_category", "_priority")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gapscope.config import UNICODE_WHITESPACE
 from gapscope.operators import history
 from gapscope.operators.lookups import Classifier
 from gapscope.sources.landed import Landed
-from gapscope.sources.store import TableStore, scratch_scope
+from gapscope.sources.store import TableStore
 
 CURRENT_TABLE = "licence_current"
 HISTORY_TABLE = "licence_status_history"
@@ -16,13 +17,26 @@ HISTORY_TABLE = "licence_status_history"
 
 def merge_into_current(store: TableStore, versions: DataFrame) -> DataFrame:
     """Merge landed versions into the stored current-licence table (created when
-    missing).  A newer stored version is never replaced by an older one, and
-    merging the same rows again changes nothing."""
-    if store.exists(CURRENT_TABLE):
-        with scratch_scope(store.spark):
-            merged = history.merge_current(store.read(CURRENT_TABLE), versions)
-            return store.replace_from_itself(CURRENT_TABLE, merged)
-    return store.replace(CURRENT_TABLE, history.merge_current(versions))
+    missing).  A newer stored version is never replaced by an older one.  Only licences
+    whose state changes are written."""
+    key = ["license_number"]
+    if not store.commits(CURRENT_TABLE):
+        store.upsert(CURRENT_TABLE, history.merge_current(versions), key)
+        return store.latest(CURRENT_TABLE)
+    stored = store.latest(CURRENT_TABLE)
+
+    def state(rows: DataFrame) -> DataFrame:
+        seen = F.sort_array(history.VERSION_IDS)
+        values = [seen if c == history.VERSION_IDS else F.col(c) for c in stored.columns]
+        return rows.select("license_number", F.sha2(F.to_json(F.struct(*values)), 256).alias("_state"))
+
+    touched = stored.join(versions.select("license_number"), "license_number", "left_semi")
+    merged = history.merge_current(touched, versions).select(stored.columns)
+    changed = state(merged).join(state(touched), ["license_number", "_state"], "left_anti")
+    changes = merged.join(changed, "license_number", "left_semi").select(stored.columns)
+    if not changes.isEmpty():
+        store.upsert(CURRENT_TABLE, changes, key)
+    return store.latest(CURRENT_TABLE)
 
 
 def licence_current_upsert(spark: SparkSession, landed_dir: str, output_root: str | None = None) -> DataFrame:
@@ -41,12 +55,10 @@ def current_licences(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def licence_status_history(spark: SparkSession, landed_dir: str, output_root: str | None = None) -> DataFrame:
-    """Merge the landed versions into the status-history table (rewriting only
-    licences with new versions) and return every licence's validity intervals."""
+    """Merge the landed versions into the status-history table (writing only
+    new versions) and return every licence's validity intervals."""
     store = TableStore(spark, output_root, landed_dir)
-    with scratch_scope(spark):
-        stored = history.merge_status_history(store, HISTORY_TABLE, Landed(spark, landed_dir).licence_feed)
-    return history.history_view(stored)
+    return history.history_view(history.merge_status_history(store, HISTORY_TABLE, Landed(spark, landed_dir).licence_feed))
 
 
 def monthly_closures(spark: SparkSession, landed_dir: str) -> DataFrame:

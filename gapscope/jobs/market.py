@@ -66,12 +66,8 @@ def fact_market_activity(spark: SparkSession, landed_dir: str, output_root: str
     """Keyed fact table (with industry fan-out), written as table fact_market_activity."""
     inputs = Inputs.load(spark, landed_dir)
     store = TableStore(spark, output_root, landed_dir)
-    staged = inputs.staged_feed()
-    with scratch_scope(spark):
-        locations = store.replace("dim_locations", warehouse.dim_locations(staged, inputs.city_profiles))
-        industries = store.replace("dim_industries", warehouse.dim_industries(staged))
-        fact = warehouse.fact_market_activity(staged, locations, industries)
-        return store.replace("fact_market_activity", fact)
+    write_staging(spark, inputs, store)
+    return build_warehouse_from_staging(spark, store, inputs.city_profiles)["fact_market_activity"]
 
 
 def build_warehouse_from_staging(spark: SparkSession, store: TableStore, city_profiles: DataFrame) -> dict[str, DataFrame]:
@@ -83,7 +79,7 @@ def build_warehouse_from_staging(spark: SparkSession, store: TableStore, city_pr
         locations = store.replace("dim_locations", warehouse.dim_locations(staged, city_profiles))
         industries = store.replace("dim_industries", warehouse.dim_industries(staged))
         fact = store.replace(
-            "fact_market_activity", warehouse.fact_market_activity(staged, locations, industries, staged_is_scan=True)
+            "fact_market_activity", warehouse.fact_market_activity(staged, locations, industries)
         )
     gap = publish_view(MARKET_GAP_VIEW, scoring.market_gap_from_warehouse(fact, locations, industries))
     return {

@@ -55,7 +55,7 @@ def streaming_cell_counts(spark: SparkSession, landed_dir: str, output_root: str
     ls.stream_cell_counts(
         landed, inputs.cities, inputs.classifier, store, "stream_cell_counts", store.path("_checkpoints/stream_cell_counts")
     ).awaitTermination()
-    return ls.read_keyed(store, "stream_cell_counts")
+    return store.latest("stream_cell_counts")
 
 
 def streaming_daily_updates(spark: SparkSession, landed_dir: str, output_root: str | None = None) -> DataFrame:
@@ -63,7 +63,7 @@ def streaming_daily_updates(spark: SparkSession, landed_dir: str, output_root: s
     store = _stream_store(spark, landed_dir, output_root)
     landed = read_landed_stream(spark, landed_dir, "licence_feed", FILES_PER_MICRO_BATCH)
     ls.stream_daily_updates(landed, store, "stream_daily_pairs", store.path("_checkpoints/stream_daily")).awaitTermination()
-    return ls.daily_updates(ls.read_keyed(store, "stream_daily_pairs"))
+    return ls.daily_updates(store.latest("stream_daily_pairs"))
 
 
 def streaming_current_licences(spark: SparkSession, landed_dir: str, output_root: str | None = None) -> DataFrame:
@@ -76,7 +76,7 @@ def streaming_current_licences(spark: SparkSession, landed_dir: str, output_root
     ls.stream_current_licences(
         landed, inputs.classifier, store, "stream_current", store.path("_checkpoints/stream_current")
     ).awaitTermination()
-    return history.current_view(ls.read_keyed(store, "stream_current"))
+    return history.current_view(store.latest("stream_current"))
 
 
 def resume_staging_after_stop(

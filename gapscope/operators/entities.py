@@ -5,15 +5,9 @@ non-empty ``ubi``) or share both a trading-name key and a cleaned ZIP.  The link
 graph is bipartite: licences on one side, identifier keys on the other.  Entities
 are its connected components, labelled by their smallest licence number.
 
-Components are found by iterated minimum-label propagation over the edge table
-(licence -> key -> licence).  After the first rounds each round also takes one
-pointer-jumping step (a licence adopts its label's label), which shortens long
-chains quickly.  Every round is
-a few joins and partially aggregated group-bys, and its result is written to the
-checkpoint folder so lineage never grows across rounds.  A key shared by a huge
-number of licences (one business holding a few percent of all records) is
-reduced map-side by the min aggregation; its join is split by adaptive skew
-handling.
+Each key links its licences to the smallest of them, so a business with a large share
+of all licences adds one link per licence.  The components of these links are found by
+:func:`gapscope.operators.components.component_labels`.
 """
 
 from __future__ import annotations
@@ -22,12 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapscope.functions.text import clean_zip, name_key, strip
-from gapscope.sources.store import materialize
-
-MAX_ROUNDS = 64
-# Rounds without pointer jumping first: most components are shallow and settle
-# in them, so the extra join of a jump is paid only by deeper graphs.
-PLAIN_ROUNDS = 2
+from gapscope.operators.components import component_labels
 
 
 def licence_links(feed: DataFrame) -> DataFrame:
@@ -43,40 +32,16 @@ def licence_links(feed: DataFrame) -> DataFrame:
     return by_ubi.unionByName(by_name_zip).distinct()
 
 
-def connected_components(
-    nodes: DataFrame, links: DataFrame, node: str = "license_number", max_rounds: int = MAX_ROUNDS
-) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame, node: str = "license_number") -> DataFrame:
     """(node, label): label is the smallest node id of the node's component.
 
     ``nodes`` has column ``node``; ``links`` has ``node`` and ``link_key``, and two
     nodes are connected when they share a key (directly or through a chain).
     """
-    links = materialize(links.select(F.col(node).alias("_node"), "link_key"), "components-links")
-    labels = materialize(nodes.select(F.col(node).alias("_node"), F.col(node).alias("label")), "components-labels")
-    for round_no in range(1, max_rounds + 1):
-        key_label = links.join(labels, "_node").groupBy("link_key").agg(F.min("label").alias("key_label"))
-        offered = links.join(key_label, "link_key").groupBy("_node").agg(F.min("key_label").alias("offer"))
-        step = labels.join(offered, "_node", "left").select(
-            "_node",
-            F.col("label").alias("old"),
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-        )
-        if round_no <= PLAIN_ROUNDS:
-            jumped = step
-        else:
-            # Pointer jumping: take the label's own current label, so long
-            # chains need a logarithmic number of rounds.
-            parents = step.select(F.col("_node").alias("_parent"), F.col("label").alias("_parent_label"))
-            jumped = step.join(parents, F.col("label") == F.col("_parent"), "left").select(
-                "_node",
-                "old",
-                F.least(F.col("label"), F.coalesce(F.col("_parent_label"), F.col("label"))).alias("label"),
-            )
-        jumped = materialize(jumped, "components-labels")
-        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
-            return jumped.select(F.col("_node").alias(node), "label")
-        labels = jumped.select("_node", "label")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    first = links.groupBy("link_key").agg(F.min(node).alias("_first"))
+    stars = links.join(first, "link_key").where(F.col(node) != F.col("_first")).select(F.col(node).alias("a"), F.col("_first").alias("b"))
+    labels = component_labels(stars).toDF(node, "_label")
+    return nodes.join(labels, node, "left").select(node, F.coalesce("_label", node).alias("label"))
 
 
 def resolve_entities(feed: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gapscope.functions.dates import parse_open_timestamp, utc_date
 from gapscope.functions.text import strip, upper_strip
 from gapscope.operators.lookups import Classifier
-from gapscope.sources.store import materialize
+from gapscope.sources.store import TableStore
 
 CURRENT_COLUMNS = [
     "license_number",
@@ -126,51 +126,19 @@ def status_history(feed: DataFrame) -> DataFrame:
     return version_intervals(history_versions(feed))
 
 
-HISTORY_BUCKET = "_bucket"
-HISTORY_BUCKETS = 64
+def merge_status_history(store: TableStore, table: str, feed: DataFrame) -> DataFrame:
+    """Add newly landed versions to the stored ones and return all validity intervals.
 
-
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("license_number"), F.lit(buckets)).cast("int")
-
-
-def merge_status_history(store, table: str, feed: DataFrame, buckets: int = HISTORY_BUCKETS) -> DataFrame:
-    """Merge newly landed rows into the stored history.
-
-    The table is partitioned by a hash bucket of the licence.  Only licences with
-    new versions are recomputed (from their stored versions plus the new ones),
-    and only the buckets holding them are rewritten; every other bucket's files
-    are left as they are.  Merging rows already merged changes nothing.
+    Only versions that are not stored yet are written, so a run without news writes
+    nothing.  Intervals follow from the versions and are computed when read.
     """
-    new = history_versions(feed).withColumn(HISTORY_BUCKET, _bucket(buckets))
-    if not store.exists(table):
-        built = version_intervals(new, keep_fetched_at=True).withColumn(HISTORY_BUCKET, _bucket(buckets))
-        built.write.mode("overwrite").partitionBy(HISTORY_BUCKET).parquet(store.path(table))
-        return store.read(table)
-    touched_buckets = [r[0] for r in new.select(HISTORY_BUCKET).distinct().collect()]
-    if not touched_buckets:
-        return store.read(table)
-    existing = store.read(table).where(F.col(HISTORY_BUCKET).isin(touched_buckets))
-    touched = new.select("license_number").distinct()
-    untouched_rows = existing.join(touched, "license_number", "left_anti")
-    stored_versions = existing.join(touched, "license_number", "left_semi").select(
-        "license_number",
-        "record_id",
-        "fetched_at",
-        F.col("valid_from").alias("source_updated_at"),
-        "status",
-        HISTORY_BUCKET,
-    )
-    versions = stored_versions.unionByName(new).dropDuplicates(["record_id"])
-    rebuilt = version_intervals(versions, keep_fetched_at=True).withColumn(HISTORY_BUCKET, _bucket(buckets))
-    merged = materialize(untouched_rows.unionByName(rebuilt), table)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(HISTORY_BUCKET)
-        .parquet(store.path(table))
-    )
-    return store.read(table)
+    new = history_versions(feed)
+    if store.commits(table):
+        new = new.join(store.read(table).select("record_id"), "record_id", "left_anti").select(new.columns)
+        if new.isEmpty():
+            return version_intervals(store.read(table).dropDuplicates(["record_id"]))
+    store.add(table, new)
+    return version_intervals(store.read(table).dropDuplicates(["record_id"]))
 
 
 def history_view(stored: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """Small lookup tables: city profiles and industry classification rules.
 
-Classification rules are collected once, after checking there are at most
-``MAX_COMPILED_RULES`` of them, and compiled into a column expression; larger
-rule sets are applied with a join instead.
+Classification rules are kept by hand.  They are collected once and compiled into a
+column expression, which works alike in batches and in streams.
 
 City lookups are joined without broadcast hints.  Spark's planner broadcasts a
 join side only when its estimated size is under
@@ -19,46 +18,33 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapscope.config import DEFAULT_CATEGORY, MAX_COMPILED_RULES
-from gapscope.functions.classify import Rule, category_of, classify_by_join, matched_priority, rules_from_rows
+from gapscope.config import DEFAULT_CATEGORY
+from gapscope.functions.classify import Rule, category_of, matched_priority, rules_from_rows
 
 
 @dataclass
 class Classifier:
-    """Applies the classification rules, compiled when small, joined when large."""
+    """Applies the classification rules."""
 
-    rules_df: DataFrame
-    rules: tuple[Rule, ...] | None
+    rules: tuple[Rule, ...]
     default: str = DEFAULT_CATEGORY
 
     @classmethod
-    def from_table(cls, rules_df: DataFrame, max_compiled: int = MAX_COMPILED_RULES) -> "Classifier":
-        rows = rules_df.limit(max_compiled + 1).collect()
-        rules = rules_from_rows(rows) if len(rows) <= max_compiled else None
-        return cls(rules_df, rules)
-
-    @property
-    def compiled(self) -> bool:
-        return self.rules is not None
+    def from_table(cls, rules_df: DataFrame) -> "Classifier":
+        return cls(rules_from_rows(rules_df.collect()))
 
     def category(self, code: Column) -> Column:
-        assert self.rules is not None
         return category_of(code, self.rules, self.default)
 
     def priority(self, code: Column) -> Column:
-        assert self.rules is not None
         return matched_priority(code, self.rules)
 
     def classify(
         self, df: DataFrame, code_col: str, out_col: str = "strategic_category", priority_col: str | None = None
     ) -> DataFrame:
         """Add the category (and optionally the deciding priority) of ``df[code_col]``."""
-        if self.compiled:
-            df = df.withColumn(out_col, self.category(F.col(code_col)))
-            if priority_col:
-                df = df.withColumn(priority_col, self.priority(F.col(code_col)))
-            return df
-        return classify_by_join(df, code_col, self.rules_df, out_col, priority_col, self.default)
+        df = df.withColumn(out_col, self.category(F.col(code_col)))
+        return df.withColumn(priority_col, self.priority(F.col(code_col))) if priority_col else df
 
 
 def city_lookup(city_profiles: DataFrame, in_scope_only: bool = True) -> DataFrame:

@@ -94,25 +94,26 @@ def weighted_partials(partials: DataFrame, match_description: bool = False) -> D
     number of distinct descriptions staged for its (code, category), null
     counting as one description.
 
-    Computed with windows over the (small) partials table instead of a separate
-    aggregation joined back, so the landed rows are scanned and shuffled once.
+    Descriptions are free text, so a code may have very many: they are counted in two
+    aggregation steps and joined back, never gathered for one code.
     """
     if match_description:
         return partials.withColumn("_k", F.lit(1).cast("long"))
-    by_industry = Window.partitionBy("naics_code", "strategic_category")
-    ranked = partials.withColumn(
-        "_desc_rank", F.dense_rank().over(by_industry.orderBy(F.asc_nulls_first("naics_description")))
-    )
-    return ranked.withColumn("_k", F.max("_desc_rank").over(by_industry).cast("long")).drop("_desc_rank")
+    descriptions = partials.select("naics_code", "strategic_category", "naics_description").distinct()
+    fan_out = descriptions.groupBy("naics_code", "strategic_category").agg(F.count(F.lit(1)).alias("_k"))
+    fan_out = fan_out.toDF("_code", "_category", "_k")
+    same = F.col("naics_code").eqNullSafe(F.col("_code")) & (F.col("strategic_category") == F.col("_category"))
+    return partials.join(fan_out, same).drop("_code", "_category")
 
 
 def with_location_centroids(partials: DataFrame) -> DataFrame:
     """Add the mean position of each (city, ZIP) over all its staged rows."""
-    by_location = Window.partitionBy("city", "zip_code")
-    rows = F.sum("_n").over(by_location)
-    return partials.withColumn("_loc_lat", F.sum("_lat_sum").over(by_location) / rows).withColumn(
-        "_loc_lon", F.sum("_lon_sum").over(by_location) / rows
+    rows = F.sum("_n")
+    centroids = partials.groupBy(F.col("city").alias("_city"), F.col("zip_code").alias("_zip")).agg(
+        (F.sum("_lat_sum") / rows).alias("_loc_lat"), (F.sum("_lon_sum") / rows).alias("_loc_lon")
     )
+    same = F.col("city").eqNullSafe(F.col("_city")) & F.col("zip_code").eqNullSafe(F.col("_zip"))
+    return partials.join(centroids, same).drop("_city", "_zip")
 
 
 def cells_from_staged(

@@ -126,35 +126,13 @@ def fact_rows(
     )
 
 
-# Dimensions up to this many rows are broadcast into the fact join.
-MAX_BROADCAST_DIMENSION_ROWS = 1_000_000
-
-
-def _broadcast_when_small(dim: DataFrame) -> tuple[DataFrame, bool]:
-    """Broadcast-hint a written dimension after counting it (a cheap job on a
-    small written table); larger dimensions are joined with a shuffle."""
-    small = dim.limit(MAX_BROADCAST_DIMENSION_ROWS + 1).count() <= MAX_BROADCAST_DIMENSION_ROWS
-    return (F.broadcast(dim) if small else dim), small
-
-
 def fact_market_activity(
-    staged: DataFrame,
-    locations: DataFrame,
-    industries: DataFrame,
-    match_description: bool = False,
-    staged_is_scan: bool = False,
+    staged: DataFrame, locations: DataFrame, industries: DataFrame, match_description: bool = False
 ) -> DataFrame:
-    """Keyed fact.  ``locations`` and ``industries`` should be written tables.
-
-    When both dimensions are broadcast and ``staged_is_scan`` says the staged
-    rows come straight from written files, the fact is a narrow plan over that
-    scan and is numbered without writing it first.
-    """
-    loc, loc_small = _broadcast_when_small(locations)
-    ind, ind_small = _broadcast_when_small(industries)
-    rows = fact_rows(staged, loc, ind, match_description)
-    keyed = number_rows(rows, "fact_key", deterministic_input=staged_is_scan and loc_small and ind_small)
-    return keyed.select(*FACT_COLUMNS)
+    """Keyed fact.  ``locations`` and ``industries`` should be written tables; Spark
+    broadcasts them when their files are small enough."""
+    rows = fact_rows(staged, locations, industries, match_description)
+    return number_rows(rows, "fact_key").select(*FACT_COLUMNS)
 
 
 def star_join(fact: DataFrame, locations: DataFrame, industries: DataFrame) -> DataFrame:

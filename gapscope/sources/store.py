@@ -11,10 +11,14 @@ from __future__ import annotations
 
 import contextlib
 import hashlib
+import json
 import threading
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -106,7 +110,13 @@ def landed_namespace(landed_dir: str) -> str:
 
 
 class TableStore:
-    """Named Parquet tables under one root folder, each replaced as a whole.
+    """Named Parquet tables under one root folder.
+
+    A table is never changed in place.  Each write goes to a folder of its own and
+    counts from the moment a small commit file, which also holds the schema, appears
+    next to it.  So readers always find a whole table, jobs can write the same table at
+    the same time (the last commit wins), and a write that fails changes nothing.
+    A write either replaces the table or adds rows to it.
 
     Without an explicit root, tables go to the default output root, in a folder
     per landed source, so stateful jobs over different inputs never mix.
@@ -123,24 +133,71 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as table ``name``, replacing any earlier one, and read it back."""
-        writer = df.write.mode("overwrite").option("compression", "snappy")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+    def _file_system(self, path: str):
+        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path, hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _write(self, name: str, df: DataFrame, kind: str, keys: list[str] | None = None) -> None:
+        version = f"{time.time_ns():020d}-{kind}-{uuid.uuid4().hex}"
+        df.write.option("compression", "snappy").parquet(f"{self.path(name)}/data/version={version}")
+        commit, files = self._file_system(f"{self.path(name)}/commits/{version}")
+        out = files.create(commit, False)
+        out.write(bytearray(json.dumps({"schema": df.schema.jsonValue(), "keys": keys or []}).encode()))
+        out.close()
+
+    def commits(self, name: str) -> list[str]:
+        """Versions that make up the table: the last full one and what was added since."""
+        folder, files = self._file_system(f"{self.path(name)}/commits")
+        if not files.exists(folder):
+            return []
+        names = sorted(str(f.getPath().getName()) for f in files.listStatus(folder) if not f.getPath().getName().startswith("."))
+        full = [i for i, n in enumerate(names) if "-full-" in n]
+        return names[full[-1] :] if full else names
+
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        """Make ``df`` the whole of table ``name`` and read it back."""
+        self._write(name, df, "full")
         return self.read(name)
 
+    def add(self, name: str, df: DataFrame) -> None:
+        """Add the rows of ``df`` to table ``name``, created when missing."""
+        self._write(name, df, "more")
+
     def append(self, name: str, df: DataFrame) -> None:
+        """Append to a plain folder of Parquet files, as streams write them."""
         df.write.mode("append").option("compression", "snappy").parquet(self.path(name))
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def _commit(self, name: str, version: str) -> dict:
+        commit, files = self._file_system(f"{self.path(name)}/commits/{version}")
+        stream = files.open(commit)
+        content = json.loads(bytes(stream.readAllBytes()).decode())
+        stream.close()
+        return content
 
-    def replace_from_itself(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace table ``name`` with ``df`` even when ``df`` reads that table:
-        the new rows are written to a checkpoint folder first."""
-        return self.replace(name, materialize(df, name))
+    def _rows(self, name: str, versions: list[str]) -> DataFrame:
+        """The rows of some versions, with the version that brought each."""
+        schema = StructType.fromJson(self._commit(name, versions[-1])["schema"])
+        folder = f"{self.path(name)}/data"
+        reader = self.spark.read.schema(StructType([*schema.fields, StructField("version", StringType())]))
+        return reader.option("basePath", folder).parquet(*(f"{folder}/version={v}" for v in versions))
+
+    def read(self, name: str) -> DataFrame:
+        versions = self.commits(name)
+        return self._rows(name, versions).drop("version") if versions else self.spark.read.parquet(self.path(name))
+
+    def upsert(self, name: str, updates: DataFrame, keys: list[str]) -> None:
+        """Store new values of some keys, at most one row each, without touching other
+        rows; :meth:`latest` reads the newest.  Storing an update again changes nothing."""
+        self._write(name, updates, "more", keys)
+
+    def latest(self, name: str) -> DataFrame:
+        """The newest row of each key of a table written by :meth:`upsert`."""
+        versions = self.commits(name)
+        rows, keys = self._rows(name, versions), self._commit(name, versions[-1])["keys"]
+        columns = [c for c in rows.columns if c != "version"]
+        values = F.struct(*(c for c in columns if c not in keys))
+        newest = rows.groupBy(*keys).agg(F.max_by(values, "version").alias("_newest"))
+        return newest.select(*(F.col(c) if c in keys else F.col(f"_newest.{c}").alias(c) for c in columns))
 
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, self.path(name))

@@ -8,7 +8,7 @@ stopped query restarts exactly where it left off.
 * staging and de-duplication are append-only and write to file sinks, which are
   exactly-once together with the checkpoint;
 * running counts and the current-licence table are stateful aggregations in
-  update mode, merged into keyed tables per micro-batch (see :func:`upsert`).
+  update mode, stored per micro-batch as new values of their keys (see :meth:`TableStore.upsert`).
 
 No watermark is used: the contracts require counting rows however late they
 arrive, so state is kept per key (RocksDB state store recommended at scale).
@@ -24,10 +24,7 @@ from gapscope.functions.dates import utc_date
 from gapscope.operators import history
 from gapscope.operators.lookups import Classifier
 from gapscope.operators.staging import assess, kept_rows, licence_feed_roles
-from gapscope.sources.store import TableStore, materialize, scratch_scope
-
-BUCKET = "_bucket"
-
+from gapscope.sources.store import TableStore
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
@@ -35,35 +32,6 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def upsert(store: TableStore, name: str, updates: DataFrame, keys: list[str], buckets: int = 16) -> None:
-    """Replace the rows of ``updates``' keys in table ``name`` (insert new keys).
-
-    The table is partitioned by a hash bucket of the keys; only buckets touched
-    by the update are rewritten (dynamic partition overwrite), the rest of the
-    table is left alone.  Updates carry absolute values, so re-applying a
-    micro-batch after a failure gives the same table.
-    """
-    updates = updates.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-    with scratch_scope(store.spark):
-        if store.exists(name):
-            touched = [r[BUCKET] for r in updates.select(BUCKET).distinct().collect()]
-            existing = store.read(name).where(F.col(BUCKET).isin(touched))
-            kept = existing.join(updates.select(*keys), keys, "left_anti")
-            merged = materialize(kept.unionByName(updates), name)
-        else:
-            merged = updates
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(store.path(name))
-        )
-
-
-def read_keyed(store: TableStore, name: str) -> DataFrame:
-    return store.read(name).drop(BUCKET)
-
-
 def stream_staging(
     landed: DataFrame, cities: DataFrame, classifier: Classifier, sink: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -92,10 +60,9 @@ def stream_cell_counts(
     """Running distinct-record counts per (city, ZIP, category), no fan-out."""
     staged = kept_rows(assess(licence_feed_roles(landed.dropDuplicates(["record_id"])), cities), classifier)
     counts = staged.groupBy("city", "zip_code", "strategic_category").agg(F.count(F.lit(1)).alias("record_count"))
-    keys = ["city", "zip_code", "strategic_category"]
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        upsert(store, table, batch, keys)
+        store.upsert(table, batch, ["city", "zip_code", "strategic_category"])
 
     return _start(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint, available_now)
 
@@ -111,10 +78,9 @@ def stream_daily_updates(
     pairs = dated.groupBy(utc_date("source_updated_at").alias("day"), "license_number").agg(
         F.count(F.lit(1)).alias("records")
     )
-    keys = ["day", "license_number"]
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        upsert(store, table, batch, keys)
+        store.upsert(table, batch, ["day", "license_number"])
 
     return _start(pairs.writeStream.outputMode("update").foreachBatch(merge), checkpoint, available_now)
 
@@ -150,6 +116,6 @@ def stream_current_licences(
     )
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        upsert(store, table, batch, ["license_number"])
+        store.upsert(table, batch, ["license_number"])
 
     return _start(flat.writeStream.outputMode("update").foreachBatch(merge), checkpoint, available_now)

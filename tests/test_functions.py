@@ -75,23 +75,6 @@ def test_classification_first_match_wins(spark, code, category, priority):
     assert _one(spark, lambda c: matched_priority(c, RULES), [code]) == [priority]
 
 
-def test_classification_by_join_agrees_with_compiled_rules(spark):
-    from gapscope.functions.classify import classify_by_join
-
-    codes = ["611620", "44", "459999", "45abc", "72", "6116201", "611620.0", "722511", "", None, "4"]
-    rules = spark.createDataFrame(
-        [(r.priority, r.match_type, r.code_value, r.category) for r in RULES],
-        "priority long, match_type string, code_value string, category string",
-    )
-    df = spark.createDataFrame([(c,) for c in codes], "code string")
-    joined = {r.code: (r.strategic_category, r.p) for r in classify_by_join(df, "code", rules, priority_col="p").collect()}
-    compiled = {
-        r.code: (r.c, r.p)
-        for r in df.select("code", category_of(F.col("code"), RULES).alias("c"), matched_priority(F.col("code"), RULES).alias("p")).collect()
-    }
-    assert joined == compiled
-
-
 @pytest.mark.parametrize(
     "raw,expected",
     [

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from gapscope.jobs import market, staging
+from gapscope.sources.store import TableStore
 from tests.helpers import assert_same_rows
 
 
@@ -66,16 +67,16 @@ def test_warehouse_view_equals_direct_scores(spark, medium_dir, out_root):
     assert normalized(view.collect()) == normalized(direct.collect())
     # Cell counts add up to the fact table, and keys are dense.
     assert sum(r.competitor_count for r in direct.collect()) == sizes["fact_market_activity"]
-    store_fact = spark.read.parquet(f"{out_root}/fact_market_activity")
+    store_fact = TableStore(spark, out_root).read("fact_market_activity")
     keys = sorted(r.fact_key for r in store_fact.select("fact_key").collect())
     assert keys == list(range(1, len(keys) + 1))
 
 
 def test_rebuild_gives_same_tables(spark, small_dir, out_root):
     first = sorted(map(tuple, market.build_warehouse(spark, small_dir, out_root).collect()))
-    dims1 = sorted(map(tuple, spark.read.parquet(f"{out_root}/dim_industries").collect()))
+    dims1 = sorted(map(tuple, TableStore(spark, out_root).read("dim_industries").collect()))
     second = sorted(map(tuple, market.build_warehouse(spark, small_dir, out_root).collect()))
-    dims2 = sorted(map(tuple, spark.read.parquet(f"{out_root}/dim_industries").collect()))
+    dims2 = sorted(map(tuple, TableStore(spark, out_root).read("dim_industries").collect()))
     assert first == second and dims1 == dims2
 
 
@@ -98,7 +99,7 @@ def test_listing_from_warehouse_equals_direct_listing(spark, medium_dir, out_roo
 
     market.build_warehouse(spark, medium_dir, out_root)
     def read(name):
-        return spark.read.parquet(f"{out_root}/{name}")
+        return TableStore(spark, out_root).read(name)
 
     selection = explore.selection_condition("ALDERMOOR", "All", "Food & Drink")
     from_tables = explore.listing_from_warehouse(read("fact_market_activity"), read("dim_locations"), read("dim_industries"), selection)
@@ -110,7 +111,7 @@ def test_listing_from_warehouse_equals_direct_listing(spark, medium_dir, out_roo
 
 def test_staging_reports_are_written(spark, medium_dir, out_root):
     staging.stage_licence_feed(spark, medium_dir, out_root)
-    audit = spark.read.parquet(f"{out_root}/{staging.STAGING_AUDIT_TABLE}")
+    audit = TableStore(spark, out_root).read(staging.STAGING_AUDIT_TABLE)
     assert_same_rows(audit, staging.STAGING_AUDIT_SQL, medium_dir)
-    categories = spark.read.parquet(f"{out_root}/{staging.STAGING_CATEGORY_TABLE}")
+    categories = TableStore(spark, out_root).read(staging.STAGING_CATEGORY_TABLE)
     assert_same_rows(categories, staging.CATEGORY_BREAKDOWN_SQL, medium_dir)

@@ -50,9 +50,10 @@ def test_upsert_is_order_independent_and_idempotent(spark, small_dir, scratch):
         store = TableStore(spark, f"{scratch}/upsert-{order[0]}")
         for batch in order:
             hist.merge_into_current(store, history_ops.licence_versions(landed.licence_feed.where(f"batch_id = {batch}"), classifier))
-        # merging a batch again changes nothing
+        written = store.commits(hist.CURRENT_TABLE)
         hist.merge_into_current(store, history_ops.licence_versions(landed.licence_feed.where(f"batch_id = {order[0]}"), classifier))
-        results.append(normalized(history_ops.current_view(store.read(hist.CURRENT_TABLE)).collect()))
+        assert store.commits(hist.CURRENT_TABLE) == written  # merging a batch again writes nothing
+        results.append(normalized(history_ops.current_view(store.latest(hist.CURRENT_TABLE)).collect()))
     assert results[0] == results[1]
     direct = normalized(hist.current_licences(spark, small_dir).collect())
     assert results[0] == direct
@@ -62,20 +63,13 @@ def test_rule_coverage_matches_sql(spark, medium_dir):
     assert_same_rows(q.rule_coverage(spark, medium_dir), q.RULE_COVERAGE_SQL, medium_dir)
 
 
-def test_history_merge_rewrites_only_touched_buckets(spark, medium_dir, scratch):
-    import os
-
+def test_history_merge_writes_only_new_versions(spark, medium_dir, scratch):
     feed = Landed(spark, medium_dir).licence_feed
-    held = [r.license_number for r in feed.where("source_updated_at is not null").select("license_number").distinct().orderBy("license_number").limit(2).collect()]
     store = TableStore(spark, f"{scratch}/history-merge")
-    later = feed.where(feed.license_number.isin(held) & (feed.batch_id == feed.agg({"batch_id": "max"}).first()[0]))
+    later = feed.where(feed.batch_id == feed.agg({"batch_id": "max"}).first()[0])
     history_ops.merge_status_history(store, "h", feed.subtract(later))
-    root = store.path("h").replace("file:", "")
-    before = {d: sorted(os.listdir(os.path.join(root, d))) for d in os.listdir(root) if d.startswith("_bucket=")}
-    history_ops.merge_status_history(store, "h", later)  # a late delivery for two licences
-    after = {d: sorted(os.listdir(os.path.join(root, d))) for d in os.listdir(root) if d.startswith("_bucket=")}
-    changed = [d for d in before if after.get(d) != before[d]]
-    assert len(changed) <= 2 and len(before) > 2
-    history_ops.merge_status_history(store, "h", later)  # merging again changes nothing
-    merged = history_ops.history_view(store.read("h"))
+    history_ops.merge_status_history(store, "h", later)  # a late delivery
+    written = store.commits("h")
+    merged = history_ops.history_view(history_ops.merge_status_history(store, "h", feed))
+    assert len(written) == 2 and store.commits("h") == written
     assert_same_rows(merged, hist.LICENCE_STATUS_HISTORY_SQL, medium_dir)

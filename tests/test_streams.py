@@ -71,15 +71,15 @@ def test_restart_resumes_without_loss_or_repeats(spark, small_dir, scratch):
     batch_current = normalized(
         history.current_view(history.merge_current(history.licence_versions(inputs.landed.licence_feed, inputs.classifier))).collect()
     )
-    assert normalized(history.current_view(ls.read_keyed(store, "current")).collect()) == batch_current
-    cells = {(r.city, r.zip_code, r.strategic_category): r.record_count for r in ls.read_keyed(store, "cells").collect()}
+    assert normalized(history.current_view(store.latest("current")).collect()) == batch_current
+    cells = {(r.city, r.zip_code, r.strategic_category): r.record_count for r in store.latest("cells").collect()}
     expected_cells = {
         (r.city, r.zip_code, r.strategic_category): r["count"]
         for r in staged_expected.dropDuplicates(["record_id"]).groupBy("city", "zip_code", "strategic_category").count().collect()
     }
     assert cells == expected_cells
     # Rows of one change day arrive spread over several deliveries and the restart.
-    assert_same_rows(ls.daily_updates(ls.read_keyed(store, "daily")), streams.STREAMING_DAILY_UPDATES_SQL, small_dir)
+    assert_same_rows(ls.daily_updates(store.latest("daily")), streams.STREAMING_DAILY_UPDATES_SQL, small_dir)
 
 
 def test_resume_after_stop_commits_each_batch_once(spark, medium_dir, scratch):
