@@ -46,6 +46,13 @@ def regional_averages(spark: SparkSession, landed_dir: str) -> DataFrame:
     return scoring.regional_averages(scoring.cells_from_staged(inputs.staged_feed(), inputs.city_profiles))
 
 
+def zip_population_scores(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Opportunity and density of each ZIP code and category against the ZIP's residents."""
+    inputs = Inputs.load(spark, landed_dir)
+    cells = scoring.cells_from_staged(inputs.staged_feed(), inputs.city_profiles)
+    return scoring.zip_population_scores(cells, inputs.landed.table("zip_profiles"))
+
+
 def dim_locations(spark: SparkSession, landed_dir: str, output_root: str | None = None) -> DataFrame:
     """Location dimension, written as table dim_locations."""
     inputs = Inputs.load(spark, landed_dir)
@@ -188,3 +195,14 @@ SELECT strategic_category, COUNT(*)::BIGINT AS cell_count, AVG(competitor_count)
 FROM ({MARKET_GAP_SQL}) g
 GROUP BY strategic_category
 """
+
+ZIP_POPULATION_SCORES_SQL = f"""
+WITH n AS (
+  SELECT zip_code, strategic_category, SUM(competitor_count)::BIGINT AS competitor_count
+  FROM ({MARKET_GAP_SQL}) g GROUP BY zip_code, strategic_category
+)
+SELECT n.zip_code, strategic_category, competitor_count, COALESCE(z.population, 0)::INTEGER AS zip_population,
+       round(COALESCE(z.population, 0)::DOUBLE / (competitor_count + 1)::DOUBLE * 10.0) / 10.0 AS opportunity_score,
+       round(competitor_count::DOUBLE / NULLIF(z.population, 0)::DOUBLE * 10000.0 * 100.0) / 100.0 AS density_per_10k
+FROM n LEFT JOIN zip_profiles z ON z.zip_code = n.zip_code
+"""

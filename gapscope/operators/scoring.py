@@ -216,3 +216,20 @@ def market_gap_from_warehouse(
     fact: DataFrame, locations: DataFrame, industries: DataFrame, ordered: bool = True
 ) -> DataFrame:
     return score_cells(cells_from_warehouse(fact, locations, industries), ordered)
+
+
+def zip_population_scores(cells: DataFrame, zip_profiles: DataFrame) -> DataFrame:
+    """Opportunity and density of each (ZIP, category) against the ZIP's own residents.
+
+    Competitors in all cities that share a ZIP count together, as its residents do.
+    """
+    counts = cells.groupBy("zip_code", "strategic_category").agg(F.sum("competitor_count").alias("competitor_count"))
+    n, pop = F.col("competitor_count"), F.coalesce("population", F.lit(0))
+    return counts.join(zip_profiles.select("zip_code", "population"), "zip_code", "left").select(
+        "zip_code",
+        "strategic_category",
+        "competitor_count",
+        pop.cast("int").alias("zip_population"),
+        opportunity_score(pop, n).alias("opportunity_score"),
+        density_per_10k(n, pop).alias("density_per_10k"),
+    )

@@ -74,12 +74,17 @@ NAICS_RULES_SCHEMA = T.StructType(
     ]
 )
 
+ZIP_PROFILES_SCHEMA = T.StructType(
+    [T.StructField("zip_code", T.StringType()), T.StructField("population", T.IntegerType())]
+)
+
 SCHEMAS = {
     "licence_feed": LICENCE_FEED_SCHEMA,
     "feed_pages": FEED_PAGES_SCHEMA,
     "feed_batches": FEED_BATCHES_SCHEMA,
     "city_profiles": CITY_PROFILES_SCHEMA,
     "naics_rules": NAICS_RULES_SCHEMA,
+    "zip_profiles": ZIP_PROFILES_SCHEMA,
 }
 
 PRIMARY_FEED = "primary_feed"

@@ -12,6 +12,8 @@ from __future__ import annotations
 import contextlib
 import hashlib
 import json
+import re
+import tempfile
 import threading
 import time
 import uuid
@@ -22,14 +24,18 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder configured for this session."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The checkpoint folder of this session.
+
+    On a cluster it must be configured, as it has to be shared.  A local session without
+    one gets a temporary folder.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "No checkpoint folder: set spark.checkpoint.dir to a folder on shared storage."
-        )
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise RuntimeError("No checkpoint folder: set spark.checkpoint.dir to a folder on shared storage.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="gapscope-checkpoints-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 

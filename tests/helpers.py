@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-LANDED_TABLES = ("licence_feed", "feed_pages", "feed_batches", "city_profiles", "naics_rules")
+LANDED_TABLES = ("licence_feed", "feed_pages", "feed_batches", "city_profiles", "naics_rules", "zip_profiles")
 
 
 def duckdb_rows(sql: str, landed_dir: str) -> tuple[list[str], list[tuple]]:

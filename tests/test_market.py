@@ -115,3 +115,9 @@ def test_staging_reports_are_written(spark, medium_dir, out_root):
     assert_same_rows(audit, staging.STAGING_AUDIT_SQL, medium_dir)
     categories = TableStore(spark, out_root).read(staging.STAGING_CATEGORY_TABLE)
     assert_same_rows(categories, staging.CATEGORY_BREAKDOWN_SQL, medium_dir)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_zip_population_scores_match_sql(spark, data_root, folder):
+    landed_dir = f"{data_root}/{folder}"
+    assert_same_rows(market.zip_population_scores(spark, landed_dir), market.ZIP_POPULATION_SCORES_SQL, landed_dir)
