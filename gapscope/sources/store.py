@@ -146,10 +146,14 @@ class TableStore:
     def _write(self, name: str, df: DataFrame, kind: str, keys: list[str] | None = None) -> None:
         version = f"{time.time_ns():020d}-{kind}-{uuid.uuid4().hex}"
         df.write.option("compression", "snappy").parquet(f"{self.path(name)}/data/version={version}")
-        commit, files = self._file_system(f"{self.path(name)}/commits/{version}")
-        out = files.create(commit, False)
+        # Written under a hidden name first, so that readers never see half a commit.
+        draft, files = self._file_system(f"{self.path(name)}/commits/.{version}")
+        out = files.create(draft, False)
         out.write(bytearray(json.dumps({"schema": df.schema.jsonValue(), "keys": keys or []}).encode()))
         out.close()
+        commit, _ = self._file_system(f"{self.path(name)}/commits/{version}")
+        if not files.rename(draft, commit):
+            raise RuntimeError(f"Could not commit {commit}")
 
     def commits(self, name: str) -> list[str]:
         """Versions that make up the table: the last full one and what was added since."""
