@@ -67,7 +67,7 @@ def incremental_warehouse_refresh(
     (stable keys) and the fact table, and return the rescored market-gap table."""
     inputs = Inputs.load(spark, landed_dir)
     store = TableStore(spark, output_root, landed_dir)
-    state, _ = incremental.refresh(
+    state = incremental.refresh(
         spark,
         inputs.landed.licence_feed,
         inputs.landed.feed_batches,

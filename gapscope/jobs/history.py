@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapscope.config import UNICODE_WHITESPACE
-from gapscope.operators import history
+from gapscope.operators import history, trends
 from gapscope.operators.lookups import Classifier
 from gapscope.sources.landed import Landed
 from gapscope.sources.store import TableStore
@@ -78,6 +78,21 @@ def status_mix_by_city(spark: SparkSession, landed_dir: str) -> DataFrame:
     return history.status_mix_by_city(current_licences(spark, landed_dir), landed.city_profiles)
 
 
+def market_gap_by_month(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Market scores per month of licence start: how saturation changes over time."""
+    landed = Landed(spark, landed_dir)
+    classifier = Classifier.from_table(landed.naics_rules)
+    licences = trends.dated_licences(landed.licence_feed, landed.city_profiles, classifier)
+    return trends.market_gap_by_month(licences, landed.city_profiles)
+
+
+def business_survival(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Share of licensed businesses still open at every age, per category."""
+    landed = Landed(spark, landed_dir)
+    classifier = Classifier.from_table(landed.naics_rules)
+    return trends.business_survival(landed.licence_feed, landed.city_profiles, classifier)
+
+
 # Expected results as SQL (DuckDB dialect) over the landed tables.
 _WS = "'" + UNICODE_WHITESPACE + "'"
 
@@ -158,3 +173,56 @@ SELECT city, status, licence_count::BIGINT AS licence_count,
        licence_count / SUM(licence_count) OVER (PARTITION BY city) AS share
 FROM s
 """
+
+MARKET_GAP_BY_MONTH_SQL = f"""
+WITH cur AS ({LICENCE_CURRENT_SQL}),
+l AS (
+  SELECT cur.city, substr(regexp_replace(f.zip, '[^0-9]', '', 'g'), 1, 5) AS zip_code, strategic_category,
+         CAST(date_trunc('month', open_date) AS DATE) AS start_month, COALESCE(p.population, 0) AS pop
+  FROM cur JOIN (SELECT DISTINCT record_id, zip FROM licence_feed) f ON f.record_id = cur.record_id
+  JOIN city_profiles p ON p.city = cur.city AND p.in_scope
+  WHERE open_date IS NOT NULL AND length(regexp_replace(f.zip, '[^0-9]', '', 'g')) >= 5
+),
+months AS (SELECT DISTINCT strategic_category, start_month AS open_month FROM l),
+cells AS (
+  SELECT open_month, city, zip_code, strategic_category, COUNT(*) AS n,
+         COUNT(*) FILTER (start_month = open_month) AS opened, MIN(pop) AS pop
+  FROM months JOIN l USING (strategic_category) WHERE start_month <= open_month GROUP BY ALL
+),
+scored AS (SELECT *, AVG(n) OVER (PARTITION BY strategic_category, open_month) AS avg FROM cells)
+SELECT open_month, city, zip_code, strategic_category, opened AS opened_count, n AS competitor_count,
+       pop AS estimated_population,
+       round(avg * 100.0) / 100.0 AS regional_avg_count,
+       round(n::DOUBLE / avg * 1000.0) / 1000.0 AS msi_score,
+       round(pop::DOUBLE / (n + 1)::DOUBLE * 10.0) / 10.0 AS opportunity_score,
+       round(n::DOUBLE / NULLIF(pop, 0)::DOUBLE * 10000.0 * 100.0) / 100.0 AS density_per_10k,
+       CASE WHEN n::DOUBLE / avg < 0.8 THEN 'High Opportunity'
+            WHEN n::DOUBLE / avg <= 1.2 THEN 'Balanced Market' ELSE 'Highly Saturated' END AS market_gap_status
+FROM scored WHERE opened > 0
+"""
+
+BUSINESS_SURVIVAL_SQL = f"""
+WITH cur AS ({LICENCE_CURRENT_SQL}), h AS ({LICENCE_STATUS_HISTORY_SQL}),
+l AS (
+  SELECT license_number, MIN(CAST(valid_from AS DATE)) AS seen,
+         MIN(CAST(valid_from AS DATE)) FILTER (status = 'CLOSED') AS closed_on,
+         COALESCE(bool_or(version_no = 1 AND status = 'CLOSED'), FALSE) AS starts_closed
+  FROM h GROUP BY license_number
+),
+a AS (
+  SELECT strategic_category, closed_on,
+         floor((seen - CAST(open_date AS DATE)) / 365.25)::INTEGER AS first_age,
+         floor((COALESCE(closed_on, DATE '2027-01-01') - CAST(open_date AS DATE)) / 365.25)::INTEGER AS last_age
+  FROM cur JOIN l USING (license_number) JOIN city_profiles p ON p.city = cur.city AND p.in_scope
+  WHERE NOT starts_closed AND seen >= CAST(open_date AS DATE)
+),
+r AS (
+  SELECT strategic_category, age_years, COUNT(*) AS at_risk,
+         COUNT(*) FILTER (closed_on IS NOT NULL AND last_age = age_years) AS closed
+  FROM a JOIN (SELECT unnest(range(0, 1000))::INTEGER AS age_years) ON age_years BETWEEN first_age AND last_age
+  GROUP BY strategic_category, age_years
+)
+SELECT strategic_category, age_years, at_risk, closed,
+       product(1 - closed / at_risk) OVER (PARTITION BY strategic_category ORDER BY age_years) AS survival
+FROM r
+"""

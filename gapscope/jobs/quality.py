@@ -64,6 +64,12 @@ def rule_coverage(spark: SparkSession, landed_dir: str) -> DataFrame:
     return quality.rule_coverage(landed.licence_feed, landed.naics_rules, Classifier.from_table(landed.naics_rules))
 
 
+def repair_rejected_records(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Records that staging drops, with city and ZIP filled in from the licence's other versions."""
+    landed = Landed(spark, landed_dir)
+    return quality.repaired_records(landed.licence_feed, landed.city_profiles)
+
+
 # Expected results as SQL (DuckDB dialect) over the landed tables.
 _WS = "'" + UNICODE_WHITESPACE + "'"
 
@@ -201,3 +207,31 @@ SELECT COALESCE(r.priority, x.p) AS priority, r.match_type, r.code_value,
        COALESCE(x.matched_rows, 0)::BIGINT AS matched_rows, COALESCE(x.distinct_codes, 0)::BIGINT AS distinct_codes
 FROM naics_rules r FULL OUTER JOIN per_rule x ON r.priority IS NOT DISTINCT FROM x.p
 """
+
+REPAIR_REJECTED_RECORDS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT f.record_id, f.license_number, f.source_updated_at, f.fetched_at, p.city, p.in_scope,
+         CASE WHEN length(regexp_replace(zip, '[^0-9]', '', 'g')) >= 5
+              THEN substr(regexp_replace(zip, '[^0-9]', '', 'g'), 1, 5) END AS zip
+  FROM licence_feed f LEFT JOIN city_profiles p ON p.city = upper(trim(f.city, {_WS}))
+),
+z AS (
+  SELECT *, first_value(zip IGNORE NULLS) OVER w AS other_zip, first_value(city IGNORE NULLS) OVER w AS other_city
+  FROM r WINDOW w AS (PARTITION BY license_number
+    ORDER BY source_updated_at DESC NULLS LAST, fetched_at DESC, record_id DESC
+    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+),
+c AS (
+  SELECT *, (SELECT MIN(p.city) FROM city_profiles p WHERE list_contains(p.zip_codes, COALESCE(zip, other_zip))
+             HAVING COUNT(*) = 1) AS zip_city
+  FROM z WHERE zip IS NULL OR in_scope IS NOT TRUE
+)
+SELECT record_id, license_number, COALESCE(c.city, other_city, zip_city) AS city,
+       CASE WHEN c.city IS NOT NULL THEN 'own' WHEN other_city IS NOT NULL THEN 'licence'
+            WHEN zip_city IS NOT NULL THEN 'lookup' END AS city_source,
+       COALESCE(zip, other_zip) AS zip_code,
+       CASE WHEN zip IS NOT NULL THEN 'own' WHEN other_zip IS NOT NULL THEN 'licence' END AS zip_source,
+       CASE WHEN NOT p.in_scope THEN 'out_of_scope' WHEN p.in_scope AND COALESCE(zip, other_zip) IS NOT NULL
+            THEN 'repaired' ELSE 'unrepaired' END AS outcome
+FROM c LEFT JOIN city_profiles p ON p.city = COALESCE(c.city, other_city, zip_city)
+"""

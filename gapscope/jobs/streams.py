@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gapscope.jobs.common import Inputs
 from gapscope.jobs.staging import STAGED_ROWS_SQL, staged_sql
-from gapscope.operators.staging import STAGING_COLUMNS
+from gapscope.operators.staging import STAGING_COLUMNS, kept_rows
 from gapscope.plans import resume
 from gapscope.sources.landed import read_landed_stream
 from gapscope.sources.store import TableStore
@@ -80,9 +80,10 @@ def streaming_current_licences(spark: SparkSession, landed_dir: str, output_root
 
 
 def resume_staging_after_stop(
-    spark: SparkSession, landed_dir: str, output_root: str | None = None, batches_per_commit: int = 1
+    spark: SparkSession, landed_dir: str, output_root: str | None = None, batches_per_commit: int = 100
 ) -> DataFrame:
-    """Stage landed primary batches one commit at a time, resuming after a stop."""
+    """Stage landed primary batches in order, resuming after a stop; batches that got
+    more rows since are staged again."""
     inputs = Inputs.load(spark, landed_dir)
     store = _stream_store(spark, landed_dir, output_root)
     resume.stage_batches(
@@ -96,11 +97,10 @@ def resume_staging_after_stop(
         batches_per_commit,
     )
     columns = ["batch_id", "record_id", *STAGING_COLUMNS]
-    rows = resume.committed_rows(spark, store, BATCH_STAGING_TABLE, columns)
-    if rows is None:
-        staged = inputs.staged_feed().where(F.lit(False))
-        return staged.select(F.lit(None).cast("long").alias("batch_id"), *columns[1:])
-    return rows
+    rows = resume.committed_rows(store, BATCH_STAGING_TABLE)
+    if rows is None:  # no batch has landed yet
+        rows = kept_rows(inputs.assessed_feed(), inputs.classifier, keep=("batch_id", "record_id")).where(F.lit(False))
+    return rows.select(*columns)
 
 
 # Expected results as SQL (DuckDB dialect) over the landed tables.

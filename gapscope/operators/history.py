@@ -9,7 +9,7 @@ never by arrival order.  Merging is therefore order-independent and idempotent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapscope.functions.dates import parse_open_timestamp, utc_date
@@ -53,7 +53,8 @@ def licence_versions(feed: DataFrame, classifier: Classifier) -> DataFrame:
     return cleaned.select(*CURRENT_COLUMNS, F.array("record_id").alias(VERSION_IDS))
 
 
-def _rank():
+def version_rank() -> Column:
+    """Order of a licence's versions; the greatest is the newest."""
     return F.struct("source_updated_at", "fetched_at", "record_id")
 
 
@@ -71,7 +72,7 @@ def merge_current(*candidates: DataFrame) -> DataFrame:
         rows = rows.unionByName(more)
     payload = [c for c in CURRENT_COLUMNS if c != "license_number"]
     merged = rows.groupBy("license_number").agg(
-        F.max_by(F.struct(*payload), _rank()).alias("_best"),
+        F.max_by(F.struct(*payload), version_rank()).alias("_best"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set(VERSION_IDS)))).alias(VERSION_IDS),
     )
     return merged.select("license_number", *[F.col(f"_best.{c}").alias(c) for c in payload], VERSION_IDS)

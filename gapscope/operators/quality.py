@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gapscope.functions.dates import parse_open_date
 from gapscope.functions.text import clean_zip, strip, upper_strip
+from gapscope.operators.history import version_rank
 from gapscope.operators.lookups import Classifier
 
 
@@ -187,3 +188,52 @@ def rule_coverage(feed: DataFrame, rules: DataFrame, classifier: Classifier) ->
         F.coalesce(F.col("matched_rows"), F.lit(0)).cast("long").alias("matched_rows"),
         F.coalesce(F.col("distinct_codes"), F.lit(0)).cast("long").alias("distinct_codes"),
     )
+
+
+def repaired_records(feed: DataFrame, city_profiles: DataFrame) -> DataFrame:
+    """Records that staging drops, with city and ZIP filled in where they can be known.
+
+    A missing value comes from the newest version of the licence that has one; a city
+    still missing comes from the ZIP, if only one city has it.
+    """
+    cities = city_profiles.select(F.col("city").alias("_known"), F.col("in_scope").alias("_in_scope"))
+    rows = feed.select(
+        *("record_id", "license_number", "source_updated_at", "fetched_at"),
+        upper_strip("city").alias("_city"),
+        clean_zip("zip").alias("_own_zip"),
+    ).join(cities, F.col("_city") == F.col("_known"), "left")
+
+    def newest(value: str) -> Column:
+        return F.max_by(value, F.when(F.col(value).isNotNull(), version_rank()))
+
+    of_licence = rows.groupBy("license_number").agg(
+        newest("_known").alias("_licence_city"), newest("_own_zip").alias("_licence_zip")
+    )
+    only_city = (
+        city_profiles.select("city", F.explode("zip_codes").alias("zip_code"))
+        .groupBy("zip_code")
+        .agg(F.min("city").alias("_zip_city"), F.count_distinct("city").alias("_cities"))
+        .where("_cities = 1")
+    )
+    dropped = rows.where("_own_zip IS NULL OR NOT coalesce(_in_scope, false)").dropDuplicates(["record_id"])
+    filled = (
+        dropped.drop("_in_scope")
+        .join(of_licence, "license_number")
+        .withColumn("zip_code", F.coalesce("_own_zip", "_licence_zip"))
+        .join(only_city, "zip_code", "left")
+        .withColumn("city", F.coalesce("_known", "_licence_city", "_zip_city"))
+        .join(cities.withColumnRenamed("_known", "_final"), F.col("city") == F.col("_final"), "left")
+    )
+    return filled.select(
+        "record_id",
+        "license_number",
+        "city",
+        F.expr("CASE WHEN _known IS NOT NULL THEN 'own' WHEN _licence_city IS NOT NULL THEN 'licence' "
+               "WHEN _zip_city IS NOT NULL THEN 'lookup' END").alias("city_source"),
+        "zip_code",
+        F.expr("CASE WHEN _own_zip IS NOT NULL THEN 'own' WHEN _licence_zip IS NOT NULL THEN 'licence' END").alias(
+            "zip_source"
+        ),
+        F.expr("CASE WHEN NOT _in_scope THEN 'out_of_scope' WHEN _in_scope AND zip_code IS NOT NULL THEN 'repaired' "
+               "ELSE 'unrepaired' END").alias("outcome"),
+    )

@@ -9,7 +9,8 @@ to the previous state and rescores, without touching earlier batches.
 Each refresh writes a new state version to its own folder and then appends one
 commit row per folded batch naming that folder.  The latest commit decides the
 state; a refresh stopped before its commit leaves the previous state in force,
-so a batch is never folded twice or half-way.
+so a batch is never folded twice or half-way.  The commit also holds how many rows of
+the batch had landed; if more land later, the next refresh folds just those.
 
 The location and industry dimensions follow from the state: existing members
 keep their keys and new members get keys after the current maximum, so keys
@@ -20,18 +21,16 @@ category) gained, so it always equals a fact built from all batches.
 
 from __future__ import annotations
 
-import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gapscope.operators import scoring, warehouse
 from gapscope.operators.keys import number_rows
 from gapscope.operators.lookups import population_lookup
 from gapscope.operators.staging import assess, kept_rows, licence_feed_roles
-from gapscope.plans.resume import landed_batches
+from gapscope.plans.resume import landed_batches, pending_batches
 from gapscope.sources.store import TableStore, materialize, scratch_scope
 
 STATE_KEY = ["city", "zip_code", "naics_code", "naics_description", "strategic_category"]
@@ -40,29 +39,28 @@ INC_LOCATIONS = "refreshed_dim_locations"
 INC_INDUSTRIES = "refreshed_dim_industries"
 INC_FACT = "refreshed_fact"
 INC_STAGING = "refreshed_staging"
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("state_path", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("committed_at", T.TimestampType()),
-    ]
-)
 
 
-def _commits(store: TableStore) -> DataFrame | None:
-    return store.read(COMMITS) if store.exists(COMMITS) else None
+def latest_state(spark: SparkSession, store: TableStore) -> tuple[int, DataFrame | None, DataFrame | None]:
+    """(version, state, folded batches with their landed rows) of the latest committed refresh."""
+    if not store.commits(COMMITS):
+        return 0, None, None
+    log = store.read(COMMITS)
+    newest = log.agg(F.max(F.struct("refresh_no", "state_path")).alias("newest")).first().newest
+    folded = log.groupBy("batch_id").agg(F.max_by("landed_rows", "refresh_no").alias("landed_rows"))
+    return newest.refresh_no, spark.read.parquet(newest.state_path), folded
 
 
-def latest_state(spark: SparkSession, store: TableStore) -> tuple[int, DataFrame | None, set[int]]:
-    """(version, state, folded batch ids) of the latest committed refresh."""
-    commits = _commits(store)
-    if commits is None:
-        return 0, None, set()
-    log = commits.select("version", "state_path", "batch_id").collect()
-    version = max(r.version for r in log)
-    path = next(r.state_path for r in log if r.version == version)
-    return version, spark.read.parquet(path), {int(r.batch_id) for r in log}
+def not_yet_folded(staged: DataFrame, earlier: DataFrame | None, folded: DataFrame | None) -> DataFrame:
+    """Staged rows of pending batches without those that an earlier refresh folded.
+
+    Only batches folded before are compared row by row, copies counted.
+    """
+    if earlier is None or folded is None:
+        return staged
+    late = staged.join(folded, "batch_id", "left_semi").select(staged.columns)
+    known = earlier.join(staged.select("batch_id").distinct(), "batch_id", "left_semi").select(staged.columns)
+    return staged.join(folded, "batch_id", "left_anti").select(staged.columns).unionByName(late.exceptAll(known))
 
 
 def fold(previous: DataFrame | None, partials: DataFrame) -> DataFrame:
@@ -108,30 +106,33 @@ def refresh(
     city_profiles: DataFrame,
     store: TableStore,
     max_batches: int | None = None,
-) -> tuple[DataFrame | None, list[int]]:
+) -> DataFrame | None:
     """Fold pending landed batches into the market state, the dimensions and the
-    fact; returns the current state and the batches folded now.
+    fact; returns the current state.
 
     Everything of the new version (state, dimension snapshots, fact rows, staged
     rows) is written before the commit rows are appended, and every reader stops
     at the last committed version, so a stopped refresh leaves no trace.
     """
     version, state, folded = latest_state(spark, store)
-    pending = [b for b in landed_batches(manifest) if b not in folded]
-    if max_batches is not None:
-        pending = pending[:max_batches]
-    if not pending:
-        return state, []
     new_version = version + 1
     with scratch_scope(spark):
-        rows = feed.where(F.col("batch_id").isin(pending))
-        staged = materialize(kept_rows(assess(licence_feed_roles(rows), cities), classifier), "refresh-staged")
+        pending = pending_batches(landed_batches(feed, manifest), folded)
+        if max_batches is not None:
+            pending = pending.orderBy("landed_at", "batch_id").limit(max_batches)
+        pending = materialize(pending, "refresh-batches")
+        if pending.isEmpty():
+            return state
+        rows = feed.join(pending, "batch_id", "left_semi")
+        staged = kept_rows(assess(licence_feed_roles(rows), cities), classifier, keep=("batch_id", "record_id"))
+        earlier = _committed(store, INC_STAGING, version)
+        staged = materialize(not_yet_folded(staged, earlier, folded), "refresh-staged")
         path = store.path(f"market_state/v{new_version}-{uuid.uuid4().hex[:8]}")
         fold(state, scoring.cell_partials(staged)).write.mode("errorifexists").parquet(path)
         new_state = spark.read.parquet(path)
         previous_industries = _snapshot(store, INC_INDUSTRIES, version)
         locations, industries = dimensions_from_state(new_state, city_profiles, store, version, new_version)
-        fact = fact_delta(staged, _committed(store, INC_STAGING, version), locations, industries, previous_industries)
+        fact = fact_delta(staged, earlier, locations, industries, previous_industries)
         committed_fact = _committed(store, INC_FACT, version)
         top = 0 if committed_fact is None else (committed_fact.agg(F.max("fact_key")).first()[0] or 0)
         keyed = number_rows(fact, "_delta_key").select(
@@ -139,10 +140,11 @@ def refresh(
         )
         _write_version(keyed, store, INC_FACT, new_version)
         _write_version(staged, store, INC_STAGING, new_version)
-    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    log = spark.createDataFrame([(new_version, path, b, now) for b in pending], COMMIT_SCHEMA)
-    store.append(COMMITS, log.coalesce(1))
-    return new_state, pending
+        log = pending.select(
+            F.lit(new_version).alias("refresh_no"), F.lit(path).alias("state_path"), "batch_id", "landed_rows"
+        )
+        store.add(COMMITS, log)
+    return new_state
 
 
 def fact_delta(

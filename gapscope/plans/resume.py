@@ -1,57 +1,46 @@
 """Resumable staging: stage the primary feed batch by batch with durable commits.
 
-Batches are the landed primary-feed entries of the manifest, in landing order.
-For each pending batch the staged rows are written into the batch's own
-partition of the output table (dynamic partition overwrite, so a half-written
-partition from a stopped run is simply replaced), and only then is the batch id
-appended to a commit log.  Readers see committed batches only.  A restart reads
-the commit log, skips committed batches and resumes with the first pending one,
-so no batch is lost, repeated or visible in part.
-
-Only the manifest (one row per batch) is brought to the driver to drive the
-loop; the rows themselves never leave the executors.
+Batches are the landed primary-feed entries of the manifest, in landing order.  The
+staged rows of the next batches are written as a new version of the table.  They count
+from the moment the commit log names that version for these batches, so a stopped run
+leaves nothing visible, and a restart goes on with the first batch not committed.
+
+The log also holds how many rows of a batch had landed.  When more of them land later,
+the count differs and the batch is staged again; its new version then replaces the old.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gapscope.operators.staging import assess, kept_rows, licence_feed_roles
 from gapscope.sources.landed import PRIMARY_FEED
-from gapscope.sources.store import TableStore
+from gapscope.sources.store import TableStore, materialize, scratch_scope
 
 COMMIT_LOG_SUFFIX = "_commits"
-COMMIT_SCHEMA = T.StructType(
-    [T.StructField("batch_id", T.LongType()), T.StructField("committed_at", T.TimestampType())]
-)
-
-
-def landed_batches(manifest: DataFrame, source: str = PRIMARY_FEED) -> list[int]:
-    """Batch ids of ``source`` that landed, in landing order (then id)."""
-    rows = (
-        manifest.where((F.col("source") == F.lit(source)) & F.col("landed_at").isNotNull())
-        .select("batch_id", "landed_at")
-        .orderBy("landed_at", "batch_id")
-        .collect()
+
+
+def landed_batches(feed: DataFrame, manifest: DataFrame, source: str = PRIMARY_FEED) -> DataFrame:
+    """Batches of ``source`` that landed, with the number of their rows landed so far."""
+    batches = manifest.where((F.col("source") == source) & F.col("landed_at").isNotNull())
+    sizes = feed.groupBy("batch_id").agg(F.count(F.lit(1)).alias("landed_rows"))
+    return batches.join(sizes, "batch_id", "left").select(
+        "batch_id", "landed_at", F.coalesce("landed_rows", F.lit(0)).alias("landed_rows")
     )
-    return [int(r.batch_id) for r in rows]
 
 
-def committed_batches(store: TableStore, table: str) -> set[int]:
-    log = table + COMMIT_LOG_SUFFIX
-    if not store.exists(log):
-        return set()
-    return {int(r.batch_id) for r in store.read(log).select("batch_id").distinct().collect()}
+def pending_batches(landed: DataFrame, done: DataFrame | None) -> DataFrame:
+    """Landed batches that are not done, or have got more rows since."""
+    if done is None:
+        return landed
+    return landed.join(done, ["batch_id", "landed_rows"], "left_anti").select(landed.columns)
 
 
-def _commit(spark: SparkSession, store: TableStore, table: str, batch_ids: list[int]) -> None:
-    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    rows = spark.createDataFrame([(b, now) for b in batch_ids], COMMIT_SCHEMA)
-    store.append(table + COMMIT_LOG_SUFFIX, rows.coalesce(1))
+def committed_batches(store: TableStore, table: str) -> DataFrame | None:
+    """Committed batches with their landed rows and the version that holds their staged rows."""
+    log = table + COMMIT_LOG_SUFFIX
+    return store.latest(log) if store.commits(log) else None
 
 
 def stage_batches(
@@ -70,31 +59,29 @@ def stage_batches(
     ``max_commits`` stops early after that many commits (a stop at a batch
     boundary); a later call resumes where this one stopped.
     """
-    done = committed_batches(store, table)
-    pending = [b for b in landed_batches(manifest) if b not in done]
     commits = 0
-    for start in range(0, len(pending), batches_per_commit):
-        if max_commits is not None and commits >= max_commits:
-            break
-        chunk = pending[start : start + batches_per_commit]
-        rows = feed.where(F.col("batch_id").isin(chunk))
-        staged = kept_rows(assess(licence_feed_roles(rows), cities), classifier, keep=("batch_id", "record_id"))
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(store.path(table))
-        )
-        _commit(spark, store, table, chunk)
-        commits += 1
+    with scratch_scope(spark):
+        landed = materialize(landed_batches(feed, manifest), "landed-batches")
+        while max_commits is None or commits < max_commits:
+            pending = pending_batches(landed, committed_batches(store, table))
+            chunk = materialize(pending.orderBy("landed_at", "batch_id").limit(batches_per_commit), "next-batches")
+            if chunk.isEmpty():
+                break
+            rows = feed.join(chunk, "batch_id", "left_semi")
+            version = store.add(
+                table, kept_rows(assess(licence_feed_roles(rows), cities), classifier, keep=("batch_id", "record_id"))
+            )
+            done = chunk.select("batch_id", "landed_rows", F.lit(version).alias("staged_version"))
+            store.upsert(table + COMMIT_LOG_SUFFIX, done, ["batch_id"])
+            commits += 1
     return commits
 
 
-def committed_rows(spark: SparkSession, store: TableStore, table: str, columns: list[str]) -> DataFrame:
-    """Rows of committed batches only, ``batch_id`` first."""
-    log = table + COMMIT_LOG_SUFFIX
-    if not store.exists(table) or not store.exists(log):
+def committed_rows(store: TableStore, table: str) -> DataFrame | None:
+    """Staged rows of committed batches, or None before the first commit."""
+    done = committed_batches(store, table)
+    if done is None:
         return None
-    commits = store.read(log).select("batch_id").distinct()
-    rows = store.read(table).join(commits, "batch_id", "left_semi")
-    return rows.select("batch_id", *[c for c in columns if c != "batch_id"])
+    rows = store.read_with_versions(table)
+    current = done.select("batch_id", F.col("staged_version").alias("version"))
+    return rows.join(current, ["batch_id", "version"], "left_semi").select(rows.columns).drop("version")

@@ -143,7 +143,7 @@ class TableStore:
         hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         return hadoop_path, hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _write(self, name: str, df: DataFrame, kind: str, keys: list[str] | None = None) -> None:
+    def _write(self, name: str, df: DataFrame, kind: str, keys: list[str] | None = None) -> str:
         version = f"{time.time_ns():020d}-{kind}-{uuid.uuid4().hex}"
         df.write.option("compression", "snappy").parquet(f"{self.path(name)}/data/version={version}")
         # Written under a hidden name first, so that readers never see half a commit.
@@ -154,6 +154,7 @@ class TableStore:
         commit, _ = self._file_system(f"{self.path(name)}/commits/{version}")
         if not files.rename(draft, commit):
             raise RuntimeError(f"Could not commit {commit}")
+        return version
 
     def commits(self, name: str) -> list[str]:
         """Versions that make up the table: the last full one and what was added since."""
@@ -169,9 +170,9 @@ class TableStore:
         self._write(name, df, "full")
         return self.read(name)
 
-    def add(self, name: str, df: DataFrame) -> None:
-        """Add the rows of ``df`` to table ``name``, created when missing."""
-        self._write(name, df, "more")
+    def add(self, name: str, df: DataFrame) -> str:
+        """Add the rows of ``df`` to table ``name``, created when missing; return their version."""
+        return self._write(name, df, "more")
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append to a plain folder of Parquet files, as streams write them."""
@@ -195,6 +196,10 @@ class TableStore:
         versions = self.commits(name)
         return self._rows(name, versions).drop("version") if versions else self.spark.read.parquet(self.path(name))
 
+    def read_with_versions(self, name: str) -> DataFrame:
+        """The table with column ``version``: the write that brought each row."""
+        return self._rows(name, self.commits(name))
+
     def upsert(self, name: str, updates: DataFrame, keys: list[str]) -> None:
         """Store new values of some keys, at most one row each, without touching other
         rows; :meth:`latest` reads the newest.  Storing an update again changes nothing."""

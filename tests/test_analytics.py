@@ -224,6 +224,21 @@ def test_incremental_fact_equals_fact_over_all_batches(spark, medium_dir, scratc
     assert incremental.refreshed_fact(spark, store).count() == len(keys)
 
 
+def test_refresh_folds_rows_landing_after_their_batch(spark, medium_dir, scratch):
+    from gapscope.plans import incremental
+
+    inputs = Inputs.load(spark, medium_dir)
+    feed = inputs.landed.licence_feed
+    rest = (inputs.landed.feed_batches, inputs.cities, inputs.classifier, inputs.city_profiles)
+    late, whole = TableStore(spark, f"{scratch}/refresh-late"), TableStore(spark, f"{scratch}/refresh-whole")
+    incremental.refresh(spark, feed.where("record_id % 10 > 0"), *rest, late)
+    states = [incremental.refresh(spark, feed, *rest, store) for store in (late, whole)]
+    scores = [normalized(incremental.market_gap_from_state(s, inputs.city_profiles).collect()) for s in states]
+    assert scores[0] == scores[1]
+    facts = [incremental.refreshed_fact(spark, store).count() for store in (late, whole)]
+    assert facts[0] == facts[1]
+
+
 @pytest.mark.parametrize("direction", [1, -1])
 def test_components_of_a_long_chain(spark, direction):
     from gapscope.operators.entities import connected_components

@@ -25,6 +25,9 @@ CASES = [
     ("licence_status_history", hist.licence_status_history, hist.LICENCE_STATUS_HISTORY_SQL, False),
     ("monthly_closures", hist.monthly_closures, hist.MONTHLY_CLOSURES_SQL, True),
     ("monthly_openings_by_category", hist.monthly_openings_by_category, hist.MONTHLY_OPENINGS_BY_CATEGORY_SQL, False),
+    ("market_gap_by_month", hist.market_gap_by_month, hist.MARKET_GAP_BY_MONTH_SQL, False),
+    ("business_survival", hist.business_survival, hist.BUSINESS_SURVIVAL_SQL, False),
+    ("repair_rejected_records", q.repair_rejected_records, q.REPAIR_REJECTED_RECORDS_SQL, False),
     ("status_mix_by_city", hist.status_mix_by_city, hist.STATUS_MIX_BY_CITY_SQL, False),
 ]
 
@@ -34,6 +37,11 @@ def test_job_matches_sql(spark, medium_dir, name, job, sql, ordered):
     assert_same_rows(job(spark, medium_dir), sql, medium_dir, ordered=ordered)
 
 
+@pytest.mark.parametrize("name,job,sql,ordered", [c for c in CASES if c[0] in ("market_gap_by_month", "business_survival", "repair_rejected_records")])
+def test_job_matches_sql_on_odd_rows(spark, odd_dir, name, job, sql, ordered):
+    assert_same_rows(job(spark, odd_dir), sql, odd_dir, ordered=ordered)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_current_upsert_matches_sql(spark, data_root, out_root, folder):
     landed_dir = f"{data_root}/{folder}"

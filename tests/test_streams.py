@@ -87,13 +87,21 @@ def test_resume_after_stop_commits_each_batch_once(spark, medium_dir, scratch):
     store = TableStore(spark, f"{scratch}/resume")
     args = (spark, inputs.landed.licence_feed, inputs.landed.feed_batches, inputs.cities, inputs.classifier, store, "t")
     assert resume.stage_batches(*args, max_commits=1) == 1  # stop after the first batch
-    # A stopped write of the next batch leaves rows behind without a commit.
-    pending = [b for b in resume.landed_batches(inputs.landed.feed_batches) if b not in resume.committed_batches(store, "t")]
-    partial = inputs.staged_feed(inputs.landed.licence_feed.where(f"batch_id = {pending[0]}")).limit(5)
-    partial.withColumn("batch_id", partial.record_id * 0 + pending[0]).write.mode("append").partitionBy("batch_id").parquet(store.path("t"))
+    # A stopped run leaves staged rows of the next batch behind that the log does not name.
+    landed = resume.landed_batches(inputs.landed.licence_feed, inputs.landed.feed_batches)
+    pending = resume.pending_batches(landed, resume.committed_batches(store, "t")).orderBy("landed_at", "batch_id").first()
+    partial = inputs.staged_feed(inputs.landed.licence_feed.where(f"batch_id = {pending.batch_id}")).limit(5)
+    store.add("t", partial.selectExpr(f"{pending.batch_id}L AS batch_id", "*"))
     resume.stage_batches(*args)  # restart
     assert resume.stage_batches(*args) == 0  # nothing left
-    columns = ["batch_id", "record_id", "ubi", "business_name", "city", "zip_code", "latitude", "longitude",
-               "naics_code", "naics_description", "strategic_category", "open_date", "status"]
-    got = resume.committed_rows(spark, store, "t", columns)
-    assert_same_rows(got, streams.RESUME_STAGING_AFTER_STOP_SQL, medium_dir)
+    assert_same_rows(resume.committed_rows(store, "t"), streams.RESUME_STAGING_AFTER_STOP_SQL, medium_dir)
+
+
+def test_rows_landing_after_their_batch_was_committed(spark, medium_dir, scratch):
+    inputs = Inputs.load(spark, medium_dir)
+    store = TableStore(spark, f"{scratch}/resume-late")
+    feed = inputs.landed.licence_feed
+    rest = (inputs.landed.feed_batches, inputs.cities, inputs.classifier, store, "t", 100)
+    assert resume.stage_batches(spark, feed.where("record_id % 10 > 0"), *rest) > 0
+    assert resume.stage_batches(spark, feed, *rest) > 0
+    assert_same_rows(resume.committed_rows(store, "t"), streams.RESUME_STAGING_AFTER_STOP_SQL, medium_dir)
