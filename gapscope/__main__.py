@@ -10,9 +10,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from gapscope.jobs import analytics, dashboard, history, market, portals, quality, staging, streams
+from gapscope.jobs import analytics, dashboard, dashboard_session, history, market, portals, quality, staging, streams
 
-MODULES = (staging, market, dashboard, quality, history, portals, streams, analytics)
+MODULES = (staging, market, dashboard, dashboard_session, quality, history, portals, streams, analytics)
 
 
 def jobs() -> dict:

@@ -88,7 +88,9 @@ def build_warehouse_from_staging(spark: SparkSession, store: TableStore, city_pr
         fact = store.replace(
             "fact_market_activity", warehouse.fact_market_activity(staged, locations, industries)
         )
-    gap = publish_view(MARKET_GAP_VIEW, scoring.market_gap_from_warehouse(fact, locations, industries))
+    # Stored as well, so that other sessions can read it.
+    scored = store.replace(MARKET_GAP_VIEW, scoring.market_gap_from_warehouse(fact, locations, industries))
+    gap = publish_view(MARKET_GAP_VIEW, scored)
     return {
         "dim_locations": locations,
         "dim_industries": industries,
