@@ -3,9 +3,10 @@
 A neighbour graph starts from vectors that fall on the same side of several random
 planes, in many random arrangements.  It is refined by joining each vector with the
 neighbours of its neighbours and keeping the closest, until that finds nothing new.
-Neighbour lists are short, so a list that is full of links may have lost some: the
-lists of linked vectors are enlarged to everything they are connected with and compared
-in blocks of bounded size.  A sample of vectors is then compared with all others; while
+Neighbour lists are short, so a list that is full of links may have lost some.  Vectors
+with such a list are searched again for neighbours outside their own component, until no
+link that is found joins two components.  Links are then counted between all vectors of
+a component, in blocks of bounded size.  A sample of vectors is then compared with all others; while
 their links are not found well enough, more arrangements are added to the graph.
 
 Equal vectors are compared once and counted as often as they occur.
@@ -59,12 +60,12 @@ def _arranger(dimensions: int, first: int, bits: int) -> Callable[[Iterator[pa.R
     return arrange
 
 
-def _nearest(ids: np.ndarray, vectors: np.ndarray) -> pa.Table:
-    """The closest few of the other vectors of one group, for each."""
+def _nearest(ids: np.ndarray, components: np.ndarray, vectors: np.ndarray) -> pa.Table:
+    """For each vector of one group, the closest few outside its component."""
     a, b, cosine = [], [], []
     for at in range(0, len(ids), BLOCK):
         near = vectors[at : at + BLOCK] @ vectors.T
-        near[np.arange(len(near)), np.arange(at, at + len(near))] = -2
+        near[components[at : at + BLOCK, None] == components] = -2
         keep = min(NEIGHBOURS, len(ids) - 1)
         best = np.argpartition(-near, keep - 1, axis=1)[:, :keep] if keep else np.zeros((len(near), 0), dtype=int)
         row, column = np.repeat(np.arange(len(near)), keep), best.ravel()
@@ -76,7 +77,7 @@ def _nearest(ids: np.ndarray, vectors: np.ndarray) -> pa.Table:
 
 
 def _group_edges(table: pa.Table) -> pa.Table:
-    return _nearest(table.column("id").to_numpy(), _matrix(table.column("unit")))
+    return _nearest(table.column("id").to_numpy(), table.column("component").to_numpy(), _matrix(table.column("unit")))
 
 
 def _pair_cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,15 +113,19 @@ def _auditor(sample: np.ndarray, ids: np.ndarray, threshold: float) -> Callable[
     return audit
 
 
-def _first_edges(vectors: DataFrame, dimensions: int, first: int, bits: int) -> DataFrame:
-    """Edges between vectors that one of the arrangements puts into one group."""
-    arranged = vectors.mapInArrow(_arranger(dimensions, first, bits), "id BIGINT, unit ARRAY<DOUBLE>, `group` BIGINT")
+def _first_edges(vectors: DataFrame, dimensions: int, first: int) -> DataFrame:
+    """Edges between vectors of different components (id, unit, component) that one of
+    the arrangements puts into one group."""
+    bits = max(1, math.ceil(math.log2(max(2, vectors.count() / GROUP_VECTORS))))
+    arranged = vectors.mapInArrow(
+        _arranger(dimensions, first, bits), "id BIGINT, unit ARRAY<DOUBLE>, component BIGINT, `group` BIGINT"
+    )
     # A group that holds many alike vectors is dealt into parts; other arrangements and
     # the refinement connect the parts.
     large = arranged.groupBy("group").count().where(F.col("count") > 2 * BLOCK)
     parts = F.coalesce(F.ceil(F.col("count") / BLOCK), F.lit(1))
     dealt = arranged.join(large, "group", "left").withColumn("part", F.pmod(F.xxhash64("id", "group"), parts))
-    return dealt.select("group", "part", "id", "unit").groupBy("group", "part").applyInArrow(_group_edges, EDGE)
+    return dealt.select("group", "part", "id", "component", "unit").groupBy("group", "part").applyInArrow(_group_edges, EDGE)
 
 
 def _closest(edges: DataFrame) -> DataFrame:
@@ -131,16 +136,22 @@ def _closest(edges: DataFrame) -> DataFrame:
     return materialize(both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= NEIGHBOURS).drop("rank"), "neighbours")
 
 
-def _refined(edges: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Join neighbours of neighbours until the lists of closest ones hardly change."""
+def _refined(edges: DataFrame, vectors: DataFrame, inner: DataFrame | None = None) -> DataFrame:
+    """Join neighbours of neighbours until the lists of closest ones hardly change.
+
+    Only vectors of different components become neighbours; ``inner`` has edges inside
+    components that lead on to further neighbours.
+    """
     graph = _closest(edges)
     while True:
-        onward = graph.select(F.col("a").alias("via"), F.col("b").alias("far"))
-        pairs = graph.join(onward, F.col("b") == F.col("via")).where("a < far").select("a", F.col("far").alias("b")).distinct()
+        steps = graph if inner is None else graph.unionByName(inner)
+        onward = steps.select(F.col("a").alias("via"), F.col("b").alias("far"))
+        pairs = steps.join(onward, F.col("b") == F.col("via")).where("a < far").select("a", F.col("far").alias("b")).distinct()
         found = (
             pairs.join(graph, ["a", "b"], "left_anti")
-            .join(vectors.toDF("a", "of_a"), "a")
-            .join(vectors.toDF("b", "of_b"), "b")
+            .join(vectors.toDF("a", "of_a", "in_a"), "a")
+            .join(vectors.toDF("b", "of_b", "in_b"), "b")
+            .where("in_a <> in_b")
             .select("a", "b", "of_a", "of_b")
             .mapInArrow(_pair_cosines, EDGE)
             .where(F.col("cosine") >= LEAST_COSINE)
@@ -153,6 +164,30 @@ def _refined(edges: DataFrame, vectors: DataFrame) -> DataFrame:
             return graph
 
 
+def _connected(links: DataFrame, vectors: DataFrame, dimensions: int, first: int, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """(node, component) of the linked vectors, and ``links`` with those that were found
+    between components.
+
+    A list loses a link only to closer ones, and the link is gone only if both its ends
+    lose it, so vectors whose lists have room are not searched again.
+    """
+    full = links.groupBy(F.col("a").alias("id")).agg(F.count_distinct("b").alias("n")).where(F.col("n") >= NEIGHBOURS).select("id")
+    crowded = materialize(vectors.select("id", "unit").join(full, "id"), "crowded-vectors")
+    inner = links.join(full.toDF("a"), "a", "left_semi").join(full.toDF("b"), "b", "left_semi").select("a", "b", "cosine")
+    components = component_labels(links.select("a", "b"))
+    while not crowded.isEmpty():
+        placed = crowded.join(components.toDF("id", "component"), "id", "left")
+        placed = materialize(placed.select("id", "unit", F.coalesce("component", "id").alias("component")), "placed-vectors")
+        if placed.select("component").distinct().count() == 1:
+            break
+        found = _refined(_first_edges(placed, dimensions, first), placed, inner).where(F.col("cosine") >= threshold)
+        if found.isEmpty():
+            break
+        links = links.unionByName(found)
+        components = component_labels(links.select("a", "b"))
+    return components, links
+
+
 def _count_links(units: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
     """(id, component, n): the rows linked with each vector, itself included."""
     placed = units.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -206,12 +241,12 @@ def similar_vector_groups(table: DataFrame, threshold: float = 0.95) -> DataFram
         .agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.any_value("unit").alias("unit")),
         "units",
     )
-    bits = max(1, math.ceil(math.log2(max(2, units.count() / GROUP_VECTORS))))
-    vectors, graph, first = units.select("id", "unit"), None, 0
+    vectors, graph, links, first = units.select("id", "unit", F.col("id").alias("component")), None, None, 0
     while True:
-        edges = _first_edges(vectors, lengths.n, first, bits)
+        edges = _first_edges(vectors, lengths.n, first)
         graph = _refined(edges if graph is None else graph.unionByName(edges), vectors)
-        components = component_labels(graph.where(F.col("cosine") >= threshold).select("a", "b"))
+        near = graph.where(F.col("cosine") >= threshold)
+        components, links = _connected(near if links is None else links.unionByName(near), vectors, lengths.n, first, threshold)
         counted = materialize(_count_links(units, components, threshold), "link-counts")
         first += ARRANGEMENTS
         if _recall(units, counted, threshold) >= LEAST_RECALL:

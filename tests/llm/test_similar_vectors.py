@@ -43,3 +43,12 @@ def test_odd_vectors(spark):
     compare(similar_vector_groups(table).collect(), rows)
     assert similar_vector_groups(table.where("FALSE")).collect() == []
     assert [r.n_links for r in similar_vector_groups(table.where("vec_id <= 6")).collect()] == [0] * 6
+
+
+def test_links_between_tight_groups(spark):
+    """Each vector has more close neighbours in its own group than a list holds."""
+    rng = np.random.default_rng(9)
+    centres = np.eye(32)[0] + rng.normal(size=(20, 32)) * 0.02
+    rows = [(i, (centres[i % 20] + rng.normal(size=32) * 0.003).tolist()) for i in range(240)]
+    assert set(expected(rows).values()) == {(239, 0)}
+    compare(similar_vector_groups(spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<DOUBLE>")).collect(), rows)
