@@ -4,7 +4,10 @@ Labels say only whether a whole document is toxic.  Multiple-instance learning
 treats a document as a bag of sentences: each sentence gets a probability from its
 words, and the document is toxic if any sentence is (noisy-or).  Training adjusts the
 word weights so that these document probabilities fit the labels, after which the
-sentence probabilities point to the offending places.
+sentence probabilities point to the offending places.  Sentences without telling words
+keep a small probability each, for insults that training has not shown.  It counts as one
+bias of the document, which grows no further beyond the length of the training documents:
+length alone never makes a text toxic.
 
 Words are runs of letters, so punctuation glued to a word does not hide it.  A word
 counts by itself and by its beginning, which its inflected forms share.  Both are
@@ -47,6 +50,8 @@ _ENDS[list(b".!?\n")] = True
 class SentenceModel:
     weights: np.ndarray
     bias: float
+    # Sentences that all but the longest hundredth of the training documents keep within.
+    known_length: float = 1.0
 
     def probabilities(self, features: np.ndarray, sentence_starts: np.ndarray) -> np.ndarray:
         """Probability of each sentence, given the features of all words in order."""
@@ -54,6 +59,13 @@ class SentenceModel:
         logits = self.bias + sums[np.append(sentence_starts[1:], len(features))] - sums[sentence_starts]
         return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
 
+    def log_clean(self, probabilities: np.ndarray, document: np.ndarray, documents: int) -> np.ndarray:
+        """Log-probability of each document to be clean, given those of its sentences."""
+        nothing = np.log1p(-1 / (1 + np.exp(-self.bias)))
+        told = np.minimum(np.log1p(-np.minimum(probabilities, 1 - 1e-12)) - nothing, 0)
+        length = np.clip(np.bincount(document, minlength=documents), 1, self.known_length)
+        return length * nothing + np.bincount(document, weights=told, minlength=documents)
+
 
 def split_sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Two features of every word, in order; where each sentence's features start; the
@@ -136,6 +148,7 @@ def fit_bags(bags: list[tuple[int, np.ndarray, np.ndarray]]) -> SentenceModel:
     features = features[keep]
     per_sentence = np.diff(np.append(starts, len(features)))
 
+    model.known_length = float(np.quantile(per_bag, 0.99))
     square, bias_square = np.full(size, 1e-8), 1e-8
     for _ in range(EPOCHS):
         p = np.minimum(model.probabilities(features, starts), 1 - 1e-9)
@@ -165,14 +178,12 @@ def likelihood_ratio(seen: np.ndarray, documents: np.ndarray) -> np.ndarray:
 
 def _scorer(model: SentenceModel, sentence_threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nothing = 1 / (1 + np.exp(-model.bias))
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 features, first, document, spans = split_sentences(part.column(1))
                 p = model.probabilities(features, first) if len(first) else np.zeros(0)
-                clean = np.bincount(document, weights=np.log1p(-np.minimum(p, 1 - 1e-12)), minlength=part.num_rows)
-                clean[np.bincount(document, minlength=part.num_rows) == 0] = np.log1p(-nothing)
+                clean = model.log_clean(p, document, part.num_rows)
                 offending: list[list[str]] = [[] for _ in range(part.num_rows)]
                 hits = np.flatnonzero(p >= sentence_threshold)
                 if len(hits):

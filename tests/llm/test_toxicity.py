@@ -28,6 +28,24 @@ def test_learns_sentences_from_document_labels(spark):
     )
 
 
+def test_long_clean_text_stays_clean(spark):
+    """Invented words: 'grolf' stands for an insult."""
+    rng = random.Random(2)
+    plain = [f"{a}{b}" for a in ("stone", "river", "cloud", "field") for b in "abcdefgh"]
+
+    def text(sentences):
+        return ". ".join(" ".join(rng.choices(plain, k=6)) for _ in range(sentences))
+
+    rows = [(i, text(8) + (" grolf." if i % 4 == 0 else "."), int(i % 4 == 0)) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, toxic INT")
+    model = fit(table, table.select("doc_id", "toxic"))
+    book = text(100_000)
+    books = spark.createDataFrame([(1, book), (2, book + " grolf.")], "doc_id BIGINT, text STRING")
+    got = {r.doc_id: r for r in score_documents(books, model).collect()}
+    assert got[1].score < 0.5 <= got[2].score
+    assert got[1].offending == [] and len(got[2].offending) == 1
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame(
         [(1, None), (2, ""), (3, "... !?"), (None, "a b"), (4, "a " * 200_000), (4, "a")], "doc_id BIGINT, text STRING"
