@@ -123,12 +123,11 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, evenness: float = 0.5) -
     ones to the power of ``evenness``: 1 leaves the mix alone, 0 makes all domains
     equal.  ``domain`` is the likeliest one and ``membership`` its probability.
     ``copies`` rounds the rate up or down by a hash of the id, so that copies average
-    the rate.  Tokens are the parts between
-    spaces and line breaks; a null or wordless text has none and rate 1.
+    the rate.  Tokens are words, parted by any run of white space; a null or wordless text has none and rate 1.
     """
     text = F.coalesce("text", F.lit(""))
     trimmed = F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
-    words = F.when(F.length(trimmed) > 0, occurrences(trimmed, " ") + occurrences(trimmed, "\n") + 1).otherwise(0)
+    words = F.when(F.length(trimmed) > 0, F.size(F.split(trimmed, "[ \\t-\\r]++"))).otherwise(0)
     described = materialize(
         docs.select("doc_id", sign_counts(text).alias("signs"), words.cast("double").alias("tokens")), "signs"
     )

@@ -42,3 +42,10 @@ def test_odd_rows(spark):
     got = mix_documents(docs.withColumn("rate", F.lit("x")), none).collect()
     assert sorted(r.tokens for r in got) == [0, 0, 2, 9, 9] and all(r.rate == 1 and r.copies == 1 for r in got)
     assert mix_documents(docs.where("FALSE"), none).collect() == []
+
+
+def test_tokens_are_words_whatever_parts_them(spark):
+    texts = ["a\tb\tc", "  a   b \r\n\r\n    c\t\t", "a b\nc", " \t\n "]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    got = mix_documents(docs, spark.createDataFrame([], "doc_id BIGINT, domain STRING")).collect()
+    assert {r.doc_id: r.tokens for r in got} == {i: len(text.split()) for i, text in enumerate(texts)}
