@@ -8,21 +8,32 @@ the targets.  They are found by projected gradient steps on the squared mismatch
 step needs only one total per domain, so rates stay distributed; scaling the mismatch by
 the inverse of the domains' overlap makes a few steps enough.
 
-The classifier looks at how often a few telling character sequences occur.  They tell
-languages and styles apart, and counting them takes one fast pass of built-in functions.
+The classifier looks at how often a few character sequences occur.  They are chosen from
+the labelled texts as those that best tell the domains apart, whatever the script, and
+counting them takes one fast pass of built-in functions.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gapscope.llm.tables import read_table
 from gapscope.sources.store import materialize
 
-# Character sequences whose frequencies describe a text.
-SIGNS = ("th", "ch", "qu", "ei", "ou", "ión", "é", "ü", "ñ", "%", "|", "!!", " de ")
+# Character sequences that describe a text: so many, and one more for each domain.
+SIGNS = 8
+LONGEST_SIGN = 3
+# Labelled documents of each domain, and characters of each, that signs are chosen from.
+SAMPLE_DOCUMENTS = 100
+SAMPLE_CHARACTERS = 2_000
+# Frequent sequences of each domain that are considered.
+CANDIDATES = 150
+# Variance that any sign's share of a text has at least.
+LEAST_SPREAD = 1e-6
 # Labelled documents the classifier is fitted on at most.
 TRAINING_DOCUMENTS = 20_000
 STEPS = 24
@@ -35,40 +46,83 @@ def occurrences(text: Column, sign: str) -> Column:
     return gone / len(sign.encode())
 
 
-def sign_counts(text: Column) -> Column:
+def sign_counts(text: Column, signs: list[str]) -> Column:
     """How often each sign occurs in the text, and the text's bytes last."""
-    return F.array(*(occurrences(text, sign) for sign in SIGNS), F.octet_length(text).cast("double"))
+    return F.array(*(occurrences(text, sign) for sign in signs), F.octet_length(text).cast("double"))
+
+
+def sample_texts(docs: DataFrame, known: DataFrame) -> list[tuple[str, str]]:
+    """(domain, beginning of the text) of a bounded number of documents of each domain."""
+    order = Window.partitionBy("domain").orderBy(F.xxhash64("doc_id"), "doc_id")
+    few = known.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_DOCUMENTS).select("doc_id", "domain")
+    texts = docs.select("doc_id", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text")).where("text <> ''")
+    rows = texts.join(F.broadcast(few), "doc_id").select("domain", "text").collect()  # bounded by the sample
+    return sorted((r.domain, r.text) for r in rows)
+
 
+def choose_signs(texts: list[tuple[str, str]]) -> list[str]:
+    """The character sequences that best tell the domains of ``texts`` apart together.
 
-def fit_domains(described: DataFrame, labelled: DataFrame, most_documents: int = TRAINING_DOCUMENTS) -> tuple[list[str], np.ndarray]:
+    Each step adds the sequence that lowers the bound on confusing any two domains most,
+    after taking out what the sequences chosen so far already say.
+    """
+    domains = sorted({domain for domain, _ in texts})
+    if len(domains) < 2:
+        return []
+    counts = [Counter(text[i : i + n] for n in range(1, LONGEST_SIGN + 1) for i in range(len(text) - n + 1)) for _, text in texts]
+    sizes = [len(text.encode()) for _, text in texts]
+    candidates: set[str] = set()
+    for domain in domains:
+        # A sequence counts once for each text, so that one text alone cannot propose it.
+        uses = Counter(sign for (of, _), count in zip(texts, counts, strict=True) if of == domain for sign in count)
+        total = sum((count for (of, _), count in zip(texts, counts, strict=True) if of == domain), Counter())
+        for n in range(1, LONGEST_SIGN + 1):
+            ranked = sorted((-uses[sign], -total[sign], sign) for sign in uses if len(sign) == n)
+            candidates.update(sign for *_, sign in ranked[:CANDIDATES])
+    signs = sorted(candidates)
+    share = np.array([[count[sign] / size for sign in signs] for count, size in zip(counts, sizes, strict=True)])
+    of = np.array([domains.index(domain) for domain, _ in texts])
+    mean = np.array([share[of == d].mean(axis=0) for d in range(len(domains))])
+    within = share - mean[of]
+    chosen: list[int] = []
+    apart = np.zeros((len(domains), len(domains)))
+    while len(chosen) < min(SIGNS + len(domains), len(signs)):
+        spread = (within**2).mean(axis=0) + LEAST_SPREAD
+        confused = sum(np.exp(-(apart[d][:, None] + (mean - mean[d]) ** 2 / spread) / 8).sum(axis=0) for d in range(len(domains)))
+        confused[chosen] = np.inf
+        best = int(np.argmin(confused))
+        chosen.append(best)
+        apart += (mean[:, None, best] - mean[None, :, best]) ** 2 / spread[best]
+        known = within[:, best] @ within / (len(texts) * spread[best])
+        mean = mean - np.outer(mean[:, best], known)
+        within = within - np.outer(within[:, best], known)
+    return [signs[i] for i in chosen]
+
+
+def fit_domains(described: DataFrame, known: DataFrame) -> tuple[list[str], np.ndarray]:
     """Domain names, and each domain's weight for every sign's share and a constant.
 
-    ``described`` has doc_id and ``signs``; ``labelled`` has doc_id and ``domain``.  Per
-    domain only sums are gathered: the shares are modelled as normal with one common
-    spread, which makes the log-odds between domains linear in the shares.
+    ``described`` has doc_id and ``signs``; ``known`` has doc_id and ``domain`` of a bounded
+    number of documents.  The shares are modelled as normal with one common covariance,
+    which makes the log-odds between domains linear in the shares.
     """
-    known = labelled.where("doc_id IS NOT NULL AND domain IS NOT NULL").dropDuplicates(["doc_id"])
-    known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents).select("doc_id", "domain")
-    n = len(SIGNS)
-    shares = F.transform(F.slice("signs", 1, n), lambda x: x / F.greatest(F.element_at("signs", -1), F.lit(1.0)))
-    rows = described.join(F.broadcast(known), "doc_id").select("domain", shares.alias("x"))  # bounded by most_documents
-    moments = [F.avg(F.get("x", F.lit(i))).alias(f"m{i}") for i in range(n)]
-    moments += [F.avg(F.get("x", F.lit(i)) * F.get("x", F.lit(i))).alias(f"s{i}") for i in range(n)]
-    found = sorted(rows.groupBy("domain").agg(F.count(F.lit(1)).alias("n"), *moments).collect(), key=lambda r: r.domain)
-    if not found:
-        return ["all"], np.zeros((1, n + 1))
-    counts = np.array([r.n for r in found], dtype=float)
-    mean = np.array([[r[f"m{i}"] for i in range(n)] for r in found])
-    square = np.array([[r[f"s{i}"] for i in range(n)] for r in found])
-    prior = counts / counts.sum()
-    spread = prior @ (square - mean**2) + 1e-6
-    constant = np.log(prior) - (mean**2 / spread).sum(axis=1) / 2
-    return [r.domain for r in found], np.column_stack([mean / spread, constant])
+    rows = described.join(F.broadcast(known), "doc_id").select("domain", "signs").toArrow()
+    if not len(rows):
+        return ["all"], np.zeros((1, 1))
+    names, of = np.unique(np.array(rows.column("domain").to_pylist()), return_inverse=True)
+    signs = rows.column("signs").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(of), -1)
+    share = signs[:, :-1] / np.maximum(signs[:, -1:], 1)
+    mean = np.array([share[of == d].mean(axis=0) for d in range(len(names))])
+    within = share - mean[of]
+    covariance = within.T @ within / len(of) + LEAST_SPREAD * np.eye(share.shape[1])
+    slopes = np.linalg.solve(covariance, mean.T).T
+    constant = np.log(np.bincount(of) / len(of)) - (mean * slopes).sum(axis=1) / 2
+    return names.tolist(), np.column_stack([slopes, constant])
 
 
 def with_memberships(described: DataFrame, weights: np.ndarray) -> DataFrame:
     """Add ``members``: the probability of each domain."""
-    n = len(SIGNS)
+    n = weights.shape[1] - 1
     size = F.greatest(F.element_at("signs", -1), F.lit(1.0))
     scores = []
     for row in weights.tolist():
@@ -128,10 +182,14 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, evenness: float = 0.5) -
     text = F.coalesce("text", F.lit(""))
     trimmed = F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
     words = F.when(F.length(trimmed) > 0, F.size(F.split(trimmed, "[ \\t-\\r]++"))).otherwise(0)
+    known = labelled.where("doc_id IS NOT NULL AND domain IS NOT NULL").dropDuplicates(["doc_id"])
+    known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS).select("doc_id", "domain")
+    known = materialize(known, "labelled-domains")
+    signs = choose_signs(sample_texts(docs, known))
     described = materialize(
-        docs.select("doc_id", sign_counts(text).alias("signs"), words.cast("double").alias("tokens")), "signs"
+        docs.select("doc_id", sign_counts(text, signs).alias("signs"), words.cast("double").alias("tokens")), "signs"
     )
-    names, weights = fit_domains(described, labelled)
+    names, weights = fit_domains(described, known)
     members = materialize(with_memberships(described, weights).select("doc_id", "tokens", "members"), "members")
     present = members.agg(*(F.sum(F.get("members", F.lit(i)) * F.col("tokens")).alias(f"t{i}") for i in range(len(names)))).first()
     shares = np.maximum(np.array([present[f"t{i}"] or 0.0 for i in range(len(names))]), 1e-12) ** evenness

@@ -49,3 +49,20 @@ def test_tokens_are_words_whatever_parts_them(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
     got = mix_documents(docs, spark.createDataFrame([], "doc_id BIGINT, domain STRING")).collect()
     assert {r.doc_id: r.tokens for r in got} == {i: len(text.split()) for i, text in enumerate(texts)}
+
+
+def test_domains_in_any_script_are_told_apart(spark):
+    """Made-up texts of words drawn at random."""
+    words = {
+        "ru": "это был очень длинный день и все люди шли домой".split(),
+        "bg": "това беше много дълъг ден и всички хора си отиваха".split(),
+        "zh": "今天 天气 很好 我们 一起 去 公园 散步 吧".split(),
+        "ar": "كان يوما طويلا جدا وذهب كل الناس الى البيت".split(),
+        "en": "it was a very long day and all people went home".split(),
+    }
+    rng = np.random.default_rng(5)
+    rows = [(i, " ".join(rng.choice(words[d], 40)), d) for i, d in enumerate(list(words) * 40)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, domain STRING")
+    got = mix_documents(docs, docs.where("doc_id < 100").select("doc_id", "domain")).collect()
+    assert {r.doc_id: r.domain for r in got} == {i: d for i, _, d in rows}
+    assert min(r.membership for r in got) > 0.9
