@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gapscope.llm import mixing, near_duplicates, packing, personal_data, toxicity
 from gapscope.llm.tables import read_table
@@ -25,9 +26,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, landed_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, landed_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its five-word shingles."""
-    groups = near_duplicates.near_duplicate_groups(docs, shingle_words=5, similar_percent=80)
-    return docs.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group that shares 80 % of its five-word shingles.
+
+    Rows that repeat a document's id and text are dropped too.  Rows without an id are
+    told apart by their text, and give way to alike documents that have one.
+    """
+    text = F.xxhash64("text")
+    # Above all usual ids, as the smallest of a group is kept.
+    key = F.coalesce("doc_id", F.shiftrightunsigned(text, 2) + F.lit(1 << 62))
+    keyed = docs.withColumns({"_key": key, "_text": text})
+    groups = near_duplicates.near_duplicate_groups(
+        keyed.select(F.col("_key").alias("doc_id"), "text"), shingle_words=5, similar_percent=80
+    )
+    kept = keyed.join(groups.where("NOT kept").select(F.col("doc_id").alias("_key")), "_key", "left_anti")
+    return kept.dropDuplicates(["_key", "_text"]).select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, landed_dir: str) -> DataFrame:

@@ -31,3 +31,13 @@ def test_odd_documents(spark, small_dir):
             kept = stage(spark, docs, small_dir)
             assert kept.columns == docs.columns, name
             assert (kept.count() > 0) == (docs.count() > 0), name
+
+
+def test_rows_delivered_twice_and_rows_without_an_id(spark, small_dir):
+    """Made-up texts."""
+    one, two, three = (" ".join(f"{word}{i}" for i in range(30)) for word in ("stone", "river", "cloud"))
+    rows = [(1, one), (1, one), (None, one), (None, two), (None, two), (None, f"{two} more"), (3, three), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, docs, small_dir).collect()]
+    assert len(kept) == 4 and {(1, one), (3, three), (4, None)} < set(kept)
+    assert [text.startswith(two) for doc_id, text in kept if doc_id is None] == [True]
