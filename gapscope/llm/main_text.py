@@ -14,7 +14,9 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +42,8 @@ _INLINE = frozenset(
     "a abbr b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup "
     "time tt u var wbr".split()
 )
+# Elements that hold a whole page or its main text, whatever they are named after.
+_WHOLE = frozenset("html body main article".split())
 _VOID = frozenset("area base col embed hr img input link meta param source track".split())
 _CLOSED_BY_NEXT = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
 _SERVICE_TAGS = frozenset("nav footer aside form button menu dialog head".split())
@@ -51,19 +55,35 @@ _SERVICE_NAMES = frozenset(
 )
 
 
+class _Element(NamedTuple):
+    tag: str
+    way: str
+    # Whether its tag, or one around it, is never part of the main text.
+    service: bool
+    # Numbers of the elements, from the outermost to itself, whose names say so.
+    suspects: tuple[int, ...]
+    # Whether it is or lies in an article, a main element or a main heading.
+    main: bool
+
+
 def page_blocks(source: str) -> list[tuple[str, bool, str]]:
     """(way, service, text) of each block of text in page order: the elements that lead
     to it, whether one of them names itself as no part of the main text, and its text
-    with character references decoded and white space turned into single spaces."""
-    blocks: list[tuple[str, bool, str]] = []
-    opened: list[tuple[str, str, bool]] = [("", "", False)]
+    with character references decoded and white space turned into single spaces.
+
+    The name of an element that holds the page's main text counts for nothing: it tells
+    about the page's layout, as in ``<div class="has-sidebar">``.
+    """
+    blocks: list[tuple[_Element, str]] = []
+    opened = [_Element("", "", False, (), False)]
     pieces: list[str] = []
+    named = 0
 
     def finish() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            blocks.append((opened[-1][1], opened[-1][2], text))
+            blocks.append((opened[-1], text))
 
     at = 0
     for found in _TOKEN.finditer(source):
@@ -76,22 +96,50 @@ def page_blocks(source: str) -> list[tuple[str, bool, str]]:
             continue
         finish()
         if found["end"]:
-            if any(tag == name for name, _, _ in opened):
-                while opened.pop()[0] != tag:
+            if any(tag == element.tag for element in opened):
+                while opened.pop().tag != tag:
                     pass
             continue
         if tag in _VOID:
             continue
-        if opened[-1][0] in _CLOSED_BY_NEXT.get(tag, ()) or opened[-1][0] == "p":
+        if opened[-1].tag in _CLOSED_BY_NEXT.get(tag, ()) or opened[-1].tag == "p":
             opened.pop()
         names = sorted({w for m in _NAMES.findall(found["attributes"]) for w in re.split(r"[^a-z]+", "".join(m).lower()) if w})
-        _, way, service = opened[-1]
-        outer_header = tag == "header" and not any(name in ("article", "main") for name, _, _ in opened)
-        service = service or tag in _SERVICE_TAGS or outer_header or not _SERVICE_NAMES.isdisjoint(names)
-        opened.append((tag, f"{way}/{'.'.join([tag, *names])}", service))
+        parent = opened[-1]
+        outer_header = tag == "header" and not any(element.tag in ("article", "main") for element in opened)
+        suspects = parent.suspects
+        if tag not in _WHOLE and not _SERVICE_NAMES.isdisjoint(names):
+            named += 1
+            suspects = (*suspects, named)
+        opened.append(
+            _Element(
+                tag,
+                f"{parent.way}/{'.'.join([tag, *names])}",
+                parent.service or tag in _SERVICE_TAGS or outer_header,
+                suspects,
+                parent.main or tag in ("article", "main", "h1"),
+            )
+        )
     pieces.append(source[at:])
     finish()
-    return blocks
+    cleared = _holding_main_text(blocks)
+    return [(e.way, e.service or not cleared.issuperset(e.suspects), text) for e, text in blocks]
+
+
+def _holding_main_text(blocks: list[tuple[_Element, str]]) -> set[int]:
+    """The suspects that hold most of the page's text, unless an article or main heading
+    stands outside them, as beside a long list of comments."""
+    held: Counter[int] = Counter()
+    held_main: Counter[int] = Counter()
+    total = total_main = 0
+    for element, text in blocks:
+        if not element.service:
+            total += len(text)
+            total_main += element.main
+            for suspect in element.suspects:
+                held[suspect] += len(text)
+                held_main[suspect] += element.main
+    return {suspect for suspect, size in held.items() if 2 * size > total and held_main[suspect] == total_main}
 
 
 _BLOCKS = "array<struct<node:bigint,service:boolean,text:string>>"

@@ -18,6 +18,18 @@ def test_blocks_of_odd_markup():
     assert page_blocks("<" * 50_000 + "<p " * 20_000)
 
 
+def test_names_of_elements_around_the_main_text():
+    def main_text(page):
+        return [text for _, service, text in page_blocks(page) if not service]
+
+    story = "<h1>Title</h1><p>A story of some length</p>"
+    comments = f"<div class=comments><p>{'Nice! ' * 50}</p></div>"
+    assert main_text(f'<body class="single no-sidebar">{story}{comments}') == ["Title", "A story of some length"]
+    assert main_text(f'<article class="post has-comments">{story}</article>{comments}') == ["Title", "A story of some length"]
+    page = f'<div class="layout sidebar-left">{story}<div class=sidebar>Links</div></div><div class=share>Share</div>'
+    assert main_text(page) == ["Title", "A story of some length"]
+
+
 def test_repeated_node_is_removed_and_articles_stay(spark):
     """Made-up pages of one host: a slogan without telling markup recurs on each."""
     pages = [(i, f"http://Host.example/{i}", f"<div class=x><p>Buy now</p></div><div class=y><p>Story {i}</p></div>") for i in range(40)]
