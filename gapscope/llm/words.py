@@ -97,6 +97,14 @@ def hash_ranges(flat: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(out)
 
 
+def lower_ranges(flat: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The text of each byte range, A-Z lower-cased."""
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+    places = np.repeat(starts - offsets[:-1], ends - starts) + np.arange(offsets[-1])
+    data = pa.py_buffer(_LOWER[flat[places]])
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), data).cast(pa.string())
+
+
 def hash_words(texts: pa.Array, in_word: np.ndarray = _IN_WORD) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all texts in order, and where each text's words start (one
     more entry than texts)."""
