@@ -22,7 +22,8 @@ _BYTE_CODES = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
 
-_LOWER = np.arange(256, dtype=np.uint8)
+AS_WRITTEN = np.arange(256, dtype=np.uint8)
+_LOWER = AS_WRITTEN.copy()
 _LOWER[65:91] += 32
 _IN_WORD = np.ones(256, dtype=bool)
 _IN_WORD[list(SPACES)] = False
@@ -77,8 +78,9 @@ def word_bounds(flat: np.ndarray, bounds: np.ndarray, in_word: np.ndarray = _IN_
     return points[0::2], points[1::2]
 
 
-def hash_ranges(flat: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of each byte range, A-Z lower-cased; ranges are ordered and disjoint."""
+def hash_ranges(flat: np.ndarray, starts: np.ndarray, ends: np.ndarray, letters: np.ndarray = _LOWER) -> np.ndarray:
+    """Hash of each byte range, A-Z lower-cased unless ``letters`` says otherwise; ranges
+    are ordered and disjoint."""
     out = np.empty(len(starts), dtype=np.uint64)
     at = 0
     while at < len(starts):
@@ -86,11 +88,11 @@ def hash_ranges(flat: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         to = max(at + 1, int(np.searchsorted(ends, base + STEP_BYTES, side="right")))
         size = int(ends[to - 1] - base)
         if size > STEP_BYTES:  # a single huge word
-            digest = hashlib.blake2b(_LOWER[flat[base : base + size]].tobytes(), digest_size=8).digest()
+            digest = hashlib.blake2b(letters[flat[base : base + size]].tobytes(), digest_size=8).digest()
             out[at] = int.from_bytes(digest, "little")
         else:
             sums = np.zeros(size + 1, dtype=np.uint64)
-            np.cumsum(_BYTE_CODES[_LOWER[flat[base : base + size]]] * _POWERS[:size], out=sums[1:])
+            np.cumsum(_BYTE_CODES[letters[flat[base : base + size]]] * _POWERS[:size], out=sums[1:])
             begin = starts[at:to] - base
             out[at:to] = (sums[ends[at:to] - base] - sums[begin]) * _INVERSE_POWERS[begin]
         at = to
