@@ -5,7 +5,8 @@ longest phrase.  The tree is partitioned by the first words of its suffixes:
 
 1. All words are counted.  A word whose suffixes are too many for one group is extended
    by a second word, and those pairs are counted, and so on until every prefix is small
-   enough or as long as the longest phrase.
+   enough or as long as the longest phrase.  A phrase can only be that frequent if it is
+   so both without its last word and without its first, so few need counting.
 2. Small prefixes are dealt to groups that fit in a task's memory.
 3. Each group's suffixes are sorted, which lays out its subtree; the count of a node is
    the total of the leaves below it.
@@ -36,12 +37,12 @@ from gapscope.sources.store import materialize
 MIN_COUNT = 100
 MAX_WORDS = 5
 PHRASES_PER_LANGUAGE = 2_000
-# Suffixes that a group is meant to hold: about 200 MB while it is sorted.
-GROUP_SUFFIXES = 1_000_000
+# Suffixes that a group is meant to hold: about 100 MB while it is sorted.
+GROUP_SUFFIXES = 400_000
 # A prefix with more than this share of a group is split by its next word.
 PREFIX_SHARE = 0.125
 # Text bytes handled in one step.
-STEP_BYTES = 8 << 20
+STEP_BYTES = 4 << 20
 # The bitmap of frequent words has 2^26 bits (8 MB) at every size of the corpus.
 FILTER_SLOT_BITS = 20
 
@@ -69,7 +70,8 @@ class WordRuns:
         # The language is part of a word's id, so phrases never mix languages.
         ids = mix(hash_ranges(self.flat, self.starts, self.ends) ^ np.array([*seeds, 0], dtype=np.uint64)[self.lang])
         self.ids = np.maximum(ids, np.uint64(1))  # 0 stands for "no word"
-        passed = np.concatenate([[0], np.cumsum(_ENDS_PIECE[self.flat], dtype=np.int32)])
+        passed = np.zeros(len(self.flat) + 1, dtype=np.int32)
+        np.cumsum(_ENDS_PIECE[self.flat], out=passed[1:])
         # Whether the next word belongs to the same piece.
         self.joined = np.zeros(len(self.ids), dtype=bool)
         self.joined[:-1] = passed[self.starts[1:]] == passed[self.ends[:-1]]
@@ -95,6 +97,14 @@ def _extend(prefixes: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mix(prefixes * _STEP + words)
 
 
+def _prefixes(rows: np.ndarray, size: int) -> np.ndarray:
+    """One number for the first ``size`` words of each suffix; 0 for shorter suffixes."""
+    prefixes = rows[:, 0]
+    for i in range(1, size):
+        prefixes = np.where(rows[:, i] != 0, _extend(prefixes, rows[:, i]), 0)
+    return prefixes
+
+
 def _contains(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     if len(ordered) == 0:
         return np.zeros(len(values), dtype=bool)
@@ -144,17 +154,17 @@ def _frequent_bits(frequent: DataFrame) -> np.ndarray:
 
 
 def _count_extensions(frequent: np.ndarray, large: list[np.ndarray]) -> Callable[[Batches], Batches]:
-    """Counts of the prefixes one word longer than the longest large ones."""
+    """Counts of the prefixes one word longer than the longest large ones, if both the
+    words but the last and the words but the first are large."""
+    size = len(large)
 
     def count(batches: Batches) -> Batches:
         for batch in batches:
             for part in byte_slices(batch, 1, STEP_BYTES):
-                rows = WordRuns(part).suffixes(frequent, len(large) + 1)
-                prefixes = rows[:, 0]
-                for depth, known in enumerate(large, 1):
-                    keep = _contains(known, prefixes) & (rows[:, depth] != 0)
-                    rows = rows[keep]
-                    prefixes = _extend(prefixes[keep], rows[:, depth])
+                rows = WordRuns(part).suffixes(frequent, size + 1)
+                is_large = _contains(large[-1], _prefixes(rows, size))
+                rows = rows[:-1][is_large[:-1] & is_large[1:] & (rows[:-1, size] != 0)]
+                prefixes = _prefixes(rows, size + 1)
                 prefixes, first, counts = np.unique(prefixes, return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(prefixes.view(np.int64)), _id_lists(rows[first]), pa.array(counts)], names=["prefix", "ids", "n"]
@@ -182,6 +192,9 @@ def _deal_suffixes(frequent: np.ndarray, large: list[np.ndarray], groups: int, m
                 left = np.flatnonzero(route)
                 _, first, counts = np.unique(prefixes[left], return_index=True, return_counts=True)
                 chosen = left[first]
+                # Alike suffixes side by side compress better on their way.
+                order = np.lexsort((rows[chosen, 1], rows[chosen, 0]))
+                chosen, counts = chosen[order], counts[order]
                 group = (route[chosen] % np.uint64(groups)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(group), _id_lists(rows[chosen]), pa.array(counts)], names=["group", "ids", "n"]
