@@ -37,12 +37,12 @@ from gapscope.sources.store import materialize
 MIN_COUNT = 100
 MAX_WORDS = 5
 PHRASES_PER_LANGUAGE = 2_000
-# Suffixes that a group is meant to hold: about 100 MB while it is sorted.
-GROUP_SUFFIXES = 400_000
+# Suffixes that a group is meant to hold: about 80 MB while it is sorted.
+GROUP_SUFFIXES = 300_000
 # A prefix with more than this share of a group is split by its next word.
 PREFIX_SHARE = 0.125
 # Text bytes handled in one step.
-STEP_BYTES = 4 << 20
+STEP_BYTES = 2 << 20
 # The bitmap of frequent words has 2^26 bits (8 MB) at every size of the corpus.
 FILTER_SLOT_BITS = 20
 
