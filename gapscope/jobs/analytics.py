@@ -15,7 +15,7 @@ from gapscope.operators.staging import kept_rows
 from gapscope.operators.lookups import Classifier
 from gapscope.plans import incremental
 from gapscope.sources.landed import Landed
-from gapscope.sources.store import TableStore
+from gapscope.sources.store import TableStore, materialize
 
 
 def approx_distinct_businesses_per_cell(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def entity_market_gap(spark: SparkSession, landed_dir: str) -> DataFrame:
     inputs = Inputs.load(spark, landed_dir)
     staged = kept_rows(inputs.assessed_feed(), inputs.classifier, keep=("record_id", "license_number"))
     resolved = entities.resolve_entities(inputs.landed.licence_feed).select("license_number", "entity_id")
-    return scoring.score_cells(scoring.entity_cells(staged, resolved, inputs.city_profiles))
+    return scoring.score_cells(materialize(scoring.entity_cells(staged, resolved, inputs.city_profiles), "entity-cells"))
 
 
 def hotspot_clusters(spark: SparkSession, landed_dir: str) -> DataFrame:

@@ -15,6 +15,9 @@ from gapscope.jobs.common import Inputs
 from gapscope.jobs.market import MARKET_GAP_SQL
 from gapscope.jobs.staging import STAGED_ROWS_SQL
 from gapscope.operators import explore, scoring
+from gapscope.operators.selection_trend import selection_trend
+from gapscope.operators.staging import kept_rows
+from gapscope.plans.resume import landed_manifest
 
 
 def _gap(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -114,6 +117,13 @@ def all_selection_kpis(spark: SparkSession, landed_dir: str, as_of: _dt.date = D
     return explore.all_selection_kpis(explore.scored_activity(_activity(spark, landed_dir, as_of)))
 
 
+def selection_trend_kpis(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """KPIs of every reachable selection as they stood after each landed batch."""
+    inputs = Inputs.load(spark, landed_dir)
+    staged = kept_rows(inputs.assessed_feed(), inputs.classifier, keep=("batch_id",))
+    return selection_trend(staged, landed_manifest(inputs.landed.feed_batches), inputs.city_profiles)
+
+
 def average_tenure(spark: SparkSession, landed_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Mean licence age in years per city, over fact rows with a start date."""
     return explore.average_tenure(_activity(spark, landed_dir, as_of))

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from gapscope.config import ALL, BALANCED, DAYS_PER_YEAR, DEFAULT_AS_OF, HIGH_OPPORTUNITY, SATURATED
 from gapscope.functions.dates import days_between
 from gapscope.functions.scores import exact_mean, opportunity_rating
-from gapscope.operators.lookups import population_lookup
-from gapscope.operators.scoring import CELL_KEY, score_cells, weighted_partials, with_location_centroids
+from gapscope.operators.scoring import CELL_KEY, cells_from_partials, score_cells
 from gapscope.operators.warehouse import industry_rows, star_join
+from gapscope.sources.store import materialize
 
 LISTING_COLUMNS = [
     "business_name",
@@ -189,27 +189,9 @@ def cell_activity(
     """Cells with competitor counts, population, centroid and fan-out-weighted
     listing figures: ``dated_rows``, ``tenure_days`` (summed whole days to
     ``as_of``) and ``recent_rows`` (opened in the year before ``as_of``)."""
-    partials = with_location_centroids(weighted_partials(activity_partials(staged, as_of), match_description))
-    k = F.col("_k")
-    cells = partials.groupBy(*CELL_KEY).agg(
-        F.sum(F.col("_n") * k).cast("long").alias("competitor_count"),
-        F.max("_loc_lat").alias("latitude"),
-        F.max("_loc_lon").alias("longitude"),
-        F.sum(F.col("_dated") * k).cast("long").alias("dated_rows"),
-        F.sum(F.col("_days") * k).cast("long").alias("tenure_days"),
-        F.sum(F.col("_recent") * k).cast("long").alias("recent_rows"),
-    )
-    pops = population_lookup(city_profiles)
-    return cells.join(pops, F.col("city") == F.col("_pop_city"), "left").select(
-        *CELL_KEY,
-        "competitor_count",
-        F.coalesce(F.col("_pop"), F.lit(0)).cast("int").alias("estimated_population"),
-        "latitude",
-        "longitude",
-        "dated_rows",
-        "tenure_days",
-        "recent_rows",
-    )
+    partials = materialize(activity_partials(staged, as_of), "activity-partials")
+    sums = {"dated_rows": "_dated", "tenure_days": "_days", "recent_rows": "_recent"}
+    return cells_from_partials(partials, city_profiles, match_description, sums)
 
 
 def scored_activity(activity: DataFrame) -> DataFrame:

@@ -12,16 +12,17 @@ Two equivalent ways to get the cells:
   partial aggregation, so only one row per key pair and task crosses the network.
 * :func:`cells_from_staged` skips the fact entirely: staged rows are reduced in
   one shuffle to (city, ZIP, code, description, category) counts and position
-  sums, and the fan-out factor k (descriptions per code and category) is
-  derived from that small table.  count x k equals the fact's row count.
+  sums, which are written once.  The fan-out factor k (descriptions per code and
+  category) is derived from that small table.  count x k equals the fact's row count.
 
 Everything after the first aggregation works on tables bounded by the number of
-distinct keys, not by the number of records.
+distinct keys, not by the number of records.  Totals over a code, a location or a
+category are aggregated and joined back, so no task has to hold one key's rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapscope.functions.scores import (
@@ -33,6 +34,7 @@ from gapscope.functions.scores import (
     saturation_ratio,
 )
 from gapscope.operators.lookups import population_lookup
+from gapscope.sources.store import materialize
 
 CELL_KEY = ["city", "zip_code", "strategic_category"]
 CELL_COLUMNS = [
@@ -89,51 +91,55 @@ def cell_partials(staged: DataFrame) -> DataFrame:
     )
 
 
-def weighted_partials(partials: DataFrame, match_description: bool = False) -> DataFrame:
+def with_fan_out(partials: DataFrame, match_description: bool = False) -> DataFrame:
     """Partials with ``_k``, the number of fact rows each staged row produces: the
     number of distinct descriptions staged for its (code, category), null
     counting as one description.
-
-    Computed with windows over the (small) partials table instead of a separate
-    aggregation joined back, so the landed rows are scanned and shuffled once.
     """
     if match_description:
         return partials.withColumn("_k", F.lit(1).cast("long"))
-    by_industry = Window.partitionBy("naics_code", "strategic_category")
-    ranked = partials.withColumn(
-        "_desc_rank", F.dense_rank().over(by_industry.orderBy(F.asc_nulls_first("naics_description")))
+    described = partials.select("naics_code", "strategic_category", "naics_description").distinct()
+    counts = described.groupBy(F.col("naics_code").alias("_code"), F.col("strategic_category").alias("_category")).agg(
+        F.count(F.lit(1)).alias("_k")
     )
-    return ranked.withColumn("_k", F.max("_desc_rank").over(by_industry).cast("long")).drop("_desc_rank")
+    same = F.col("naics_code").eqNullSafe(F.col("_code")) & (F.col("strategic_category") == F.col("_category"))
+    return partials.join(counts, same).drop("_code", "_category")
+
 
+def cells_from_partials(
+    partials: DataFrame, city_profiles: DataFrame, match_description: bool = False, more: dict[str, str] | None = None
+) -> DataFrame:
+    """Cells with competitor count, population and centroid from a written table of partials.
 
-def with_location_centroids(partials: DataFrame) -> DataFrame:
-    """Add the mean position of each (city, ZIP) over all its staged rows."""
-    by_location = Window.partitionBy("city", "zip_code")
-    rows = F.sum("_n").over(by_location)
-    return partials.withColumn("_loc_lat", F.sum("_lat_sum").over(by_location) / rows).withColumn(
-        "_loc_lon", F.sum("_lon_sum").over(by_location) / rows
+    ``more`` names further sums that count with the fan-out: result column to partial column.
+    """
+    more = more or {}
+    counts = with_fan_out(partials, match_description).groupBy(*CELL_KEY).agg(
+        F.sum(F.col("_n") * F.col("_k")).cast("long").alias("competitor_count"),
+        *(F.sum(F.col(part) * F.col("_k")).cast("long").alias(name) for name, part in more.items()),
+    )
+    centroids = partials.groupBy("city", "zip_code").agg(
+        (F.sum("_lat_sum") / F.sum("_n")).alias("latitude"), (F.sum("_lon_sum") / F.sum("_n")).alias("longitude")
+    )
+    pops = population_lookup(city_profiles)
+    return (
+        counts.join(centroids, ["city", "zip_code"])
+        .join(pops, F.col("city") == F.col("_pop_city"), "left")
+        .select(
+            *CELL_KEY,
+            "competitor_count",
+            F.coalesce(F.col("_pop"), F.lit(0)).cast("int").alias("estimated_population"),
+            "latitude",
+            "longitude",
+            *more,
+        )
     )
 
 
 def cells_from_staged(
     staged: DataFrame, city_profiles: DataFrame, match_description: bool = False
 ) -> DataFrame:
-    partials = with_location_centroids(weighted_partials(cell_partials(staged), match_description))
-    counts = partials.groupBy(*CELL_KEY).agg(
-        F.sum(F.col("_n") * F.col("_k")).cast("long").alias("competitor_count"),
-        F.max("_loc_lat").alias("latitude"),
-        F.max("_loc_lon").alias("longitude"),
-    )
-    pops = population_lookup(city_profiles)
-    return counts.join(pops, F.col("city") == F.col("_pop_city"), "left").select(
-        "city",
-        "zip_code",
-        "strategic_category",
-        "competitor_count",
-        F.coalesce(F.col("_pop"), F.lit(0)).cast("int").alias("estimated_population"),
-        "latitude",
-        "longitude",
-    )
+    return cells_from_partials(materialize(cell_partials(staged), "cell-partials"), city_profiles, match_description)
 
 
 def entity_cells(staged: DataFrame, resolved: DataFrame, city_profiles: DataFrame) -> DataFrame:
@@ -176,16 +182,15 @@ def regional_averages(cells: DataFrame) -> DataFrame:
 def score_cells(cells: DataFrame, ordered: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """The scored market-gap table from cells (plus any ``carry`` columns).
 
-    The regional average is a window over the category on the (small) cell table,
-    so the cells are read once.
+    The cells are read twice, for the averages and for the scores, so they should come
+    from a written table.
     """
     n = F.col("competitor_count")
     pop = F.col("estimated_population")
     avg = F.col("_avg")
     ratio = saturation_ratio(n, avg)
-    scored = cells.withColumn(
-        "_avg", F.avg("competitor_count").over(Window.partitionBy("strategic_category"))
-    ).select(
+    averages = regional_averages(cells).select("strategic_category", F.col("regional_avg_count").alias("_avg"))
+    scored = cells.join(averages, "strategic_category").select(
         "city",
         "zip_code",
         "strategic_category",
@@ -214,7 +219,7 @@ def market_gap_from_staged(
 def market_gap_from_warehouse(
     fact: DataFrame, locations: DataFrame, industries: DataFrame, ordered: bool = True
 ) -> DataFrame:
-    return score_cells(cells_from_warehouse(fact, locations, industries), ordered)
+    return score_cells(materialize(cells_from_warehouse(fact, locations, industries), "cells"), ordered)
 
 
 def zip_population_scores(cells: DataFrame, zip_profiles: DataFrame) -> DataFrame:

@@ -178,21 +178,7 @@ def refreshed_fact(spark: SparkSession, store: TableStore) -> DataFrame | None:
 
 
 def market_gap_from_state(state: DataFrame, city_profiles: DataFrame, ordered: bool = True) -> DataFrame:
-    partials = scoring.with_location_centroids(scoring.weighted_partials(state))
-    counts = partials.groupBy(*scoring.CELL_KEY).agg(
-        F.sum(F.col("_n") * F.col("_k")).cast("long").alias("competitor_count"),
-        F.max("_loc_lat").alias("latitude"),
-        F.max("_loc_lon").alias("longitude"),
-    )
-    pops = population_lookup(city_profiles)
-    cells = counts.join(pops, F.col("city") == F.col("_pop_city"), "left").select(
-        *scoring.CELL_KEY,
-        "competitor_count",
-        F.coalesce(F.col("_pop"), F.lit(0)).cast("int").alias("estimated_population"),
-        "latitude",
-        "longitude",
-    )
-    return scoring.score_cells(cells, ordered)
+    return scoring.score_cells(scoring.cells_from_partials(state, city_profiles), ordered)
 
 
 def _stable_keys(members: DataFrame, previous: DataFrame | None, key: str, match: list[str]) -> DataFrame:

@@ -21,9 +21,14 @@ from gapscope.sources.store import TableStore, materialize, scratch_scope
 COMMIT_LOG_SUFFIX = "_commits"
 
 
+def landed_manifest(manifest: DataFrame, source: str = PRIMARY_FEED) -> DataFrame:
+    """Manifest rows of the batches of ``source`` that landed."""
+    return manifest.where((F.col("source") == source) & F.col("landed_at").isNotNull())
+
+
 def landed_batches(feed: DataFrame, manifest: DataFrame, source: str = PRIMARY_FEED) -> DataFrame:
     """Batches of ``source`` that landed, with the number of their rows landed so far."""
-    batches = manifest.where((F.col("source") == source) & F.col("landed_at").isNotNull())
+    batches = landed_manifest(manifest, source)
     sizes = feed.groupBy("batch_id").agg(F.count(F.lit(1)).alias("landed_rows"))
     return batches.join(sizes, "batch_id", "left").select(
         "batch_id", "landed_at", F.coalesce("landed_rows", F.lit(0)).alias("landed_rows")

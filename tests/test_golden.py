@@ -10,6 +10,7 @@ import pytest
 from gapscope.jobs import dashboard, market
 from gapscope.operators import explore, scoring, warehouse
 from gapscope.operators.staging import STAGING_COLUMNS
+from gapscope.sources.store import materialize
 
 STAGED_SCHEMA = (
     "record_id long, ubi string, business_name string, city string, zip_code string, latitude double, "
@@ -18,9 +19,9 @@ STAGED_SCHEMA = (
 )
 # Made-up cities and populations for the test.
 PROFILES = [
-    ("SEATTLE", 47.6062, -122.3321, 801000, True, ["98101", "98102"]),
-    ("BELLEVUE", 47.6101, -122.2015, 155000, True, ["98004"]),
-    ("WOODINVILLE", 47.7543, -122.1638, 14000, True, ["98072"]),
+    ("OAKHAVEN", 47.0, -122.0, 640000, True, ["90101", "90102"]),
+    ("MILLFORD", 47.1, -122.1, 90000, True, ["90201"]),
+    ("DUNMERE", 47.2, -122.2, 12000, True, ["90301"]),
 ]
 PROFILE_SCHEMA = "city string, centroid_lat double, centroid_lon double, population int, in_scope boolean, zip_codes array<string>"
 
@@ -40,11 +41,11 @@ def _staged(spark, cells):
 @pytest.fixture()
 def golden(spark):
     cells = [
-        ("BELLEVUE", "98004", "722511", "Restaurants", 4),
-        ("SEATTLE", "98101", "722511", "Restaurants", 9),
-        ("SEATTLE", "98102", "722511", "Restaurants", 6),
-        ("WOODINVILLE", "98072", "722511", "Restaurants", 1),
-        ("WOODINVILLE", "98072", "445110", "Retail", 69),
+        ("MILLFORD", "90201", "722511", "Restaurants", 8),
+        ("OAKHAVEN", "90101", "722511", "Restaurants", 18),
+        ("OAKHAVEN", "90102", "722511", "Restaurants", 12),
+        ("DUNMERE", "90301", "722511", "Restaurants", 2),
+        ("DUNMERE", "90301", "445110", "Retail", 30),
     ]
     return _staged(spark, cells), spark.createDataFrame(PROFILES, PROFILE_SCHEMA)
 
@@ -58,11 +59,11 @@ def test_golden_market_scores(golden):
         for r in scoring.market_gap_from_staged(staged, profiles).collect()
     }
     assert got == {
-        ("BELLEVUE", "98004", "Restaurants"): (4, 5.0, 0.8, 31000.0, 0.26, "Balanced Market"),
-        ("SEATTLE", "98101", "Restaurants"): (9, 5.0, 1.8, 80100.0, 0.11, "Highly Saturated"),
-        ("SEATTLE", "98102", "Restaurants"): (6, 5.0, 1.2, 114428.6, 0.07, "Balanced Market"),
-        ("WOODINVILLE", "98072", "Restaurants"): (1, 5.0, 0.2, 7000.0, 0.71, "High Opportunity"),
-        ("WOODINVILLE", "98072", "Retail"): (69, 69.0, 1.0, 200.0, 49.29, "Balanced Market"),
+        ("MILLFORD", "90201", "Restaurants"): (8, 10.0, 0.8, 10000.0, 0.89, "Balanced Market"),
+        ("OAKHAVEN", "90101", "Restaurants"): (18, 10.0, 1.8, 33684.2, 0.28, "Highly Saturated"),
+        ("OAKHAVEN", "90102", "Restaurants"): (12, 10.0, 1.2, 49230.8, 0.19, "Balanced Market"),
+        ("DUNMERE", "90301", "Restaurants"): (2, 10.0, 0.2, 4000.0, 1.67, "High Opportunity"),
+        ("DUNMERE", "90301", "Retail"): (30, 30.0, 1.0, 387.1, 25.0, "Balanced Market"),
     }
 
 
@@ -70,9 +71,9 @@ def test_golden_selection_kpis(golden):
     staged, profiles = golden
     scored = explore.scored_activity(explore.cell_activity(staged, profiles, dt.date(2024, 1, 1)))
     expected = {
-        ("SEATTLE", "All", "All"): (15, 0.09, 97264.3, "Excellent"),
-        ("WOODINVILLE", "All", "All"): (70, 25.0, 3600.0, "Good"),
-        ("WOODINVILLE", "All", "Retail"): (69, 49.29, 200.0, "Fair"),
+        ("OAKHAVEN", "All", "All"): (30, 0.235, 41457.5, "Excellent"),
+        ("DUNMERE", "All", "All"): (32, 13.335, 2193.55, "Good"),
+        ("DUNMERE", "All", "Retail"): (30, 25.0, 387.1, "Fair"),
     }
     rows = {(r.city, r.zip_code, r.strategic_category): r for r in explore.all_selection_kpis(scored).collect()}
     for key, (total, density, opp, rating) in expected.items():
@@ -89,9 +90,9 @@ def test_golden_selection_kpis(golden):
 
 def test_fan_out_repeats_records_per_description(spark, scratch):
     rows = [
-        (1, "u1", "a", "SEATTLE", "98101", 47.6, -122.3, "541511", "Software", "Other Local Services", None, "ACTIVE"),
-        (2, "u2", "b", "SEATTLE", "98101", 47.6, -122.3, "541511", "Software (old)", "Other Local Services", None, "ACTIVE"),
-        (3, "u3", "c", "SEATTLE", "98102", 47.6, -122.3, "541511", "Software", "Other Local Services", None, "ACTIVE"),
+        (1, "u1", "a", "OAKHAVEN", "90101", 47.6, -122.3, "541511", "Software", "Other Local Services", None, "ACTIVE"),
+        (2, "u2", "b", "OAKHAVEN", "90101", 47.6, -122.3, "541511", "Software (old)", "Other Local Services", None, "ACTIVE"),
+        (3, "u3", "c", "OAKHAVEN", "90102", 47.6, -122.3, "541511", "Software", "Other Local Services", None, "ACTIVE"),
     ]
     staged = spark.createDataFrame(rows, STAGED_SCHEMA)
     profiles = spark.createDataFrame(PROFILES, PROFILE_SCHEMA)
@@ -103,7 +104,7 @@ def test_fan_out_repeats_records_per_description(spark, scratch):
     once = warehouse.fact_market_activity(staged, locations, industries, match_description=True)
     assert once.count() == 3
     counts = {r.zip_code: r.competitor_count for r in scoring.cells_from_staged(staged, profiles).collect()}
-    assert counts == {"98101": 4, "98102": 2}
+    assert counts == {"90101": 4, "90102": 2}
 
 
 def _plan(df) -> str:
@@ -114,12 +115,33 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("job", [market.market_gap, dashboard.all_selection_kpis, market.competitor_counts])
-def test_market_plans_stay_in_the_jvm_and_scan_once(spark, small_dir, job):
-    plan = _plan(job(spark, small_dir))
-    assert "EvalPython" not in plan
-    assert plan.count("licence_feed.parquet") == 1
-    assert "business_legal_name" not in plan  # unused columns are pruned from the scan
-    assert "SinglePartition" not in plan
+def test_scores_read_the_feed_once_and_hold_no_key_in_one_task(spark, small_dir, job, monkeypatch):
+    written = []
+
+    def record(df, label):
+        written.append(_plan(df))
+        return materialize(df, label)
+
+    monkeypatch.setattr(scoring, "materialize", record)
+    monkeypatch.setattr(explore, "materialize", record)
+    plans = [_plan(job(spark, small_dir)), *written]
+    assert sum(plan.count("licence_feed.parquet") for plan in plans) == 1
+    for plan in plans:
+        assert "EvalPython" not in plan
+        assert "business_legal_name" not in plan  # unused columns are pruned from the scan
+        assert "SinglePartition" not in plan and "Window" not in plan
+
+
+def test_half_the_records_without_a_code(spark):
+    """Records without a code count once for each description of such records."""
+    profiles = spark.createDataFrame(PROFILES, PROFILE_SCHEMA)
+    rows = [
+        (i, "u", "a", "OAKHAVEN", f"9010{i % 2}", 1.0 * i, 2.0, None if i % 4 < 2 else "1", f"d{i % 8}" if i % 8 else None, "Other", None, "ACTIVE")
+        for i in range(800)
+    ]
+    cells = scoring.cells_from_staged(spark.createDataFrame(rows, STAGED_SCHEMA), profiles).collect()
+    # Each code has 4 descriptions, null among them.
+    assert {(r.zip_code, r.competitor_count, r.latitude) for r in cells} == {("90100", 1600, 399.0), ("90101", 1600, 400.0)}
 
 
 def test_staging_plan_is_narrow(spark, small_dir):
