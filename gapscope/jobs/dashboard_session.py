@@ -17,8 +17,6 @@ from gapscope.operators import explore, warehouse
 from gapscope.operators.scoring import CELL_KEY
 from gapscope.sources.store import TableStore
 
-STORED_TABLES = ("dim_locations", "dim_industries", "fact_market_activity", market.MARKET_GAP_VIEW)
-
 # (city, ZIP, category) as clicked.
 EXAMPLE_CLICKS = (
     ("BRIMSTEAD", ALL, ALL),
@@ -26,14 +24,13 @@ EXAMPLE_CLICKS = (
     ("KESTWICK", "93021", "Retail Shops"),
     ("QUELLBROOK", "93041", "Traders' Halls"),
 )
-
-
-def stored_warehouse(store: TableStore) -> dict[str, DataFrame]:
-    """The stored tables by name; raises if one has never been built."""
-    missing = [name for name in STORED_TABLES if not store.commits(name)]
-    if missing:
-        raise LookupError(f"Not in {store.root}: {', '.join(missing)}. Run build_warehouse first.")
-    return {name: store.read(name) for name in STORED_TABLES}
+# The same for the map and the directory.
+EXAMPLE_LISTINGS = (
+    ("BRIMSTEAD", ALL, ALL),
+    ("ALDERMOOR", "93041", ALL),
+    ("KESTWICK", ALL, "Retail Shops"),
+    ("QUELLBROOK", "93041", "Traders' Halls"),
+)
 
 
 def query_warehouse(spark: SparkSession, store: TableStore, sql: str, args: dict | None = None) -> DataFrame:
@@ -41,7 +38,7 @@ def query_warehouse(spark: SparkSession, store: TableStore, sql: str, args: dict
 
     Values go into ``args`` and stand in the text as ``:name``, never as text themselves.
     """
-    return spark.sql(sql, args=args, **stored_warehouse(store))
+    return spark.sql(sql, args=args, **market.stored_warehouse(store))
 
 
 def answer_clicks(clicks: DataFrame, tables: dict[str, DataFrame], as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -87,11 +84,47 @@ def answer_clicks(clicks: DataFrame, tables: dict[str, DataFrame], as_of: _dt.da
     )
 
 
+def list_clicks(clicks: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """The businesses behind each click, newest licence first, from the stored tables.
+
+    ``clicks`` is as for :func:`answer_clicks`, but values are taken as clicked.  Only the
+    folders of the clicked locations are read from the fact table.
+    """
+
+    def chosen(clicked: str, value: str):
+        return (F.col(clicked) == ALL) | (F.col(clicked) == F.col(value))
+
+    places = tables["dim_locations"].join(clicks, "city").where(chosen("clicked_zip", "zip_code"))
+    # At most as many as the clicked cities have ZIP codes.
+    keys = [row.location_key for row in places.select("location_key").distinct().collect()]
+    industries = tables["dim_industries"].select("industry_key", "strategic_category")
+    listing = (
+        tables["fact_market_activity"]
+        .where(F.col("location_key").isin(keys))
+        .join(places.select("click", "location_key", "city", "zip_code", "clicked_category"), "location_key")
+        .join(industries, "industry_key")
+        .where(chosen("clicked_category", "strategic_category"))
+    )
+    newest = [F.desc_nulls_last("open_date"), F.asc_nulls_last("business_name"), "fact_key"]
+    return listing.orderBy("click", *newest).select("click", *explore.LISTING_COLUMNS)
+
+
+def _clicked(spark: SparkSession, clicks) -> DataFrame:
+    rows = [(number, *click) for number, click in enumerate(clicks, 1)]
+    return spark.createDataFrame(rows, "click int, city string, clicked_zip string, clicked_category string")
+
+
+def dashboard_listings(
+    spark: SparkSession, landed_dir: str, output_root: str | None = None, clicks=EXAMPLE_LISTINGS
+) -> DataFrame:
+    """Build the warehouse, then list the businesses behind dashboard clicks from what it stored."""
+    market.build_warehouse(spark, landed_dir, output_root)
+    return list_clicks(_clicked(spark, clicks), market.stored_warehouse(TableStore(spark, output_root, landed_dir)))
+
+
 def dashboard_session(
     spark: SparkSession, landed_dir: str, output_root: str | None = None, clicks=EXAMPLE_CLICKS
 ) -> DataFrame:
     """Build the warehouse, then answer dashboard clicks from what it stored."""
     market.build_warehouse(spark, landed_dir, output_root)
-    rows = [(number, *click) for number, click in enumerate(clicks, 1)]
-    clicked = spark.createDataFrame(rows, "click int, city string, clicked_zip string, clicked_category string")
-    return answer_clicks(clicked, stored_warehouse(TableStore(spark, output_root, landed_dir)))
+    return answer_clicks(_clicked(spark, clicks), market.stored_warehouse(TableStore(spark, output_root, landed_dir)))

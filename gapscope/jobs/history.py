@@ -9,21 +9,28 @@ from gapscope.config import UNICODE_WHITESPACE
 from gapscope.operators import history, trends
 from gapscope.operators.lookups import Classifier
 from gapscope.sources.landed import Landed
-from gapscope.sources.store import TableStore
+from gapscope.sources.store import MERGE_AFTER, TableStore
 
 CURRENT_TABLE = "licence_current"
 HISTORY_TABLE = "licence_status_history"
 
 
+def stored_current(store: TableStore) -> DataFrame:
+    """The stored current-licence table.
+
+    The newest version of a licence wins by its own dates, not by when it was written, so
+    merges that run at the same time cannot undo each other.
+    """
+    return history.merge_current(store.read(CURRENT_TABLE))
+
+
 def merge_into_current(store: TableStore, versions: DataFrame) -> DataFrame:
     """Merge landed versions into the stored current-licence table (created when
-    missing).  A newer stored version is never replaced by an older one.  Only licences
-    whose state changes are written."""
-    key = ["license_number"]
+    missing).  Only licences whose state changes are written."""
     if not store.commits(CURRENT_TABLE):
-        store.upsert(CURRENT_TABLE, history.merge_current(versions), key)
-        return store.latest(CURRENT_TABLE)
-    stored = store.latest(CURRENT_TABLE)
+        store.add(CURRENT_TABLE, history.merge_current(versions))
+        return stored_current(store)
+    stored = stored_current(store)
 
     def state(rows: DataFrame) -> DataFrame:
         seen = F.sort_array(history.VERSION_IDS)
@@ -35,8 +42,11 @@ def merge_into_current(store: TableStore, versions: DataFrame) -> DataFrame:
     changed = state(merged).join(state(touched), ["license_number", "_state"], "left_anti")
     changes = merged.join(changed, "license_number", "left_semi").select(stored.columns)
     if not changes.isEmpty():
-        store.upsert(CURRENT_TABLE, changes, key)
-    return store.latest(CURRENT_TABLE)
+        store.add(CURRENT_TABLE, changes)
+        written = store.commits(CURRENT_TABLE)
+        if len(written) > MERGE_AFTER:
+            store.merge(CURRENT_TABLE, history.merge_current(store.read_versions(CURRENT_TABLE, written)), written)
+    return stored_current(store)
 
 
 def licence_current_upsert(spark: SparkSession, landed_dir: str, output_root: str | None = None) -> DataFrame:

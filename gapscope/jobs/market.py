@@ -11,6 +11,8 @@ from gapscope.operators import scoring, warehouse
 from gapscope.sources.store import TableStore, publish_view, scratch_scope
 
 MARKET_GAP_VIEW = "market_gap"
+# The stored tables that belong together, published at once.
+WAREHOUSE = "warehouse"
 
 
 def market_gap(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -78,25 +80,35 @@ def fact_market_activity(spark: SparkSession, landed_dir: str, output_root: str
 
 
 def build_warehouse_from_staging(spark: SparkSession, store: TableStore, city_profiles: DataFrame) -> dict[str, DataFrame]:
-    """Rebuild both dimensions and the fact from the written staging table and
-    publish the market-gap view over the written tables.  Every object is
-    replaced, so a rerun never adds to an earlier build."""
+    """Rebuild both dimensions, the fact and the scores from the written staging table.
+
+    The four tables become readable together (:func:`stored_warehouse`) when all are
+    written.  Every object is replaced, so a rerun never adds to an earlier build.
+    """
     staged = store.read(STAGING_TABLE)
+    versions: dict[str, list[str]] = {}
+
+    def keep(name: str, rows: DataFrame, layout: tuple[str, ...] = ()) -> DataFrame:
+        versions[name] = [store.put(name, rows, layout)]
+        return store.read_versions(name, versions[name])
+
     with scratch_scope(spark):
-        locations = store.replace("dim_locations", warehouse.dim_locations(staged, city_profiles))
-        industries = store.replace("dim_industries", warehouse.dim_industries(staged))
-        fact = store.replace(
-            "fact_market_activity", warehouse.fact_market_activity(staged, locations, industries)
+        locations = keep("dim_locations", warehouse.dim_locations(staged, city_profiles))
+        industries = keep("dim_industries", warehouse.dim_industries(staged))
+        # A selection of the dashboard reads only the folders of its locations.
+        fact = keep(
+            "fact_market_activity", warehouse.fact_market_activity(staged, locations, industries), ("location_key",)
         )
-    # Stored as well, so that other sessions can read it.
-    scored = store.replace(MARKET_GAP_VIEW, scoring.market_gap_from_warehouse(fact, locations, industries))
-    gap = publish_view(MARKET_GAP_VIEW, scored)
-    return {
-        "dim_locations": locations,
-        "dim_industries": industries,
-        "fact_market_activity": fact,
-        "market_gap": gap,
-    }
+        keep(MARKET_GAP_VIEW, scoring.market_gap_from_warehouse(fact, locations, industries))
+    store.publish(WAREHOUSE, versions)
+    tables = stored_warehouse(store)
+    publish_view(MARKET_GAP_VIEW, tables[MARKET_GAP_VIEW])
+    return tables
+
+
+def stored_warehouse(store: TableStore) -> dict[str, DataFrame]:
+    """The four tables of the last complete build, by name; raises if there is none."""
+    return store.read_release(WAREHOUSE)
 
 
 def _size_report(spark: SparkSession, objects: dict[str, DataFrame], name_col: str) -> DataFrame:
@@ -134,16 +146,11 @@ def full_refresh(spark: SparkSession, landed_dir: str, output_root: str | None =
     return spark.createDataFrame(list(sizes.items()), "object string, row_count bigint")
 
 
-def warehouse_probe(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Publish the market-gap view and check it is readable and non-empty:
-    one row (ready = 1) if it has rows, none if empty; a missing view raises."""
-    inputs = Inputs.load(spark, landed_dir)
-    publish_view(MARKET_GAP_VIEW, scoring.market_gap_from_staged(inputs.staged_feed(), inputs.city_profiles, ordered=False))
-    return probe_view(spark, MARKET_GAP_VIEW)
-
-
-def probe_view(spark: SparkSession, name: str) -> DataFrame:
-    return spark.table(name).select(F.lit(1).cast("int").alias("ready")).limit(1)
+def warehouse_probe(spark: SparkSession, landed_dir: str, output_root: str | None = None) -> DataFrame:
+    """Check that the stored scores are readable and not empty: one row (ready = 1) if
+    they have rows, none if they are empty.  A warehouse that was never built is an error."""
+    scores = stored_warehouse(TableStore(spark, output_root, landed_dir))[MARKET_GAP_VIEW]
+    return scores.select(F.lit(1).cast("int").alias("ready")).limit(1)
 
 
 # Expected results as SQL (DuckDB dialect) over the landed tables, built on the staged rows.

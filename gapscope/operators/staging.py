@@ -150,34 +150,46 @@ def category_breakdown(staged: DataFrame) -> DataFrame:
     )
 
 
-def capped_city_extract(
-    feed: DataFrame, city_profiles: DataFrame, cap: int = EXTRACT_ROW_CAP, max_listed_cities: int = 10_000
-) -> DataFrame:
+# Ranges that ids are counted in at a time while looking for a cut.
+CUT_RANGES = 1_000
+
+
+def cut_after(rows: DataFrame, column: str, count: int) -> int | None:
+    """A value of a whole-number ``column`` with at least ``count`` rows up to it, and hardly
+    more; None if there are not as many rows.
+
+    Rows are counted per range of values, and the range that holds the wanted row is
+    divided again, until it adds no more than a hundredth of ``count`` or is one value.
+    """
+    bounds = rows.agg(F.min(column), F.max(column), F.count(column)).first()
+    low, high, total = bounds
+    if total <= count:
+        return None
+    below = 0
+    while True:
+        width = (high - low) // CUT_RANGES + 1
+        within = rows.where(F.col(column).between(low, high))
+        ranges = within.groupBy(F.expr(f"({column} - {low}L) DIV {width}L").alias("_range")).count().collect()
+        for place, size in sorted((row["_range"], row["count"]) for row in ranges):
+            if below + size >= count:
+                break
+            below += size
+        low, high = low + place * width, min(high, low + (place + 1) * width - 1)
+        if width == 1 or below + size <= count * 1.01:
+            return high
+
+
+def capped_city_extract(feed: DataFrame, city_profiles: DataFrame, cap: int = EXTRACT_ROW_CAP) -> DataFrame:
     """Source-side extract: rows whose raw city is an allowed city exactly as
     typed, the ``cap`` smallest record ids (all of them when fewer).
 
     A plain ``orderBy().limit(cap)`` sends up to ``cap`` rows from every task to a
-    single task.  Instead, an approximate quantile of the record ids proposes a
-    cut, an exact count confirms that at least ``cap`` rows lie at or below it
-    (the cut is widened until one does), and the exact top ``cap`` is taken among
-    those few candidates only.  The allow-list, when short, is pushed into the
-    scan as an IN filter; otherwise it is applied with a semi-join.
+    single task.  Here only the rows up to a cut found by counting are sorted, which are
+    hardly more than ``cap`` in all.
     """
     allowed = city_profiles.where(F.col("in_scope")).select("city")
-    listed = allowed.limit(max_listed_cities + 1).collect()
-    if len(listed) <= max_listed_cities:
-        matched = feed.where(F.col("city").isin([r.city for r in listed]))
-    else:
-        matched = feed.join(allowed, "city", "left_semi").select(*feed.columns)
-    total = matched.count()
-    if total <= cap:
+    matched = feed.join(allowed, "city", "left_semi").select(*feed.columns)
+    cut = cut_after(matched, "record_id", cap)
+    if cut is None:
         return matched
-    share = cap / total
-    while True:
-        share = min(1.0, share * 1.05 + 1e-6)
-        cut = matched.approxQuantile("record_id", [share], 0.001)[0]
-        if share >= 1.0 or matched.where(F.col("record_id") <= F.lit(cut)).count() >= cap:
-            break
-        share *= 2
-    candidates = matched.where(F.col("record_id") <= F.lit(cut)) if share < 1.0 else matched
-    return candidates.orderBy("record_id").limit(cap)
+    return matched.where(F.col("record_id") <= cut).orderBy("record_id").limit(cap)

@@ -13,7 +13,7 @@
 
 Both dimensions are small (bounded by distinct keys, not by records), so Spark's
 size-based planning broadcasts them into the fact join; the fact itself is only
-shuffled to number it.
+shuffled once, to lay it out by location.
 """
 
 from __future__ import annotations
@@ -130,9 +130,14 @@ def fact_market_activity(
     staged: DataFrame, locations: DataFrame, industries: DataFrame, match_description: bool = False
 ) -> DataFrame:
     """Keyed fact.  ``locations`` and ``industries`` should be written tables; Spark
-    broadcasts them when their files are small enough."""
+    broadcasts them when their files are small enough.
+
+    Rows are numbered by location, so each task holds few locations; a hot one is spread
+    over several tasks by the hash of its rows.
+    """
     rows = fact_rows(staged, locations, industries, match_description)
-    return number_rows(rows, "fact_key").select(*FACT_COLUMNS)
+    spread = F.xxhash64(*(F.col(c) for c in rows.columns))
+    return number_rows(rows, "fact_key", order_by=[F.asc("location_key"), spread]).select(*FACT_COLUMNS)
 
 
 def star_join(fact: DataFrame, locations: DataFrame, industries: DataFrame) -> DataFrame:

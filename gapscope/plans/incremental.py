@@ -6,11 +6,11 @@ That *market state* is a small table (bounded by distinct keys, not records), so
 a refresh stages only the new batches, reduces them to the same grain, adds them
 to the previous state and rescores, without touching earlier batches.
 
-Each refresh writes a new state version to its own folder and then appends one
-commit row per folded batch naming that folder.  The latest commit decides the
-state; a refresh stopped before its commit leaves the previous state in force,
-so a batch is never folded twice or half-way.  The commit also holds how many rows of
-the batch had landed; if more land later, the next refresh folds just those.
+Each refresh writes everything new (state, dimensions, fact rows, staged rows and the
+list of folded batches) as versions of stored tables and then publishes one release that
+names them all.  A refresh stopped before that leaves the previous release in force, so
+a batch is never folded twice or half-way.  The release also holds how many rows of each
+batch had landed; if more land later, the next refresh folds just those.
 
 The location and industry dimensions follow from the state: existing members
 keep their keys and new members get keys after the current maximum, so keys
@@ -21,8 +21,6 @@ category) gained, so it always equals a fact built from all batches.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,24 +29,22 @@ from gapscope.operators.keys import number_rows
 from gapscope.operators.lookups import population_lookup
 from gapscope.operators.staging import assess, kept_rows, licence_feed_roles
 from gapscope.plans.resume import landed_batches, pending_batches
-from gapscope.sources.store import TableStore, materialize, scratch_scope
+from gapscope.sources.store import MERGE_AFTER, TableStore, materialize, scratch_scope
 
 STATE_KEY = ["city", "zip_code", "naics_code", "naics_description", "strategic_category"]
-COMMITS = "market_state_commits"
+REFRESHED = "refreshed_warehouse"
+INC_STATE = "market_state"
+INC_BATCHES = "refreshed_batches"
 INC_LOCATIONS = "refreshed_dim_locations"
 INC_INDUSTRIES = "refreshed_dim_industries"
 INC_FACT = "refreshed_fact"
 INC_STAGING = "refreshed_staging"
 
 
-def latest_state(spark: SparkSession, store: TableStore) -> tuple[int, DataFrame | None, DataFrame | None]:
-    """(version, state, folded batches with their landed rows) of the latest committed refresh."""
-    if not store.commits(COMMITS):
-        return 0, None, None
-    log = store.read(COMMITS)
-    newest = log.agg(F.max(F.struct("refresh_no", "state_path")).alias("newest")).first().newest
-    folded = log.groupBy("batch_id").agg(F.max_by("landed_rows", "refresh_no").alias("landed_rows"))
-    return newest.refresh_no, spark.read.parquet(newest.state_path), folded
+def refreshed_table(store: TableStore, name: str) -> DataFrame | None:
+    """One table of the last complete refresh; None before the first."""
+    versions = store.released(REFRESHED).get(name)
+    return store.read_versions(name, versions) if versions else None
 
 
 def not_yet_folded(staged: DataFrame, earlier: DataFrame | None, folded: DataFrame | None) -> DataFrame:
@@ -73,30 +69,6 @@ def fold(previous: DataFrame | None, partials: DataFrame) -> DataFrame:
     )
 
 
-def _committed(store: TableStore, table: str, version: int) -> DataFrame | None:
-    """Rows of a version-partitioned table up to the committed ``version``."""
-    if version == 0 or not store.exists(table):
-        return None
-    return store.read(table).where(F.col("version") <= F.lit(version))
-
-
-def _snapshot(store: TableStore, table: str, version: int) -> DataFrame | None:
-    """The full snapshot a version-partitioned dimension had at ``version``."""
-    if version == 0 or not store.exists(table):
-        return None
-    return store.read(table).where(F.col("version") == F.lit(version)).drop("version")
-
-
-def _write_version(df: DataFrame, store: TableStore, table: str, version: int) -> None:
-    (
-        df.withColumn("version", F.lit(version).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("version")
-        .parquet(store.path(table))
-    )
-
-
 def refresh(
     spark: SparkSession,
     feed: DataFrame,
@@ -110,12 +82,23 @@ def refresh(
     """Fold pending landed batches into the market state, the dimensions and the
     fact; returns the current state.
 
-    Everything of the new version (state, dimension snapshots, fact rows, staged
-    rows) is written before the commit rows are appended, and every reader stops
-    at the last committed version, so a stopped refresh leaves no trace.
+    All tables are read as of the last release, and nothing written here counts before
+    the next one is published.
     """
-    version, state, folded = latest_state(spark, store)
-    new_version = version + 1
+    released = store.released(REFRESHED)
+    before = {name: store.read_versions(name, versions) for name, versions in released.items()}
+    state, earlier, previous_fact = (before.get(name) for name in (INC_STATE, INC_STAGING, INC_FACT))
+    # A batch is folded again when more of its rows have landed.
+    folded = before[INC_BATCHES].groupBy("batch_id").agg(F.max("landed_rows").alias("landed_rows")) if before else None
+    versions: dict[str, list[str]] = {}
+
+    def extend(name: str, rows: DataFrame) -> None:
+        known = released.get(name, [])
+        if len(known) < MERGE_AFTER:
+            versions[name] = [*known, store.add(name, rows)]
+        else:
+            versions[name] = [store.add(name, before[name].unionByName(rows))]
+
     with scratch_scope(spark):
         pending = pending_batches(landed_batches(feed, manifest), folded)
         if max_batches is not None:
@@ -125,25 +108,19 @@ def refresh(
             return state
         rows = feed.join(pending, "batch_id", "left_semi")
         staged = kept_rows(assess(licence_feed_roles(rows), cities), classifier, keep=("batch_id", "record_id"))
-        earlier = _committed(store, INC_STAGING, version)
         staged = materialize(not_yet_folded(staged, earlier, folded), "refresh-staged")
-        path = store.path(f"market_state/v{new_version}-{uuid.uuid4().hex[:8]}")
-        fold(state, scoring.cell_partials(staged)).write.mode("errorifexists").parquet(path)
-        new_state = spark.read.parquet(path)
-        previous_industries = _snapshot(store, INC_INDUSTRIES, version)
-        locations, industries = dimensions_from_state(new_state, city_profiles, store, version, new_version)
-        fact = fact_delta(staged, earlier, locations, industries, previous_industries)
-        committed_fact = _committed(store, INC_FACT, version)
-        top = 0 if committed_fact is None else (committed_fact.agg(F.max("fact_key")).first()[0] or 0)
-        keyed = number_rows(fact, "_delta_key").select(
-            (F.col("_delta_key") + F.lit(int(top))).alias("fact_key"), *fact.columns
-        )
-        _write_version(keyed, store, INC_FACT, new_version)
-        _write_version(staged, store, INC_STAGING, new_version)
-        log = pending.select(
-            F.lit(new_version).alias("refresh_no"), F.lit(path).alias("state_path"), "batch_id", "landed_rows"
-        )
-        store.add(COMMITS, log)
+        versions[INC_STATE] = [store.put(INC_STATE, fold(state, scoring.cell_partials(staged)))]
+        new_state = store.read_versions(INC_STATE, versions[INC_STATE])
+        dimensions = []
+        for name, members in dimensions_from_state(new_state, city_profiles, before).items():
+            versions[name] = [store.put(name, members)]
+            dimensions.append(store.read_versions(name, versions[name]))
+        fact = fact_delta(staged, earlier, *dimensions, before.get(INC_INDUSTRIES))
+        top = (previous_fact.agg(F.max("fact_key")).first()[0] if previous_fact else None) or 0
+        extend(INC_FACT, number_rows(fact, "_delta_key").select((F.col("_delta_key") + F.lit(int(top))).alias("fact_key"), *fact.columns))
+        extend(INC_STAGING, staged)
+        extend(INC_BATCHES, pending.select("batch_id", "landed_rows"))
+        store.publish(REFRESHED, versions)
     return new_state
 
 
@@ -166,14 +143,12 @@ def fact_delta(
         term = industries[c].eqNullSafe(previous_industries[c])
         cond = term if cond is None else cond & term
     gained = industries.join(previous_industries.select(*match), cond, "left_anti")
-    earlier = old_staged.drop("version")
-    return new_rows.unionByName(warehouse.fact_rows(earlier, locations, gained))
+    return new_rows.unionByName(warehouse.fact_rows(old_staged, locations, gained))
 
 
 def refreshed_fact(spark: SparkSession, store: TableStore) -> DataFrame | None:
     """The incrementally maintained fact table as of the last commit."""
-    version, _, _ = latest_state(spark, store)
-    fact = _committed(store, INC_FACT, version)
+    fact = refreshed_table(store, INC_FACT)
     return None if fact is None else fact.select(*warehouse.FACT_COLUMNS)
 
 
@@ -202,11 +177,8 @@ def _stable_keys(members: DataFrame, previous: DataFrame | None, key: str, match
     return known.unionByName(fresh)
 
 
-def dimensions_from_state(
-    state: DataFrame, city_profiles: DataFrame, store: TableStore, version: int, new_version: int
-) -> tuple[DataFrame, DataFrame]:
-    """Dimension snapshots for ``new_version`` with stable keys, written next to
-    the earlier snapshots (one partition per version)."""
+def dimensions_from_state(state: DataFrame, city_profiles: DataFrame, before: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Both dimensions, by table name, with the keys their members had ``before``."""
     loc_sums = state.groupBy("city", "zip_code").agg(
         (F.sum("_lat_sum") / F.sum("_n")).alias("centroid_lat"),
         (F.sum("_lon_sum") / F.sum("_n")).alias("centroid_lon"),
@@ -220,18 +192,14 @@ def dimensions_from_state(
         "centroid_lon",
     )
     industries = state.select("naics_code", "naics_description", "strategic_category").distinct()
-    loc = _stable_keys(locations, _snapshot(store, INC_LOCATIONS, version), "location_key", ["city", "zip_code"])
-    ind = _stable_keys(
-        industries,
-        _snapshot(store, INC_INDUSTRIES, version),
-        "industry_key",
-        ["naics_code", "naics_description", "strategic_category"],
-    )
-    _write_version(loc.select("location_key", *locations.columns), store, INC_LOCATIONS, new_version)
-    _write_version(ind.select("industry_key", *industries.columns), store, INC_INDUSTRIES, new_version)
-    return _snapshot(store, INC_LOCATIONS, new_version), _snapshot(store, INC_INDUSTRIES, new_version)
+    loc = _stable_keys(locations, before.get(INC_LOCATIONS), "location_key", ["city", "zip_code"])
+    match = ["naics_code", "naics_description", "strategic_category"]
+    ind = _stable_keys(industries, before.get(INC_INDUSTRIES), "industry_key", match)
+    return {
+        INC_LOCATIONS: loc.select("location_key", *locations.columns),
+        INC_INDUSTRIES: ind.select("industry_key", *industries.columns),
+    }
 
 
 def refreshed_dimensions(spark: SparkSession, store: TableStore) -> tuple[DataFrame | None, DataFrame | None]:
-    version, _, _ = latest_state(spark, store)
-    return _snapshot(store, INC_LOCATIONS, version), _snapshot(store, INC_INDUSTRIES, version)
+    return refreshed_table(store, INC_LOCATIONS), refreshed_table(store, INC_INDUSTRIES)

@@ -15,7 +15,6 @@ import json
 import re
 import tempfile
 import threading
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
+# Updates of a keyed or partly replaced table that may pile up before they are merged.
+MERGE_AFTER = 50
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The checkpoint folder of this session.
 
@@ -118,11 +121,17 @@ def landed_namespace(landed_dir: str) -> str:
 class TableStore:
     """Named Parquet tables under one root folder.
 
-    A table is never changed in place.  Each write goes to a folder of its own and
-    counts from the moment a small commit file, which also holds the schema, appears
-    next to it.  So readers always find a whole table, jobs can write the same table at
-    the same time (the last commit wins), and a write that fails changes nothing.
-    A write either replaces the table or adds rows to it.
+    A table is never changed in place.  Each write goes to a folder of its own, a
+    *version*, and counts from the moment a small commit file, which also holds the schema,
+    appears next to it.  So readers always find a whole table, jobs can write the same
+    table at the same time (the last commit wins), and a write that fails changes nothing.
+    A write replaces the table or some parts of it, or adds rows to it.
+
+    Versions are numbered: a write that starts after another was committed gets the higher
+    number, whatever the clocks of the machines say.
+
+    Tables that belong together are read through a *release*, one commit that names the
+    versions of each.
 
     Without an explicit root, tables go to the default output root, in a folder
     per landed source, so stateful jobs over different inputs never mix.
@@ -143,79 +152,167 @@ class TableStore:
         hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         return hadoop_path, hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _write(self, name: str, df: DataFrame, kind: str, keys: list[str] | None = None) -> str:
-        version = f"{time.time_ns():020d}-{kind}-{uuid.uuid4().hex}"
-        df.write.option("compression", "snappy").parquet(f"{self.path(name)}/data/version={version}")
+    # Commits ------------------------------------------------------------------
+
+    def _committed(self, name: str) -> list[str]:
+        folder, files = self._file_system(f"{self.path(name)}/commits")
+        if not files.exists(folder):
+            return []
+        found = (str(f.getPath().getName()) for f in files.listStatus(folder))
+        return sorted(n for n in found if not n.startswith("."))
+
+    def _new_version(self, name: str, kind: str, number: int | None = None) -> str:
+        if number is None:
+            committed = self._committed(name)
+            number = 1 + int(committed[-1].split("-")[0]) if committed else 1
+        return f"{number:020d}-{kind}-{uuid.uuid4().hex}"
+
+    def _commit(self, name: str, version: str, content: dict) -> None:
         # Written under a hidden name first, so that readers never see half a commit.
         draft, files = self._file_system(f"{self.path(name)}/commits/.{version}")
         out = files.create(draft, False)
-        out.write(bytearray(json.dumps({"schema": df.schema.jsonValue(), "keys": keys or []}).encode()))
+        out.write(bytearray(json.dumps(content).encode()))
         out.close()
         commit, _ = self._file_system(f"{self.path(name)}/commits/{version}")
         if not files.rename(draft, commit):
             raise RuntimeError(f"Could not commit {commit}")
-        return version
+
+    def _content(self, name: str, version: str) -> dict:
+        commit, files = self._file_system(f"{self.path(name)}/commits/{version}")
+        stream = files.open(commit)
+        content = json.loads(bytes(stream.readAllBytes()).decode())
+        stream.close()
+        return content
 
     def commits(self, name: str) -> list[str]:
-        """Versions that make up the table: the last full one and what was added since."""
-        folder, files = self._file_system(f"{self.path(name)}/commits")
-        if not files.exists(folder):
-            return []
-        names = sorted(str(f.getPath().getName()) for f in files.listStatus(folder) if not f.getPath().getName().startswith("."))
+        """Versions that make up the table: the last full one and what was added since,
+        without those that have been merged into another."""
+        names = self._committed(name)
         full = [i for i, n in enumerate(names) if "-full-" in n]
-        return names[full[-1] :] if full else names
+        names = names[full[-1] :] if full else names
+        merged = {old for n in names if "-packed-" in n for old in self._content(name, n)["merged"]}
+        return [n for n in names if n not in merged]
+
+    # Writing ------------------------------------------------------------------
+
+    def _write(self, name: str, df: DataFrame, version: str, layout: tuple[str, ...] = (), **content) -> str:
+        writer = df.write.option("compression", "snappy")
+        if layout:
+            writer = writer.partitionBy(*layout)
+        writer.parquet(f"{self.path(name)}/data/version={version}")
+        self._commit(name, version, {"schema": df.schema.jsonValue(), **content})
+        return version
+
+    def put(self, name: str, df: DataFrame, layout: tuple[str, ...] = ()) -> str:
+        """Make ``df`` the whole of table ``name`` and return the version.
+
+        Rows with equal values of the ``layout`` columns share folders, which filters on
+        these columns read alone.
+        """
+        return self._write(name, df, self._new_version(name, "full"), layout)
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Make ``df`` the whole of table ``name`` and read it back."""
-        self._write(name, df, "full")
-        return self.read(name)
+        return self.read_versions(name, [self.put(name, df)])
 
     def add(self, name: str, df: DataFrame) -> str:
         """Add the rows of ``df`` to table ``name``, created when missing; return their version."""
-        return self._write(name, df, "more")
+        return self._write(name, df, self._new_version(name, "more"))
+
+    def replace_parts(self, name: str, df: DataFrame, column: str, values: list[str]) -> None:
+        """Replace the rows whose ``column`` has one of ``values`` by ``df``; other rows stay."""
+        self._write(name, df, self._new_version(name, "more"), (column,), column=column, values=values)
+        versions = self.commits(name)
+        if len(versions) > MERGE_AFTER:
+            parts = {value for version in versions for value in self._content(name, version)["values"]}
+            self.merge(name, self.read_versions(name, versions), versions, (column,), column=column, values=sorted(parts))
+
+    def merge(self, name: str, rows: DataFrame, versions: list[str], layout: tuple[str, ...] = (), **content) -> None:
+        """Store ``rows``, which say the same as ``versions``, in their place.
+
+        Versions committed meanwhile stay as they are.
+        """
+        number = int(versions[-1].split("-")[0])
+        self._write(name, rows, self._new_version(name, "packed", number), layout, merged=versions, **content)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append to a plain folder of Parquet files, as streams write them."""
         df.write.mode("append").option("compression", "snappy").parquet(self.path(name))
 
-    def _commit(self, name: str, version: str) -> dict:
-        commit, files = self._file_system(f"{self.path(name)}/commits/{version}")
-        stream = files.open(commit)
-        content = json.loads(bytes(stream.readAllBytes()).decode())
-        stream.close()
-        return content
+    # Reading ------------------------------------------------------------------
 
     def _rows(self, name: str, versions: list[str]) -> DataFrame:
         """The rows of some versions, with the version that brought each."""
-        schema = StructType.fromJson(self._commit(name, versions[-1])["schema"])
+        last = self._content(name, versions[-1])
+        schema = StructType([*StructType.fromJson(last["schema"]).fields, StructField("version", StringType())])
         folder = f"{self.path(name)}/data"
-        reader = self.spark.read.schema(StructType([*schema.fields, StructField("version", StringType())]))
-        return reader.option("basePath", folder).parquet(*(f"{folder}/version={v}" for v in versions))
+        reader = self.spark.read.schema(schema).option("basePath", folder)
+        rows = reader.parquet(*(f"{folder}/version={v}" for v in versions)).select(*schema.names)
+        if "column" not in last:
+            return rows
+        # Only rows whose part no later version has replaced.
+        replaced, living = set(), F.lit(False)
+        for version in reversed(versions):
+            living = living | ((F.col("version") == version) & ~F.col(last["column"]).isin(sorted(replaced)))
+            replaced.update(self._content(name, version)["values"])
+        return rows.where(living)
+
+    def read_versions(self, name: str, versions: list[str]) -> DataFrame:
+        return self._rows(name, versions).drop("version")
 
     def read(self, name: str) -> DataFrame:
         versions = self.commits(name)
-        return self._rows(name, versions).drop("version") if versions else self.spark.read.parquet(self.path(name))
+        return self.read_versions(name, versions) if versions else self.spark.read.parquet(self.path(name))
 
     def read_with_versions(self, name: str) -> DataFrame:
         """The table with column ``version``: the write that brought each row."""
         return self._rows(name, self.commits(name))
 
+    def exists(self, name: str) -> bool:
+        return path_exists(self.spark, self.path(name))
+
+    # Keyed tables -------------------------------------------------------------
+
     def upsert(self, name: str, updates: DataFrame, keys: list[str]) -> None:
         """Store new values of some keys, at most one row each, without touching other
-        rows; :meth:`latest` reads the newest.  Storing an update again changes nothing."""
-        self._write(name, updates, "more", keys)
+        rows; :meth:`latest` reads the newest.  Storing an update again changes nothing.
 
-    def latest(self, name: str) -> DataFrame:
-        """The newest row of each key of a table written by :meth:`upsert`."""
+        After many updates, the newest rows are written together, so that reading stays
+        quick.
+        """
+        self._write(name, updates, self._new_version(name, "more"), keys=keys)
         versions = self.commits(name)
-        rows, keys = self._rows(name, versions), self._commit(name, versions[-1])["keys"]
+        if len(versions) > MERGE_AFTER:
+            self.merge(name, self._newest(name, versions), versions, keys=keys)
+
+    def _newest(self, name: str, versions: list[str]) -> DataFrame:
+        rows, keys = self._rows(name, versions), self._content(name, versions[-1])["keys"]
         columns = [c for c in rows.columns if c != "version"]
         values = F.struct(*(c for c in columns if c not in keys))
         newest = rows.groupBy(*keys).agg(F.max_by(values, "version").alias("_newest"))
         return newest.select(*(F.col(c) if c in keys else F.col(f"_newest.{c}").alias(c) for c in columns))
 
-    def exists(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name))
+    def latest(self, name: str) -> DataFrame:
+        """The newest row of each key of a table written by :meth:`upsert`."""
+        return self._newest(name, self.commits(name))
+
+    # Releases -----------------------------------------------------------------
+
+    def publish(self, release: str, tables: dict[str, list[str]]) -> None:
+        """Make versions of several tables readable together, all at the same moment."""
+        self._commit(release, self._new_version(release, "full"), {"tables": tables})
+
+    def released(self, release: str) -> dict[str, list[str]]:
+        """The versions that the newest release names, by table; empty before the first."""
+        commits = self.commits(release)
+        return self._content(release, commits[-1])["tables"] if commits else {}
+
+    def read_release(self, release: str) -> dict[str, DataFrame]:
+        """The tables of the newest release; an error before the first."""
+        tables = self.released(release)
+        if not tables:
+            raise LookupError(f"No {release} in {self.root}: it has not been built yet")
+        return {name: self.read_versions(name, versions) for name, versions in tables.items()}
 
 
 def publish_view(name: str, df: DataFrame) -> DataFrame:

@@ -75,10 +75,8 @@ def test_business_directory(spark, medium_dir):
     assert_same_rows(directory, dash.BUSINESS_DIRECTORY_SQL, medium_dir)
 
 
-def test_parameterised_sql_over_published_view(spark, small_dir):
-    from gapscope.jobs.market import warehouse_probe
-
-    assert warehouse_probe(spark, small_dir).count() == 1  # publishes the market_gap view
+def test_parameterised_sql_over_published_view(spark, small_dir, out_root):
+    _market.build_warehouse(spark, small_dir, out_root)  # publishes the market_gap view
     by_sql = spark.sql(
         "SELECT SUM(competitor_count) AS n, COUNT(*) AS cells FROM market_gap WHERE city = :city AND zip_code = :zip",
         args={"city": "BRIMSTEAD", "zip": "93001"},

@@ -93,6 +93,41 @@ def test_capped_extract_cut_matches_brute_force(spark, medium_dir, cap):
     assert [tuple(r) for r in got] == [tuple(r) for r in expected]
 
 
+def test_cut_leaves_few_more_rows_than_wanted(spark):
+    """Ids far apart, close together and repeated many times."""
+    from gapscope.operators.staging import cut_after
+
+    ids = [-(10**15), *range(0, 40_000, 2), *[50_001] * 5_000, *range(10**12, 10**12 + 30_000)]
+    rows = spark.createDataFrame([(i,) for i in ids], "record_id BIGINT")
+    for count in (1, 2, 777, 20_001, 20_002, 25_001, 30_000, len(ids) - 1):
+        cut = cut_after(rows, "record_id", count)
+        kept = sum(i <= cut for i in ids)
+        assert count <= kept <= max(count * 1.01, 25_001 if 20_001 < count <= 25_001 else 0)
+    assert cut_after(rows, "record_id", len(ids)) is None
+
+
+def test_dimensions_match_plain_python(spark, medium_dir, out_root):
+    """Every column, and keys in the order of the members, by code point with nulls last."""
+    from gapscope.jobs.common import Inputs
+
+    inputs = Inputs.load(spark, medium_dir)
+    staged = inputs.staged_feed().collect()
+    population = {r.city: r.population or 0 for r in inputs.city_profiles.collect()}
+    places = {}
+    for row in staged:
+        places.setdefault((row.city, row.zip_code), []).append((row.latitude, row.longitude))
+    locations = sorted(market.dim_locations(spark, medium_dir, out_root).collect())
+    assert [tuple(r)[:4] for r in locations] == [(i, *place, population[place[0]]) for i, place in enumerate(sorted(places), 1)]
+    for row in locations:
+        points = places[row.city, row.zip_code]
+        means = [sum(values) / len(points) for values in zip(*points, strict=True)]
+        assert (row.centroid_lat, row.centroid_lon) == pytest.approx(means, abs=1e-9)
+    members = {(r.naics_code, r.naics_description, r.strategic_category) for r in staged}
+    ordered = sorted(members, key=lambda member: [(value is None, value or "") for value in member])
+    industries = sorted(market.dim_industries(spark, medium_dir, out_root).collect(), key=lambda r: r.industry_key)
+    assert [tuple(r) for r in industries] == [(i, *member) for i, member in enumerate(ordered, 1)]
+
+
 def test_listing_from_warehouse_equals_direct_listing(spark, medium_dir, out_root):
     from gapscope.jobs.common import Inputs
     from gapscope.operators import explore

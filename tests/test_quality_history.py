@@ -61,12 +61,30 @@ def test_upsert_is_order_independent_and_idempotent(spark, small_dir, scratch):
         written = store.commits(hist.CURRENT_TABLE)
         hist.merge_into_current(store, history_ops.licence_versions(landed.licence_feed.where(f"batch_id = {order[0]}"), classifier))
         assert store.commits(hist.CURRENT_TABLE) == written  # merging a batch again writes nothing
-        results.append(normalized(history_ops.current_view(store.latest(hist.CURRENT_TABLE)).collect()))
+        results.append(normalized(history_ops.current_view(hist.stored_current(store)).collect()))
     assert results[0] == results[1]
     direct = normalized(hist.current_licences(spark, small_dir).collect())
     assert results[0] == direct
 
 
+def test_merges_at_the_same_time_keep_the_newest_version(spark, small_dir, out_root):
+    """An older delivery is written after a newer one that it has not seen."""
+    landed = Landed(spark, small_dir)
+    versions = history_ops.licence_versions(landed.licence_feed, Classifier.from_table(landed.naics_rules))
+    middle = versions.approxQuantile("record_id", [0.3, 0.6], 0.01)
+    first, older, newer = (versions.where(c) for c in (f"record_id < {middle[0]}", f"record_id BETWEEN {middle[0]} AND {middle[1]}", f"record_id > {middle[1]}"))
+
+    class Slow(TableStore):
+        def add(self, name, df):
+            hist.merge_into_current(TableStore(spark, out_root), newer)
+            return super().add(name, df)
+
+    hist.merge_into_current(TableStore(spark, out_root), first)
+    hist.merge_into_current(Slow(spark, out_root), older)
+    got = history_ops.current_view(hist.stored_current(TableStore(spark, out_root)))
+    assert normalized(got.collect()) == normalized(hist.current_licences(spark, small_dir).collect())
+
+
 def test_rule_coverage_matches_sql(spark, medium_dir):
     assert_same_rows(q.rule_coverage(spark, medium_dir), q.RULE_COVERAGE_SQL, medium_dir)
 

@@ -29,6 +29,26 @@ def test_newest_row_of_each_key(spark, out_root):
     assert normalized(store.latest("t").collect()) == normalized([("a", 3), ("b", None), (None, 2)])
 
 
+def test_many_updates_are_merged(spark, out_root, monkeypatch):
+    monkeypatch.setattr("gapscope.sources.store.MERGE_AFTER", 3)
+    store = TableStore(spark, out_root)
+    for i in range(9):
+        store.upsert("t", spark.createDataFrame([(i % 4, i)], "k INT, v INT"), ["k"])
+        assert len(store.commits("t")) <= 3
+    assert normalized(store.latest("t").collect()) == [(0, 8), (1, 5), (2, 6), (3, 7)]
+
+
+def test_parts_of_a_table_are_replaced(spark, out_root, monkeypatch):
+    monkeypatch.setattr("gapscope.sources.store.MERGE_AFTER", 2)
+    store = TableStore(spark, out_root)
+    for value, parts in enumerate([["a", "b"], ["b"], ["c"], ["a", "c"], ["b"]]):
+        rows = [(part, value, i) for part in parts if (part, value) != ("b", 4) for i in range(2)]
+        store.replace_parts("t", spark.createDataFrame(rows, "part STRING, value INT, i INT"), "part", parts)
+    # Part b was last replaced by nothing.
+    assert store.read("t").columns == ["part", "value", "i"]
+    assert normalized(store.read("t").collect()) == [("a", 3, 0), ("a", 3, 1), ("c", 3, 0), ("c", 3, 1)]
+
+
 def test_jobs_write_the_same_tables_at_the_same_time(spark, small_dir, out_root):
     jobs = [staging.stage_licence_feed, market.build_warehouse, market.dim_locations, market.fact_market_activity, portals.scan_json_records]
     with ThreadPoolExecutor(len(jobs)) as pool:
