@@ -21,6 +21,7 @@ count as often as they occur.
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
 from collections.abc import Callable, Iterator
 
@@ -316,6 +317,18 @@ def top_phrases(scored: DataFrame, words: DataFrame, per_language: int = PHRASES
     )
 
 
+@contextlib.contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand rows to Python in small batches, so that few texts are in memory at a time."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "1000")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def mine_phrases(
     docs: DataFrame,
     min_count: int = MIN_COUNT,
@@ -324,8 +337,9 @@ def mine_phrases(
     group_suffixes: int = GROUP_SUFFIXES,
 ) -> DataFrame:
     """The best collocations of each language in ``docs`` (text, lang)."""
-    words = materialize(count_words(docs), "words")
-    phrases = materialize(count_phrases(docs, words, min_count, max_words, group_suffixes), "phrases")
+    with _small_batches(docs.sparkSession):
+        words = materialize(count_words(docs), "words")
+        phrases = materialize(count_phrases(docs, words, min_count, max_words, group_suffixes), "phrases")
     frequent = words.where(F.col("n") >= min_count)
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     return top_phrases(score_phrases(phrases, frequent, totals), frequent, per_language)
