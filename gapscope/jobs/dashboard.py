@@ -14,7 +14,7 @@ from gapscope.config import ALL, DEFAULT_AS_OF
 from gapscope.jobs.common import Inputs
 from gapscope.jobs.market import MARKET_GAP_SQL
 from gapscope.jobs.staging import STAGED_ROWS_SQL
-from gapscope.operators import explore, scoring
+from gapscope.operators import explore, scoring, tiles
 from gapscope.operators.selection_trend import selection_trend
 from gapscope.operators.staging import kept_rows
 from gapscope.plans.resume import landed_manifest
@@ -81,6 +81,11 @@ def map_points(
     return explore.map_points(explore.listing_rows(staged, explore.selection_condition(city, zip_code, category)))
 
 
+def map_tiles(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Businesses per map tile and category, from the whole region down to streets."""
+    return tiles.map_tiles(Inputs.load(spark, landed_dir).staged_feed())
+
+
 def map_center(
     spark: SparkSession,
     landed_dir: str,
@@ -227,6 +232,21 @@ _KPI_COLUMNS = """
 _RATING = """CASE WHEN avg_opportunity >= 5000 THEN 'Excellent' WHEN avg_opportunity >= 1000 THEN 'Good'
             WHEN avg_opportunity >= 200 THEN 'Fair' ELSE 'Saturated' END AS opportunity_rating"""
 
+MAP_TILES_SQL = f"""
+WITH staged AS ({STAGED_ROWS_SQL}),
+ind AS (SELECT DISTINCT naics_code, naics_description, strategic_category FROM staged),
+points AS (
+  SELECT s.latitude, s.longitude, i.strategic_category
+  FROM staged s JOIN ind i
+    ON s.naics_code IS NOT DISTINCT FROM i.naics_code AND s.strategic_category = i.strategic_category
+  WHERE s.latitude IS NOT NULL AND s.longitude IS NOT NULL
+)
+SELECT zoom::INTEGER AS zoom, floor(pow(2, zoom) * (longitude + 180) / 360)::INTEGER AS tile_x,
+       floor(pow(2, zoom) * (1 - ln(tan(radians(latitude)) + 1 / cos(radians(latitude))) / pi()) / 2)::INTEGER AS tile_y,
+       strategic_category, COUNT(*)::BIGINT AS business_count
+FROM points CROSS JOIN range(8, 17) z(zoom) GROUP BY ALL
+"""
+
 SELECTION_KPIS_SQL = f"""{_TENURE_CELLS}
 SELECT total_competitors, avg_density, avg_opportunity, avg_tenure_years, {_RATING}
 FROM (SELECT {_KPI_COLUMNS}, COUNT(*) AS n FROM cells WHERE city = 'BRIMSTEAD') k

@@ -82,6 +82,21 @@ def monthly_openings_by_category(spark: SparkSession, landed_dir: str) -> DataFr
     return history.monthly_openings_by_category(current_licences(spark, landed_dir), landed.city_profiles)
 
 
+def market_turnover(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Licensed businesses that started, stopped and were trading, by month, city and category."""
+    landed = Landed(spark, landed_dir)
+    return trends.market_turnover(
+        history.status_history(landed.licence_feed), current_licences(spark, landed_dir), landed.city_profiles
+    )
+
+
+def unmet_demand(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """How many more businesses of each category a ZIP's residents would carry."""
+    landed = Landed(spark, landed_dir)
+    classifier = Classifier.from_table(landed.naics_rules)
+    return trends.unmet_demand(landed.licence_feed, landed.city_profiles, landed.table("zip_profiles"), classifier)
+
+
 def status_mix_by_city(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Current licences per status in every in-scope city, with shares."""
     landed = Landed(spark, landed_dir)
@@ -236,3 +251,46 @@ SELECT strategic_category, age_years, at_risk, closed,
        product(1 - closed / at_risk) OVER (PARTITION BY strategic_category ORDER BY age_years) AS survival
 FROM r
 """
+
+MARKET_TURNOVER_SQL = f"""
+WITH cur AS ({LICENCE_CURRENT_SQL}), h AS ({LICENCE_STATUS_HISTORY_SQL}),
+v AS (
+  SELECT license_number, cur.city, strategic_category, version_no, COALESCE(h.status = 'ACTIVE', FALSE) AS trades,
+         CAST(date_trunc('month', CASE WHEN version_no = 1 THEN LEAST(CAST(valid_from AS DATE), CAST(open_date AS DATE))
+                                       ELSE CAST(valid_from AS DATE) END) AS DATE) AS month
+  FROM h JOIN cur USING (license_number) JOIN city_profiles p ON p.city = cur.city AND p.in_scope
+),
+e AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY license_number, month ORDER BY version_no DESC) = 1),
+c AS (SELECT *, COALESCE(lag(trades) OVER (PARTITION BY license_number ORDER BY month), FALSE) AS traded FROM e),
+m AS (
+  SELECT city, strategic_category, month, COUNT(*) FILTER (trades AND NOT traded) AS started_count,
+         COUNT(*) FILTER (traded AND NOT trades) AS stopped_count
+  FROM c GROUP BY ALL
+)
+SELECT *, (SUM(started_count - stopped_count) OVER (PARTITION BY city, strategic_category ORDER BY month))::BIGINT AS trading_count
+FROM m WHERE started_count + stopped_count > 0
+"""
+
+UNMET_DEMAND_SQL = f"""
+WITH cur AS ({LICENCE_CURRENT_SQL}),
+n AS (
+  SELECT substr(regexp_replace(f.zip, '[^0-9]', '', 'g'), 1, 5) AS zip_code, strategic_category, COUNT(*) AS n
+  FROM cur JOIN (SELECT DISTINCT record_id, zip FROM licence_feed) f ON f.record_id = cur.record_id
+  WHERE status = 'ACTIVE' AND length(regexp_replace(f.zip, '[^0-9]', '', 'g')) >= 5
+  GROUP BY ALL
+),
+z AS (
+  SELECT zip_code, population FROM zip_profiles
+  WHERE population > 0 AND zip_code IN (SELECT unnest(zip_codes) FROM city_profiles WHERE in_scope)
+),
+c AS (SELECT category AS strategic_category FROM naics_rules UNION SELECT 'Other Local Services'),
+g AS (
+  SELECT z.zip_code, c.strategic_category, COALESCE(n.n, 0)::BIGINT AS competitor_count, population AS zip_population
+  FROM z CROSS JOIN c LEFT JOIN n ON n.zip_code = z.zip_code AND n.strategic_category = c.strategic_category
+),
+e AS (
+  SELECT *, SUM(competitor_count) OVER w / SUM(zip_population) OVER w * zip_population AS expected_count
+  FROM g WINDOW w AS (PARTITION BY strategic_category)
+)
+SELECT *, round((expected_count - competitor_count) * 10.0) / 10.0 AS shortfall FROM e
+"""

@@ -59,8 +59,11 @@ def predict_categories(model: PipelineModel, records: DataFrame) -> DataFrame:
 def predict_missing_categories(feed: DataFrame, classifier: Classifier) -> DataFrame:
     """Predicted categories for records whose code is missing or unusable."""
     records = labelled_records(feed, classifier)
-    model = category_model(records.where("usable_code"))
-    unusable = records.where(~F.col("usable_code"))
+    usable, unusable = records.where("usable_code"), records.where("NOT usable_code")
+    if usable.isEmpty():  # nothing to learn from
+        unknown = unusable.selectExpr("*", "CAST(NULL AS STRING) AS predicted_category", "CAST(NULL AS DOUBLE) AS confidence")
+        return unknown.select("record_id", "license_number", "naics_code", "text", "predicted_category", "confidence")
+    model = category_model(usable)
     return predict_categories(model, unusable).select(
         "record_id", "license_number", "naics_code", "text", "predicted_category", "confidence"
     )

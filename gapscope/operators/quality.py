@@ -17,6 +17,7 @@ from gapscope.functions.dates import parse_open_date
 from gapscope.functions.text import clean_zip, strip, upper_strip
 from gapscope.operators.history import version_rank
 from gapscope.operators.lookups import Classifier
+from gapscope.sources.json_pages import OBJECTS, parse_pages
 
 
 def _value_counts(feed: DataFrame, column: str) -> DataFrame:
@@ -80,16 +81,21 @@ def feed_column_profile(feed: DataFrame) -> DataFrame:
 
     Each row is unpivoted into (column, value-as-text) pairs and reduced to
     distinct pairs with their counts, with map-side partial aggregation; the
-    per-column figures then come from that (much smaller) table.  Casting to
-    text keeps values distinct because every column type here casts one-to-one.
+    per-column figures then come from that (much smaller) table.  Instants become
+    microseconds: as text, two of them look alike where clocks are set back.
     """
     fields = feed.schema.fields
+
+    def as_text(field: T.StructField) -> Column:
+        value = F.col(field.name)
+        return (F.unix_micros(value) if isinstance(field.dataType, T.TimestampType) else value).cast("string")
+
     text_columns = {f.name for f in fields if isinstance(f.dataType, T.StringType)}
     pairs = feed.select(
         F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast("string").alias("value"))
+                    F.struct(F.lit(f.name).alias("column_name"), as_text(f).alias("value"))
                     for f in fields
                 ]
             )
@@ -120,10 +126,10 @@ def batch_manifest_check(batches: DataFrame, feed: DataFrame, pages: DataFrame,
     feed_counts = feed.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("_rows"), F.count_distinct("record_id").alias("_distinct")
     ).select("batch_id", "_rows", (F.col("_rows") - F.col("_distinct")).alias("_repeats"))
-    objects = F.coalesce(F.size(F.from_json("body", "array<string>")), F.lit(0))
     per_body = pages.groupBy("batch_id", "body").agg(F.count(F.lit(1)).alias("_copies"))
     page_counts = (
-        per_body.select("batch_id", F.greatest(objects, F.lit(0)).alias("_objects"), "_copies")
+        parse_pages(per_body)
+        .select("batch_id", F.coalesce(F.size(OBJECTS), F.lit(0)).alias("_objects"), "_copies")
         .groupBy("batch_id")
         .agg(
             F.sum(F.col("_objects") * F.col("_copies")).cast("long").alias("_p_rows"),

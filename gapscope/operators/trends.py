@@ -21,6 +21,7 @@ from gapscope.functions.text import clean_zip, strip, upper_strip
 from gapscope.operators.history import in_scope_current, version_rank
 from gapscope.operators.lookups import Classifier, population_lookup
 from gapscope.operators.scoring import CELL_KEY
+from gapscope.sources.store import materialize
 
 
 def dated_licences(feed: DataFrame, city_profiles: DataFrame, classifier: Classifier, *more: Column) -> DataFrame:
@@ -126,3 +127,72 @@ def business_survival(
     )
     so_far = Window.partitionBy("strategic_category").orderBy("age_years")
     return at_age.withColumn("survival", F.product(1 - F.col("closed") / F.col("at_risk")).over(so_far))
+
+
+def market_turnover(history: DataFrame, current: DataFrame, city_profiles: DataFrame) -> DataFrame:
+    """Licences that started, stopped and were trading at each month's end, by city and category.
+
+    ``history`` has every licence's status versions, ``current`` its newest state.  Only
+    months in which a licence started or stopped have a row.
+    """
+    licences = in_scope_current(current, city_profiles).select(
+        "license_number", "city", "strategic_category", F.col("open_date").cast("date").alias("_opened")
+    )
+    changed = utc_date("valid_from")
+    # The first known status also holds for the time since the licence opened.
+    since = F.when(F.col("version_no") == 1, F.least(changed, "_opened")).otherwise(changed)
+    month_ends = (
+        history.join(licences, "license_number")
+        .groupBy("license_number", "city", "strategic_category", F.trunc(since, "month").alias("month"))
+        .agg(F.max_by(F.coalesce(F.col("status") == "ACTIVE", F.lit(False)), "version_no").alias("_trades"))
+    )
+    by_licence = Window.partitionBy("license_number").orderBy("month")
+    traded = F.lag("_trades", 1, False).over(by_licence)
+    changes = month_ends.select("*", traded.alias("_traded")).where("_trades <> _traded")
+    counts = changes.groupBy("city", "strategic_category", "month").agg(
+        F.count_if("_trades").alias("started_count"), F.count_if("_traded").alias("stopped_count")
+    )
+    so_far = Window.partitionBy("city", "strategic_category").orderBy("month")
+    return counts.withColumn("trading_count", F.sum(F.col("started_count") - F.col("stopped_count")).over(so_far))
+
+
+def unmet_demand(feed: DataFrame, city_profiles: DataFrame, zip_profiles: DataFrame, classifier: Classifier) -> DataFrame:
+    """How many more businesses of each category a ZIP's residents would carry at the rate
+    of all ZIPs together; largest shortfall first.
+
+    ZIPs are those of the in-scope cities that have residents.
+    """
+    newest = F.max_by(F.struct("zip", "naics_code", "license_status"), version_rank())
+    licences = feed.groupBy("license_number").agg(newest.alias("_newest")).select(
+        clean_zip("_newest.zip").alias("zip_code"),
+        strip("_newest.naics_code").alias("naics_code"),
+        upper_strip("_newest.license_status").alias("status"),
+    )
+    counts = (
+        classifier.classify(licences.where("status = 'ACTIVE'"), "naics_code")
+        .groupBy("zip_code", "strategic_category")
+        .agg(F.count(F.lit(1)).alias("competitor_count"))
+    )
+    categories = sorted({rule.category for rule in classifier.rules} | {classifier.default})
+    zips = city_profiles.where("in_scope").select(F.explode("zip_codes").alias("zip_code")).distinct()
+    markets = (
+        zips.join(zip_profiles.where("population > 0"), "zip_code")
+        .select("zip_code", F.col("population").alias("zip_population"), F.explode(F.array(*map(F.lit, categories))).alias("strategic_category"))
+        .join(counts, ["zip_code", "strategic_category"], "left")
+        .fillna(0, ["competitor_count"])
+    )
+    markets = materialize(markets, "zip-markets")
+    rates = markets.groupBy("strategic_category").agg((F.sum("competitor_count") / F.sum("zip_population")).alias("_rate"))
+    expected = F.col("_rate") * F.col("zip_population")
+    return (
+        markets.join(rates, "strategic_category")
+        .select(
+            "zip_code",
+            "strategic_category",
+            "competitor_count",
+            "zip_population",
+            expected.alias("expected_count"),
+            rnd(expected - F.col("competitor_count"), 1).alias("shortfall"),
+        )
+        .orderBy(F.desc("shortfall"), "zip_code", "strategic_category")
+    )
