@@ -41,11 +41,14 @@ PHRASES_PER_LANGUAGE = 2_000
 # Suffixes that a group is meant to hold: about 80 MB while it is sorted.
 GROUP_SUFFIXES = 300_000
 # A prefix with more than this share of a group is split by its next word.
-PREFIX_SHARE = 0.125
+PREFIX_SHARE = 0.5
 # Text bytes handled in one step.
 STEP_BYTES = 2 << 20
 # The bitmap of frequent words has 2^26 bits (8 MB) at every size of the corpus.
 FILTER_SLOT_BITS = 20
+# Of the most frequent words, at most so many travel as 3-byte codes; rarer ones as 8-byte ids.
+CODED_WORDS = 1 << 20
+NOT_CODED = 0xFFFFFF
 
 PIECE_ENDS = b".,;:!?\x0a\x0b\x0c\x0d"
 _ENDS_PIECE = np.zeros(256, dtype=bool)
@@ -118,6 +121,50 @@ def _id_lists(rows: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(rows[filled].view(np.int64)))
 
 
+class WordCodes:
+    """Short codes of the commonest words, so that suffixes take little room on their way."""
+
+    def __init__(self, common: np.ndarray):
+        self.common = np.sort(common)
+
+    def pack(self, rows: np.ndarray) -> tuple[pa.Array, pa.Array]:
+        """The codes of each suffix, and the ids of its words that have none."""
+        filled = rows != 0
+        words = rows[filled]
+        coded = _contains(self.common, words)
+        codes = np.where(coded, np.searchsorted(self.common, words), NOT_CODED).astype(">u4")
+        offsets = np.concatenate([[0], np.cumsum(3 * filled.sum(axis=1))]).astype(np.int32)
+        data = codes.view(np.uint8).reshape(-1, 4)[:, 1:].tobytes()
+        packed = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        rare = np.zeros(rows.shape, dtype=np.uint64)
+        rare[filled] = np.where(coded, np.uint64(0), words)
+        return packed, _id_lists(rare)
+
+    def unpack(self, packed: pa.Array, rare: pa.Array, max_words: int) -> np.ndarray:
+        _, offsets, data = packed.buffers()
+        bounds = np.frombuffer(offsets, dtype=np.int32)[packed.offset : packed.offset + len(packed) + 1]
+        planes = np.frombuffer(data, dtype=np.uint8)[bounds[0] : bounds[-1]].reshape(-1, 3).astype(np.int64)
+        codes = planes @ np.array([1 << 16, 1 << 8, 1])
+        words = np.append(self.common, np.uint64(0))[np.minimum(codes, len(self.common))]
+        words[codes == NOT_CODED] = rare.flatten().to_numpy().view(np.uint64)
+        rows = np.zeros((len(packed), max_words), dtype=np.uint64)
+        rows[np.arange(max_words) < (np.diff(bounds) // 3)[:, None]] = words
+        return rows
+
+
+def _common_words(frequent: DataFrame) -> np.ndarray:
+    """Ids of the commonest words: all above a power of two that leaves no more than ``CODED_WORDS``."""
+    power = F.floor(F.log2("n")).cast("int")
+    sizes = frequent.groupBy(power.alias("power")).count().collect()
+    least, left = 64, CODED_WORDS
+    for size in sorted(sizes, reverse=True):
+        left -= size["count"]
+        if left < 0:
+            break
+        least = size["power"]
+    return frequent.where(power >= least).select("id").toArrow()["id"].to_numpy().view(np.uint64)
+
+
 def _count_words(batches: Batches) -> Batches:
     for batch in batches:
         for part in byte_slices(batch, 1, STEP_BYTES):
@@ -174,7 +221,9 @@ def _count_extensions(frequent: np.ndarray, large: list[np.ndarray]) -> Callable
     return count
 
 
-def _deal_suffixes(frequent: np.ndarray, large: list[np.ndarray], groups: int, max_words: int) -> Callable[[Batches], Batches]:
+def _deal_suffixes(
+    frequent: np.ndarray, large: list[np.ndarray], codes: WordCodes, groups: int, max_words: int
+) -> Callable[[Batches], Batches]:
     """Distinct suffixes of each step with their counts, dealt to groups by their
     shortest prefix that is not large."""
 
@@ -198,18 +247,16 @@ def _deal_suffixes(frequent: np.ndarray, large: list[np.ndarray], groups: int, m
                 chosen, counts = chosen[order], counts[order]
                 group = (route[chosen] % np.uint64(groups)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(group), _id_lists(rows[chosen]), pa.array(counts)], names=["group", "ids", "n"]
+                    [pa.array(group), *codes.pack(rows[chosen]), pa.array(counts)], names=["group", "codes", "rare", "n"]
                 )
 
     return deal
 
 
-def _subtree_counts(min_count: int, max_words: int) -> Callable[[pa.Table], pa.Table]:
+def _subtree_counts(codes: WordCodes, min_count: int, max_words: int) -> Callable[[pa.Table], pa.Table]:
     def count(suffixes: pa.Table) -> pa.Table:
-        lists = suffixes["ids"].combine_chunks()
-        lengths = np.diff(lists.offsets.to_numpy())
-        rows = np.zeros((len(lists), max_words), dtype=np.uint64)
-        rows[np.arange(max_words) < lengths[:, None]] = lists.flatten().to_numpy().view(np.uint64)
+        suffixes = suffixes.combine_chunks()
+        rows = codes.unpack(suffixes["codes"].chunk(0), suffixes["rare"].chunk(0), max_words)
         order = np.lexsort(rows.T[::-1])
         rows, leaves = rows[order], suffixes["n"].to_numpy()[order]
         ids, totals = [], []
@@ -240,7 +287,7 @@ def count_phrases(
     ``min_count`` times; ``words`` is the stored result of :func:`count_words`."""
     texts = _texts(docs)
     frequent = words.where(F.col("n") >= min_count)
-    bits = _frequent_bits(frequent)
+    bits, codes = _frequent_bits(frequent), WordCodes(_common_words(frequent))
     limit = max(1, int(group_suffixes * PREFIX_SHARE))
     # At most one prefix in ``limit`` words of text is large, at each length.
     large = [np.sort(frequent.where(F.col("n") > limit).select("id").toArrow()["id"].to_numpy().view(np.uint64))]
@@ -253,9 +300,11 @@ def count_phrases(
     total = frequent.agg(F.sum("n")).first()[0] or 0
     groups = 1 + 2 * total // group_suffixes
     nodes = (
-        texts.mapInArrow(_deal_suffixes(bits, large, groups, max_words), "group BIGINT, ids ARRAY<BIGINT>, n BIGINT")
+        texts.mapInArrow(
+            _deal_suffixes(bits, large, codes, groups, max_words), "group BIGINT, codes BINARY, rare ARRAY<BIGINT>, n BIGINT"
+        )
         .groupBy("group")
-        .applyInArrow(_subtree_counts(min_count, max_words), "ids ARRAY<BIGINT>, n BIGINT")
+        .applyInArrow(_subtree_counts(codes, min_count, max_words), "ids ARRAY<BIGINT>, n BIGINT")
     )
     for prefixes in counted:
         nodes = nodes.unionByName(prefixes.where(F.col("n") >= min_count).select("ids", "n"))

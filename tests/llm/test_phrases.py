@@ -62,9 +62,11 @@ def made_up_texts():
     return [*rows, *rows[:20], (None, "en"), ("", None), (" .\n,", "fr"), ("the " * 3000, "en"), ("y" * 50_000, "de")]
 
 
-@pytest.mark.parametrize("group_suffixes", [1_000_000, 400])
-def test_phrases_match_plain_counts(spark, group_suffixes):
-    """Small groups split the frequent prefixes again and again; counts stay the same."""
+@pytest.mark.parametrize("group_suffixes,coded_words", [(1_000_000, 1 << 20), (400, 30)])
+def test_phrases_match_plain_counts(spark, group_suffixes, coded_words, monkeypatch):
+    """Small groups split the frequent prefixes again and again, and most words have no short
+    code; counts stay the same."""
+    monkeypatch.setattr("gapscope.llm.phrases.CODED_WORDS", coded_words)
     rows = made_up_texts()
     docs = spark.createDataFrame([(i, text, lang, 1, "x") for i, (text, lang) in enumerate(rows)], SCHEMA).repartition(3)
     got = mine_phrases(docs, min_count=8, per_language=40, group_suffixes=group_suffixes)
