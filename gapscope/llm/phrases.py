@@ -49,6 +49,8 @@ FILTER_SLOT_BITS = 20
 # Of the most frequent words, at most so many travel as 3-byte codes; rarer ones as 8-byte ids.
 CODED_WORDS = 1 << 20
 NOT_CODED = 0xFFFFFF
+# Counts of prefixes that a task adds up before it passes them on.
+MOST_HELD = 200_000
 
 PIECE_ENDS = b".,;:!?\x0a\x0b\x0c\x0d"
 _ENDS_PIECE = np.zeros(256, dtype=bool)
@@ -121,35 +123,55 @@ def _id_lists(rows: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(rows[filled].view(np.int64)))
 
 
+def _binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _joined_bytes(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8)
+
+
 class WordCodes:
     """Short codes of the commonest words, so that suffixes take little room on their way."""
 
     def __init__(self, common: np.ndarray):
         self.common = np.sort(common)
 
-    def pack(self, rows: np.ndarray) -> tuple[pa.Array, pa.Array]:
-        """The codes of each suffix, and the ids of its words that have none."""
+    def pack(self, rows: np.ndarray, counts: np.ndarray, groups: np.ndarray) -> pa.RecordBatch:
+        """One record for each group with all its suffixes: their lengths, word codes and
+        counts, and the ids of the words that have no code.  ``groups`` is in order."""
         filled = rows != 0
         words = rows[filled]
         coded = _contains(self.common, words)
         codes = np.where(coded, np.searchsorted(self.common, words), NOT_CODED).astype(">u4")
-        offsets = np.concatenate([[0], np.cumsum(3 * filled.sum(axis=1))]).astype(np.int32)
-        data = codes.view(np.uint8).reshape(-1, 4)[:, 1:].tobytes()
-        packed = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-        rare = np.zeros(rows.shape, dtype=np.uint64)
-        rare[filled] = np.where(coded, np.uint64(0), words)
-        return packed, _id_lists(rare)
-
-    def unpack(self, packed: pa.Array, rare: pa.Array, max_words: int) -> np.ndarray:
-        _, offsets, data = packed.buffers()
-        bounds = np.frombuffer(offsets, dtype=np.int32)[packed.offset : packed.offset + len(packed) + 1]
-        planes = np.frombuffer(data, dtype=np.uint8)[bounds[0] : bounds[-1]].reshape(-1, 3).astype(np.int64)
-        codes = planes @ np.array([1 << 16, 1 << 8, 1])
+        lengths = filled.sum(axis=1)
+        cuts = np.append(np.flatnonzero(np.diff(groups, prepend=-1)), len(groups))
+        word_cuts = np.concatenate([[0], np.cumsum(lengths)])[cuts]
+        rare_cuts = np.concatenate([[0], np.cumsum(~coded)])[word_cuts].astype(np.int32)
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(groups[cuts[:-1]]),
+                _binaries(lengths.astype(np.uint8), cuts),
+                _binaries(codes.view(np.uint8).reshape(-1, 4)[:, 1:], 3 * word_cuts),
+                pa.ListArray.from_arrays(pa.array(rare_cuts), pa.array(words[~coded].view(np.int64))),
+                _binaries(counts.astype("<i8"), 8 * cuts),
+            ],
+            names=["group", "lengths", "codes", "rare", "counts"],
+        )
+
+    def unpack(self, packed: pa.Table, max_words: int) -> tuple[np.ndarray, np.ndarray]:
+        """All suffixes and their counts."""
+        lengths = _joined_bytes(packed["lengths"])
+        codes = _joined_bytes(packed["codes"]).reshape(-1, 3).astype(np.int64) @ np.array([1 << 16, 1 << 8, 1])
         words = np.append(self.common, np.uint64(0))[np.minimum(codes, len(self.common))]
-        words[codes == NOT_CODED] = rare.flatten().to_numpy().view(np.uint64)
-        rows = np.zeros((len(packed), max_words), dtype=np.uint64)
-        rows[np.arange(max_words) < (np.diff(bounds) // 3)[:, None]] = words
-        return rows
+        words[codes == NOT_CODED] = packed["rare"].combine_chunks().flatten().to_numpy().view(np.uint64)
+        rows = np.zeros((len(lengths), max_words), dtype=np.uint64)
+        rows[np.arange(max_words) < lengths[:, None]] = words
+        return rows, _joined_bytes(packed["counts"]).view("<i8")
+
+
+PACKED = "group BIGINT, lengths BINARY, codes BINARY, rare ARRAY<BIGINT>, counts BINARY"
 
 
 def _common_words(frequent: DataFrame) -> np.ndarray:
@@ -207,20 +229,37 @@ def _count_extensions(frequent: np.ndarray, large: list[np.ndarray]) -> Callable
     size = len(large)
 
     def count(batches: Batches) -> Batches:
+        found: tuple[np.ndarray, ...] | None = None
         for batch in batches:
             for part in byte_slices(batch, 1, STEP_BYTES):
                 rows = WordRuns(part).suffixes(frequent, size + 1)
                 is_large = _contains(large[-1], _prefixes(rows, size))
                 rows = rows[:-1][is_large[:-1] & is_large[1:] & (rows[:-1, size] != 0)]
-                prefixes = _prefixes(rows, size + 1)
-                prefixes, first, counts = np.unique(prefixes, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(prefixes.view(np.int64)), _id_lists(rows[first]), pa.array(counts)], names=["prefix", "ids", "n"]
-                )
+                found = _add_counts(found, (_prefixes(rows, size + 1), rows, np.ones(len(rows), dtype=np.int64)))
+                if len(found[0]) > MOST_HELD:
+                    yield _prefix_counts(*found)
+                    found = None
+        if found:
+            yield _prefix_counts(*found)
 
     return count
 
 
+def _add_counts(known: tuple[np.ndarray, ...] | None, more: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+    """Totals by prefix of (prefixes, suffixes, counts)."""
+    prefixes, rows, counts = more if known is None else map(np.concatenate, zip(known, more, strict=True))
+    prefixes, first, place = np.unique(prefixes, return_index=True, return_inverse=True)
+    totals = np.zeros(len(prefixes), dtype=np.int64)
+    np.add.at(totals, place, counts)
+    return prefixes, rows[first], totals
+
+
+def _prefix_counts(prefixes: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(prefixes.view(np.int64)), _id_lists(rows), pa.array(counts)], names=["prefix", "ids", "n"]
+    )
+
+
 def _deal_suffixes(
     frequent: np.ndarray, large: list[np.ndarray], codes: WordCodes, groups: int, max_words: int
 ) -> Callable[[Batches], Batches]:
@@ -242,23 +281,19 @@ def _deal_suffixes(
                 left = np.flatnonzero(route)
                 _, first, counts = np.unique(prefixes[left], return_index=True, return_counts=True)
                 chosen = left[first]
-                # Alike suffixes side by side compress better on their way.
-                order = np.lexsort((rows[chosen, 1], rows[chosen, 0]))
-                chosen, counts = chosen[order], counts[order]
                 group = (route[chosen] % np.uint64(groups)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(group), *codes.pack(rows[chosen]), pa.array(counts)], names=["group", "codes", "rare", "n"]
-                )
+                # Alike suffixes side by side compress better on their way.
+                order = np.lexsort((rows[chosen, 1], rows[chosen, 0], group))
+                yield codes.pack(rows[chosen[order]], counts[order], group[order])
 
     return deal
 
 
 def _subtree_counts(codes: WordCodes, min_count: int, max_words: int) -> Callable[[pa.Table], pa.Table]:
     def count(suffixes: pa.Table) -> pa.Table:
-        suffixes = suffixes.combine_chunks()
-        rows = codes.unpack(suffixes["codes"].chunk(0), suffixes["rare"].chunk(0), max_words)
+        rows, leaves = codes.unpack(suffixes, max_words)
         order = np.lexsort(rows.T[::-1])
-        rows, leaves = rows[order], suffixes["n"].to_numpy()[order]
+        rows, leaves = rows[order], leaves[order]
         ids, totals = [], []
         new_node = np.ones(len(rows), dtype=bool)
         new_node[1:] = rows[1:, 0] != rows[:-1, 0]
@@ -300,9 +335,7 @@ def count_phrases(
     total = frequent.agg(F.sum("n")).first()[0] or 0
     groups = 1 + 2 * total // group_suffixes
     nodes = (
-        texts.mapInArrow(
-            _deal_suffixes(bits, large, codes, groups, max_words), "group BIGINT, codes BINARY, rare ARRAY<BIGINT>, n BIGINT"
-        )
+        texts.mapInArrow(_deal_suffixes(bits, large, codes, groups, max_words), PACKED)
         .groupBy("group")
         .applyInArrow(_subtree_counts(codes, min_count, max_words), "ids ARRAY<BIGINT>, n BIGINT")
     )
