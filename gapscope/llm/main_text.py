@@ -46,7 +46,9 @@ _INLINE = frozenset(
 _WHOLE = frozenset("html body main article".split())
 _VOID = frozenset("area base col embed hr img input link meta param source track".split())
 _CLOSED_BY_NEXT = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
-_SERVICE_TAGS = frozenset("nav footer aside form button menu dialog head".split())
+_SERVICE_TAGS = frozenset("nav footer aside button menu dialog head".split())
+# Headings and paragraphs are named after what they say: <h2 id="related-work">.
+_NAMED_BY_CONTENT = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 # Words in class, id and role names that tell what an element is for.
 _SERVICE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored banner promo popup modal overlay cookie cookies consent "
@@ -108,7 +110,9 @@ def page_blocks(source: str) -> list[tuple[str, bool, str]]:
         parent = opened[-1]
         outer_header = tag == "header" and not any(element.tag in ("article", "main") for element in opened)
         suspects = parent.suspects
-        if tag not in _WHOLE and not _SERVICE_NAMES.isdisjoint(names):
+        telling = tag not in _WHOLE and tag not in _NAMED_BY_CONTENT and not _SERVICE_NAMES.isdisjoint(names)
+        # Some sites wrap the whole page in a form.
+        if telling or tag == "form":
             named += 1
             suspects = (*suspects, named)
         opened.append(

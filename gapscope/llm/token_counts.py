@@ -66,11 +66,19 @@ class TokenTotals:
         differences.coalesce(1).write.mode("overwrite").parquet(folder)
         return True
 
+    def _committed(self) -> list[str]:
+        """Folders of the batches that were written to their end."""
+        context = self.spark.sparkContext
+        markers = context._jvm.org.apache.hadoop.fs.Path(f"{self.root}/batch=*/_SUCCESS")
+        found = markers.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(markers)
+        return [str(marker.getPath().getParent()) for marker in found or ()]
+
     def totals(self) -> DataFrame:
         """(source, lang, tokenizer, documents, tokens); groups that have become empty
         are left out."""
-        if not path_exists(self.spark, self.root):
+        batches = self._committed()
+        if not batches:
             return self.spark.createDataFrame([], DIFFERENCES)
-        committed = self.spark.read.schema(DIFFERENCES + ", batch BIGINT").parquet(self.root)
+        committed = self.spark.read.schema(DIFFERENCES).parquet(*batches)
         sums = committed.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
         return sums.where("documents <> 0 OR tokens <> 0")

@@ -54,3 +54,12 @@ def test_every_article_of_the_table(spark, medium_dir):
         blocks = re.split(r"</?(?:h1|p)>", article[1].replace("<br>", " ") if article else "")
         texts = (" ".join(html.unescape(re.sub(r"</?b>", "", b)).split()) for b in blocks)
         assert r.text == "\n".join(t for t in texts if t) and r.n_chars == len(r.text)
+
+
+def test_names_of_headings_and_page_wide_forms_remove_nothing():
+    """Made-up page that lies in one form, as some sites have it, with a small form inside."""
+    text = "Long enough to be most of the page. " * 5
+    source = f"""<body><form id="aspnetForm"><div><h1>Title</h1><h2 id="related-work">Related work</h2>
+    <p class="notice-period">{text}</p></div></form><form class="search"><div>Search here</div></form></body>"""
+    kept = [block for _, service, block in page_blocks(source) if not service]
+    assert kept == ["Title", "Related work", text.strip()]
