@@ -1,12 +1,20 @@
 """Main text of web pages by site style trees.
 
 All pages of a host are laid over one another: an element is known by the tags and
-classes that lead to it, and all elements with the same way form one node of the host's
-style tree.  Nodes whose texts recur from page to page carry little information
-(measured by the entropy of each text over the pages) and are removed with everything
-below them.  Markup that names its purpose, such as navigation, forms or comments,
-is removed on every page.  The node scores are relative to the host's most informative
-node, so a host whose pages are all alike keeps its articles.
+names that lead to it, and all elements with the same way form one node of the host's
+style tree.  A node has two kinds of importance, both entropies over the pages that have
+it: how much the layout of its children varies, and how much its texts do.  On each page
+the importance of the texts is added up from the innermost elements outwards, and a
+branch that says little for its length is removed whole, unless it holds most of what
+the page has to say.
+
+A node seen on few pages counts as important until more pages show otherwise, copies of
+a page count once, and all importance is relative to the host's best node, so hosts with
+few pages or with pages that are all alike keep their articles.  Markup that names its
+purpose, such as navigation, forms or comments, is removed on every page.
+
+Pages are parsed twice.  The first time only hashes leave a task; the second time the
+text is written, so whole texts are never stored in between.
 """
 
 from __future__ import annotations
@@ -14,21 +22,23 @@ from __future__ import annotations
 import html
 import re
 import zlib
-from collections import Counter
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapscope.llm.tables import read_table
 from gapscope.sources.store import materialize
 
-# A node needs this many pages before repetition counts against it, and is removed below
-# this share of the host's highest importance.
-LEAST_PAGES = 20
+# A branch is removed below this share of the host's highest importance.
 LEAST_IMPORTANCE = 0.25
+# Every node starts as if this many pages with texts and layouts of their own had it.
+PRIOR_PAGES = 2
+# Share of an element's importance that comes from the layout of its children.
+LAYOUT_SHARE = 0.2
+# Pages handed on at once.
+_STEP = 200
 
 # Elements whose content is never text for readers; it may look like markup.
 _RAW = "script|style|noscript|template|iframe|textarea|title|svg|select|object"
@@ -57,29 +67,45 @@ _SERVICE_NAMES = frozenset(
 )
 
 
-class _Element(NamedTuple):
-    tag: str
-    way: str
-    # Whether its tag, or one around it, is never part of the main text.
-    service: bool
-    # Numbers of the elements, from the outermost to itself, whose names say so.
-    suspects: tuple[int, ...]
-    # Whether it is or lies in an article, a main element or a main heading.
-    main: bool
+def _chain(number: int, value: int) -> int:
+    """The next 63-bit number of a chain of hashes."""
+    return ((number ^ value) * 0x9E3779B97F4A7C15 + (number >> 29)) & 0x7FFFFFFFFFFFFFFF
+
+
+def _text_hash(text: str) -> int:
+    data = text.encode("utf-8", "surrogatepass")
+    return _chain(zlib.crc32(data) << 31 ^ zlib.adler32(data), len(data))
 
 
-def page_blocks(source: str) -> list[tuple[str, bool, str]]:
-    """(way, service, text) of each block of text in page order: the elements that lead
-    to it, whether one of them names itself as no part of the main text, and its text
-    with character references decoded and white space turned into single spaces.
+class _Element:
+    __slots__ = ("tag", "node", "parent", "service", "suspect", "main", "in_article", "layout")
 
-    The name of an element that holds the page's main text counts for nothing: it tells
-    about the page's layout, as in ``<div class="has-sidebar">``.
+    def __init__(self, tag: str, node: int, parent: int, service: bool, suspect: bool, main: bool, in_article: bool) -> None:
+        self.tag = tag
+        # Number of its node in the host's style tree.
+        self.node = node
+        # Place of the element around it; the outermost is its own.
+        self.parent = parent
+        # Whether it is known to be no part of the main text.
+        self.service = service
+        # Whether its name says so.
+        self.suspect = suspect
+        # Whether it is or lies in an article, a main element or a main heading.
+        self.main = main
+        self.in_article = in_article
+        self.layout = 0
+
+
+def page_elements(source: str, site: int = 0) -> tuple[list[_Element], list[tuple[int, str]]]:
+    """A page's elements, outer before inner, and its blocks of text in page order, each
+    with the place of the element that holds it.  Text has its character references
+    decoded and its white space turned into single spaces.
     """
-    blocks: list[tuple[_Element, str]] = []
-    opened = [_Element("", "", False, (), False)]
+    elements = [_Element("", site & 0x7FFFFFFFFFFFFFFF, 0, False, False, False, False)]
+    blocks: list[tuple[int, str]] = []
+    opened = [0]
+    open_tags: dict[str, int] = {"": 1}
     pieces: list[str] = []
-    named = 0
 
     def finish() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
@@ -87,6 +113,11 @@ def page_blocks(source: str) -> list[tuple[str, bool, str]]:
         if text:
             blocks.append((opened[-1], text))
 
+    def close() -> str:
+        tag = elements[opened.pop()].tag
+        open_tags[tag] -= 1
+        return tag
+
     at = 0
     for found in _TOKEN.finditer(source):
         pieces.append(source[at : found.start()])
@@ -98,97 +129,176 @@ def page_blocks(source: str) -> list[tuple[str, bool, str]]:
             continue
         finish()
         if found["end"]:
-            if any(tag == element.tag for element in opened):
-                while opened.pop().tag != tag:
+            if open_tags.get(tag):
+                while close() != tag:
                     pass
             continue
         if tag in _VOID:
             continue
-        if opened[-1].tag in _CLOSED_BY_NEXT.get(tag, ()) or opened[-1].tag == "p":
-            opened.pop()
+        last = elements[opened[-1]].tag
+        if last in _CLOSED_BY_NEXT.get(tag, ()) or last == "p":
+            close()
         names = sorted({w for m in _NAMES.findall(found["attributes"]) for w in re.split(r"[^a-z]+", "".join(m).lower()) if w})
-        parent = opened[-1]
-        outer_header = tag == "header" and not any(element.tag in ("article", "main") for element in opened)
-        suspects = parent.suspects
+        parent = elements[opened[-1]]
         telling = tag not in _WHOLE and tag not in _NAMED_BY_CONTENT and not _SERVICE_NAMES.isdisjoint(names)
-        # Some sites wrap the whole page in a form.
-        if telling or tag == "form":
-            named += 1
-            suspects = (*suspects, named)
-        opened.append(
-            _Element(
-                tag,
-                f"{parent.way}/{'.'.join([tag, *names])}",
-                parent.service or tag in _SERVICE_TAGS or outer_header,
-                suspects,
-                parent.main or tag in ("article", "main", "h1"),
-            )
+        node = _chain(parent.node, _text_hash(".".join([tag, *names])))
+        parent.layout = _chain(parent.layout, node)
+        element = _Element(
+            tag,
+            node,
+            opened[-1],
+            parent.service or tag in _SERVICE_TAGS or (tag == "header" and not parent.in_article),
+            # Some sites wrap the whole page in a form.
+            telling or tag == "form",
+            parent.main or tag in ("article", "main", "h1"),
+            parent.in_article or tag in ("article", "main"),
         )
+        opened.append(len(elements))
+        open_tags[tag] = open_tags.get(tag, 0) + 1
+        elements.append(element)
     pieces.append(source[at:])
     finish()
-    cleared = _holding_main_text(blocks)
-    return [(e.way, e.service or not cleared.issuperset(e.suspects), text) for e, text in blocks]
+    _judge_names(elements, blocks)
+    return elements, blocks
+
+
+def _judge_names(elements: list[_Element], blocks: list[tuple[int, str]]) -> None:
+    """Mark elements whose names say that they are no part of the main text.
+
+    The name of an element that holds most of the page's text counts for nothing, as in
+    ``<div class="has-sidebar">``, unless an article or main heading stands outside it,
+    as beside a long list of comments.
+    """
+    held, held_main = [0] * len(elements), [0] * len(elements)
+    for place, text in blocks:
+        if not elements[place].service:
+            held[place] += len(text)
+            held_main[place] += elements[place].main
+    for place in range(len(elements) - 1, 0, -1):
+        held[elements[place].parent] += held[place]
+        held_main[elements[place].parent] += held_main[place]
+    for place, element in enumerate(elements):
+        holds_page = 2 * held[place] > held[0] and held_main[place] == held_main[0]
+        element.service |= elements[element.parent].service or (element.suspect and not holds_page)
+
+
+def page_blocks(source: str) -> list[tuple[int, bool, str]]:
+    """(node, service, text) of each block of text in page order; ``service`` tells
+    whether markup alone shows that it is no part of the main text."""
+    elements, blocks = page_elements(source)
+    return [(elements[place].node, elements[place].service, text) for place, text in blocks]
+
+
+def main_text(source: str, site: int = 0, importance: dict[int, tuple[float, float]] | None = None) -> str:
+    """The blocks of a page's main text, joined by line breaks.
+
+    ``importance`` has that of the layouts and of the texts of the host's nodes; nodes
+    that it lacks are important.
+    """
+    elements, blocks = page_elements(source, site)
+    blocks = [block for block in blocks if not elements[block[0]].service]
+    if importance:
+        gone = _unimportant(elements, blocks, importance)
+        blocks = [block for block in blocks if not gone[block[0]]]
+    return "\n".join(text for _, text in blocks)
 
 
-def _holding_main_text(blocks: list[tuple[_Element, str]]) -> set[int]:
-    """The suspects that hold most of the page's text, unless an article or main heading
-    stands outside them, as beside a long list of comments."""
-    held: Counter[int] = Counter()
-    held_main: Counter[int] = Counter()
-    total = total_main = 0
-    for element, text in blocks:
-        if not element.service:
-            total += len(text)
-            total_main += element.main
-            for suspect in element.suspects:
-                held[suspect] += len(text)
-                held_main[suspect] += element.main
-    return {suspect for suspect, size in held.items() if 2 * size > total and held_main[suspect] == total_main}
+def _unimportant(
+    elements: list[_Element], blocks: list[tuple[int, str]], importance: dict[int, tuple[float, float]]
+) -> list[bool]:
+    """Which elements lie in a branch that is removed."""
+    size, worth = [0] * len(elements), [0.0] * len(elements)
+    for place, text in blocks:
+        size[place] += len(text)
+        worth[place] += len(text) * importance.get(elements[place].node, (1.0, 1.0))[1]
+    for place in range(len(elements) - 1, 0, -1):
+        size[elements[place].parent] += size[place]
+        worth[elements[place].parent] += worth[place]
+    gone = [False] * len(elements)
+    for place, element in enumerate(elements):
+        if gone[element.parent]:
+            gone[place] = True
+        elif size[place] and element.tag and element.tag not in _WHOLE:
+            score = worth[place] / size[place]
+            if element.layout:
+                score += LAYOUT_SHARE * (importance.get(element.node, (1.0, 1.0))[0] - score)
+            gone[place] = score < LEAST_IMPORTANCE and 2 * worth[place] <= worth[0]
+    return gone
 
 
-_BLOCKS = "array<struct<node:bigint,service:boolean,text:string>>"
+_SEEN = "row BIGINT, site BIGINT, copy BIGINT, nodes ARRAY<BIGINT>, layouts ARRAY<BIGINT>, text_nodes ARRAY<BIGINT>, texts ARRAY<BIGINT>"
 
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kind = pa.list_(pa.struct([("node", pa.int64()), ("service", pa.bool_()), ("text", pa.string())]))
+def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of the layouts and texts of each page's nodes."""
+    numbers = pa.list_(pa.int64())
     for batch in batches:
-        for at in range(0, batch.num_rows, 200):
-            part = batch.slice(at, 200)
-            blocks = [
-                [
-                    {"node": zlib.crc32(way.encode()) << 31 ^ zlib.crc32(way[::-1].encode()), "service": service, "text": text}
-                    for way, service, text in page_blocks(source or "")
-                ]
-                for source in part.column(2).to_pylist()
-            ]
-            yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(blocks, kind)], names=["row", "host", "blocks"])
+        for at in range(0, batch.num_rows, _STEP):
+            part = batch.slice(at, _STEP)
+            columns: tuple[list, ...] = ([], [], [], [], [])
+            for site, source in zip(part.column(1).to_pylist(), part.column(2)):
+                elements, blocks = page_elements(source.as_py() or "", site)
+                layouts: dict[int, int] = {}
+                texts = {(elements[place].node, _text_hash(text)): None for place, text in blocks if not elements[place].service}
+                for element in elements:
+                    if not element.service:
+                        layouts[element.node] = _chain(layouts.get(element.node, 0), element.layout)
+                copy = 0
+                for _, text_hash in texts:
+                    copy = _chain(copy, text_hash)
+                for column, value in zip(columns, (copy, [*layouts], [*layouts.values()], [n for n, _ in texts], [t for _, t in texts])):
+                    column.append(value)
+            arrays = [pa.array(columns[0], pa.int64()), *(pa.array(c, numbers) for c in columns[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns[:2], *arrays], names=["row", "site", "copy", "nodes", "layouts", "text_nodes", "texts"]
+            )
 
 
-def uninformative_nodes(blocks: DataFrame) -> DataFrame:
-    """(host, node) of the style-tree nodes whose texts mostly recur over the pages.
+def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, _STEP):
+            part = batch.slice(at, _STEP)
+            texts = []
+            for site, source, scores in zip(part.column(2).to_pylist(), part.column(3), part.column(4)):
+                importance = {s["node"]: (s["layout"], s["text"]) for s in scores.as_py() or ()}
+                texts.append(main_text(source.as_py() or "", site, importance))
+            yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
+
 
-    ``blocks`` has host, row (one per page), node and a hash ``content``.  A text on k of
-    a node's n pages has entropy log(k) / log(n); a node's importance is one less the
-    mean over its texts.
+def node_importance(seen: DataFrame) -> DataFrame:
+    """(site, node, layout, text): importance of each style-tree node's layouts and texts.
+
+    With a node on n pages, the entropy of a value shared by k of them is 1 - log(k) / log(n),
+    averaged over all values; so it is 1 if all pages differ and 0 if all agree.
     """
-    texts = blocks.groupBy("host", "node", "content").agg(F.approx_count_distinct("row", 0.02).alias("k"), F.count(F.lit(1)).alias("uses"))
-    nodes = texts.groupBy("host", "node").agg(
-        (F.sum(F.col("uses") * F.log("k")) / F.sum("uses")).alias("spread"), F.sum("uses").alias("uses")
-    )
-    pages = blocks.groupBy("host", "node").agg(F.approx_count_distinct("row", 0.02).alias("pages"))
-    scored = nodes.join(pages, ["host", "node"]).select(
-        "host",
-        "node",
-        "pages",
-        F.greatest(F.lit(0.0), 1 - F.col("spread") / F.log(F.greatest("pages", F.lit(2)))).alias("importance"),
+
+    def values(nodes: str, of_nodes: str, is_text: bool) -> Column:
+        return F.zip_with(nodes, of_nodes, lambda n, v: F.struct(n.alias("node"), F.lit(is_text).alias("is_text"), v.alias("value")))
+
+    shared = (
+        seen.dropDuplicates(["site", "copy"])
+        .select("site", F.explode(F.concat(values("nodes", "layouts", False), values("text_nodes", "texts", True))).alias("at"))
+        .groupBy("site", "at.node", "at.is_text", "at.value")
+        .agg(F.count(F.lit(1)).alias("k"))
     )
-    best = scored.groupBy("host").agg(F.max("importance").alias("best"))
-    return (
-        scored.join(best, "host")
-        .where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE * F.col("best")))
-        .select("host", "node")
+    summed = shared.groupBy("site", "node").agg(
+        *(
+            F.sum(F.when(F.col("is_text") == is_text, value)).alias(name)
+            for name, is_text, value in [
+                ("pages", False, F.col("k")),
+                ("layout_logs", False, F.col("k") * F.log("k")),
+                ("uses", True, F.col("k")),
+                ("text_logs", True, F.col("k") * F.log("k")),
+            ]
+        )
     )
 
+    def importance(logs: str, uses: str) -> Column:
+        agreed = F.coalesce(F.col(logs) / F.col(uses) / F.log(F.greatest("pages", F.lit(2))), F.lit(0.0))
+        return 1 - F.least(agreed, F.lit(1.0)) * F.col("pages") / (F.col("pages") + PRIOR_PAGES)
+
+    return summed.select("site", "node", importance("layout_logs", "pages").alias("layout"), importance("text_logs", "uses").alias("text"))
+
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) for every row of ``pages`` (page_id, url, html).
@@ -198,26 +308,29 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     # Rows are told apart by a number of their own, as page_id may be null or repeat.
-    numbered = pages.select("page_id", "url", "html", host.alias("host")).withColumn(
+    numbered = pages.select("page_id", "url", "html", F.xxhash64(host).alias("site")).withColumn(
         "row", F.xxhash64("page_id", "url", F.xxhash64("html"))
     )
-    parsed = materialize(
-        numbered.select("row", "host", "html").dropDuplicates(["row"]).mapInArrow(_parse, f"row BIGINT, host STRING, blocks {_BLOCKS}"),
-        "page-blocks",
-    )
-    parts = parsed.select("row", "host", F.explode(F.filter("blocks", lambda b: ~b["service"])).alias("block")).select(
-        "row", "host", "block.node", F.xxhash64("block.text").alias("content")
+    seen = materialize(numbered.select("row", "site", "html").mapInArrow(_observe, _SEEN), "page-nodes")
+    scored = materialize(node_importance(seen), "node-importance")
+    # Only hosts with a node that says little have anything to remove.
+    sites = scored.groupBy("site").agg(F.max("text").alias("best"), F.min("text").alias("least"))
+    telling = scored.join(sites.where(F.col("least") < LEAST_IMPORTANCE * F.col("best")), "site").select(
+        "node", (F.col("layout") / F.col("best")).cast("float").alias("layout"), (F.col("text") / F.col("best")).cast("float").alias("text")
     )
-    removed = uninformative_nodes(parts)
-    gone = (
-        parts.select("row", "host", "node").distinct().join(removed, ["host", "node"]).groupBy("row").agg(F.collect_list("node").alias("gone"))
+    wanted = materialize(
+        seen.select("row", F.explode("nodes").alias("node"))
+        .join(telling, "node")
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("node", "layout", "text")).alias("scores"), F.min("text").alias("least"))
+        .where(F.col("least") < LEAST_IMPORTANCE)
+        .select("row", "scores"),
+        "page-importance",
     )
-    kept = F.filter("blocks", lambda b: ~b["service"] & ~F.coalesce(F.array_contains("gone", b["node"]), F.lit(False)))
-    texts = parsed.join(gone, "row", "left").select("row", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))
     return (
-        numbered.select("page_id", "url", "row")
-        .join(texts, "row", "left")
-        .select("page_id", "url", F.coalesce("text", F.lit("")).alias("text"))
+        numbered.join(wanted, "row", "left")
+        .select("page_id", "url", "site", "html", "scores")
+        .mapInArrow(_extract, "page_id BIGINT, url STRING, text STRING")
         .withColumn("n_chars", F.length("text").cast("bigint"))
     )
 

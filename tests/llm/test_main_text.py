@@ -3,7 +3,7 @@ from __future__ import annotations
 import html
 import re
 
-from gapscope.llm.main_text import extract_main_text, page_blocks, page_texts
+from gapscope.llm.main_text import extract_main_text, main_text, page_blocks, page_texts
 
 
 def test_blocks_of_odd_markup():
@@ -19,15 +19,15 @@ def test_blocks_of_odd_markup():
 
 
 def test_names_of_elements_around_the_main_text():
-    def main_text(page):
+    def kept_text(page):
         return [text for _, service, text in page_blocks(page) if not service]
 
     story = "<h1>Title</h1><p>A story of some length</p>"
     comments = f"<div class=comments><p>{'Nice! ' * 50}</p></div>"
-    assert main_text(f'<body class="single no-sidebar">{story}{comments}') == ["Title", "A story of some length"]
-    assert main_text(f'<article class="post has-comments">{story}</article>{comments}') == ["Title", "A story of some length"]
+    assert kept_text(f'<body class="single no-sidebar">{story}{comments}') == ["Title", "A story of some length"]
+    assert kept_text(f'<article class="post has-comments">{story}</article>{comments}') == ["Title", "A story of some length"]
     page = f'<div class="layout sidebar-left">{story}<div class=sidebar>Links</div></div><div class=share>Share</div>'
-    assert main_text(page) == ["Title", "A story of some length"]
+    assert kept_text(page) == ["Title", "A story of some length"]
 
 
 def test_repeated_node_is_removed_and_articles_stay(spark):
@@ -63,3 +63,25 @@ def test_names_of_headings_and_page_wide_forms_remove_nothing():
     <p class="notice-period">{text}</p></div></form><form class="search"><div>Search here</div></form></body>"""
     kept = [block for _, service, block in page_blocks(source) if not service]
     assert kept == ["Title", "Related work", text.strip()]
+
+
+def test_branches_fall_by_their_importance(spark):
+    """Made-up pages: a box without telling names repeats its offers and changes its counter."""
+    offers = "".join(f"<li>Offer number {n} for every reader of this site</li>" for n in range(5))
+    pages = [
+        (i, f"http://shop.example/{i}", f"<div class=all><div class=q><p>{i} seen</p><ul>{offers}</ul></div><div><h2>Story {i}</h2>"
+         f"{''.join(f'<p>Part {p} of story {i}</p>' for p in range(i % 4 + 1))}</div></div>")
+        for i in range(30)
+    ]
+    pages += [(i, f"http://small.example/{i}", "<div><p>Shared line</p></div><div><h2>Note</h2></div>") for i in range(100, 103)]
+    table = spark.createDataFrame(pages, "page_id BIGINT, url STRING, html STRING")
+    got = {r.page_id: r.text for r in extract_main_text(table).collect()}
+    for i in range(30):
+        assert got[i].split("\n") == [f"Story {i}", *(f"Part {p} of story {i}" for p in range(i % 4 + 1))]
+    assert {got[i] for i in range(100, 103)} == {"Shared line\nNote"}
+    # Markup alone would have kept the box.
+    assert "Offer number 0" in main_text(pages[0][2])
+
+
+def test_deep_markup_takes_time_in_proportion():
+    assert main_text("<div class=ad>" * 30_000 + "x" + "</span></b></div>" * 30_000) == "x"
