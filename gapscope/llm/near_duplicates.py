@@ -9,8 +9,10 @@ confirmed on their full shingle sets.
 
 Groups of near copies may hold a large share of all documents, so a bucket is never
 expanded into all its pairs.  Its members are first compared with its smallest
-member only.  Members that this leaves in different groups are then compared by
-sketch inside blocks of bounded size, and only likely pairs leave a block.
+member only.  Members that this leaves in different groups are then compared inside
+blocks of bounded size, first by sketch and then, where a likely partner is in the
+block, on their full sets.  Only links that join two groups leave a block, so what is
+passed on grows with the members and not with their pairs.
 """
 
 from __future__ import annotations
@@ -36,8 +38,10 @@ SKETCH_BITS = 512
 MISS_CHANCE = 1e-6
 # Standard deviations that correspond to it.
 MISS_DEVIATIONS = 4.9
-# Members of one bucket compared with each other in one step.
+# Most members of one bucket, and about the most shingles of theirs, in one block; two
+# blocks are compared with each other in one step.
 BLOCK = 2048
+BLOCK_SHINGLES = 4_000_000
 
 _RNG = np.random.Generator(np.random.PCG64(77))
 _FACTORS = _RNG.integers(0, 2**31, SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -152,29 +156,74 @@ def _confirmer(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     return confirm
 
 
-def _block_pairs(most_bits: int) -> Callable[[tuple, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def pairs(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        ids, labels, blocks = (table.column(n).to_numpy() for n in ("id", "label", "block"))
-        sketch, bands = (
-            table.column(n).combine_chunks().flatten().to_numpy().reshape(len(ids), -1) for n in ("sketch", "bands")
-        )
-        one, two = key[1].as_py(), key[2].as_py()
-        earlier = bands[:, : int(np.flatnonzero(bands[0] == key[0].as_py())[0])]
-        right = np.flatnonzero(blocks == two)
-        for i in np.flatnonzero(blocks == one):
-            differ = np.bitwise_count(sketch[right] ^ sketch[i]).sum(axis=1, dtype=np.int64)
-            near = right[(differ <= most_bits) & (labels[right] != labels[i])]
-            if one == two:
-                near = near[near > i]
-            # A pair that shares several buckets is proposed by the first of them alone.
-            near = near[~(earlier[near] == earlier[i]).any(axis=1)]
-            if len(near):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(near), ids[i])), pa.array(ids[near])], names=["a", "b"]
-                )
+CELL = "bucket BIGINT, one INT, two INT, id BIGINT, label BIGINT, sketch ARRAY<BIGINT>, bands ARRAY<BIGINT>, block INT"
+
+
+def _likely_partners(key: tuple, cell: pa.Table, labels: np.ndarray, most_bits: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row of a cell with the rows that it may be linked to and is not yet connected with.
 
-    return pairs
+    Rows with equal ``labels`` are connected; the caller may join labels between steps.
+    """
+    blocks = cell.column("block").to_numpy()
+    sketch, bands = (
+        cell.column(n).combine_chunks().flatten().to_numpy().reshape(len(blocks), -1) for n in ("sketch", "bands")
+    )
+    one, two = key[1].as_py(), key[2].as_py()
+    earlier = bands[:, : int(np.flatnonzero(bands[0] == key[0].as_py())[0])]
+    right = np.flatnonzero(blocks == two)
+    for i in np.flatnonzero(blocks == one):
+        near = right[labels[right] != labels[i]]
+        if one == two:
+            near = near[near > i]
+        # Bits are counted unsigned: of a negative number NumPy counts those of its absolute value.
+        differing = np.bitwise_count((sketch[near] ^ sketch[i]).view(np.uint64)).sum(axis=1, dtype=np.int64)
+        near = near[differing <= most_bits]
+        # A pair that shares several buckets is compared in the first of them alone.
+        near = near[~(earlier[near] == earlier[i]).any(axis=1)]
+        if len(near):
+            yield int(i), near
+
+
+def _with_partners(most_bits: int) -> Callable[[tuple, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The rows of a cell that have a likely partner in it."""
+
+    def select(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell = pa.Table.from_batches(list(batches))
+        needed = np.zeros(cell.num_rows, dtype=bool)
+        for i, near in _likely_partners(key, cell, cell.column("label").to_numpy(), most_bits):
+            needed[i] = needed[near] = True
+        yield from cell.filter(pa.array(needed)).to_batches()
+
+    return select
+
+
+def _joining_links(most_bits: int, percent: int) -> Callable[[tuple, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Links of a cell that join two groups: fewer than the cell has rows."""
+
+    def link(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell = pa.Table.from_batches(list(batches))
+        ids, labels = cell.column("id").to_numpy(), cell.column("label").to_numpy().copy()
+        sets = [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in cell.column("shingles")]
+        sizes = np.array([len(s) for s in sets])
+        links: list[tuple[int, int]] = []
+        for i, near in _likely_partners(key, cell, labels, most_bits):
+            # All sets are sorted and distinct: look every partner's shingles up in this one.
+            near = near[100 * np.minimum(sizes[near], sizes[i]) >= percent * np.maximum(sizes[near], sizes[i])]
+            if not len(near):
+                continue
+            others = np.concatenate([sets[j] for j in near])
+            found = sets[i][np.minimum(np.searchsorted(sets[i], others), sizes[i] - 1)] == others
+            starts = np.concatenate([[0], np.cumsum(sizes[near])[:-1]])
+            shared = np.add.reduceat(found, starts, dtype=np.int64)
+            for j in near[100 * shared >= percent * (sizes[near] + sizes[i] - shared)]:
+                if labels[j] != labels[i]:
+                    labels[labels == labels[j]] = labels[i]
+                    links.append((ids[i], ids[j]))
+        if links:
+            a, b = np.array(links, dtype=np.int64).T
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+
+    return link
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similar_percent: int = 80) -> DataFrame:
@@ -198,9 +247,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similar_perce
         F.min("doc_id").alias("id"), F.min_by(F.struct("bands", "sketch"), "doc_id").alias("signature")
     )
     classes = materialize(classes.select("sum_id", "xor_id", "n_shingles", "id", "signature.*"), "classes")
-    members = classes.select("id", F.explode("bands").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("size"))
-    shared = materialize(members.join(buckets.where("size > 1"), "bucket"), "buckets")
+    members = classes.select("id", "n_shingles", F.explode("bands").alias("bucket"))
+    buckets = members.groupBy("bucket").agg(
+        F.min("id").alias("first"), F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("shingles")
+    )
+    blocks = F.ceil(F.greatest(F.col("size") / BLOCK, F.col("shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
+    shared = materialize(
+        members.drop("n_shingles").join(buckets.where("size > 1").select("bucket", "first", blocks), "bucket"), "buckets"
+    )
 
     candidates = shared.select("id").distinct()
     sets = materialize(
@@ -236,26 +290,30 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similar_perce
     labels = labels.join(labels.toDF("label", "further"), "label", "left").select(
         "id", F.coalesce("further", "label").alias("label")
     )
-    grouped = shared.join(labels, "id", "left").select("bucket", "size", "id", F.coalesce("label", "id").alias("label"))
+    # Every member has been compared with its bucket's first.
+    grouped = (
+        shared.where("id <> first")
+        .join(labels, "id", "left")
+        .select("bucket", "blocks", "id", F.coalesce("label", "id").alias("label"))
+    )
     mixed = grouped.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     cells = (
         grouped.join(mixed.select("bucket"), "bucket", "left_semi")
         .join(signatures, "id")
-        .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             "bucket", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
             "id", "label", "sketch", "bands", "block",
         )
     )
+    likely_cells = cells.groupBy("bucket", "one", "two").applyInArrow(_with_partners(most_bits), CELL)
     rest = (
-        cells.groupBy("bucket", "one", "two")
-        .applyInArrow(_block_pairs(most_bits), "a BIGINT, b BIGINT")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .join(stars, ["a", "b"], "left_anti")
+        likely_cells.join(sets, "id")
+        .groupBy("bucket", "one", "two")
+        .applyInArrow(_joining_links(most_bits, similar_percent), "a BIGINT, b BIGINT")
     )
-    components = component_labels(links.unionByName(confirmed(rest)))
+    components = component_labels(links.unionByName(rest))
 
     named = classes.join(components.toDF("id", "component"), "id", "left").select(
         "sum_id", "xor_id", "n_shingles", F.coalesce("component", "id").alias("component_id")

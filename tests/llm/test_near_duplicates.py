@@ -4,8 +4,11 @@ import itertools
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from gapscope.llm import near_duplicates
 from gapscope.llm.near_duplicates import near_duplicate_groups
 
 
@@ -63,3 +66,33 @@ def test_no_rows_and_odd_ids(spark):
     odd = spark.createDataFrame([(None, "a b"), (1, "a b"), (1, "a b")], "doc_id BIGINT, text STRING")
     got = sorted(map(tuple, near_duplicate_groups(odd).collect()), key=repr)
     assert got == [(1, 1, 1, True), (1, 1, 1, True), (None, 1, None, True)]
+
+
+@pytest.mark.parametrize("block", [7, 2048])
+def test_large_group_around_the_threshold(spark, monkeypatch, block):
+    """Variants of one text, some pairs of them just similar enough and most just not."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    rng = random.Random(7)
+    base = [f"w{i}" for i in range(200)]
+    rows = []
+    for doc_id in range(90):
+        edited = list(base)
+        for at in rng.sample(range(200), rng.choice([3, 4, 5, 6])):
+            edited[at] = f"own{doc_id}"
+        rows.append((doc_id, " ".join(edited)))
+    expected = brute_force(rows, 3, 85)
+    assert 1 < len({component for _, component in expected.values()}) < 90
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id BIGINT, text STRING"), 3, 85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected
+
+
+def test_fewer_links_than_members_leave_a_block():
+    """Twenty sets in a row, each like its neighbours, and twenty that are like none."""
+    sets = [np.arange(i, i + 100, dtype=np.uint64) for i in range(20)]
+    sets += [np.arange(i * 1000, i * 1000 + 100, dtype=np.uint64) for i in range(1, 21)]
+    n = len(sets)
+    cell = pa.table({"id": range(n), "label": range(n), "block": [0] * n, "sketch": [[0]] * n, "bands": [[5]] * n})
+    cell = cell.append_column("shingles", pa.array([s.tobytes() for s in sets], pa.binary()))
+    key = tuple(pa.scalar(k) for k in (5, 0, 0))
+    links = pa.Table.from_batches(near_duplicates._joining_links(64, 85)(key, iter(cell.to_batches())))
+    assert links.num_rows == 19 and set(links.column("b").to_pylist()) == set(range(1, 20))
