@@ -15,6 +15,7 @@ counting them takes one fast pass of built-in functions.
 
 from __future__ import annotations
 
+import warnings
 from collections import Counter
 
 import numpy as np
@@ -36,8 +37,9 @@ CANDIDATES = 150
 LEAST_SPREAD = 1e-6
 # Labelled documents the classifier is fitted on at most.
 TRAINING_DOCUMENTS = 20_000
-STEPS = 24
 STEPS_PER_WRITE = 6
+# Steps without a clear gain after which targets count as out of reach.
+PATIENCE = 8
 
 
 def occurrences(text: Column, sign: str) -> Column:
@@ -136,38 +138,60 @@ def with_memberships(described: DataFrame, weights: np.ndarray) -> DataFrame:
     return rows.withColumn("members", F.transform("_odds", lambda x: x / total)).drop("_scores", "_odds")
 
 
-def document_rates(members: DataFrame, targets: np.ndarray, steps: int = STEPS) -> DataFrame:
+def _overlap(rows: DataFrame, domain: list[Column]) -> np.ndarray:
+    """How strongly each pair of domains shares documents."""
+    d = len(domain)
+    sums = rows.agg(*(F.sum(domain[i] * domain[j]).alias(f"g{i}_{j}") for i in range(d) for j in range(i + 1))).first()
+    return np.array([[sums[f"g{max(i, j)}_{min(i, j)}"] or 0.0 for j in range(d)] for i in range(d)])
+
+
+def document_rates(members: DataFrame, targets: np.ndarray, tolerance: float = 1e-4) -> DataFrame:
     """Add ``rate`` to rows with ``members`` and ``tokens`` (none may be null).
 
     ``targets`` has each domain's share of all expected tokens; the total stays as it is.
-    A domain that no document belongs to cannot be reached and is left out.
+    A domain that no document belongs to cannot be reached and is left out.  Steps go on
+    until every share is within ``tolerance``.  Where no rates reach the targets, as with
+    documents that all belong to two domains alike, a warning tells by how much the best
+    rates found miss them.
     """
     d = len(targets)
     domain = [F.get("members", F.lit(i)) * F.col("tokens") for i in range(d)]
-    sums = members.agg(
-        *(F.sum(domain[i]).alias(f"t{i}") for i in range(d)),
-        *(F.sum(domain[i] * domain[j]).alias(f"g{i}_{j}") for i in range(d) for j in range(i + 1)),
-    ).first()
-    now = np.array([sums[f"t{i}"] or 0.0 for i in range(d)])
-    overlap = np.array([[sums[f"g{max(i, j)}_{min(i, j)}"] or 0.0 for j in range(d)] for i in range(d)])
-    reachable = now > 1e-9 * max(now.sum(), 1.0)
+
+    def shares(rows: DataFrame) -> np.ndarray:
+        sums = rows.agg(*(F.sum(domain[i] * F.col("rate")).alias(f"t{i}") for i in range(d))).first()
+        return np.array([sums[f"t{i}"] or 0.0 for i in range(d)])
+
+    rows = members.withColumn("rate", F.lit(1.0))
+    now = shares(rows)
+    total = max(now.sum(), 1e-12)
+    reachable = now > 1e-9 * max(total, 1.0)
     wanted = np.where(reachable, targets, 0.0)
     wanted = wanted / max(wanted.sum(), 1e-12) * now.sum()
-    inverse = np.linalg.pinv(overlap, rcond=1e-10)
 
-    rows = members.withColumn("rate", F.lit(1.0))
-    for step in range(1, steps + 1):
-        if np.abs(wanted - now).max() <= 1e-4 * max(now.sum(), 1e-12):
-            break
+    inverse = None
+    best, best_missed, since_best, missed_before, step = rows, np.inf, 0, np.inf, 0
+    while True:
+        missed = np.abs(wanted - now).max() / total
+        since_best = 0 if missed < 0.9 * best_missed else since_best + 1
+        if missed < best_missed:
+            best, best_missed = rows, missed
+        if missed <= tolerance:
+            return rows
+        if since_best >= PATIENCE:
+            warnings.warn(f"Targets are missed by up to {best_missed:.2%} of all tokens", stacklevel=2)
+            return best
+        # Documents at rate 0 no longer give way; once that slows the steps down, scale them anew.
+        if inverse is None or missed > 0.5 * missed_before:
+            inverse = np.linalg.pinv(_overlap(rows.where("rate > 0"), domain), rcond=1e-10)
+        missed_before = missed
         change = F.lit(0.0)
         for i, push in enumerate((inverse @ (wanted - now)).tolist()):
             change += domain[i] * push
         rows = rows.withColumn("rate", F.greatest(F.lit(0.0), F.col("rate") + change))
+        step += 1
         if step % STEPS_PER_WRITE == 0:
             rows = materialize(rows, "rates")
-        reached = rows.agg(*(F.sum(domain[i] * F.col("rate")).alias(f"t{i}") for i in range(d))).first()
-        now = np.array([reached[f"t{i}"] or 0.0 for i in range(d)])
-    return rows
+        now = shares(rows)
 
 
 def mix_documents(docs: DataFrame, labelled: DataFrame, evenness: float = 0.5) -> DataFrame:

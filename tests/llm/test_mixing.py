@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from gapscope.llm.mixing import document_rates, mix_documents, mixing_rates
@@ -13,7 +14,7 @@ def test_rates_match_targets_and_stay_close_to_one(spark):
     rows = [(i, m.tolist(), float(t)) for i, (m, t) in enumerate(zip(members, tokens, strict=True))]
     table = spark.createDataFrame(rows, "doc_id BIGINT, members ARRAY<DOUBLE>, tokens DOUBLE")
     targets = np.array([0.7, 0.2, 0.1])
-    rate = np.array([r.rate for r in document_rates(table, targets, steps=60).orderBy("doc_id").collect()])
+    rate = np.array([r.rate for r in document_rates(table, targets).orderBy("doc_id").collect()])
     reached = (members * (tokens * rate)[:, None]).sum(axis=0)
     assert rate.min() >= 0 and np.allclose(reached / tokens.sum(), targets, atol=2e-3)
     # No other non-negative rates that match are much closer to one copy each.
@@ -22,6 +23,23 @@ def test_rates_match_targets_and_stay_close_to_one(spark):
     assert ((rate - 1) ** 2).sum() < 1.6 * ((unclipped - 1) ** 2).sum()
 
 
+def _reached(spark, members, tokens, targets):
+    rows = [(m.tolist(), float(t)) for m, t in zip(members, tokens, strict=True)]
+    rated = document_rates(spark.createDataFrame(rows, "members ARRAY<DOUBLE>, tokens DOUBLE"), np.array(targets)).collect()
+    assert min(r.rate for r in rated) >= 0
+    return sum(np.array(r.members) * r.tokens * r.rate for r in rated) / tokens.sum()
+
+
+def test_strong_targets_are_met_and_missed_ones_reported(spark):
+    rng = np.random.default_rng(2)
+    members, tokens = rng.dirichlet([0.3, 0.3, 0.3], 400), rng.integers(1, 900, 400)
+    for targets in ([0.9, 0.05, 0.05], [0.98, 0.01, 0.01]):
+        assert np.allclose(_reached(spark, members, tokens, targets), targets, atol=1e-3)
+    # Every document belongs to both domains alike.
+    with pytest.warns(UserWarning, match="missed by up to 40.00%"):
+        assert np.allclose(_reached(spark, np.full((9, 2), 0.5), np.full(9, 10), [0.9, 0.1]), 0.5)
+
+
 def test_languages_are_told_apart_and_evened(spark, medium_dir):
     docs = read_table(spark, medium_dir, "documents")
     rows = mixing_rates(spark, medium_dir).join(docs.select("doc_id", "lang"), "doc_id").collect()
