@@ -5,6 +5,8 @@ staged rows of the next batches are written as a new version of the table.  They
 from the moment the commit log names that version for these batches, so a stopped run
 leaves nothing visible, and a restart goes on with the first batch not committed.
 
+Each commit reads the feed, so a long backlog is taken in few commits, whatever its length.
+
 The log also holds how many rows of a batch had landed.  When more of them land later,
 the count differs and the batch is staged again; its new version then replaces the old.
 """
@@ -19,6 +21,8 @@ from gapscope.sources.landed import PRIMARY_FEED
 from gapscope.sources.store import TableStore, materialize, scratch_scope
 
 COMMIT_LOG_SUFFIX = "_commits"
+# A longer backlog takes more batches at a time, so that it needs at most this many commits.
+COMMITS_PER_BACKLOG = 6
 
 
 def landed_manifest(manifest: DataFrame, source: str = PRIMARY_FEED) -> DataFrame:
@@ -61,15 +65,19 @@ def stage_batches(
 ) -> int:
     """Stage pending batches; returns how many commits were made.
 
+    A commit takes ``batches_per_commit`` batches, or more when the backlog would need
+    over :data:`COMMITS_PER_BACKLOG` commits otherwise.
     ``max_commits`` stops early after that many commits (a stop at a batch
     boundary); a later call resumes where this one stopped.
     """
     commits = 0
     with scratch_scope(spark):
         landed = materialize(landed_batches(feed, manifest), "landed-batches")
+        backlog = pending_batches(landed, committed_batches(store, table)).count()
+        at_once = max(batches_per_commit, -(-backlog // COMMITS_PER_BACKLOG))
         while max_commits is None or commits < max_commits:
             pending = pending_batches(landed, committed_batches(store, table))
-            chunk = materialize(pending.orderBy("landed_at", "batch_id").limit(batches_per_commit), "next-batches")
+            chunk = materialize(pending.orderBy("landed_at", "batch_id").limit(at_once), "next-batches")
             if chunk.isEmpty():
                 break
             rows = feed.join(chunk, "batch_id", "left_semi")

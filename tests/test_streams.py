@@ -8,6 +8,7 @@ import pytest
 from gapscope.jobs import streams
 from gapscope.jobs.common import Inputs
 from gapscope.operators import history
+from gapscope.operators.staging import kept_rows
 from gapscope.plans import resume
 from gapscope.sources.landed import LICENCE_FEED_SCHEMA
 from gapscope.sources.store import TableStore
@@ -105,3 +106,18 @@ def test_rows_landing_after_their_batch_was_committed(spark, medium_dir, scratch
     assert resume.stage_batches(spark, feed.where("record_id % 10 > 0"), *rest) > 0
     assert resume.stage_batches(spark, feed, *rest) > 0
     assert_same_rows(resume.committed_rows(store, "t"), streams.RESUME_STAGING_AFTER_STOP_SQL, medium_dir)
+
+
+def test_long_backlog_is_staged_in_few_commits(spark, small_dir, scratch):
+    inputs = Inputs.load(spark, small_dir)
+    store = TableStore(spark, f"{scratch}/resume-backlog")
+    one = inputs.landed.licence_feed.where("record_id = 1").limit(1).drop("batch_id")
+    feed = one.crossJoin(spark.range(20).toDF("batch_id")).select(*LICENCE_FEED_SCHEMA.names)
+    manifest = spark.range(20).selectExpr("id AS batch_id", "'primary_feed' AS source", "timestamp_seconds(id) AS landed_at")
+    args = (spark, feed, manifest, inputs.cities, inputs.classifier, store, "t")
+    assert resume.stage_batches(*args, max_commits=1) == 1  # a stop
+    assert 1 < resume.stage_batches(*args) <= resume.COMMITS_PER_BACKLOG
+    assert resume.committed_batches(store, "t").count() == 20
+    assert normalized(resume.committed_rows(store, "t").collect()) == normalized(
+        kept_rows(inputs.assessed_feed(feed), inputs.classifier, keep=("batch_id", "record_id")).collect()
+    )
