@@ -7,4 +7,4 @@ is expressed with DataFrame operations so it runs unchanged from a laptop to a
 large cluster.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"

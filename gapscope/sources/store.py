@@ -288,6 +288,8 @@ class TableStore:
     def _newest(self, name: str, versions: list[str]) -> DataFrame:
         rows, keys = self._rows(name, versions), self._content(name, versions[-1])["keys"]
         columns = [c for c in rows.columns if c != "version"]
+        if len(versions) == 1:  # an update has one row for each key
+            return rows.select(*columns)
         values = F.struct(*(c for c in columns if c not in keys))
         newest = rows.groupBy(*keys).agg(F.max_by(values, "version").alias("_newest"))
         return newest.select(*(F.col(c) if c in keys else F.col(f"_newest.{c}").alias(c) for c in columns))

@@ -7,8 +7,9 @@ stopped query restarts exactly where it left off.
 
 * staging and de-duplication are append-only and write to file sinks, which are
   exactly-once together with the checkpoint;
-* running counts and the current-licence table are stateful aggregations in
-  update mode, stored per micro-batch as new values of their keys (see :meth:`TableStore.upsert`).
+* running counts are stateful aggregations in update mode, stored per micro-batch as new
+  values of their keys (see :meth:`TableStore.upsert`);
+* the current-licence table is merged with each micro-batch and needs no other state.
 
 No watermark is used: the contracts require counting rows however late they
 arrive, so state is kept per key (RocksDB state store recommended at scale).
@@ -24,7 +25,7 @@ from gapscope.functions.dates import utc_date
 from gapscope.operators import history
 from gapscope.operators.lookups import Classifier
 from gapscope.operators.staging import assess, kept_rows, licence_feed_roles
-from gapscope.sources.store import TableStore
+from gapscope.sources.store import TableStore, materialize, scratch_scope
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
@@ -102,20 +103,19 @@ def stream_current_licences(
 ) -> StreamingQuery:
     """Keep the current state of every licence as versions stream in, in any order.
 
-    A stateful aggregation per licence keeps the best version so far and the set
-    of record ids seen; each micro-batch's changed licences are upserted.
+    Each micro-batch is reduced to one row per licence, merged with the stored rows of
+    the same licences, and upserted.  The stored table is the only state, and merging a
+    micro-batch again after a restart changes nothing.
     """
-    versions = history.licence_versions(landed, classifier)
-    payload = [c for c in history.CURRENT_COLUMNS if c != "license_number"]
-    current = versions.groupBy("license_number").agg(
-        F.max_by(F.struct(*payload), F.struct("source_updated_at", "fetched_at", "record_id")).alias("_best"),
-        F.collect_set("record_id").alias(history.VERSION_IDS),
-    )
-    flat = current.select(
-        "license_number", *[F.col(f"_best.{c}").alias(c) for c in payload], history.VERSION_IDS
-    )
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        store.upsert(table, batch, ["license_number"])
-
-    return _start(flat.writeStream.outputMode("update").foreachBatch(merge), checkpoint, available_now)
+        arrived = history.merge_current(history.licence_versions(batch, classifier))
+        if store.commits(table):
+            with scratch_scope(batch.sparkSession):
+                arrived = materialize(arrived, "arrived-licences")
+                known = store.latest(table).join(arrived.select("license_number"), "license_number", "left_semi")
+                store.upsert(table, history.merge_current(arrived, known), ["license_number"])
+        else:
+            store.upsert(table, arrived, ["license_number"])
+
+    return _start(landed.writeStream.foreachBatch(merge), checkpoint, available_now)

@@ -121,3 +121,9 @@ def test_long_backlog_is_staged_in_few_commits(spark, small_dir, scratch):
     assert normalized(resume.committed_rows(store, "t").collect()) == normalized(
         kept_rows(inputs.assessed_feed(feed), inputs.classifier, keep=("batch_id", "record_id")).collect()
     )
+
+
+def test_current_licences_keep_no_second_copy_as_state(spark, small_dir, out_root):
+    streams.streaming_current_licences(spark, small_dir, out_root)
+    store = TableStore(spark, out_root, small_dir)
+    assert store.exists("_checkpoints/stream_current") and not store.exists("_checkpoints/stream_current/state")
