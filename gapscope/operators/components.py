@@ -5,6 +5,7 @@ node's smaller neighbours among themselves.  The links keep connecting the same
 nodes while they turn into stars around each component's smallest node, usually
 within a handful of rounds and without ever holding one component in one task: a
 hot node is reduced by partial aggregation, and adaptive execution splits its join.
+It splits only joins of two plain shuffles, so the smallest neighbours are written first.
 """
 
 from __future__ import annotations
@@ -31,12 +32,15 @@ def component_labels(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     edges, path, seen = _write(first)
     while seen["n"]:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        least, least_path = write_scratch(
+            both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), "least"
+        )
         outer = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         nearest = outer.groupBy("u").agg(F.min("v").alias("m"))
         inner = outer.join(nearest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         after, after_path, now = _write(inner.unionByName(nearest.toDF("u", "v")).distinct())
         delete_path(links.sparkSession, path)
+        delete_path(links.sparkSession, least_path)
         settled = now == seen
         edges, path, seen = after, after_path, now
         if settled:

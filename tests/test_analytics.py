@@ -272,3 +272,17 @@ def test_entity_market_gap_counts_distinct_entities(spark, small_dir):
         expected[(r.city, r.zip_code, r.strategic_category)].add(entity_of[r.license_number])
     got = {(r.city, r.zip_code, r.strategic_category): r.competitor_count for r in analytics.entity_market_gap(spark, small_dir).collect()}
     assert got == {k: len(v) for k, v in expected.items()}
+
+
+def test_components_link_numbers_instead_of_names(spark, monkeypatch):
+    from gapscope.operators import entities
+
+    seen, find = [], entities.component_labels
+    monkeypatch.setattr(entities, "component_labels", lambda links: seen.append(links.dtypes) or find(links))
+    nodes = spark.createDataFrame([("c",), ("b",), ("a",), ("z",)], "license_number string")
+    links = spark.createDataFrame(
+        [("c", "k"), ("c", "k"), ("b", "k"), ("b", "m"), ("a", "m"), ("z", "n")], "license_number string, link_key string"
+    )
+    members = entities.component_members(nodes, links, "license_number").collect()
+    assert sorted(map(tuple, members)) == [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("z", "z", 1)]
+    assert seen == [[("a", "bigint"), ("b", "bigint")]]
