@@ -147,16 +147,20 @@ def entity_cells(staged: DataFrame, resolved: DataFrame, city_profiles: DataFram
 
     ``staged`` carries ``license_number``; ``resolved`` maps it to ``entity_id``.
     Location centroids are still the mean position of all the location's staged
-    records.  Distinct counting is two-phase, so a dominant entity is reduced
-    map-side.
+    records.  Both follow from one table of sums per cell and entity, so the records
+    are staged once, and a dominant entity is reduced map-side.
     """
     located = staged.where(F.col("city").isNotNull() & F.col("zip_code").isNotNull())
     with_entity = located.join(resolved, "license_number", "left").withColumn(
         "_entity", F.coalesce(F.col("entity_id"), F.col("license_number"))
     )
-    counts = with_entity.groupBy(*CELL_KEY).agg(F.count_distinct("_entity").alias("competitor_count"))
-    centroids = located.groupBy("city", "zip_code").agg(
-        F.avg("latitude").alias("latitude"), F.avg("longitude").alias("longitude")
+    sums = with_entity.groupBy(*CELL_KEY, "_entity").agg(
+        F.count("latitude").alias("_n"), F.sum("latitude").alias("_lat"), F.sum("longitude").alias("_lon")
+    )
+    sums = materialize(sums, "entity-sums")
+    counts = sums.groupBy(*CELL_KEY).agg(F.count("_entity").alias("competitor_count"))
+    centroids = sums.groupBy("city", "zip_code").agg(
+        F.try_divide(F.sum("_lat"), F.sum("_n")).alias("latitude"), F.try_divide(F.sum("_lon"), F.sum("_n")).alias("longitude")
     )
     pops = population_lookup(city_profiles)
     return (

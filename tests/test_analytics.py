@@ -286,3 +286,17 @@ def test_components_link_numbers_instead_of_names(spark, monkeypatch):
     members = entities.component_members(nodes, links, "license_number").collect()
     assert sorted(map(tuple, members)) == [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("z", "z", 1)]
     assert seen == [[("a", "bigint"), ("b", "bigint")]]
+
+
+def test_entity_cells_read_staged_rows_once(spark, small_dir, tmp_path):
+    from gapscope.operators import scoring
+
+    rows = [("A", "12345", "Retail", 1.0, 3.0, "x"), ("A", "12345", "Retail", 2.0, 5.0, "y"), ("A", "12345", "Food", 6.0, 1.0, "y")]
+    schema = "city string, zip_code string, strategic_category string, latitude double, longitude double, license_number string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/staged")
+    resolved = spark.createDataFrame([("x", "x"), ("y", "x")], "license_number string, entity_id string")
+    profiles = Inputs.load(spark, small_dir).city_profiles
+    cells = scoring.entity_cells(spark.read.parquet(f"{tmp_path}/staged"), resolved, profiles)
+    assert not [f for f in cells.inputFiles() if str(tmp_path) in f]  # only the sums are read from here on
+    got = {(r.strategic_category, r.competitor_count, r.latitude, r.longitude) for r in cells.collect()}
+    assert got == {("Retail", 1, 3.0, 3.0), ("Food", 1, 3.0, 3.0)}
