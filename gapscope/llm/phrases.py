Collocations: find large prefixes of all lengths in one pass

Symptom: CPU seconds grow faster than the documents, as longer frequent phrases need more passes over all texts.
Evidence: 0.10 GB of documents were split into words 3 times, 0.51 GB 5 times; the 3 passes that count large prefixes took 16 s of 64 s there, and CPU seconds grew with power 1.29 of the input, shuffle with 1.15.
Fix: One pass adds up the prefixes of all lengths that are frequent within a step of the texts; exact counts of large prefixes come from the pass that deals the suffixes to groups.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 981 -> 860 s, shuffle 1.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 1.98 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 10286 -> 7013 s, shuffle 18.89 -> 18.69 GB, spill 0.00 -> 0.00 GB, read 36.86 -> 18.80 GB, longest task 103 -> 81 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 429 -> 385 s, shuffle 0.34 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.59 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 177 -> 177 MB.

@@ -4,10 +4,11 @@ Phrase counts are those of a suffix tree over all texts that is cut off after th
 longest phrase.  The tree is partitioned by the first words of its suffixes:
 
 1. All words are counted.  A word whose suffixes are too many for one group is extended
-   by a second word, and those pairs are counted, and so on until every prefix is small
-   enough or as long as the longest phrase.  A phrase can only be that frequent if it is
-   so both without its last word and without its first, so few need counting.
-2. Small prefixes are dealt to groups that fit in a task's memory.
+   by a second word, and so on until every prefix is small enough or as long as the
+   longest phrase.  One pass finds the large prefixes of all lengths: it adds up only
+   those that are frequent in a step, as a prefix rare in every step is rare in all.
+2. Small prefixes are dealt to groups that fit in a task's memory.  Large ones are counted
+   as a whole in groups of their own.
 3. Each group's suffixes are sorted, which lays out its subtree; the count of a node is
    the total of the leaves below it.
 
@@ -49,8 +50,6 @@ FILTER_SLOT_BITS = 20
 # Of the most frequent words, at most so many travel as 3-byte codes; rarer ones as 8-byte ids.
 CODED_WORDS = 1 << 20
 NOT_CODED = 0xFFFFFF
-# Counts of prefixes that a task adds up before it passes them on.
-MOST_HELD = 200_000
 
 PIECE_ENDS = b".,;:!?\x0a\x0b\x0c\x0d"
 _ENDS_PIECE = np.zeros(256, dtype=bool)
@@ -103,14 +102,6 @@ def _extend(prefixes: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mix(prefixes * _STEP + words)
 
 
-def _prefixes(rows: np.ndarray, size: int) -> np.ndarray:
-    """One number for the first ``size`` words of each suffix; 0 for shorter suffixes."""
-    prefixes = rows[:, 0]
-    for i in range(1, size):
-        prefixes = np.where(rows[:, i] != 0, _extend(prefixes, rows[:, i]), 0)
-    return prefixes
-
-
 def _contains(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     if len(ordered) == 0:
         return np.zeros(len(values), dtype=bool)
@@ -223,48 +214,57 @@ def _frequent_bits(frequent: DataFrame) -> np.ndarray:
     return bits
 
 
-def _count_extensions(frequent: np.ndarray, large: list[np.ndarray]) -> Callable[[Batches], Batches]:
-    """Counts of the prefixes one word longer than the longest large ones, if both the
-    words but the last and the words but the first are large."""
-    size = len(large)
+def _find_large(frequent: np.ndarray, words: np.ndarray, share: float, max_words: int) -> Callable[[Batches], Batches]:
+    """Counts of prefixes made of large ``words``, from the steps in which they begin at more
+    than ``share`` of the words.  So no count falls short by more than that share of all words."""
 
-    def count(batches: Batches) -> Batches:
-        found: tuple[np.ndarray, ...] | None = None
+    def find(batches: Batches) -> Batches:
         for batch in batches:
             for part in byte_slices(batch, 1, STEP_BYTES):
-                rows = WordRuns(part).suffixes(frequent, size + 1)
-                is_large = _contains(large[-1], _prefixes(rows, size))
-                rows = rows[:-1][is_large[:-1] & is_large[1:] & (rows[:-1, size] != 0)]
-                found = _add_counts(found, (_prefixes(rows, size + 1), rows, np.ones(len(rows), dtype=np.int64)))
-                if len(found[0]) > MOST_HELD:
-                    yield _prefix_counts(*found)
-                    found = None
-        if found:
-            yield _prefix_counts(*found)
-
-    return count
-
-
-def _add_counts(known: tuple[np.ndarray, ...] | None, more: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
-    """Totals by prefix of (prefixes, suffixes, counts)."""
-    prefixes, rows, counts = more if known is None else map(np.concatenate, zip(known, more, strict=True))
-    prefixes, first, place = np.unique(prefixes, return_index=True, return_inverse=True)
-    totals = np.zeros(len(prefixes), dtype=np.int64)
-    np.add.at(totals, place, counts)
-    return prefixes, rows[first], totals
-
-
-def _prefix_counts(prefixes: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(prefixes.view(np.int64)), _id_lists(rows), pa.array(counts)], names=["prefix", "ids", "n"]
-    )
+                rows = WordRuns(part).suffixes(frequent, max_words)
+                least = share * len(rows)
+                is_large = _contains(words, rows[:, 0])
+                rows = rows[:-1][is_large[:-1] & is_large[1:]]
+                prefixes = rows[:, 0]
+                for size in range(2, max_words + 1):
+                    longer = rows[:, size - 1] != 0
+                    rows, prefixes = rows[longer], _extend(prefixes[longer], rows[longer, size - 1])
+                    found, place, counts = np.unique(prefixes, return_inverse=True, return_counts=True)
+                    kept = counts > least
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(kept.sum(), size)), pa.array(found[kept].view(np.int64)), pa.array(counts[kept])],
+                        names=["size", "prefix", "n"],
+                    )
+                    rows, prefixes = rows[kept[place]], prefixes[kept[place]]
+
+    return find
+
+
+def _large_prefixes(
+    texts: DataFrame, frequent: np.ndarray, words: np.ndarray, limit: int, total: int, max_words: int
+) -> list[np.ndarray]:
+    """Prefixes of each length that begin more than ``limit`` of all ``total`` words, and some
+    that begin more than half as many; ``words`` are those of one word."""
+    if not len(words):
+        return [words] * max_words
+    found = texts.mapInArrow(_find_large(frequent, words, limit / 2 / total, max_words), "size BIGINT, prefix BIGINT, n BIGINT")
+    sums = found.groupBy("size", "prefix").agg(F.sum("n").alias("n")).where(F.col("n") > limit / 2).toArrow()
+    sizes, prefixes = sums["size"].to_numpy(), sums["prefix"].to_numpy().view(np.uint64)
+    return [words, *(np.sort(prefixes[sizes == size]) for size in range(2, max_words + 1))]
+
+
+def _distinct(prefixes: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct prefix is first ``chosen``, and how often it is."""
+    places = np.flatnonzero(chosen)
+    _, first, counts = np.unique(prefixes[places], return_index=True, return_counts=True)
+    return places[first], counts
 
 
 def _deal_suffixes(
     frequent: np.ndarray, large: list[np.ndarray], codes: WordCodes, groups: int, max_words: int
 ) -> Callable[[Batches], Batches]:
     """Distinct suffixes of each step with their counts, dealt to groups by their
-    shortest prefix that is not large."""
+    shortest prefix that is not large.  Large prefixes of each length have further groups."""
 
     def deal(batches: Batches) -> Batches:
         for batch in batches:
@@ -272,19 +272,24 @@ def _deal_suffixes(
                 rows = WordRuns(part).suffixes(frequent, max_words)
                 rows = rows[rows[:, 1] != 0]
                 prefixes, route = rows[:, 0], np.zeros(len(rows), dtype=np.uint64)
-                for depth in range(1, max_words + 1):
-                    is_large = _contains(large[depth - 1], prefixes) if depth <= len(large) else False
-                    route = np.where((route == 0) & ~np.asarray(is_large) & (rows[:, depth - 1] != 0), prefixes, route)
-                    if depth < max_words:
-                        prefixes = _extend(prefixes, rows[:, depth])
-                # Suffixes that are large prefixes themselves have been counted already.
-                left = np.flatnonzero(route)
-                _, first, counts = np.unique(prefixes[left], return_index=True, return_counts=True)
-                chosen = left[first]
-                group = (route[chosen] % np.uint64(groups)).astype(np.int64)
+                dealt = []
+                for size in range(1, max_words + 1):
+                    filled = rows[:, size - 1] != 0
+                    is_large = filled & _contains(large[size - 1], prefixes)
+                    if size > 1 and is_large.any():
+                        chosen, counts = _distinct(prefixes, is_large)
+                        whole = np.where(np.arange(max_words) < size, rows[chosen], 0)
+                        dealt.append((whole, counts, prefixes[chosen] % np.uint64(groups) + np.uint64(groups * (size - 1))))
+                    route = np.where((route == 0) & filled & ~is_large, prefixes, route)
+                    if size < max_words:
+                        prefixes = _extend(prefixes, rows[:, size])
+                # Suffixes that are large prefixes themselves are counted with those.
+                chosen, counts = _distinct(prefixes, route != 0)
+                dealt.append((rows[chosen], counts, route[chosen] % np.uint64(groups)))
+                suffixes, counts, group = map(np.concatenate, zip(*dealt, strict=True))
                 # Alike suffixes side by side compress better on their way.
-                order = np.lexsort((rows[chosen, 1], rows[chosen, 0], group))
-                yield codes.pack(rows[chosen[order]], counts[order], group[order])
+                order = np.lexsort((suffixes[:, 1], suffixes[:, 0], group))
+                yield codes.pack(suffixes[order], counts[order], group[order].astype(np.int64))
 
     return deal
 
@@ -324,23 +329,15 @@ def count_phrases(
     frequent = words.where(F.col("n") >= min_count)
     bits, codes = _frequent_bits(frequent), WordCodes(_common_words(frequent))
     limit = max(1, int(group_suffixes * PREFIX_SHARE))
-    # At most one prefix in ``limit`` words of text is large, at each length.
-    large = [np.sort(frequent.where(F.col("n") > limit).select("id").toArrow()["id"].to_numpy().view(np.uint64))]
-    counted = []
-    while len(large[-1]) and len(large) < max_words:
-        longer = texts.mapInArrow(_count_extensions(bits, large), "prefix BIGINT, ids ARRAY<BIGINT>, n BIGINT")
-        sums = longer.groupBy("prefix").agg(F.any_value("ids").alias("ids"), F.sum("n").alias("n"))
-        counted.append(materialize(sums.where(F.col("n") > limit), "large-prefixes"))
-        large.append(np.sort(counted[-1].select("prefix").toArrow()["prefix"].to_numpy().view(np.uint64)))
-    total = frequent.agg(F.sum("n")).first()[0] or 0
-    groups = 1 + 2 * total // group_suffixes
+    large_words = np.sort(frequent.where(F.col("n") > limit).select("id").toArrow()["id"].to_numpy().view(np.uint64))
+    sums = words.agg(F.sum("n").alias("all"), F.sum(F.when(F.col("n") >= min_count, F.col("n"))).alias("frequent")).first()
+    large = _large_prefixes(texts, bits, large_words, limit, sums["all"], max_words)
+    groups = 1 + 2 * (sums["frequent"] or 0) // group_suffixes
     nodes = (
         texts.mapInArrow(_deal_suffixes(bits, large, codes, groups, max_words), PACKED)
         .groupBy("group")
         .applyInArrow(_subtree_counts(codes, min_count, max_words), "ids ARRAY<BIGINT>, n BIGINT")
     )
-    for prefixes in counted:
-        nodes = nodes.unionByName(prefixes.where(F.col("n") >= min_count).select("ids", "n"))
     # A large prefix was counted whole, and in parts by the groups of its suffixes.
     return nodes.groupBy("ids").agg(F.max("n").alias("n"))
 

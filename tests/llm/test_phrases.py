@@ -76,3 +76,16 @@ def test_phrases_match_plain_counts(spark, group_suffixes, coded_words, monkeypa
 
 def test_empty_table_has_no_phrases(spark):
     assert mine_phrases(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_long_frequent_phrases_need_no_more_passes(spark, monkeypatch):
+    """Texts are split into words three times, however many words the large prefixes have."""
+    passes = []
+    frame = type(spark.range(1))
+    run = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda *args, **named: passes.append(args) or run(*args, **named))
+    rows = [("one two three four five six " * 50, "en"), (None, "en"), ("one two three", None)] * 4
+    docs = spark.createDataFrame([(i, text, lang, 1, "x") for i, (text, lang) in enumerate(rows)], SCHEMA).repartition(3)
+    got = mine_phrases(docs, min_count=3, group_suffixes=100)
+    assert sorted(tuple(r) for r in got.collect()) == expected(rows, 3, 5, 2000)
+    assert len(passes) == 3
