feed_column_profile: reduce each column to its distinct values on its own

Symptom: Tasks spill to disk on larger feeds.
Evidence: On a copy of the feed with 20.3 million rows (1.1 GB, local session with 6 cores and a heap of 5.4 GB), 519 MB went to disk, as each task held the values of all 14 columns as text in one hash table of up to 785 MB.
Fix: Each column is read, grouped and shuffled by itself in its own type, so a task holds the distinct values of one column; the counts are then put together.
Effect: at 1 GB of input CPU 577 -> 501 s, shuffle 1.21 -> 0.70 GB, spill 0.00 -> 0.08 GB, read 0.76 -> 0.77 GB, longest task 38 -> 18 s, peak JVM execution memory of a task 872 -> 1040 MB; at 6 GB of input CPU 4078 -> 1542 s, shuffle 4.34 -> 4.08 GB, spill 3.29 -> 0.94 GB, read 4.54 -> 4.60 GB, longest task 100 -> 18 s, peak JVM execution memory of a task 885 -> 705 MB; with hot keys, at 1 GB of input CPU 629 -> 483 s, shuffle 1.17 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.76 GB, longest task 43 -> 12 s, peak JVM execution memory of a task 872 -> 1040 MB.

@@ -77,36 +77,26 @@ def late_records(feed: DataFrame, threshold_days: int = 7) -> DataFrame:
 
 
 def feed_column_profile(feed: DataFrame) -> DataFrame:
-    """Null, blank and distinct counts of every column, in one pass.
+    """Null, blank and distinct counts of every column.
 
-    Each row is unpivoted into (column, value-as-text) pairs and reduced to
-    distinct pairs with their counts, with map-side partial aggregation; the
-    per-column figures then come from that (much smaller) table.  Instants become
-    microseconds: as text, two of them look alike where clocks are set back.
+    Each column is read and reduced to its distinct values on its own, so a task holds the
+    values of one column at a time.  The figures then come from those (smaller) tables.
     """
     fields = feed.schema.fields
 
-    def as_text(field: T.StructField) -> Column:
+    def values(field: T.StructField) -> DataFrame:
         value = F.col(field.name)
-        return (F.unix_micros(value) if isinstance(field.dataType, T.TimestampType) else value).cast("string")
-
-    text_columns = {f.name for f in fields if isinstance(f.dataType, T.StringType)}
-    pairs = feed.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(f.name).alias("column_name"), as_text(f).alias("value"))
-                    for f in fields
-                ]
-            )
-        ).alias("p")
-    ).select("p.column_name", "p.value")
-    values = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_rows"))
-    is_text = F.col("column_name").isin(*sorted(text_columns))
-    per_column = values.groupBy("column_name").agg(
-        F.sum(F.when(F.col("value").isNull(), F.col("_rows")).otherwise(0)).cast("long").alias("null_count"),
-        F.sum(F.when(is_text & (strip("value") == ""), F.col("_rows")).otherwise(0)).cast("long").alias("blank_count"),
-        F.count("value").alias("distinct_count"),
+        return _value_counts(feed, field.name).select(
+            F.lit(field.name).alias("column_name"),
+            value.isNull().alias("_null"),
+            (strip(value) == "" if isinstance(field.dataType, T.StringType) else F.lit(False)).alias("_blank"),
+            "row_count",
+        )
+
+    per_column = functools.reduce(DataFrame.unionByName, map(values, fields)).groupBy("column_name").agg(
+        F.sum(F.when(F.col("_null"), F.col("row_count")).otherwise(0)).alias("null_count"),
+        F.sum(F.when(F.col("_blank"), F.col("row_count")).otherwise(0)).alias("blank_count"),
+        F.count_if(~F.col("_null")).alias("distinct_count"),
     )
     order = functools.reduce(
         lambda expr, i_f: expr.when(F.col("column_name") == i_f[1].name, F.lit(i_f[0])),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from gapscope.jobs import dashboard, history, quality
@@ -54,6 +56,19 @@ def test_instants_that_look_alike_stay_apart(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
+def test_columns_are_profiled_one_at_a_time(spark, small_dir):
+    """A task that holds the values of all columns at once runs out of memory and spills."""
+    profile = quality.feed_column_profile(spark, small_dir)
+    read = re.findall(r"ReadSchema: struct<([^>]*)>", profile._jdf.queryExecution().sparkPlan().toString())
+    assert [column.split(":")[0] for column in read] == [row.column_name for row in profile.collect()]
+
+
+def test_profile_of_odd_values(spark):
+    feed = spark.createDataFrame([(1, None), (1, ""), (None, "\u2003 "), (2, "a"), (2, "A"), (2, "a ")] * 2, "k BIGINT, v STRING")
+    assert [tuple(row) for row in checks.feed_column_profile(feed).collect()] == [("k", 2, 0, 2), ("v", 2, 4, 5)]
+    assert checks.feed_column_profile(feed.limit(0)).collect() == []
+
+
 def test_nothing_to_learn_from(spark, small_dir):
     inputs = Inputs.load(spark, small_dir)
     assert predict_missing_categories(inputs.landed.licence_feed.limit(0), inputs.classifier).collect() == []
