@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,11 +59,13 @@ def licence_current_upsert(spark: SparkSession, landed_dir: str, output_root: st
     return history.current_view(current)
 
 
-def current_licences(spark: SparkSession, landed_dir: str) -> DataFrame:
+def current_licences(
+    spark: SparkSession, landed_dir: str, columns: Sequence[str] = history.CURRENT_COLUMNS
+) -> DataFrame:
     """Current state of every licence, computed directly from the landed rows."""
     landed = Landed(spark, landed_dir)
     versions = history.licence_versions(landed.licence_feed, Classifier.from_table(landed.naics_rules))
-    return history.current_view(history.merge_current(versions))
+    return history.current_view(history.merge_current(versions, columns=columns))
 
 
 def licence_status_history(spark: SparkSession, landed_dir: str, output_root: str | None = None) -> DataFrame:
@@ -85,9 +89,8 @@ def monthly_openings_by_category(spark: SparkSession, landed_dir: str) -> DataFr
 def market_turnover(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Licensed businesses that started, stopped and were trading, by month, city and category."""
     landed = Landed(spark, landed_dir)
-    return trends.market_turnover(
-        history.status_history(landed.licence_feed), current_licences(spark, landed_dir), landed.city_profiles
-    )
+    current = current_licences(spark, landed_dir, ["license_number", "city", "strategic_category", "open_date"])
+    return trends.market_turnover(history.status_history(landed.licence_feed), current, landed.city_profiles)
 
 
 def unmet_demand(spark: SparkSession, landed_dir: str) -> DataFrame:

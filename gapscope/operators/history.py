@@ -9,6 +9,8 @@ never by arrival order.  Merging is therefore order-independent and idempotent.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,7 +60,7 @@ def version_rank() -> Column:
     return F.struct("source_updated_at", "fetched_at", "record_id")
 
 
-def merge_current(*candidates: DataFrame) -> DataFrame:
+def merge_current(*candidates: DataFrame, columns: Sequence[str] = CURRENT_COLUMNS) -> DataFrame:
     """Fold candidate rows (landed versions and/or an earlier current table, each
     with ``version_ids``) into one row per licence.
 
@@ -66,11 +68,14 @@ def merge_current(*candidates: DataFrame) -> DataFrame:
     record_id), nulls lowest.  Aggregation is partial per task, so a licence
     delivered many times is reduced before the shuffle; the id sets are
     collected as sets, so re-delivered copies never pile up in one buffer.
+
+    Jobs that need few ``columns`` name them: Spark does not see which fields of the
+    winner are used later, and would shuffle them all.
     """
     rows = candidates[0]
     for more in candidates[1:]:
         rows = rows.unionByName(more)
-    payload = [c for c in CURRENT_COLUMNS if c != "license_number"]
+    payload = [c for c in columns if c != "license_number"]
     merged = rows.groupBy("license_number").agg(
         F.max_by(F.struct(*payload), version_rank()).alias("_best"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set(VERSION_IDS)))).alias(VERSION_IDS),
@@ -80,7 +85,8 @@ def merge_current(*candidates: DataFrame) -> DataFrame:
 
 def current_view(current: DataFrame) -> DataFrame:
     """The current-licence table as published: version_count instead of the ids."""
-    return current.select(*CURRENT_COLUMNS, F.size(VERSION_IDS).cast("long").alias("version_count"))
+    columns = [c for c in CURRENT_COLUMNS if c in current.columns]
+    return current.select(*columns, F.size(VERSION_IDS).cast("long").alias("version_count"))
 
 
 HISTORY_COLUMNS = ["license_number", "version_no", "record_id", "status", "valid_from", "valid_to", "is_current"]

@@ -141,12 +141,18 @@ def market_turnover(history: DataFrame, current: DataFrame, city_profiles: DataF
     changed = utc_date("valid_from")
     # The first known status also holds for the time since the licence opened.
     since = F.when(F.col("version_no") == 1, F.least(changed, "_opened")).otherwise(changed)
-    month_ends = (
-        history.join(licences, "license_number")
-        .groupBy("license_number", "city", "strategic_category", F.trunc(since, "month").alias("month"))
-        .agg(F.max_by(F.coalesce(F.col("status") == "ACTIVE", F.lit(False)), "version_no").alias("_trades"))
+    versions = history.join(licences, "license_number").select(
+        "license_number",
+        "version_no",
+        "city",
+        "strategic_category",
+        F.trunc(since, "month").alias("month"),
+        F.coalesce(F.col("status") == "ACTIVE", F.lit(False)).alias("_trades"),
     )
-    by_licence = Window.partitionBy("license_number").orderBy("month")
+    # Later versions never take effect in an earlier month, so one order serves both steps.
+    by_licence = Window.partitionBy("license_number").orderBy("version_no")
+    following = F.lead("month").over(by_licence)
+    month_ends = versions.select("*", following.alias("_following")).where("_following IS NULL OR _following <> month")
     traded = F.lag("_trades", 1, False).over(by_licence)
     changes = month_ends.select("*", traded.alias("_traded")).where("_trades <> _traded")
     counts = changes.groupBy("city", "strategic_category", "month").agg(

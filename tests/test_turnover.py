@@ -9,6 +9,7 @@ import pytest
 from gapscope.jobs import dashboard, history, quality
 from gapscope.jobs.common import Inputs
 from gapscope.operators import quality as checks
+from gapscope.operators import trends
 from gapscope.operators.predict import predict_missing_categories
 from tests.helpers import assert_same_rows
 
@@ -69,6 +70,29 @@ def test_profile_of_odd_values(spark):
     assert checks.feed_column_profile(feed.limit(0)).collect() == []
 
 
+def test_turnover_shuffles_no_unused_columns(spark, small_dir):
+    plan = history.market_turnover(spark, small_dir)._jdf.queryExecution().sparkPlan().toString()
+    assert "license_start_date" in plan
+    assert "trade_name" not in plan and "ubi" not in plan
+
+
+def test_turnover_of_odd_versions(spark):
+    """Changes undone within a month, versions older than the licence's opening, and nulls."""
+    versions = spark.sql(
+        """SELECT license_number, version_no, status, timestamp(day) AS valid_from FROM VALUES
+        ('a', 1, 'ACTIVE', '2024-03-05'), ('a', 2, 'CLOSED', '2024-03-20'), ('a', 3, 'ACTIVE', '2024-03-25'),
+        ('a', 4, NULL, '2024-05-01'), ('b', 1, 'CLOSED', '2024-02-01'), ('b', 2, 'ACTIVE', '2024-02-02'),
+        ('c', 1, 'ACTIVE', '2024-02-01'), ('d', 1, NULL, '2024-02-01') AS v (license_number, version_no, status, day)"""
+    )
+    current = spark.sql(
+        """SELECT license_number, city, 'Food' AS strategic_category, to_timestamp(opened) AS open_date FROM VALUES
+        ('a', 'X', '2024-01-10'), ('b', 'X', NULL), ('c', NULL, NULL), ('d', 'X', '2024-06-01') AS c (license_number, city, opened)"""
+    )
+    cities = spark.sql("SELECT 'X' AS city, true AS in_scope")
+    rows = trends.market_turnover(versions, current, cities).orderBy("month").collect()
+    assert [(str(row.month), *row[3:]) for row in rows] == [("2024-01-01", 1, 0, 1), ("2024-02-01", 1, 0, 2), ("2024-05-01", 0, 1, 1)]
+
+
 def test_nothing_to_learn_from(spark, small_dir):
     inputs = Inputs.load(spark, small_dir)
     assert predict_missing_categories(inputs.landed.licence_feed.limit(0), inputs.classifier).collect() == []
