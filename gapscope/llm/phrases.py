Collocations: look up the code of each word once

Symptom: Packing suffixes costs more for each word as the vocabulary grows.
Evidence: A profile of 26 MB of texts spent 2.6 of 6.1 s in binary searches, most of them in the sorted table of 86,000 common words, which was searched twice for every word.
Fix: One search gives both the place of a word and whether it is there.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 981 -> 860 s, shuffle 1.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 1.98 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 10286 -> 7013 s, shuffle 18.89 -> 18.69 GB, spill 0.00 -> 0.00 GB, read 36.86 -> 18.80 GB, longest task 103 -> 81 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 429 -> 385 s, shuffle 0.34 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.59 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 177 -> 177 MB.

@@ -134,8 +134,9 @@ class WordCodes:
         counts, and the ids of the words that have no code.  ``groups`` is in order."""
         filled = rows != 0
         words = rows[filled]
-        coded = _contains(self.common, words)
-        codes = np.where(coded, np.searchsorted(self.common, words), NOT_CODED).astype(">u4")
+        places = np.searchsorted(self.common, words)
+        coded = np.append(self.common, np.uint64(0))[places] == words
+        codes = np.where(coded, places, NOT_CODED).astype(">u4")
         lengths = filled.sum(axis=1)
         cuts = np.append(np.flatnonzero(np.diff(groups, prepend=-1)), len(groups))
         word_cuts = np.concatenate([[0], np.cumsum(lengths)])[cuts]

@@ -6,9 +6,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from gapscope.llm.phrases import mine_phrases
+from gapscope.llm.phrases import WordCodes, mine_phrases
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, n BIGINT, ids STRING"
 
@@ -89,3 +91,13 @@ def test_long_frequent_phrases_need_no_more_passes(spark, monkeypatch):
     got = mine_phrases(docs, min_count=3, group_suffixes=100)
     assert sorted(tuple(r) for r in got.collect()) == expected(rows, 3, 5, 2000)
     assert len(passes) == 3
+
+
+@pytest.mark.parametrize("common", [[], [7], [2, 7, 9]])
+def test_packed_suffixes_come_back(common):
+    """Words without a code, also above and below all coded ones, keep their ids."""
+    codes = WordCodes(np.array(common, dtype=np.uint64))
+    rows = np.array([[1, 7, 0], [7, 9, 2], [12, 2, 1]], dtype=np.uint64)
+    packed = codes.pack(rows, np.array([3, 1, 2]), np.array([0, 0, 4]))
+    suffixes, counts = codes.unpack(pa.Table.from_batches([packed]), 3)
+    assert suffixes.tolist() == rows.tolist() and counts.tolist() == [3, 1, 2]
